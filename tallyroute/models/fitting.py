@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroute.operators.joins import HotKeys, lookup
+from tallyroute.runtime import materialize_with
 
 # Just enough to keep constant or collinear features from breaking a fit.
 RIDGE = 1e-3
@@ -24,8 +25,8 @@ def encode_categories(rows: DataFrame, categories: Sequence[str], target: str, p
     effect shrinks towards 0 as if ``prior_weight`` average rows were added, and is 0 for a null or unseen
     category. The tables are joined, because there can be more couriers or addresses than one machine holds.
     """
-    mean = rows.agg(F.avg(target)).first()[0] or 0.0
-    encoded = rows = rows.selectExpr("*", f"{target} - {mean!r}D AS _excess")
+    rows, seen = materialize_with(rows, mean=f"nvl(avg({target}), 0)")
+    encoded = rows = rows.selectExpr("*", f"{target} - {seen['mean']!r}D AS _excess")
     hot_keys = HotKeys(rows)
     effect = f"nvl((_total - nvl(_excess, 0)) / (_rows - nvl2(_excess, 1, 0) + {prior_weight}), 0)"
     for category in categories:

@@ -16,18 +16,21 @@ def apportion(rows: DataFrame, budgets: DataFrame, keys: Sequence[str], row_id:
     rounded down, and the units left over go to the largest remainders, ties to the lower id. A group
     without any weight shares equally. Returns ``row_id``, the keys and ``part``.
     """
-    shares = (
-        lookup(rows, budgets, keys, "inner", match_nulls=True)
-        .selectExpr(
-            row_id,
-            *keys,
-            "CAST(units AS decimal(18,0)) * CAST(if(total_weight = 0, 1, weight) AS decimal(18,0)) AS claim",
-            "CAST(if(total_weight = 0, row_count, total_weight) AS decimal(27,0)) AS divisor",
-        )
-        .selectExpr(row_id, *keys, "divisor", "claim DIV divisor AS whole", "-(claim % divisor) AS shortfall")
+    weighed = lookup(rows, budgets, keys, "inner", match_nulls=True).selectExpr(
+        row_id,
+        *keys,
+        "units",
+        "if(total_weight = 0, 1, weight) AS weight",
+        "if(total_weight = 0, row_count, total_weight) AS divisor",
     )
-    ranked = SlicedWindow(keys, ["shortfall", row_id]).compute(
-        shares, place=running_sum("1"), remainders=group_sum("-shortfall")
+    # Wide decimals are slow, so they are used only where the product overflows 64 bits.
+    claim, wide_claim = "try_multiply(units, weight)", "(CAST(units AS decimal(18,0)) * CAST(weight AS decimal(18,0)))"
+    shares = weighed.selectExpr(
+        row_id,
+        *keys,
+        "units",
+        f"coalesce({claim} DIV divisor, {wide_claim} DIV divisor) AS whole",
+        f"-coalesce({claim} % divisor, bigint({wide_claim} % divisor)) AS shortfall",
     )
-    # The remainders of a group add up to the number of leftover units times the divisor.
-    return ranked.selectExpr(row_id, *keys, "whole + if(place <= remainders DIV divisor, 1, 0) AS part")
+    ranked = SlicedWindow(keys, ["shortfall", row_id]).compute(shares, place=running_sum("1"), given=group_sum("whole"))
+    return ranked.selectExpr(row_id, *keys, "whole + if(place <= units - given, 1, 0) AS part")

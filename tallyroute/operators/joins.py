@@ -9,6 +9,8 @@ from tallyroute.runtime import shuffle_partitions
 
 # Keys with at least this share of the rows are salted; there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.005
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 8
 
 _SALT = "_salt"
 
@@ -71,7 +73,7 @@ def lookup(
     keys = list(keys)
     if not fits_broadcast(table):
         is_hot = (hot_keys or HotKeys(rows)).condition(keys)
-        salts = shuffle_partitions(rows.sparkSession)
+        salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         rows = rows.selectExpr("*", f"if({is_hot}, int(pmod(xxhash64(*), {salts})), 0) AS {_SALT}")
         table = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS {_SALT}")
         keys.append(_SALT)

@@ -17,20 +17,30 @@ _ROW_MASK = (1 << 33) - 1
 
 
 def number_rows(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
-    """Add the column ``name``, counting up from ``first`` in the current order of ``rows``.
+    """Add the column ``name``, counting up from ``first`` in the current order of ``rows``."""
+    return _number_leading_rows(rows, name, first, "true")
 
-    Each partition numbers its own rows, and the sizes of the partitions before it are added. The
-    rows are stored in between, so that neither a lost executor nor a second read can renumber them.
+
+def number_unkeyed_rows(rows: DataFrame, key: str, name: str, order: Sequence[str] = ()) -> DataFrame:
+    """Number from 1 the rows whose ``key`` is null. Only asking for an ``order`` costs a shuffle."""
+    others = [column for column in rows.columns if column != key]
+    leading = rows.orderBy(key, *order, *others) if order else rows.sortWithinPartitions(key, *others)
+    return _number_leading_rows(leading, name, 1, f"{key} IS NULL")
+
+
+def _number_leading_rows(rows: DataFrame, name: str, first: int, condition: str) -> DataFrame:
+    """Number the rows that meet ``condition``, which must come first in each partition.
+
+    Each partition numbers its own rows, and the counts of the partitions before it are added. The rows
+    are stored in between, so that neither a lost executor nor a second read can renumber them.
     """
     stored = materialize(
-        rows.selectExpr(
-            "*", "spark_partition_id() AS _part", f"monotonically_increasing_id() & {_ROW_MASK} AS _row"
-        )
+        rows.selectExpr("*", "spark_partition_id() AS _part", f"monotonically_increasing_id() & {_ROW_MASK} AS _row")
     )
-    sizes = dict(stored.groupBy("_part").count().collect())
+    sizes = dict(stored.where(condition).groupBy("_part").count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=first)
     start = f"from_json('{json.dumps(list(starts))}', 'array<bigint>')[_part]"
-    return stored.selectExpr("* EXCEPT (_part, _row)", f"{start} + _row AS {name}")
+    return stored.selectExpr("* EXCEPT (_part, _row)", f"if({condition}, {start} + _row, NULL) AS {name}")
 
 
 def page_of(rows: DataFrame, order: Sequence[Column], offset: int, limit: int, name: str) -> DataFrame:

@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroute.operators.joins import HotKeys, lookup
-from tallyroute.operators.numbering import number_rows
+from tallyroute.operators.numbering import number_unkeyed_rows
 from tallyroute.plans.loads import TRACKED_COLUMNS, Load, pending_rows
 from tallyroute.runtime import run_together
 from tallyroute.schemas import DM_COURIERS, DM_DELIVERIES, DM_ORDERS, FCT_DELIVERIES, TableSpec
@@ -44,7 +43,7 @@ DIMENSIONS = (ORDERS, DELIVERIES, COURIERS)
 
 
 class Extension(NamedTuple):
-    """The rows added to a dimension, and the key of every id that was offered, old or new."""
+    """The rows added to a dimension, and a stored map from the ids in question to their keys."""
 
     added: Written
     keys: DataFrame
@@ -83,15 +82,6 @@ def with_source_ids(warehouse: Warehouse, rows: DataFrame, dimensions: Sequence[
     return rows
 
 
-def members_of(staged: DataFrame, dimension: Dimension) -> DataFrame:
-    """The distinct non-null ids of staged rows, each with the attributes of its first row."""
-    identified = staged.where(f"{dimension.staged_id} IS NOT NULL")
-    if not dimension.attributes:
-        return identified.select(dimension.staged_id).distinct()
-    firsts = (F.expr(f"min_by({name}, id) AS {name}") for name in dimension.attributes)
-    return identified.groupBy(dimension.staged_id).agg(*firsts)
-
-
 def last_issued_key(warehouse: Warehouse, dimension: Dimension, consult_fact: bool = True) -> int:
     """The key after which new members are numbered.
 
@@ -107,49 +97,60 @@ def last_issued_key(warehouse: Warehouse, dimension: Dimension, consult_fact: bo
 def extend_dimension(
     warehouse: Warehouse,
     dimension: Dimension,
-    members: DataFrame,
-    *,
+    staged: DataFrame,
+    *details: str,
+    also_resolve: DataFrame | None = None,
     order: Sequence[str] = (),
     consult_fact: bool = True,
 ) -> Extension:
-    """Append those ``members`` (one row per id) that the dimension lacks, with consecutive keys.
+    """Append the ids in ``staged`` that the dimension lacks, with consecutive keys.
 
-    Keys are issued in ``order`` and then by source id, so they do not depend on partitioning.
+    Attributes come from an id's first staged row. The returned map has all these ids, old or new, with
+    the SQL aggregates in ``details``, and the known ids of ``also_resolve``. Later steps join to this
+    map, so the dimension, which is as long as the fact, is shuffled only once. Keys rise with the
+    details named in ``order``.
     """
-    matched = members.join(key_map(warehouse, dimension), dimension.staged_id, "left")
-    # Null keys sort first, so the new members take the first places.
-    ranked = matched.orderBy(dimension.key, *order, dimension.staged_id)
+    source, key = dimension.staged_id, dimension.key
+    offered = staged.selectExpr("*", "true AS is_offered")
+    rows = offered.unionByName(id_pairs(warehouse, dimension), allowMissingColumns=True)
+    if also_resolve is not None:
+        rows = rows.unionByName(also_resolve.selectExpr(source, "false AS is_offered"), allowMissingColumns=True)
+    firsts = (f"min_by({name}, id) AS {name}" for name in dimension.attributes)
+    matched = (
+        rows.where(f"{source} IS NOT NULL")
+        .groupBy(source)
+        .agg(*map(F.expr, (f"min({key}) AS {key}", "max(is_offered) AS is_offered", *firsts, *details)))
+        .where(f"is_offered OR (NOT is_offered AND {key} IS NOT NULL)")
+        .drop("is_offered")
+    )
     numbered, last_key = run_together(
         warehouse.spark,
-        lambda: number_rows(ranked, "place", 1),
+        lambda: number_unkeyed_rows(matched, key, "place", order),
         lambda: last_issued_key(warehouse, dimension, consult_fact),
     )
-    key = f"coalesce({dimension.key}, {last_key} + place) AS {dimension.key}"
-    new = numbered.where(f"{dimension.key} IS NULL").selectExpr(
-        key, f"{dimension.staged_id} AS {dimension.source_id}", *dimension.attributes
-    )
-    return Extension(warehouse.table(dimension.spec).append(new), numbered.selectExpr(dimension.staged_id, key))
+    keyed = numbered.withColumn(key, F.expr(f"coalesce({key}, {last_key} + place)"))
+    new = keyed.where("place IS NOT NULL").withColumnRenamed(source, dimension.source_id)
+    return Extension(warehouse.table(dimension.spec).append(new), keyed.drop("place", *dimension.attributes))
 
 
-def load_dimension(warehouse: Warehouse, dimension: Dimension, run_date: date, consult_fact: bool = True) -> Load:
-    """Add the ids staged past the dimension's cursor.
+def load_dimension(
+    warehouse: Warehouse,
+    dimension: Dimension,
+    run_date: date,
+    *,
+    also_resolve: DataFrame | None = None,
+    consult_fact: bool = True,
+) -> tuple[Load, DataFrame]:
+    """Add the ids staged past the dimension's cursor. Also returns the map of ``extend_dimension``.
 
     The next cursor comes from the whole batch, not from the rows added, so that a retry which finds
     them all in place still advances it.
     """
     batch = pending_rows(warehouse, dimension.workflow, run_date)
-    summary = batch.selectExpr(
-        f"max({TRACKED_COLUMNS[dimension.workflow]})", f"count_if({dimension.staged_id} IS NULL)"
-    )
-    (added, _), (cursor, without_id) = run_together(
+    summary = batch.selectExpr(f"max({TRACKED_COLUMNS[dimension.workflow]})", f"count_if({dimension.staged_id} IS NULL)")
+    (added, keys), (cursor, without_id) = run_together(
         warehouse.spark,
-        lambda: extend_dimension(warehouse, dimension, members_of(batch, dimension), consult_fact=consult_fact),
+        lambda: extend_dimension(warehouse, dimension, batch, also_resolve=also_resolve, consult_fact=consult_fact),
         summary.first,
     )
-    return Load(dimension.workflow, added.rows, added.count, cursor, {"without_id": without_id})
-
-
-def load_dimensions(warehouse: Warehouse, run_date: date) -> list[Load]:
-    """Load the three dimensions side by side."""
-    jobs = (partial(load_dimension, warehouse, dimension, run_date) for dimension in DIMENSIONS)
-    return run_together(warehouse.spark, *jobs)
+    return Load(dimension.workflow, *added, cursor, {"without_id": without_id}), keys

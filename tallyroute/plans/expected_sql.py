@@ -150,9 +150,10 @@ def _dimension_load(table: str, name: str, batch: str, tracked: str, attributes:
         WHERE {name}_id IS NOT NULL AND NOT EXISTS (FROM {table} WHERE {name}_id_source = b.{name}_id)"""
 
 
-LOAD_DIM_ORDERS = _dimension_load("dm_orders", "order", PENDING_ORDERS, "order_ts")
-LOAD_DIM_DELIVERIES = _dimension_load("dm_deliveries", "delivery", PENDING_DELIVERIES, "delivery_ts")
-LOAD_DIM_COURIERS = _dimension_load("dm_couriers", "courier", PENDING_COURIERS, "id", "name,")
+# The three dimension loads. The keys are those that must be issued, but who gets which is open.
+NEW_ORDERS = _dimension_load("dm_orders", "order", PENDING_ORDERS, "order_ts")
+NEW_DELIVERIES = _dimension_load("dm_deliveries", "delivery", PENDING_DELIVERIES, "delivery_ts")
+NEW_COURIERS = _dimension_load("dm_couriers", "courier", PENDING_COURIERS, "id", "name,")
 
 
 def _if_known(name: str, table: str, batch: str) -> str:
@@ -193,7 +194,7 @@ all_couriers AS MATERIALIZED (
 couriers AS (
     SELECT *, false AS is_new FROM dm_couriers
     UNION ALL SELECT 10e17::BIGINT + courier_id_dwh, courier_id_source, name, true
-    FROM ({LOAD_DIM_COURIERS.replace("FROM stg_", "FROM all_")})),
+    FROM ({NEW_COURIERS.replace("FROM stg_", "FROM all_")})),
 facts AS (
     SELECT courier_id_dwh, {FACT_VALUES} FROM fct_deliveries
     UNION ALL SELECT courier_id_dwh, {FACT_VALUES} FROM ({_AFTER_STAGING}) LEFT JOIN couriers ON courier_id_source = courier_id)
@@ -219,9 +220,9 @@ def _restarted(table: str, added: str, batch: str, tracked: str) -> str:
 
 RESTART_STAR_LOAD = " UNION ALL ".join(
     [
-        _restarted("dm_orders", LOAD_DIM_ORDERS, PENDING_ORDERS, "order_ts"),
-        _restarted("dm_deliveries", LOAD_DIM_DELIVERIES, PENDING_DELIVERIES, "delivery_ts"),
-        _restarted("dm_couriers", LOAD_DIM_COURIERS, PENDING_COURIERS, "id"),
+        _restarted("dm_orders", NEW_ORDERS, PENDING_ORDERS, "order_ts"),
+        _restarted("dm_deliveries", NEW_DELIVERIES, PENDING_DELIVERIES, "delivery_ts"),
+        _restarted("dm_couriers", NEW_COURIERS, PENDING_COURIERS, "id"),
         _restarted("fct_deliveries", LOAD_FACT_DELIVERIES, PENDING_FACTS, "order_ts"),
     ]
 )

@@ -1,5 +1,6 @@
 """Staged delivery records to the fact, which has one row per order."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -13,18 +14,20 @@ from tallyroute.plans.dimensions import (
     DELIVERIES,
     DIMENSIONS,
     ORDERS,
+    Dimension,
     extend_dimension,
     id_pairs,
-    members_of,
-    with_keys,
+    load_dimension,
 )
 from tallyroute.plans.loads import Load, pending_rows
 from tallyroute.runtime import materialize_with, run_together
-from tallyroute.schemas import DELIVERY_RECORD, FCT_DELIVERIES
+from tallyroute.schemas import DELIVERY_RECORD, FACT_VALUES, FCT_DELIVERIES
 from tallyroute.warehouse.cursors import LOAD_FACTS
 from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch, Written
 
+KeyMaps = Mapping[Dimension, DataFrame]
+
 
 def distinct_records(staged: DataFrame) -> DataFrame:
     """Staged rows without their re-fetched copies, which would otherwise double the money."""
@@ -52,38 +55,43 @@ def merge_orders(records: DataFrame) -> DataFrame:
     return merged.selectExpr("* EXCEPT (least, greatest)", "least.*", "least <> greatest AS conflicting")
 
 
-def order_states(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """For each staged order that the dimension knows: its key, and whether the fact has it ``loaded``."""
-    known = id_pairs(warehouse, ORDERS).join(members_of(staged, ORDERS), "order_id")
-    in_fact = warehouse.read(FCT_DELIVERIES).selectExpr("order_id_dwh", "true AS in_fact")
-    return (
-        known.join(in_fact, "order_id_dwh", "left")
-        .groupBy("order_id")
-        .agg(F.expr("min(order_id_dwh) AS order_id_dwh"), F.expr("count(in_fact) > 0 AS loaded"))
-    )
+def flag_loaded(warehouse: Warehouse, order_keys: DataFrame) -> DataFrame:
+    """Add to a map of order keys whether the fact has each order ``loaded``."""
+    in_fact = warehouse.read(FCT_DELIVERIES).selectExpr("order_id_dwh", "true AS loaded")
+    return order_keys.join(in_fact, "order_id_dwh", "left")
 
 
-def loaded_orders(warehouse: Warehouse) -> DataFrame:
-    """The distinct source ids of all orders in the fact."""
-    in_fact = id_pairs(warehouse, ORDERS).join(warehouse.read(FCT_DELIVERIES), "order_id_dwh", "left_semi")
-    return in_fact.select("order_id").distinct()
+def loaded_orders(warehouse: Warehouse, among: DataFrame | None = None) -> DataFrame:
+    """The distinct source ids of the orders in the fact: all of them, or those ``among`` some staged rows."""
+    known = id_pairs(warehouse, ORDERS)
+    if among is not None:
+        known = known.join(among.select("order_id").distinct(), "order_id")
+    return known.join(warehouse.read(FCT_DELIVERIES), "order_id_dwh").select("order_id").distinct()
 
 
-def judge_orders(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+def judge_orders(warehouse: Warehouse, batch: DataFrame, keys: KeyMaps) -> DataFrame:
     """The batch at the fact's grain with surrogate keys, and the ``reason`` if an order is not to be loaded."""
-    keyed = with_keys(warehouse, distinct_records(batch), (COURIERS, DELIVERIES), HotKeys(batch))
-    orders = merge_orders(keyed.drop("courier_id", "delivery_id"))
-    return orders.join(order_states(warehouse, batch), "order_id", "left").selectExpr(
-        "*",
-        """CASE WHEN order_id IS NULL THEN 'null_order'
-                WHEN order_id_dwh IS NULL THEN 'unknown_order'
-                WHEN loaded THEN 'already_loaded'
-                WHEN conflicting THEN 'conflicting_order' END AS reason""",
-    )
+    records, hot_keys = distinct_records(batch), HotKeys(batch)
+    for dimension in (COURIERS, DELIVERIES):
+        records = lookup(records, keys[dimension], [dimension.staged_id], hot_keys=hot_keys).drop(dimension.staged_id)
+    reason = """CASE WHEN order_id IS NULL THEN 'null_order'
+                     WHEN order_id_dwh IS NULL THEN 'unknown_order'
+                     WHEN loaded THEN 'already_loaded'
+                     WHEN conflicting THEN 'conflicting_order' END"""
+    orders = merge_orders(records).join(flag_loaded(warehouse, keys[ORDERS]), "order_id", "left")
+    return orders.selectExpr("*", f"{reason} AS reason")
+
+
+def load_star(warehouse: Warehouse, run_date: date) -> list[Load]:
+    """Load the three dimensions side by side, and then the fact."""
+    batch = pending_rows(warehouse, LOAD_FACTS, run_date)
+    jobs = (partial(load_dimension, warehouse, dimension, run_date, also_resolve=batch) for dimension in DIMENSIONS)
+    loads, keys = zip(*run_together(warehouse.spark, *jobs))
+    return [*loads, load_facts(warehouse, run_date, dict(zip(DIMENSIONS, keys)))]
 
 
-def load_facts(warehouse: Warehouse, run_date: date) -> Load:
-    """Append the orders staged past the fact's cursor. The dimensions must have been loaded first.
+def load_facts(warehouse: Warehouse, run_date: date, keys: KeyMaps) -> Load:
+    """Append the orders staged past the fact's cursor, given each dimension's keys for their ids.
 
     Orders that the fact already has are counted and skipped. The staged rows of orders that have no
     key, or whose records contradict each other, are quarantined.
@@ -91,7 +99,7 @@ def load_facts(warehouse: Warehouse, run_date: date) -> Load:
     batch = pending_rows(warehouse, LOAD_FACTS, run_date)
     reasons = ("null_order", "unknown_order", "already_loaded", "conflicting_order")
     orders, seen = materialize_with(
-        judge_orders(warehouse, batch),
+        judge_orders(warehouse, batch, keys),
         next_cursor="max(latest_order_ts)",
         records="sum(records)",
         **{reason: f"count_if(reason = '{reason}')" for reason in reasons},
@@ -144,13 +152,8 @@ def append_orders(warehouse: Warehouse, orders: DataFrame) -> Written:
     Those ids are first added to their dimensions where they are missing. ``orders`` is read several
     times and should be materialized.
     """
-    jobs = (
-        partial(extend_dimension, warehouse, dimension, members_of(orders, dimension))
-        for dimension in (ORDERS, DELIVERIES)
-    )
+    jobs = (partial(extend_dimension, warehouse, dimension, orders) for dimension in (ORDERS, DELIVERIES))
     (_, order_keys), (_, delivery_keys) = run_together(warehouse.spark, *jobs)
-    values = orders.selectExpr(
-        "order_id", "delivery_id", *(name for name in FCT_DELIVERIES.columns if name not in (ORDERS.key, DELIVERIES.key))
-    )
+    values = orders.selectExpr("order_id", "delivery_id", "courier_id_dwh", *FACT_VALUES)
     facts = lookup(values, delivery_keys, ["delivery_id"]).join(order_keys, "order_id")
     return warehouse.table(FCT_DELIVERIES).append(facts)

@@ -35,6 +35,17 @@ def classify_arrivals(warehouse: Warehouse, staged: DataFrame, run_date: date) -
     )
 
 
+def report_late_rows(warehouse: Warehouse, run_date: date) -> int:
+    """Quarantine and count the late rows staged since the cursor's day. Earlier passes reported the others."""
+    cursor = warehouse.cursor(LOAD_FACTS, run_date)
+    passed = warehouse.read(STG_DELIVERIES).where(
+        f"load_date >= DATE'{cursor.date()}' AND order_ts <= {time_literal(cursor)}"
+    )
+    suspects = materialize(passed.selectExpr("id", *DELIVERY_RECORD, "'late' AS reason"))
+    late = lookup(suspects, loaded_orders(warehouse, among=suspects), ["order_id"], "left_anti")
+    return warehouse.quarantine("late_rows", late, Batch("late_rows", f"{run_date}, cursor {cursor}"))
+
+
 def late_rows(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Staged rows at or before the fact's cursor whose order has an id but no fact."""
     cursor = time_literal(warehouse.cursor(LOAD_FACTS, run_date))

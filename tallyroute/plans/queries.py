@@ -13,17 +13,8 @@ from pyspark.sql import functions as F
 from tallyroute.functions.casts import cast_columns
 from tallyroute.functions.times import format_micros
 from tallyroute.plans import upkeep
-from tallyroute.plans.dimensions import (
-    COURIERS,
-    DELIVERIES,
-    DIMENSIONS,
-    ORDERS,
-    Dimension,
-    load_dimension,
-    load_dimensions,
-    with_source_ids,
-)
-from tallyroute.plans.facts import load_facts
+from tallyroute.plans.dimensions import COURIERS, DELIVERIES, DIMENSIONS, ORDERS, Dimension, load_dimension, with_source_ids
+from tallyroute.plans.facts import load_star
 from tallyroute.plans.history import NAME_HISTORY, name_versions
 from tallyroute.plans.late import classify_arrivals, load_late_facts
 from tallyroute.plans.ledger import build_ledger, open_facts, open_periods, publish_ledger
@@ -75,7 +66,7 @@ def stage_deliveries(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
 
 def _load_one_dimension(spark: SparkSession, data_dir: str, dimension: Dimension, run_date: date) -> DataFrame:
     warehouse = Warehouse.scratch(spark, copy_of=data_dir)
-    load = load_dimension(warehouse, dimension, run_date, consult_fact=False)
+    load, _ = load_dimension(warehouse, dimension, run_date, consult_fact=False)
     commit(warehouse, load)
     saved = cursor_literal(warehouse.reopen().cursor(dimension.workflow, run_date))
     return load.rows.selectExpr(dimension.source_id, dimension.key, *dimension.attributes, f"{saved} AS saved_cursor")
@@ -99,8 +90,7 @@ def load_dim_couriers(spark: SparkSession, data_dir: str, run_date: date = DEFAU
 def load_fact_deliveries(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Load the dimensions and then the fact, and show the new facts by their source ids."""
     warehouse = Warehouse.scratch(spark, copy_of=data_dir)
-    dimensions = load_dimensions(warehouse, run_date)
-    facts = load_facts(warehouse, run_date)
+    *dimensions, facts = load_star(warehouse, run_date)
     commit(warehouse, *dimensions, facts)
     shown = with_source_ids(warehouse, facts.rows, DIMENSIONS)
     return shown.select("order_id", "delivery_id", "courier_id", *FACT_VALUES)
@@ -146,10 +136,10 @@ def first_warehouse_load(spark: SparkSession, data_dir: str, run_date: date = DE
 def restart_star_load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """A recovery drill: stop the star loads before their cursors, start again, and count what each try added."""
     stopped = Warehouse.scratch(spark, copy_of=data_dir)
-    first_tries = [*load_dimensions(stopped, run_date), load_facts(stopped, run_date)]
+    first_tries = load_star(stopped, run_date)
 
     restarted = stopped.reopen()
-    retries = [*load_dimensions(restarted, run_date), load_facts(restarted, run_date)]
+    retries = load_star(restarted, run_date)
     commit(restarted, *retries)
 
     stored = restarted.reopen()

@@ -7,16 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyroute.functions.payout import STANDARD_TARIFF, Tariff
 from tallyroute.operators.joins import HotKeys
-from tallyroute.plans.dimensions import (
-    COURIERS,
-    DELIVERIES,
-    DIMENSIONS,
-    ORDERS,
-    Dimension,
-    extend_dimension,
-    members_of,
-    with_keys,
-)
+from tallyroute.plans.dimensions import COURIERS, DELIVERIES, DIMENSIONS, ORDERS, Dimension, extend_dimension, with_keys
 from tallyroute.plans.facts import append_orders, distinct_records, merge_orders, rows_of_orders
 from tallyroute.plans.ledger import build_ledger, store_ledger
 from tallyroute.plans.loads import TRACKED_COLUMNS
@@ -42,7 +33,7 @@ def rebuild(warehouse: Warehouse, staged: DataFrame, couriers: DataFrame, tariff
     staging, so that daily runs can carry on from there.
     """
     _require_empty_star(warehouse)
-    extend_dimension(warehouse, COURIERS, members_of(couriers, COURIERS))
+    extend_dimension(warehouse, COURIERS, couriers)
     complete = staged.where(_COMPLETE)
     keyed = with_keys(warehouse, distinct_records(complete), [COURIERS], HotKeys(complete))
     orders = materialize(merge_orders(keyed.drop("courier_id")))
@@ -83,9 +74,8 @@ def replay_dimension_loads(warehouse: Warehouse, staged: DataFrame) -> DataFrame
     rows = staged.join(F.broadcast(schedule), "load_date")
 
     def replay(dimension: Dimension, start: str, name: str) -> DataFrame:
-        batches = rows.where(f"{TRACKED_COLUMNS[dimension.workflow]} > {start} AND {dimension.staged_id} IS NOT NULL")
-        members = materialize(batches.groupBy(dimension.staged_id).agg(F.expr("min(load_date) AS load_date")))
-        extend_dimension(warehouse, dimension, members, order=["load_date"])
+        batches = rows.where(f"{TRACKED_COLUMNS[dimension.workflow]} > {start}")
+        _, members = extend_dimension(warehouse, dimension, batches, "min(load_date) AS load_date", order=["load_date"])
         return members.groupBy("load_date").agg(F.expr(f"count(*) AS {name}"))
 
     new_orders, new_deliveries = run_together(

@@ -7,19 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyroute.functions.payout import STANDARD_TARIFF, Tariff
-from tallyroute.functions.times import time_literal
-from tallyroute.plans.dimensions import load_dimensions
-from tallyroute.plans.facts import load_facts
-from tallyroute.plans.late import classify_arrivals, load_late_facts
+from tallyroute.operators.constraints import ConstraintError
+from tallyroute.plans.facts import load_star
+from tallyroute.plans.gate import gate_pending_facts
+from tallyroute.plans.late import load_late_facts, report_late_rows
 from tallyroute.plans.ledger import MONTHS_BACK, publish_ledger
 from tallyroute.plans.loads import Load, commit
 from tallyroute.plans.setup import create_tables
 from tallyroute.plans.staging import stage_courier_pages, stage_delivery_pages
 from tallyroute.runtime import run_together
-from tallyroute.schemas import COURIER_PAGES, DELIVERY_PAGES, STG_DELIVERIES
-from tallyroute.warehouse.cursors import LOAD_FACTS
+from tallyroute.schemas import COURIER_PAGES, DELIVERY_PAGES, FCT_DELIVERIES
 from tallyroute.warehouse.layers import Warehouse
-from tallyroute.warehouse.tables import Batch
 
 logger = logging.getLogger(__name__)
 
@@ -39,6 +37,7 @@ def refresh(
     courier_pages: DataFrame | None = None,
     delivery_pages: DataFrame | None = None,
     *,
+    strict: bool = False,
     load_late: bool = False,
     months_back: int = MONTHS_BACK,
     tariff: Tariff = STANDARD_TARIFF,
@@ -46,8 +45,11 @@ def refresh(
     """Bring every layer up to ``run_date``, creating the tables on a first run.
 
     The pages default to those landed in the warehouse. Each stage sees the writes of those before it
-    and saves its cursors after its data, so a pass that stops anywhere is simply run again. Late orders
-    are only reported, unless ``load_late`` is set; ``months_back`` must then reach their months.
+    and saves its cursors after its data, so a pass that stops anywhere is simply run again.
+
+    Orders without an id or with conflicting records are quarantined; if ``strict``, they also stop the
+    pass before it touches the star. Late orders are only reported, unless ``load_late`` is set, and
+    ``months_back`` must then reach their months for them to be paid.
     """
     spark = warehouse.spark
     create_tables(warehouse)
@@ -61,31 +63,16 @@ def refresh(
     )
     commit(warehouse, *staged)
 
-    dimensions, late_rows = run_together(
-        spark, lambda: load_dimensions(warehouse, run_date), lambda: report_late_rows(warehouse, run_date)
-    )
-    facts = load_facts(warehouse, run_date)
-    commit(warehouse, *dimensions, facts)
+    if strict and (blockers := gate_pending_facts(warehouse, run_date).blockers):
+        raise ConstraintError(FCT_DELIVERIES.full_name, blockers)
+    star = load_star(warehouse, run_date)
     if load_late:
         logger.info("loaded %d late orders", load_late_facts(warehouse, run_date).count)
-
-    published = publish_ledger(warehouse, run_date, months_back, tariff)
-    logger.info("published %d ledger rows", published.count)
-    return Refresh({load.workflow.key: load for load in (*staged, *dimensions, facts)}, late_rows, published.count)
-
-
-def report_late_rows(warehouse: Warehouse, run_date: date) -> int:
-    """Quarantine and count the recently staged rows that the fact's cursor has already passed.
-
-    Only loads since the cursor's day are searched; earlier ones were reported by earlier passes.
-    """
-    cursor = warehouse.cursor(LOAD_FACTS, run_date)
-    passed = warehouse.read(STG_DELIVERIES).where(
-        f"load_date >= DATE'{cursor.date()}' AND order_ts <= {time_literal(cursor)}"
+    late_rows, published = run_together(
+        spark,
+        lambda: report_late_rows(warehouse, run_date),
+        lambda: publish_ledger(warehouse, run_date, months_back, tariff),
     )
-    late = classify_arrivals(warehouse, passed, run_date).where("status = 'late'")
-    batch = Batch("late_rows", f"{run_date}, cursor {cursor}")
-    count = warehouse.quarantine(batch.writer, late.withColumnRenamed("status", "reason"), batch)
-    if count:
-        logger.warning("%d staged rows lie at or before the fact's cursor %s and are not loaded", count, cursor)
-    return count
+    commit(warehouse, *star)
+    logger.info("published %d ledger rows; %d late rows were not loaded", published.count, late_rows)
+    return Refresh({load.workflow.key: load for load in (*staged, *star)}, late_rows, published.count)

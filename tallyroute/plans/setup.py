@@ -1,5 +1,6 @@
 """Creating a warehouse, empty or from an existing one."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,9 @@ from tallyroute.schemas import LAYER_TABLES, TableSpec
 from tallyroute.warehouse.layers import Warehouse
 
 
-def create_tables(warehouse: Warehouse, source: Warehouse | None = None) -> None:
+def create_tables(
+    warehouse: Warehouse, source: Warehouse | None = None, specs: Sequence[TableSpec] = LAYER_TABLES
+) -> None:
     """Create the staging, star and mart tables that are absent, with the rows of ``source`` if given.
 
     A table appears together with its rows, so an interrupted move is finished by running it again.
@@ -22,7 +25,7 @@ def create_tables(warehouse: Warehouse, source: Warehouse | None = None) -> None
         elif not table.exists():
             table.append(source.read(spec))
 
-    run_together(warehouse.spark, *(partial(create, spec) for spec in LAYER_TABLES))
+    run_together(warehouse.spark, *(partial(create, spec) for spec in specs))
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyroute.functions.payout import STANDARD_TARIFF
 from tallyroute.operators.joins import lookup
 from tallyroute.operators.upsert import upsert
 from tallyroute.plans import ledger
-from tallyroute.plans.dimensions import COURIERS, DIMENSIONS, ORDERS, extend_dimension, members_of, with_keys
+from tallyroute.plans.dimensions import COURIERS, DIMENSIONS, ORDERS, extend_dimension, with_keys
 from tallyroute.plans.facts import distinct_records, merge_orders
 from tallyroute.plans.ledger import COURIER_MONTH, MONTH
 from tallyroute.plans.loads import pending_rows
@@ -130,9 +130,9 @@ def couriers_after_id(spark: SparkSession, data_dir: str, run_date: date = DEFAU
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key that every staged order has, or would get if all of staging were loaded now."""
+    """The key that every staged order has, or would get if all of staging were loaded in id order."""
     warehouse = Warehouse.scratch(spark, copy_of=data_dir)
-    return extend_dimension(warehouse, ORDERS, members_of(warehouse.read(STG_DELIVERIES), ORDERS)).keys
+    return extend_dimension(warehouse, ORDERS, warehouse.read(STG_DELIVERIES), order=["order_id"]).keys
 
 
 def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

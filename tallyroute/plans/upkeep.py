@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroute.operators.joins import lookup
-from tallyroute.operators.numbering import number_rows
+from tallyroute.operators.numbering import number_unkeyed_rows
 from tallyroute.operators.upsert import upsert
 from tallyroute.plans.dimensions import (
     COURIERS,
@@ -16,7 +16,6 @@ from tallyroute.plans.dimensions import (
     extend_dimension,
     id_pairs,
     last_issued_key,
-    members_of,
     with_keys,
 )
 from tallyroute.plans.ledger import MONTH
@@ -85,7 +84,7 @@ def upsert_couriers(warehouse: Warehouse) -> DataFrame:
     merged = upsert(warehouse.read(DM_COURIERS), latest, ["courier_id_source"])
     numbered, last_key = run_together(
         warehouse.spark,
-        lambda: number_rows(merged.orderBy("courier_id_dwh", "courier_id_source"), "place", 1),
+        lambda: number_unkeyed_rows(merged, "courier_id_dwh", "place"),
         lambda: last_issued_key(warehouse, COURIERS),
     )
     keyed = numbered.withColumn("courier_id_dwh", F.expr(f"coalesce(courier_id_dwh, {last_key} + place)"))
@@ -153,7 +152,7 @@ def repair_keys(warehouse: Warehouse) -> FactUpdate:
             "if(no_delivery, delivery_id, NULL) AS delivery_id",
         )
     )
-    delivery_keys = extend_dimension(warehouse, DELIVERIES, members_of(wanted, DELIVERIES)).keys
+    delivery_keys = extend_dimension(warehouse, DELIVERIES, wanted).keys
     changes = (
         lookup(with_keys(warehouse, wanted, [COURIERS]), delivery_keys, ["delivery_id"])
         .where("courier_id_dwh IS NOT NULL OR delivery_id_dwh IS NOT NULL")

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyroute.plans.gate import gate_pending_facts
 from tallyroute.quality import feeds, integrity, reconcile, staging
 from tallyroute.runtime import literal_rows
 from tallyroute.schemas import COURIER_PAGES, DELIVERY_PAGES, DM_COURIERS, STG_DELIVERIES
@@ -65,7 +66,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_fact_batch(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Whether the pending fact batch would pass strict constraints, with the violations of each rule."""
-    verdict = integrity.gate_pending_facts(Warehouse.scratch(spark, copy_of=data_dir), run_date)
+    verdict = gate_pending_facts(Warehouse.scratch(spark, copy_of=data_dir), run_date)
     return literal_rows(
         spark,
         [

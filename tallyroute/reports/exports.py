@@ -58,7 +58,7 @@ def write_documents(documents: DataFrame, folder: str) -> None:
 
 def read_documents(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read them back, failing on any that does not fit ``schema``."""
-    return spark.read.options(**JSON_OPTIONS, mode="FAILFAST").schema(schema).json(folder)
+    return spark.read.schema(schema).json(folder, mode="FAILFAST")
 
 
 def feed_order(field: str = "order_ts", direction: str = "asc") -> list[Column]:

@@ -193,6 +193,7 @@ def cost_per_order(facts: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFr
     budgets = price(month_totals(facts, "sum(greatest(total_sum, 0)) * 100 AS total_weight"), tariff).selectExpr(
         *COURIER_MONTH, "payout * 100 AS units", "total_weight", "orders_count AS row_count"
     )
+    budgets = cast_columns(budgets, units="bigint", total_weight="bigint")
     orders = dated(facts).selectExpr("order_id_dwh", *COURIER_MONTH, f"{cents} AS weight")
     parts = apportion(orders, budgets, COURIER_MONTH, "order_id_dwh")
     return cast_columns(parts.selectExpr("* EXCEPT (part)", "part * 0.01 AS allocated_payout"), allocated_payout=MONEY)

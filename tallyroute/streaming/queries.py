@@ -36,7 +36,7 @@ def stream_load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load orders, deliveries and facts continuously from the staging stream, and show the new facts."""
     warehouse = Warehouse.scratch(spark, copy_of=data_dir)
     before = warehouse.read(FCT_DELIVERIES)
-    replay([warehouse.read(STG_DELIVERIES)], "id", partial(star.load_star, warehouse), runs=3)
+    replay([warehouse.read(STG_DELIVERIES)], "id", partial(star.feed_star, warehouse), runs=3)
     added = warehouse.read(FCT_DELIVERIES).join(before, "order_id_dwh", "left_anti")
     shown = with_source_ids(warehouse, added, (ORDERS, DELIVERIES))
     return shown.select("order_id", "delivery_id", "courier_id_dwh", *FACT_VALUES)

@@ -1,12 +1,11 @@
 """Running a streaming job until nothing is left, and replaying stored tables through one."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyroute.runtime import is_local, scratch_path, shuffle_partitions
+from tallyroute.runtime import is_local, scratch_path, shuffle_partitions, temporary_settings
 from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch
 
@@ -20,22 +19,6 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold only that long."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def drain(
     warehouse: Warehouse,
     job: str,
@@ -65,7 +48,8 @@ def drain(
         .option("checkpointLocation", f"{warehouse.root}/ops/checkpoints/{job}")
         .trigger(availableNow=True)
     )
-    with _settings(spark, settings):
+    # A stream copies the session's settings as it starts.
+    with temporary_settings(spark, settings):
         query = writer.start()
     query.awaitTermination()
 
@@ -79,13 +63,11 @@ def replay(tables: Sequence[DataFrame], arrival: str, job: Callable[..., None],
     spark = tables[0].sparkSession
     arrivals = reduce(DataFrame.union, (table.selectExpr(f"{arrival} AS arrival") for table in tables))
     fractions = ", ".join(str(run / runs) for run in range(runs))
-    starts = (arrivals.selectExpr(f"percentile_approx(arrival, array({fractions}), 100)").first()[0] or [0])[1:]
-    bounds = zip(
-        ["true", *(f"{arrival} >= {start}" for start in starts)],
-        [*(f"({arrival} < {start}) IS NOT FALSE" for start in starts), "true"],
-    )
+    cuts = (arrivals.selectExpr(f"percentile_approx(arrival, array({fractions}), 100)").first()[0] or [])[1:]
+    starts = ["true", *(f"({arrival}) > {cut}" for cut in cuts)]
+    ends = [*(f"({arrival}) <= {cut} OR ({arrival}) IS NULL" for cut in cuts), "true"]
     folders = [scratch_path(spark, "landing") for _ in tables]
-    for lower, upper in bounds:
+    for start, end in zip(starts, ends):
         for table, folder in zip(tables, folders):
-            table.where(f"{lower} AND {upper}").write.mode("append").parquet(folder)
+            table.where(start).where(end).write.mode("append").parquet(folder)
         job(*(spark.readStream.schema(table.schema).parquet(folder) for table, folder in zip(tables, folders)))

@@ -1,13 +1,12 @@
 """Loading the star continuously from the staging stream."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyroute.operators.joins import lookup
-from tallyroute.plans.dimensions import COURIERS, with_keys
-from tallyroute.plans.facts import append_orders, order_states
-from tallyroute.runtime import materialize
-from tallyroute.schemas import DELIVERY_RECORD
+from tallyroute.operators.joins import HotKeys, lookup
+from tallyroute.plans.dimensions import COURIERS, DELIVERIES, ORDERS, extend_dimension, with_keys
+from tallyroute.plans.facts import flag_loaded
+from tallyroute.runtime import materialize, run_together
+from tallyroute.schemas import DELIVERY_RECORD, FCT_DELIVERIES
 from tallyroute.streaming.runs import drain
 from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch
@@ -17,23 +16,26 @@ _REASON = """CASE WHEN order_id IS NULL THEN 'null_order'
                   WHEN loaded OR id > first_id THEN 'already_loaded' END AS reason"""
 
 
-def load_star(warehouse: Warehouse, staged: DataFrame) -> None:
+def feed_star(warehouse: Warehouse, staged: DataFrame) -> None:
     """Make each new order's first complete record its fact, however late. No cursor applies.
 
     The stream must come in staging id order. All other rows are kept in quarantine with their reason.
     """
 
-    def load(new_rows: DataFrame, batch: Batch) -> None:
-        rows = new_rows.selectExpr("id", *DELIVERY_RECORD)
-        orders = (
-            rows.where("order_ts IS NOT NULL")
-            .groupBy("order_id")
-            .agg(F.expr("min(id) AS first_id"))
-            .join(order_states(warehouse, rows).select("order_id", "loaded"), "order_id", "left")
+    def load(rows: DataFrame, batch: Batch) -> None:
+        complete = rows.where("order_id IS NOT NULL AND order_ts IS NOT NULL")
+        (_, order_keys), (_, delivery_keys) = run_together(
+            warehouse.spark,
+            lambda: extend_dimension(warehouse, ORDERS, complete, "min(id) AS first_id"),
+            lambda: extend_dimension(warehouse, DELIVERIES, complete),
         )
-        judged = materialize(lookup(with_keys(warehouse, rows, [COURIERS]), orders, ["order_id"]).selectExpr("*", _REASON))
+        judged = materialize(lookup(rows, flag_loaded(warehouse, order_keys), ["order_id"]).selectExpr("*", _REASON))
+        warehouse.quarantine("feed_star", judged.where("reason IS NOT NULL").select(*rows.columns, "reason"), batch)
+
         # The fact is written last, so a batch that is offered again is judged as it was the first time.
-        warehouse.quarantine("load_star", judged.where("reason IS NOT NULL").select(*rows.columns, "reason"), batch)
-        append_orders(warehouse, judged.where("reason IS NULL").withColumnRenamed("order_sum", "total_sum"))
+        firsts = judged.where("reason IS NULL").drop("order_id").withColumnRenamed("order_sum", "total_sum")
+        hot_keys = HotKeys(firsts)
+        facts = lookup(with_keys(warehouse, firsts, [COURIERS], hot_keys), delivery_keys, ["delivery_id"], hot_keys=hot_keys)
+        warehouse.table(FCT_DELIVERIES).append(facts)
 
-    drain(warehouse, "load_star", staged, load)
+    drain(warehouse, "feed_star", staged.select("id", *DELIVERY_RECORD), load)
