@@ -31,10 +31,10 @@ def _place(text: str) -> str:
 def delivery_minutes(facts: DataFrame, cutoff: datetime) -> DataFrame:
     """The actual and the predicted duration of each plausible delivery ordered from ``cutoff`` on.
 
-    Courier, district, hour of day and order size each stretch the duration by a factor, so the model is
-    linear in its logarithm.
+    Courier, district, address, hour of day and order size each stretch the duration by a factor, so the
+    model is linear in its logarithm.
     """
-    categories = ("courier_id_dwh", "district", "hour")
+    categories = ("courier_id_dwh", "district", "place", "hour")
     usable = _with_minutes(facts).where(_PLAUSIBLE)
     rows = usable.selectExpr(
         "order_id_dwh",
@@ -43,6 +43,7 @@ def delivery_minutes(facts: DataFrame, cutoff: datetime) -> DataFrame:
         "minutes",
         "hour(order_ts) AS hour",
         _place("substring_index(address, ',', 1)") + " AS district",
+        _place("address") + " AS place",
         f"if(order_ts < {time_literal(cutoff)}, ln(minutes), NULL) AS log_minutes",
     )
     encoded = materialize(encode_categories(rows, categories, "log_minutes", prior_weight=4))
@@ -70,7 +71,7 @@ def low_rating_risk(facts: DataFrame, cutoff: datetime) -> DataFrame:
         "courier_id_dwh",
         "total_sum",
         "minutes",
-        f"{_place('address')} AS place",
+        _place("address") + " AS place",
         f"order_ts >= {time_literal(cutoff)} AS is_scored",
         "if(rate BETWEEN 1 AND 5, rate <= 3, NULL) AS is_low",
         f"if(rate BETWEEN 1 AND 5 AND order_ts < {time_literal(cutoff)}, rate, NULL) AS known_rate",

@@ -16,6 +16,9 @@ from tallyroute.runtime import materialize_with
 
 # Just enough to keep constant or collinear features from breaking a fit.
 RIDGE = 1e-3
+# Passes of the median regression after its first, and the residual below which weights stop growing.
+REWEIGHTINGS = 3
+LEAST_RESIDUAL = 0.1
 
 
 def encode_categories(rows: DataFrame, categories: Sequence[str], target: str, prior_weight: float) -> DataFrame:
@@ -48,26 +51,46 @@ def _linear_score(features: Sequence[str], weights: Sequence[float], intercept:
     return " + ".join((f"{intercept!r}D", *terms))
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, float | None, bool]:
-    """The labelled rows for MLlib, their mean label, and whether the labels differ at all."""
-    labelled = rows.where(f"{label} IS NOT NULL").withColumn("label", F.expr(f"double({label})"))
-    mean, varies = labelled.selectExpr("avg(label)", "min(label) < max(label)").first()
-    return labelled.select(feature_vector(features), "label"), mean, bool(varies)
+def _only_label(rows: DataFrame, label: str, default: float) -> float | None:
+    """What to predict if there is nothing to learn, because labels are absent or all equal; else None."""
+    lowest, highest = rows.selectExpr(f"min(double({label}))", f"max(double({label}))").first()
+    if lowest is None:
+        return default
+    return lowest if lowest == highest else None
+
+
+def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> DataFrame:
+    columns = F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
+    return rows.where(f"({label}) IS NOT NULL").select(feature_vector(features), *columns)
+
+
+def _least_squares(rows: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> str:
+    regression = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight")
+    model = regression.fit(_examples(rows, features, label, weight))
+    return _linear_score(features, model.coefficients, model.intercept)
 
 
 def fit_regression(rows: DataFrame, features: Sequence[str], label: str, default: float) -> Column:
-    """Least squares on the rows that have a label. With nothing to learn, their mean or ``default``."""
-    examples, mean, varies = _examples(rows, features, label)
-    if not varies:
-        return F.lit(default if mean is None else mean)
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(examples)
-    return F.expr(_linear_score(features, model.coefficients, model.intercept))
+    """Least squares on the rows that have a label; ``default`` if none has."""
+    if (constant := _only_label(rows, label, default)) is not None:
+        return F.lit(constant)
+    return F.expr(_least_squares(rows, features, label))
+
+
+def fit_median_regression(rows: DataFrame, features: Sequence[str], label: str, weight: str, default: float) -> Column:
+    """Least weighted absolute error, approached by reweighting least squares with the inverse residuals."""
+    if (constant := _only_label(rows, label, default)) is not None:
+        return F.lit(constant)
+    score = _least_squares(rows, features, label, weight)
+    for _ in range(REWEIGHTINGS):
+        score = _least_squares(rows, features, label, f"{weight} / greatest(abs({label} - ({score})), {LEAST_RESIDUAL})")
+    return F.expr(score)
 
 
 def fit_probability(rows: DataFrame, features: Sequence[str], label: str) -> Column:
-    """Logistic regression on the rows that have a boolean label. With nothing to learn, even odds."""
-    examples, _, varies = _examples(rows, features, label)
-    if not varies:
-        return F.lit(0.5)
-    model = LogisticRegression(family="binomial", regParam=RIDGE, maxIter=50, tol=1e-4).fit(examples)
+    """Logistic regression on the rows that have a boolean label; even odds if none has."""
+    if (constant := _only_label(rows, label, 0.5)) is not None:
+        return F.lit(constant)
+    regression = LogisticRegression(family="binomial", regParam=RIDGE, maxIter=50, tol=1e-4)
+    model = regression.fit(_examples(rows, features, label))
     return F.expr(f"1 / (1 + exp(-({_linear_score(features, model.coefficients, model.intercept)})))")

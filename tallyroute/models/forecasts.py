@@ -2,74 +2,98 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroute.functions.casts import cast_columns
 from tallyroute.functions.payout import STANDARD_TARIFF, Tariff
-from tallyroute.functions.times import first_of_month, midnight, period_of, time_literal
-from tallyroute.plans.ledger import month_totals, price
-from tallyroute.runtime import materialize
+from tallyroute.functions.times import first_of_month, midnight, time_literal
+from tallyroute.models.fitting import fit_median_regression
+from tallyroute.plans.ledger import COURIER_MONTH, dated
+from tallyroute.runtime import materialize_with
 from tallyroute.schemas import MONEY
 
-# Kinds of courier-month with fewer precedents than this are simply projected at their pace so far.
-LEAST_PRECEDENTS = 10
+# Days added to every career, so that one working day does not count as full attendance.
+DAMPING_DAYS = 4
+# A forecast never assumes more than this multiple of a courier's pace so far.
+LARGEST_SPEED_UP = 3
 # The weeks over which the trend of order counts is fitted, and the days that make the flat baseline.
 TREND_WEEKS = 16
 BASELINE_DAYS = 28
 
 
+def _month_progress(facts: DataFrame, days: int, tariff: Tariff) -> DataFrame:
+    """Rated courier-months with their sums: ``early`` over the first days, ``career`` until then, and ``whole``."""
+    figures = {"orders": "count(*)", "ratings": "count(rate)", "stars": "sum(rate)", "total": "sum(total_sum)", "days": "1"}
+    months = (
+        dated(facts)
+        .groupBy(*COURIER_MONTH, F.expr("date(order_ts) AS day"))
+        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in figures.items()))
+        .groupBy(*COURIER_MONTH)
+        .agg(
+            F.expr("min(day) AS first_day"),
+            F.expr(f"{days} - max(day(day)) FILTER (WHERE day(day) <= {days}) AS idle_days"),
+            *(F.expr(f"sum({name}) AS whole_{name}") for name in figures),
+            *(F.expr(f"sum({name}) FILTER (WHERE day(day) <= {days}) AS early_{name}") for name in figures),
+        )
+    )
+    career = Window.partitionBy("courier_id_dwh").orderBy("first_day")
+    earlier = career.rowsBetween(Window.unboundedPreceding, -1)
+    career_length = f"datediff(trunc(first_day, 'MM'), career_start) + {days + DAMPING_DAYS}"
+    return (
+        months.select(
+            "*",
+            F.min("first_day").over(career).alias("career_start"),
+            *(
+                (F.zeroifnull(F.sum(f"whole_{name}").over(earlier)) + F.col(f"early_{name}")).alias(f"career_{name}")
+                for name in ("orders", "ratings", "stars", "days")
+            ),
+        )
+        .where("early_ratings > 0")
+        .withColumns(
+            {
+                "accrued_payout": tariff.payout("early_stars / early_ratings", "early_total", "early_orders"),
+                "actual_payout": tariff.payout("whole_stars / whole_ratings", "whole_total", "whole_orders"),
+                "career_rating": F.expr("career_stars / career_ratings"),
+                "attendance": F.expr(f"career_days / ({career_length})"),
+                "orders_at_pace": F.expr(f"career_orders / ({career_length}) * (day(last_day(first_day)) - {days})"),
+            }
+        )
+    )
+
+
 def month_end_payouts(facts: DataFrame, as_of: date, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Each courier's payout accrued before ``as_of``, and its forecast for the whole month.
 
-    Carrying on at the same pace overrates couriers who have gone quiet and underrates newcomers. Earlier
-    months, cut at the same day, tell which median share of that projection each kind of courier went on to
-    earn; the median keeps a few huge orders from steering it.
+    Carrying on at the same pace overrates couriers who are new or have gone quiet. Earlier months, cut at
+    the same day, tell which share of that pace to expect. The expected orders are added at a typical amount
+    and the courier's long-run rating, and the month is priced as usual.
     """
-    days = as_of.day - 1
-    if not days:
+    if as_of.day == 1:
         raise ValueError("nothing has accrued before the first day of a month")
-    early = f"FILTER (WHERE day(order_ts) <= {days})"
     known = facts.where(f"courier_id_dwh IS NOT NULL AND order_ts < {time_literal(first_of_month(as_of, -1))}")
-    totals = month_totals(
-        known,
-        f"count(*) {early} AS early_orders",
-        f"sum(total_sum) {early} AS early_total",
-        f"avg(rate) {early} AS early_rating",
-        f"min(day(order_ts)) {early} AS first_day",
-        f"max(day(order_ts)) {early} AS last_day",
-        "day(last_day(date(min(order_ts)))) AS month_days",
+    months, seen = materialize_with(
+        _month_progress(known, as_of.day - 1, tariff),
+        amount="nvl(percentile_approx(double(early_total) / early_orders, 0.5), 0)",
     )
-    months = materialize(
-        price(totals.where("early_rating IS NOT NULL"), tariff)
-        .withColumn("accrued", F.round(tariff.payout("early_rating", "early_total", "early_orders"), 2))
-        .selectExpr(
-            "courier_id_dwh",
-            f"settlement_year * 100 + settlement_month = {period_of(as_of)} AS is_current",
-            "accrued",
-            "payout",
-            f"double(accrued) * greatest(month_days - {days}, 0) / {days} AS projection",
-            f"""struct(least(int(log2(early_orders)) DIV 2, 3) AS volume,
-                       least(({days} - last_day) DIV 3, 2) AS quiet,
-                       first_day * 2 > {days} AS started_late) AS kind""",
-        )
+    is_current = f"first_day >= DATE'{as_of.replace(day=1)}'"
+    share = fit_median_regression(
+        months.where(f"NOT {is_current} AND orders_at_pace > 0"),
+        features=("ln(attendance)", "idle_days * attendance", "ln(career_days)", "career_rating"),
+        label="(whole_orders - early_orders) / orders_at_pace",
+        weight="orders_at_pace",
+        default=1.0,
     )
-    shares = (
-        months.where("NOT is_current AND projection > 0")
-        .groupBy("kind")
-        .agg(F.expr("percentile_approx((payout - accrued) / projection, 0.5) AS share"), F.expr("count(*) AS precedents"))
-        .where(f"precedents >= {LEAST_PRECEDENTS}")
+    expected = tariff.payout(
+        "(early_stars + more * career_rating) / (early_ratings + more)",
+        f"nvl(early_total, 0) + more * {seen['amount']!r}D",
+        "early_orders + more",
     )
-    # There are at most 4 * 3 * 2 kinds.
     forecast = (
-        months.where("is_current")
-        .join(F.broadcast(shares), "kind", "left")
-        .selectExpr(
-            "courier_id_dwh",
-            "accrued AS accrued_payout",
-            "payout AS actual_payout",
-            "greatest(double(accrued) + projection * nvl(share, 1), 0) AS predicted_payout",
-        )
+        months.where(is_current)
+        .withColumn("share", share)
+        .withColumn("more", F.expr(f"orders_at_pace * least(greatest(share, 0), {LARGEST_SPEED_UP})"))
+        .select("courier_id_dwh", "accrued_payout", "actual_payout", expected.alias("predicted_payout"))
     )
     return cast_columns(forecast, accrued_payout=MONEY, actual_payout=MONEY)
 
