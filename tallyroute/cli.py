@@ -16,8 +16,9 @@ from tallyroute.plans.rebuild import rebuild
 from tallyroute.plans.refresh import refresh
 from tallyroute.plans.setup import create_tables, describe_tables
 from tallyroute.runtime import build_session
-from tallyroute.schemas import COURIER_PAGES, DELIVERY_PAGES, STG_COURIERS, STG_DELIVERIES, STG_SETTINGS
+from tallyroute.schemas import DELIVERY_PAGES, FCT_DELIVERIES, STG_COURIERS, STG_DELIVERIES, STG_SETTINGS
 from tallyroute.sources.service import Service, poll_feeds
+from tallyroute.streaming import couriers, ingest, star, totals
 from tallyroute.warehouse.layers import Warehouse
 
 API_KEY_VARIABLE = "TALLYROUTE_API_KEY"
@@ -30,6 +31,18 @@ UPKEEP_JOBS = {
     "dedupe-ledger": upkeep.dedupe_mart,
 }
 
+# Each streaming job, and the tables whose rows it expects in its landing folders.
+STREAMING_JOBS = {
+    "ingest": (ingest.ingest_pages, [DELIVERY_PAGES]),
+    "dedupe": (ingest.dedupe_deliveries, [STG_DELIVERIES]),
+    "star": (star.feed_star, [STG_DELIVERIES]),
+    "hourly-orders": (totals.track_hourly_orders, [STG_DELIVERIES]),
+    "await-couriers": (couriers.await_couriers, [STG_DELIVERIES, STG_COURIERS]),
+    "ledger": (totals.track_ledger, [FCT_DELIVERIES]),
+    "shifts": (couriers.track_shifts, [FCT_DELIVERIES]),
+    "band-changes": (couriers.track_band_changes, [FCT_DELIVERIES]),
+}
+
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
@@ -59,15 +72,17 @@ def _init(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """The daily run: stage the feeds, load the star and publish the ledger."""
     warehouse = Warehouse(_session(), args.warehouse)
-    pages = []
     if args.service:
         service = Service(args.service, os.environ.get(API_KEY_VARIABLE), dict(args.header))
-        pages = poll_feeds(warehouse, service, args.run_date)
-    elif args.pages:
-        landed = Warehouse(warehouse.spark, args.pages)
-        pages = [landed.read(COURIER_PAGES), landed.read(DELIVERY_PAGES)]
-    options = {"strict": args.strict, "load_late": args.load_late, "months_back": args.months_back}
-    refresh(warehouse, args.run_date, *pages, **options)
+        poll_feeds(warehouse, service, args.run_date)
+    refresh(
+        warehouse,
+        args.run_date,
+        landed=Warehouse(warehouse.spark, args.pages) if args.pages else None,
+        strict=args.strict,
+        load_late=args.load_late,
+        months_back=args.months_back,
+    )
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -82,6 +97,16 @@ def _upkeep(args: argparse.Namespace) -> None:
     UPKEEP_JOBS[args.job](Warehouse(_session(), args.warehouse))
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Run a streaming job over the Parquet files that have landed since its last run."""
+    job, specs = STREAMING_JOBS[args.job]
+    if len(args.landing) != len(specs):
+        raise SystemExit(f"{args.job} needs one folder each for: {', '.join(spec.full_name for spec in specs)}")
+    spark = _session()
+    streams = (spark.readStream.schema(spec.ddl).parquet(folder) for spec, folder in zip(specs, args.landing))
+    job(Warehouse(spark, args.warehouse), *streams)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a named query. The warehouse is not changed."""
     query = named_queries()[args.name]
@@ -124,6 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild).add_argument("--from", dest="source", required=True)
     command("upkeep", _upkeep).add_argument("job", choices=UPKEEP_JOBS)
 
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=STREAMING_JOBS)
+    stream.add_argument("landing", nargs="+", help="a folder of Parquet files for each of the job's inputs")
+
     daily = command("refresh", _refresh)
     daily.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     feed = daily.add_mutually_exclusive_group()
@@ -139,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--set", type=_assignment, action="append", default=[], metavar="PARAMETER=VALUE")
     sql.add_argument("statement")
     for subparser in (query, sql):
-        subparser.add_argument("--output", metavar="FOLDER", help="write Parquet here instead of showing the first rows")
+        subparser.add_argument("--output", metavar="FOLDER", help="write Parquet here instead of a preview")
     return parser
 
 

@@ -31,7 +31,9 @@ def churn_risk(facts: DataFrame, month: date) -> DataFrame:
     months = materialize(
         facts.where(f"courier_id_dwh IS NOT NULL AND order_ts < CAST(add_months({scored_month}, 2) AS timestamp_ntz)")
         .groupBy("courier_id_dwh", month_start("order_ts").alias("month"))
-        .agg(F.expr("count(*) AS orders"), F.expr("date(min(order_ts)) AS first"), F.expr("date(max(order_ts)) AS last"))
+        .agg(
+            F.expr("count(*) AS orders"), F.expr("date(min(order_ts)) AS first"), F.expr("date(max(order_ts)) AS last")
+        )
         .withColumns({"month_before": F.lag("month").over(career), "month_after": F.lead("month").over(career)})
         .selectExpr(
             "courier_id_dwh",

@@ -4,7 +4,6 @@ import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyroute.functions.times import micros_between, time_literal
 from tallyroute.models.fitting import encode_categories, fit_probability, fit_regression

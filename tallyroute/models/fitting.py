@@ -43,7 +43,8 @@ def encode_categories(rows: DataFrame, categories: Sequence[str], target: str, p
 
 def feature_vector(features: Sequence[str]) -> Column:
     """SQL expressions as the ``features`` column of MLlib."""
-    return array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")).alias("features")
+    values = ", ".join(f"double({feature})" for feature in features)
+    return array_to_vector(F.expr(f"array({values})")).alias("features")
 
 
 def _linear_score(features: Sequence[str], weights: Sequence[float], intercept: float) -> str:
@@ -83,7 +84,8 @@ def fit_median_regression(rows: DataFrame, features: Sequence[str], label: str,
         return F.lit(constant)
     score = _least_squares(rows, features, label, weight)
     for _ in range(REWEIGHTINGS):
-        score = _least_squares(rows, features, label, f"{weight} / greatest(abs({label} - ({score})), {LEAST_RESIDUAL})")
+        residual = f"greatest(abs({label} - ({score})), {LEAST_RESIDUAL})"
+        score = _least_squares(rows, features, label, f"{weight} / {residual}")
     return F.expr(score)
 
 

@@ -24,7 +24,13 @@ BASELINE_DAYS = 28
 
 def _month_progress(facts: DataFrame, days: int, tariff: Tariff) -> DataFrame:
     """Rated courier-months with their sums: ``early`` over the first days, ``career`` until then, and ``whole``."""
-    figures = {"orders": "count(*)", "ratings": "count(rate)", "stars": "sum(rate)", "total": "sum(total_sum)", "days": "1"}
+    figures = {
+        "orders": "count(*)",
+        "ratings": "count(rate)",
+        "stars": "sum(rate)",
+        "total": "sum(total_sum)",
+        "days": "1",
+    }
     months = (
         dated(facts)
         .groupBy(*COURIER_MONTH, F.expr("date(order_ts) AS day"))

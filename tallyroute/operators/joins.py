@@ -74,7 +74,9 @@ def lookup(
     if not fits_broadcast(table):
         is_hot = (hot_keys or HotKeys(rows)).condition(keys)
         salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        rows = rows.selectExpr("*", f"if({is_hot}, int(pmod(xxhash64(*), {salts})), 0) AS {_SALT}")
+        # A retried task must draw the same salts, and computed floats can differ in their last digits.
+        stable = ", ".join(name for name, kind in rows.dtypes if kind not in ("float", "double"))
+        rows = rows.selectExpr("*", f"if({is_hot}, int(pmod(xxhash64({stable}), {salts})), 0) AS {_SALT}")
         table = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS {_SALT}")
         keys.append(_SALT)
     joined = join_matching_nulls(rows, table, keys, how) if match_nulls else rows.join(table, keys, how)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyroute.operators.joins import join_matching_nulls
-from tallyroute.runtime import materialize
+from tallyroute.runtime import materialize, shuffle_partitions
 
 _SLICE = "_slice"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -104,8 +104,10 @@ class SlicedWindow:
             )
             .where("_slices > 1")
         )
+        # Hashing would put several large slices into one partition; this gives each its own.
+        spread = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
         # Each cut divides at most one group, so there are fewer than two carries per partition.
-        joined = join_matching_nulls(sliced, F.broadcast(carries), slice_keys, "left")
+        joined = join_matching_nulls(spread, F.broadcast(carries), slice_keys, "left")
         rows = Window.partitionBy(*slice_keys).orderBy(*self.order)
         finished = {name: measures[name].finish(carry, rows) for name, carry in zip(measures, carried)}
         return joined.withColumns(finished).drop("_slices", *carried)

@@ -147,7 +147,8 @@ def load_dimension(
     them all in place still advances it.
     """
     batch = pending_rows(warehouse, dimension.workflow, run_date)
-    summary = batch.selectExpr(f"max({TRACKED_COLUMNS[dimension.workflow]})", f"count_if({dimension.staged_id} IS NULL)")
+    tracked = TRACKED_COLUMNS[dimension.workflow]
+    summary = batch.selectExpr(f"max({tracked})", f"count_if({dimension.staged_id} IS NULL)")
     (added, keys), (cursor, without_id) = run_together(
         warehouse.spark,
         lambda: extend_dimension(warehouse, dimension, batch, also_resolve=also_resolve, consult_fact=consult_fact),

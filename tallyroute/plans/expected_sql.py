@@ -40,7 +40,8 @@ def star_cursor(workflow: str) -> str:
 
 
 def band(rating: str) -> str:
-    return f"CASE WHEN {rating} < 4 THEN 1 WHEN {rating} < 4.5 THEN 2 WHEN {rating} < 4.9 THEN 3 WHEN {rating} >= 4.9 THEN 4 END"
+    return f"""CASE WHEN {rating} < 4 THEN 1 WHEN {rating} < 4.5 THEN 2
+                    WHEN {rating} < 4.9 THEN 3 WHEN {rating} >= 4.9 THEN 4 END"""
 
 
 def payout(rating: str, total: str, orders: str) -> str:
@@ -60,8 +61,12 @@ def priced_months(facts: str, courier: str = "courier_id_dwh") -> str:
 
 
 def sized_pages(table: str) -> str:
-    valid = "CASE WHEN http_status = 200 AND json_valid(body) THEN body END"
-    return f"(SELECT *, CASE WHEN json_type({valid}) = 'ARRAY' THEN json_array_length({valid})::INT END AS size FROM {table})"
+    # DuckDB accepts trailing commas, NaN and Infinity, which JSON does not.
+    unquoted = r"""regexp_replace(body, '"([^"\\]|\\.)*"', '0', 'g')"""
+    nonstandard = rf"regexp_matches({unquoted}, ',\s*[\]}}]|nan|inf', 'i')"
+    valid = f"CASE WHEN http_status = 200 AND json_valid(body) AND NOT {nonstandard} THEN body END"
+    size = f"CASE WHEN json_type({valid}) = 'ARRAY' THEN json_array_length({valid})::INT END"
+    return f"(SELECT *, {size} AS size FROM {table})"
 
 
 def elements(table: str) -> str:
@@ -105,10 +110,11 @@ def single_rows(records: str, ids: str) -> str:
 
 
 FACT_CURSOR = star_cursor("dds_fct_deliveries")
+COURIER_CURSOR = f"coalesce({saved_cursor('dds_dm_couriers', 'last_load_id')}, 0)"
 PENDING_FACTS = f"(SELECT * FROM stg_deliveries WHERE order_ts > {FACT_CURSOR})"
 PENDING_ORDERS = f"(SELECT * FROM stg_deliveries WHERE order_ts > {star_cursor('dds_dm_orders')})"
 PENDING_DELIVERIES = f"(SELECT * FROM stg_deliveries WHERE delivery_ts > {star_cursor('dds_dm_deliveries')})"
-PENDING_COURIERS = f"(SELECT * FROM stg_couriers WHERE id > coalesce({saved_cursor('dds_dm_couriers', 'last_load_id')}, 0))"
+PENDING_COURIERS = f"(SELECT * FROM stg_couriers WHERE id > {COURIER_CURSOR})"
 
 UNFIT_DELIVERY_FIELDS = unfit_fields("delivery_pages", ("order_id", "delivery_id", "courier_id"), typed=True)
 
@@ -127,7 +133,8 @@ NEWLY_STAGED_COURIERS = f"""
 SELECT page_id, pos, item ->> '_id' AS courier_id, item ->> 'name' AS name
 FROM {objects("courier_pages")} o
 WHERE NOT EXISTS (
-        FROM {sized_pages("courier_pages")} e WHERE e.size = 0 AND e.fetch_id = o.fetch_id AND e.page_offset < o.page_offset)
+        FROM {sized_pages("courier_pages")} e WHERE e.size = 0 AND e.fetch_id = o.fetch_id
+            AND e.page_offset < o.page_offset)
   AND page_offset + pos >= coalesce({saved_cursor("stg_couriers", "last_courier_id")}, 0)
   AND coalesce(length(item ->> '_id'), 0) <= 30"""
 
@@ -144,7 +151,8 @@ WHERE NOT EXISTS (
 def _dimension_load(table: str, name: str, batch: str, tracked: str, attributes: str = "") -> str:
     return f"""
         SELECT {name}_id AS {name}_id_source,
-               (SELECT coalesce(max({name}_id_dwh), 0) FROM {table}) + row_number() OVER (ORDER BY {name}_id) AS {name}_id_dwh,
+               (SELECT coalesce(max({name}_id_dwh), 0) FROM {table}) + row_number() OVER (ORDER BY {name}_id)
+                   AS {name}_id_dwh,
                {attributes} (SELECT max({tracked}) FROM {batch}) AS saved_cursor
         FROM (FROM {batch} QUALIFY row_number() OVER (PARTITION BY {name}_id ORDER BY id) = 1) b
         WHERE {name}_id IS NOT NULL AND NOT EXISTS (FROM {table} WHERE {name}_id_source = b.{name}_id)"""
@@ -176,7 +184,8 @@ FIGURES = """
     payout AS courier_order_sum, tips::DECIMAL(14, 2) AS courier_tips_sum, reward AS courier_reward_sum"""
 
 COURIER_LEDGER = f"""
-SELECT courier_id_dwh AS courier_id, {FIGURES} FROM {priced_months(OPEN_FACTS)} LEFT JOIN dm_couriers USING (courier_id_dwh)"""
+SELECT courier_id_dwh AS courier_id, {FIGURES} FROM {priced_months(OPEN_FACTS)} LEFT JOIN dm_couriers
+           USING (courier_id_dwh)"""
 
 REPLACE_TRAILING_MONTHS = f"""
 SELECT id AS kept_id, * EXCLUDE (id) FROM dm_courier_ledger
@@ -190,18 +199,29 @@ WITH all_deliveries AS MATERIALIZED (
     SELECT {RECORD} FROM stg_deliveries UNION ALL SELECT {RECORD} FROM ({NEWLY_STAGED_DELIVERIES})),
 all_couriers AS MATERIALIZED (
     SELECT id, courier_id, name FROM stg_couriers
-    UNION ALL SELECT 10e17::BIGINT + row_number() OVER (ORDER BY page_id, pos), courier_id, name FROM ({NEWLY_STAGED_COURIERS})),
+    UNION ALL SELECT 10e17::BIGINT + row_number() OVER (ORDER BY page_id, pos), courier_id, name
+    FROM ({NEWLY_STAGED_COURIERS})),
 couriers AS (
     SELECT *, false AS is_new FROM dm_couriers
     UNION ALL SELECT 10e17::BIGINT + courier_id_dwh, courier_id_source, name, true
     FROM ({NEW_COURIERS.replace("FROM stg_", "FROM all_")})),
 facts AS (
     SELECT courier_id_dwh, {FACT_VALUES} FROM fct_deliveries
-    UNION ALL SELECT courier_id_dwh, {FACT_VALUES} FROM ({_AFTER_STAGING}) LEFT JOIN couriers ON courier_id_source = courier_id)
+    UNION ALL SELECT courier_id_dwh, {FACT_VALUES} FROM ({_AFTER_STAGING}) LEFT JOIN couriers
+        ON courier_id_source = courier_id)
 SELECT CASE WHEN is_new THEN NULL ELSE courier_id_dwh END AS kept_key, courier_id_source, {FIGURES}
-FROM {priced_months("(FROM facts WHERE order_ts >= TIMESTAMP '2024-01-01')")} LEFT JOIN couriers USING (courier_id_dwh)"""
-
-_STORED_TABLES = ("stg_couriers", "stg_deliveries", "srv_wf_settings", "dm_orders", "dm_deliveries", "dm_couriers", "fct_deliveries")
+FROM {priced_months("(FROM facts WHERE order_ts >= TIMESTAMP '2024-01-01')")} LEFT JOIN couriers
+    USING (courier_id_dwh)"""
+
+_STORED_TABLES = (
+    "stg_couriers",
+    "stg_deliveries",
+    "srv_wf_settings",
+    "dm_orders",
+    "dm_deliveries",
+    "dm_couriers",
+    "fct_deliveries",
+)
 
 FIRST_WAREHOUSE_LOAD = f"""
 WITH {", ".join(f"{table} AS (FROM {table} WHERE false)" for table in _STORED_TABLES)}
@@ -230,8 +250,10 @@ RESTART_STAR_LOAD = " UNION ALL ".join(
 CREATE_LAYER_TABLES = """
 SELECT 'stg' AS layer, 'couriers' AS table_name, count(*) AS row_count, max(id) AS max_key FROM stg_couriers
 UNION ALL SELECT 'stg', 'deliveries', count(*), max(id) FROM stg_deliveries
-UNION ALL SELECT 'stg', 'srv_wf_settings', count(*), max(id) FROM srv_wf_settings WHERE starts_with(workflow_key, 'stg_')
-UNION ALL SELECT 'dds', 'srv_wf_settings', count(*), max(id) FROM srv_wf_settings WHERE NOT starts_with(workflow_key, 'stg_')
+UNION ALL SELECT 'stg', 'srv_wf_settings', count(*), max(id) FROM srv_wf_settings
+WHERE starts_with(workflow_key, 'stg_')
+UNION ALL SELECT 'dds', 'srv_wf_settings', count(*), max(id) FROM srv_wf_settings
+WHERE NOT starts_with(workflow_key, 'stg_')
 UNION ALL SELECT 'dds', 'dm_orders', count(*), max(order_id_dwh) FROM dm_orders
 UNION ALL SELECT 'dds', 'dm_deliveries', count(*), max(delivery_id_dwh) FROM dm_deliveries
 UNION ALL SELECT 'dds', 'dm_couriers', count(*), max(courier_id_dwh) FROM dm_couriers
@@ -270,7 +292,8 @@ FROM {priced_months(single_rows(_COMPLETE_RECORDS, "order_id, delivery_id, couri
 LEFT JOIN (FROM stg_couriers QUALIFY row_number() OVER (PARTITION BY courier_id ORDER BY id) = 1) USING (courier_id)"""
 
 _LATE_RECORDS = f"""(
-    FROM (SELECT DISTINCT {RECORD} FROM stg_deliveries WHERE order_ts <= {FACT_CURSOR} AND order_id NOT IN {LOADED_ORDERS})
+    FROM (SELECT DISTINCT {RECORD} FROM stg_deliveries WHERE order_ts <= {FACT_CURSOR}
+        AND order_id NOT IN {LOADED_ORDERS})
     LEFT JOIN dm_couriers ON courier_id_source = courier_id)"""
 
 LOAD_LATE_ORDERS = f"SELECT * FROM {single_rows(_LATE_RECORDS, 'order_id, delivery_id, courier_id_dwh')}"
@@ -289,7 +312,8 @@ def _backlog(workflow: str, batch: str, tracked: str) -> str:
     current = f"coalesce({saved_cursor(workflow, field)}, 0)" if tracked == "id" else star_cursor(workflow)
     text = "{}::VARCHAR" if tracked == "id" else "strftime({}, '%Y-%m-%d %H:%M:%S.%f')"
     return f"""
-        SELECT '{workflow}' AS workflow_key, '{field}' AS cursor_field, {saved_cursor(workflow, field)} IS NULL AS first_run,
+        SELECT '{workflow}' AS workflow_key, '{field}' AS cursor_field,
+               {saved_cursor(workflow, field)} IS NULL AS first_run,
                {text.format(current)} AS current_value, count(*) AS pending_rows,
                {text.format(f"coalesce(max({tracked}), {current})")} AS next_value
         FROM {batch}"""
@@ -310,7 +334,8 @@ SELECT courier_id_dwh AS kept_key, coalesce(courier_id_source, courier_id) AS co
        CASE WHEN courier_id_dwh IS NULL THEN 'inserted'
             WHEN courier_id IS NOT NULL AND s.name IS DISTINCT FROM d.name THEN 'updated' ELSE 'unchanged' END AS change
 FROM dm_couriers d FULL JOIN (
-    FROM stg_couriers WHERE courier_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY courier_id ORDER BY id DESC) = 1
+    FROM stg_couriers WHERE courier_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY courier_id ORDER BY id DESC) = 1
 ) s ON courier_id = courier_id_source"""
 
 COURIER_NAME_HISTORY = """
@@ -330,7 +355,8 @@ QUALIFY row_number() OVER (PARTITION BY {RECORD} ORDER BY id) = 1"""
 MERGE_DELIVERY_CORRECTIONS = """
 SELECT order_id_dwh, f.order_ts, f.rate AS old_rate, s.rate, f.address AS old_address, s.address
 FROM fct_deliveries f JOIN dm_orders USING (order_id_dwh)
-JOIN (FROM stg_deliveries QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY id DESC) = 1) s ON order_id = order_id_source
+JOIN (FROM stg_deliveries QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY id DESC) = 1) s
+    ON order_id = order_id_source
 WHERE f.rate IS DISTINCT FROM s.rate OR f.address IS DISTINCT FROM s.address"""
 
 REPAIR_FACT_KEYS = """
@@ -338,7 +364,8 @@ SELECT * FROM (
     SELECT order_id_dwh, CASE WHEN f.courier_id_dwh IS NULL THEN c.courier_id_dwh END AS filled_courier_key,
            CASE WHEN delivery_id_dwh IS NULL THEN delivery_id END AS filled_delivery_id
     FROM fct_deliveries f JOIN dm_orders USING (order_id_dwh)
-    JOIN (FROM stg_deliveries QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY id) = 1) ON order_id = order_id_source
+    JOIN (FROM stg_deliveries QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY id) = 1)
+        ON order_id = order_id_source
     LEFT JOIN dm_couriers c ON courier_id_source = courier_id)
 WHERE filled_courier_key IS NOT NULL OR filled_delivery_id IS NOT NULL"""
 
@@ -348,5 +375,6 @@ SELECT courier_id, settlement_year, settlement_month, id, orders_count, courier_
        coalesce(sum(courier_reward_sum) OVER earlier, 0)::DECIMAL(24, 2) AS removed_reward_sum
 FROM dm_courier_ledger
 WINDOW earlier AS (
-    PARTITION BY courier_id, settlement_year, settlement_month ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    PARTITION BY courier_id, settlement_year, settlement_month ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING
+        AND 1 PRECEDING)
 QUALIFY id = max(id) OVER (PARTITION BY courier_id, settlement_year, settlement_month)"""

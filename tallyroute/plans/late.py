@@ -10,7 +10,7 @@ from tallyroute.operators.joins import HotKeys, lookup
 from tallyroute.plans.dimensions import COURIERS, with_keys
 from tallyroute.plans.facts import append_orders, distinct_records, loaded_orders, merge_orders, rows_of_orders
 from tallyroute.runtime import materialize, materialize_with, run_together
-from tallyroute.schemas import DELIVERY_RECORD, STG_DELIVERIES
+from tallyroute.schemas import DELIVERY_RECORD, QUARANTINE, STG_DELIVERIES
 from tallyroute.warehouse.cursors import LOAD_FACTS
 from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch, Written
@@ -36,14 +36,18 @@ def classify_arrivals(warehouse: Warehouse, staged: DataFrame, run_date: date) -
 
 
 def report_late_rows(warehouse: Warehouse, run_date: date) -> int:
-    """Quarantine and count the late rows staged since the cursor's day. Earlier passes reported the others."""
+    """Quarantine and count the late rows that were staged since the cursor's day and not reported yet."""
     cursor = warehouse.cursor(LOAD_FACTS, run_date)
+    last_reported = warehouse.table(QUARANTINE).manifest.marks.get("late_rows", "NULL")
     passed = warehouse.read(STG_DELIVERIES).where(
-        f"load_date >= DATE'{cursor.date()}' AND order_ts <= {time_literal(cursor)}"
+        f"""order_ts <= {time_literal(cursor)} AND load_date >= DATE'{cursor.date()}'
+            AND (id <= {last_reported}) IS NOT TRUE"""
     )
-    suspects = materialize(passed.selectExpr("id", *DELIVERY_RECORD, "'late' AS reason"))
+    suspects, seen = materialize_with(passed.selectExpr("id", *DELIVERY_RECORD, "'late' AS reason"), last_id="max(id)")
+    if seen["last_id"] is None:
+        return 0
     late = lookup(suspects, loaded_orders(warehouse, among=suspects), ["order_id"], "left_anti")
-    return warehouse.quarantine("late_rows", late, Batch("late_rows", f"{run_date}, cursor {cursor}"))
+    return warehouse.quarantine("late_rows", late, Batch("late_rows", str(seen["last_id"])))
 
 
 def late_rows(warehouse: Warehouse, run_date: date) -> DataFrame:

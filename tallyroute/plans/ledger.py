@@ -53,7 +53,8 @@ def month_totals(facts: DataFrame, *extras: str, keys: Sequence[str] = COURIER_M
 def price(totals: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Add ``payout`` and ``reward`` to those figures. Each is rounded once, from exact values, to cents."""
     exact = totals.withColumn("payout", tariff.payout("rate_avg", "orders_total_sum", "orders_count"))
-    return exact.withColumns({"reward": F.round(tariff.reward("payout", "tips_sum"), 2), "payout": F.round("payout", 2)})
+    reward = tariff.reward("payout", "tips_sum")
+    return exact.withColumns({"reward": F.round(reward, 2), "payout": F.round("payout", 2)})
 
 
 def with_courier_names(totals: DataFrame, couriers: DataFrame, how: str = "left") -> DataFrame:

@@ -55,9 +55,9 @@ def pending_rows(warehouse: Warehouse, workflow: Workflow, run_date: date) -> Da
     return warehouse.read(STG_DELIVERIES, months).where(f"{column} > {time_literal(cursor)}")
 
 
-def commit(warehouse: Warehouse, *loads: Load) -> None:
-    """Save the cursors of loads whose data is stored, and report what they did."""
-    warehouse.save_cursors({load.workflow: load.cursor for load in loads})
+def commit(warehouse: Warehouse, *loads: Load, also: Mapping[Workflow, Cursor | None] | None = None) -> None:
+    """Save the cursors of loads whose data is stored, together with those in ``also``, and log the loads."""
+    warehouse.save_cursors({load.workflow: load.cursor for load in loads} | dict(also or {}))
     for load in loads:
         logger.info(
             "%s: added %d rows, left out %s, cursor %s",

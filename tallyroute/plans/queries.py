@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from tallyroute.functions.casts import cast_columns
 from tallyroute.functions.times import format_micros
 from tallyroute.plans import upkeep
-from tallyroute.plans.dimensions import COURIERS, DELIVERIES, DIMENSIONS, ORDERS, Dimension, load_dimension, with_source_ids
+from tallyroute.plans.dimensions import (
+    COURIERS,
+    DELIVERIES,
+    DIMENSIONS,
+    ORDERS,
+    Dimension,
+    load_dimension,
+    with_source_ids,
+)
 from tallyroute.plans.facts import load_star
 from tallyroute.plans.history import NAME_HISTORY, name_versions
 from tallyroute.plans.late import classify_arrivals, load_late_facts
@@ -128,8 +136,8 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, run_date: date = DEFAU
 
 def first_warehouse_load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Start a warehouse from nothing but the landed pages, and show its first ledger."""
-    landed, warehouse = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    refresh(warehouse, run_date, landed.read(COURIER_PAGES), landed.read(DELIVERY_PAGES))
+    warehouse = Warehouse.scratch(spark)
+    refresh(warehouse, run_date, landed=Warehouse(spark, data_dir))
     return _mart_with_source_ids(warehouse).select("courier_id_source", *LEDGER_FIGURES)
 
 

@@ -90,7 +90,7 @@ def replay_dimension_loads(warehouse: Warehouse, staged: DataFrame) -> DataFrame
         .join(new_orders, "load_date", "left")
         .join(new_deliveries, "load_date", "left")
         .fillna(0, ["new_orders", "new_deliveries"])
-        .select("load_date", "staged_rows", "late_rows", "new_orders", "new_deliveries", "order_cursor", "delivery_cursor")
+        .selectExpr("* EXCEPT (order_cursor, delivery_cursor)", "order_cursor", "delivery_cursor")
     )
 
 

@@ -16,7 +16,8 @@ from tallyroute.plans.loads import Load, commit
 from tallyroute.plans.setup import create_tables
 from tallyroute.plans.staging import stage_courier_pages, stage_delivery_pages
 from tallyroute.runtime import run_together
-from tallyroute.schemas import COURIER_PAGES, DELIVERY_PAGES, FCT_DELIVERIES
+from tallyroute.schemas import COURIER_PAGES, DELIVERY_PAGES, FCT_DELIVERIES, TableSpec
+from tallyroute.warehouse.cursors import READ_COURIER_PAGES, READ_DELIVERY_PAGES, Workflow
 from tallyroute.warehouse.layers import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -31,12 +32,28 @@ class Refresh:
     ledger_rows: int
 
 
+def stage_new_pages(warehouse: Warehouse, landed: Warehouse, run_date: date) -> list[Load]:
+    """Stage both feeds side by side from the pages that earlier passes were not done with."""
+
+    def new_pages(spec: TableSpec, reading: Workflow) -> DataFrame:
+        done = warehouse.saved_cursor(reading)
+        return landed.read(spec) if done is None else landed.read(spec).where(f"page_id > {done}")
+
+    couriers, deliveries = run_together(
+        warehouse.spark,
+        lambda: stage_courier_pages(warehouse, new_pages(COURIER_PAGES, READ_COURIER_PAGES), run_date),
+        lambda: stage_delivery_pages(warehouse, new_pages(DELIVERY_PAGES, READ_DELIVERY_PAGES), run_date),
+    )
+    read = {READ_COURIER_PAGES: couriers.done_with_page, READ_DELIVERY_PAGES: deliveries.done_with_page}
+    commit(warehouse, couriers, deliveries, also=read)
+    return [couriers, deliveries]
+
+
 def refresh(
     warehouse: Warehouse,
     run_date: date,
-    courier_pages: DataFrame | None = None,
-    delivery_pages: DataFrame | None = None,
     *,
+    landed: Warehouse | None = None,
     strict: bool = False,
     load_late: bool = False,
     months_back: int = MONTHS_BACK,
@@ -44,32 +61,23 @@ def refresh(
 ) -> Refresh:
     """Bring every layer up to ``run_date``, creating the tables on a first run.
 
-    The pages default to those landed in the warehouse. Each stage sees the writes of those before it
-    and saves its cursors after its data, so a pass that stops anywhere is simply run again.
+    The pages come from the warehouse's own landing tables or those of ``landed``, where new ones must get
+    higher ids. Each stage sees the writes of those before it and saves its cursors after its data, so a
+    pass that stops anywhere is simply run again.
 
     Orders without an id or with conflicting records are quarantined; if ``strict``, they also stop the
     pass before it touches the star. Late orders are only reported, unless ``load_late`` is set, and
     ``months_back`` must then reach their months for them to be paid.
     """
-    spark = warehouse.spark
     create_tables(warehouse)
-    couriers = warehouse.read(COURIER_PAGES) if courier_pages is None else courier_pages
-    deliveries = warehouse.read(DELIVERY_PAGES) if delivery_pages is None else delivery_pages
-
-    staged = run_together(
-        spark,
-        lambda: stage_courier_pages(warehouse, couriers, run_date),
-        lambda: stage_delivery_pages(warehouse, deliveries, run_date),
-    )
-    commit(warehouse, *staged)
-
+    staged = stage_new_pages(warehouse, landed or warehouse, run_date)
     if strict and (blockers := gate_pending_facts(warehouse, run_date).blockers):
         raise ConstraintError(FCT_DELIVERIES.full_name, blockers)
     star = load_star(warehouse, run_date)
     if load_late:
         logger.info("loaded %d late orders", load_late_facts(warehouse, run_date).count)
     late_rows, published = run_together(
-        spark,
+        warehouse.spark,
         lambda: report_late_rows(warehouse, run_date),
         lambda: publish_ledger(warehouse, run_date, months_back, tariff),
     )

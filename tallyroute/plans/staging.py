@@ -1,5 +1,6 @@
 """Landed feed pages to the staging tables. Whatever is not staged is quarantined with a reason."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,27 +17,38 @@ from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch, Written
 
 
-def stage_courier_pages(warehouse: Warehouse, pages: DataFrame, run_date: date) -> Load:
+@dataclass(frozen=True)
+class StagingLoad(Load):
+    """A load from pages. No later run needs those up to ``done_with_page`` again."""
+
+    done_with_page: int | None = None
+
+
+def stage_courier_pages(warehouse: Warehouse, pages: DataFrame, run_date: date) -> StagingLoad:
     """Append the couriers from the saved feed offset on. The cursor becomes the next offset to ask for."""
     offset = warehouse.cursor(STAGE_COURIERS, run_date)
     unread = _decode_fetches(pages, COURIER_FEED).where(f"pos IS NULL OR page_offset + pos >= {offset}")
-    next_offset = "max(if(after_end, NULL, page_offset + pos + 1))"
-    return _stage(warehouse, COURIER_FEED, STAGE_COURIERS, unread, next_offset, run_date)
+    progress = {"next_cursor": "max(if(after_end, NULL, page_offset + pos + 1))", "done_with_page": "max(page_id)"}
+    return _stage(warehouse, COURIER_FEED, STAGE_COURIERS, unread, progress, run_date)
 
 
-def stage_delivery_pages(warehouse: Warehouse, pages: DataFrame, run_date: date) -> Load:
+def stage_delivery_pages(warehouse: Warehouse, pages: DataFrame, run_date: date) -> StagingLoad:
     """Append the records ordered from the saved time to the end of the day before ``run_date``.
 
     The window starts on a whole second, like a request to the feed, so the last second's records are
-    staged again rather than missed. The cursor becomes the latest staged order time.
+    staged again rather than missed. The cursor becomes the latest staged order time. A page with a
+    record from beyond the window is needed again.
     """
-    start = warehouse.cursor(STAGE_DELIVERIES, run_date).replace(microsecond=0)
-    in_window = f"order_ts >= {time_literal(start)} AND order_ts < {time_literal(midnight(run_date))}"
-    records = _decode_fetches(pages, DELIVERY_FEED).withColumn(
-        "reason", F.expr(f"coalesce(reason, if({in_window}, NULL, 'outside_window'))")
-    )
-    latest = "max(if(reason IS NULL, order_ts, NULL))"
-    return _stage(warehouse, DELIVERY_FEED, STAGE_DELIVERIES, records, latest, run_date)
+    start = time_literal(warehouse.cursor(STAGE_DELIVERIES, run_date).replace(microsecond=0))
+    end = time_literal(midnight(run_date))
+    reason = f"coalesce(reason, if(order_ts >= {start} AND order_ts < {end}, NULL, 'outside_window'))"
+    records = _decode_fetches(pages, DELIVERY_FEED).withColumn("reason", F.expr(reason))
+    too_early = f"reason = 'outside_window' AND order_ts >= {end}"
+    progress = {
+        "next_cursor": "max(if(reason IS NULL, order_ts, NULL))",
+        "done_with_page": f"nvl(min(if({too_early}, page_id - 1, NULL)), max(page_id))",
+    }
+    return _stage(warehouse, DELIVERY_FEED, STAGE_DELIVERIES, records, progress, run_date)
 
 
 def _decode_fetches(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -47,12 +59,13 @@ def _decode_fetches(pages: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _stage(
-    warehouse: Warehouse, feed: Feed, workflow: Workflow, decoded: DataFrame, next_cursor: str, run_date: date
-) -> Load:
+    warehouse: Warehouse, feed: Feed, workflow: Workflow, decoded: DataFrame, progress: dict[str, str], run_date: date
+) -> StagingLoad:
+    """Store decoded rows. ``progress`` holds the SQL aggregates that say how far the load has got."""
     observed, observation = observe(
         decoded,
         {
-            "next_cursor": next_cursor,
+            **progress,
             "last_page": "max(page_id)",
             "outside_window": "count_if(reason = 'outside_window')",
             "rejected": "count_if(reason <> 'outside_window')",
@@ -63,7 +76,7 @@ def _stage(
     mark = f"{warehouse.cursor(workflow, run_date)} to {seen['next_cursor']}, page {seen['last_page']}"
     staged = store_records(warehouse, feed, numbered, run_date, Batch(workflow.key, mark))
     left_out = {reason: seen[reason] for reason in ("outside_window", "rejected")}
-    return Load(workflow, staged.rows, staged.count, seen["next_cursor"], left_out)
+    return StagingLoad(workflow, *staged, seen["next_cursor"], left_out, seen["done_with_page"])
 
 
 def assign_staging_ids(warehouse: Warehouse, feed: Feed, decoded: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ SCAN_LAYER_TABLE = "SELECT * FROM fct_deliveries"
 COUNT_LOADED_ROWS = """
 SELECT DISTINCT feed, load_date, count(*) OVER (PARTITION BY feed, load_date) AS loaded_rows,
        count(*) OVER (PARTITION BY feed ORDER BY load_date) AS total_rows
-FROM (SELECT 'couriers' AS feed, load_date FROM stg_couriers UNION ALL SELECT 'deliveries', load_date FROM stg_deliveries)"""
+FROM (SELECT 'couriers' AS feed, load_date FROM stg_couriers UNION ALL SELECT 'deliveries', load_date
+    FROM stg_deliveries)"""
 
 HIGH_WATER_MARK = """
 SELECT load_date, max(id) AS last_id, max(order_ts) AS last_order_ts, max(delivery_ts) AS last_delivery_ts
@@ -43,12 +44,14 @@ FROM stg_deliveries GROUP BY ALL"""
 
 CURSOR_JSON_ROUNDTRIP = """
 SELECT load_date,
-       coalesce('{"last_load_date":"' || strftime(max(order_ts), '%Y-%m-%d %H:%M:%S.%f') || '"}', '{}') AS workflow_settings,
+       coalesce('{"last_load_date":"' || strftime(max(order_ts), '%Y-%m-%d %H:%M:%S.%f') || '"}', '{}')
+           AS workflow_settings,
        max(order_ts) AS cursor_ts
 FROM stg_deliveries GROUP BY ALL"""
 
 LOAD_WINDOW_BOUNDS = """
-SELECT load_date, (load_date - 7)::TIMESTAMP AS window_start, load_date::TIMESTAMP AS window_end, count(*) AS staged_rows,
+SELECT load_date, (load_date - 7)::TIMESTAMP AS window_start, load_date::TIMESTAMP AS window_end,
+       count(*) AS staged_rows,
        count(*) FILTER (load_date - order_ts::DATE BETWEEN 1 AND 7) AS rows_in_window
 FROM stg_deliveries GROUP BY ALL"""
 
@@ -66,9 +69,11 @@ COURIERS_AFTER_ID = f"SELECT id, courier_id, name FROM {loads.PENDING_COURIERS}"
 ASSIGN_SURROGATE_KEYS = """
 SELECT order_id,
        coalesce(order_id_dwh,
-                coalesce(greatest((SELECT max(order_id_dwh) FROM dm_orders), (SELECT max(order_id_dwh) FROM fct_deliveries)), 0)
+                coalesce(greatest((SELECT max(order_id_dwh) FROM dm_orders),
+                    (SELECT max(order_id_dwh) FROM fct_deliveries)), 0)
                 + row_number() OVER (PARTITION BY order_id_dwh ORDER BY order_id)) AS order_id_dwh
-FROM (SELECT DISTINCT order_id FROM stg_deliveries WHERE order_id IS NOT NULL) LEFT JOIN dm_orders ON order_id_source = order_id"""
+FROM (SELECT DISTINCT order_id FROM stg_deliveries WHERE order_id IS NOT NULL) LEFT JOIN dm_orders
+    ON order_id_source = order_id"""
 
 LOOKUP_BY_KEY = """
 SELECT courier_id, count(*) AS staged_rows, courier_id_dwh
@@ -93,7 +98,8 @@ SELECT order_id_dwh, courier_id_dwh AS courier_id, {loads.MONTH}, rate, total_su
 FROM fct_deliveries WHERE order_ts IS NOT NULL"""
 
 ATTACH_COURIER_NAME = """
-SELECT courier_id_dwh, order_id_dwh, name AS courier_name FROM fct_deliveries LEFT JOIN dm_couriers USING (courier_id_dwh)"""
+SELECT courier_id_dwh, order_id_dwh, name AS courier_name FROM fct_deliveries LEFT JOIN dm_couriers
+           USING (courier_id_dwh)"""
 
 SETTLEMENT_YEAR_MONTH = f"""
 SELECT {loads.MONTH}, count(*) AS orders_count,
@@ -104,7 +110,8 @@ AGGREGATE_COURIER_MONTH = f"""
 SELECT {_COURIER_MONTH}, orders_count, total AS orders_total_sum, rate_avg, tips AS tips_sum FROM {_MONTHS}"""
 
 PROCESSING_FEE = f"""
-SELECT {_COURIER_MONTH}, total AS orders_total_sum, (total * 0.25)::DECIMAL(18, 4) AS order_processing_fee FROM {_MONTHS}"""
+SELECT {_COURIER_MONTH}, total AS orders_total_sum, (total * 0.25)::DECIMAL(18, 4) AS order_processing_fee
+FROM {_MONTHS}"""
 
 TIERED_PAYOUT = f"SELECT {_COURIER_MONTH}, rate_avg, band, payout FROM {_MONTHS}"
 
@@ -114,10 +121,12 @@ FILTER_SETTLEMENT_PERIOD = "SELECT * FROM dm_courier_ledger WHERE settlement_yea
 
 SCALAR_SUBQUERY_CUTOFF = """
 SELECT * FROM dm_courier_ledger
-WHERE settlement_year * 100 + settlement_month > (SELECT coalesce(strftime(max(order_ts), '%Y%m')::INT, 0) FROM fct_deliveries)"""
+WHERE settlement_year * 100 + settlement_month > (SELECT coalesce(strftime(max(order_ts), '%Y%m')::INT, 0)
+    FROM fct_deliveries)"""
 
 PERIOD_LABEL = """
-SELECT strftime(order_ts, '%Y-%m') AS period_label, count(*) AS orders_count, sum(total_sum)::DECIMAL(24, 2) AS orders_total_sum
+SELECT strftime(order_ts, '%Y-%m') AS period_label, count(*) AS orders_count,
+       sum(total_sum)::DECIMAL(24, 2) AS orders_total_sum
 FROM fct_deliveries GROUP BY ALL"""
 
 UPSERT_BY_KEY = f"""
@@ -129,7 +138,8 @@ judged AS (
     SELECT *, false AS same FROM (FROM recomputed EXCEPT SELECT * EXCLUDE (id) FROM published)
     UNION ALL SELECT *, true FROM (FROM recomputed INTERSECT SELECT * EXCLUDE (id) FROM published)),
 merged AS (
-    SELECT p.id, j.* EXCLUDE (same), CASE WHEN p.id IS NULL THEN 'inserted' WHEN same THEN 'unchanged' ELSE 'updated' END AS change
+    SELECT p.id, j.* EXCLUDE (same), CASE WHEN p.id IS NULL THEN 'inserted' WHEN same THEN 'unchanged'
+               ELSE 'updated' END AS change
     FROM judged j LEFT JOIN published p
       ON p.courier_id IS NOT DISTINCT FROM j.courier_id
      AND p.settlement_year = j.settlement_year AND p.settlement_month = j.settlement_month)

@@ -81,7 +81,9 @@ def upsert_couriers(warehouse: Warehouse) -> DataFrame:
         .groupBy(F.expr("courier_id AS courier_id_source"))
         .agg(F.expr("max_by(name, id) AS name"))
     )
-    merged = upsert(warehouse.read(DM_COURIERS), latest, ["courier_id_source"])
+    stored = warehouse.read(DM_COURIERS)
+    anonymous = stored.where("courier_id_source IS NULL").selectExpr("*", "'unchanged' AS change")
+    merged = upsert(stored.where("courier_id_source IS NOT NULL"), latest, ["courier_id_source"]).union(anonymous)
     numbered, last_key = run_together(
         warehouse.spark,
         lambda: number_unkeyed_rows(merged, "courier_id_dwh", "place"),
@@ -135,8 +137,7 @@ def repair_keys(warehouse: Warehouse) -> FactUpdate:
     """
     gaps = (
         warehouse.read(FCT_DELIVERIES)
-        .selectExpr("order_id_dwh", "order_ts", "courier_id_dwh IS NULL AS no_courier", "delivery_id_dwh IS NULL AS no_delivery")
-        .where("no_courier OR no_delivery")
+        .where("courier_id_dwh IS NULL OR delivery_id_dwh IS NULL")
         .join(id_pairs(warehouse, ORDERS), "order_id_dwh")
     )
     firsts = (
@@ -148,8 +149,8 @@ def repair_keys(warehouse: Warehouse) -> FactUpdate:
         gaps.join(firsts, "order_id").selectExpr(
             "order_id_dwh",
             "order_ts",
-            "if(no_courier, courier_id, NULL) AS courier_id",
-            "if(no_delivery, delivery_id, NULL) AS delivery_id",
+            "if(courier_id_dwh IS NULL, courier_id, NULL) AS courier_id",
+            "if(delivery_id_dwh IS NULL, delivery_id, NULL) AS delivery_id",
         )
     )
     delivery_keys = extend_dimension(warehouse, DELIVERIES, wanted).keys

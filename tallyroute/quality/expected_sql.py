@@ -13,7 +13,8 @@ marked AS (
     FROM pages)
 SELECT feed, fetch_id, count(*) AS responses, count(*) FILTER (size IS NULL) AS failed,
        count(size) FILTER (NOT used) AS repeated_pages, coalesce(sum(size) FILTER (used), 0)::BIGINT AS records,
-       coalesce(max(page_offset + size) FILTER (used), 0) AS next_offset, greatest(next_offset - records, 0) AS missing_records,
+       coalesce(max(page_offset + size) FILTER (used), 0) AS next_offset,
+       greatest(next_offset - records, 0) AS missing_records,
        count(*) FILTER (size = 0 OR (feed = 'deliveries' AND http_status = 400)) > 0 AS ended
 FROM marked GROUP BY feed, fetch_id"""
 
@@ -26,7 +27,8 @@ WITH shapes AS (
 SELECT feed, coalesce(array_to_string(names, ','), '') AS layout, count(*) AS records, min(page_id) AS first_page_id,
        (len(expected) - len(list_intersect(expected, names)))::INT AS missing_fields,
        (list_unique(names) - len(list_intersect(expected, names)))::INT AS extra_fields,
-       CASE WHEN names = expected THEN 'expected' WHEN missing_fields + extra_fields = 0 THEN 'reordered' ELSE 'changed' END AS status
+       CASE WHEN names = expected THEN 'expected' WHEN missing_fields + extra_fields = 0 THEN 'reordered'
+           ELSE 'changed' END AS status
 FROM shapes GROUP BY feed, expected, names"""
 
 CHECK_VALUE_BOUNDS = f"""
@@ -50,7 +52,8 @@ GROUP BY load_date"""
 
 ARRIVAL_DELAY_DISTRIBUTION = """
 WITH firsts AS (
-    SELECT date_trunc('month', order_ts)::DATE AS order_month, (load_date - order_ts::DATE)::INT AS delay_days, order_sum
+    SELECT date_trunc('month', order_ts)::DATE AS order_month, (load_date - order_ts::DATE)::INT AS delay_days,
+           order_sum
     FROM stg_deliveries WHERE order_id IS NOT NULL AND order_ts IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY id) = 1)
 SELECT order_month, delay_days, count(*) AS orders_count, sum(order_sum)::DECIMAL(24, 2) AS orders_sum, arrived_share
@@ -86,7 +89,11 @@ CHECK_FOREIGN_KEYS = " UNION ALL ".join(
     f"""
     SELECT order_id_dwh, '{key}' AS column_name, {key} AS missing_key FROM fct_deliveries
     WHERE {key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM {table})"""
-    for table, key in (("dm_orders", "order_id_dwh"), ("dm_deliveries", "delivery_id_dwh"), ("dm_couriers", "courier_id_dwh"))
+    for table, key in (
+        ("dm_orders", "order_id_dwh"),
+        ("dm_deliveries", "delivery_id_dwh"),
+        ("dm_couriers", "courier_id_dwh"),
+    )
 )
 
 GATE_FACT_BATCH = f"""
@@ -94,9 +101,12 @@ WITH batch AS (SELECT DISTINCT {loads.RECORD} FROM {loads.PENDING_FACTS}),
 rules AS (
     SELECT 'null_order' AS rule, true AS blocking, count(*) AS violations FROM batch WHERE order_id IS NULL
     UNION ALL SELECT 'conflicting_order', true, count(order_id) FROM (
-        SELECT order_id FROM (SELECT DISTINCT * EXCLUDE (order_sum, tip_sum) FROM batch) GROUP BY order_id HAVING count(*) > 1)
-    UNION ALL SELECT 'already_loaded', false, count(DISTINCT order_id) FROM batch WHERE order_id IN {loads.LOADED_ORDERS})
-SELECT *, (SELECT count(*) FROM batch) AS batch_rows, NOT bool_or(blocking AND violations > 0) OVER () AS may_write FROM rules"""
+        SELECT order_id FROM (SELECT DISTINCT * EXCLUDE (order_sum, tip_sum) FROM batch) GROUP BY order_id
+                   HAVING count(*) > 1)
+    UNION ALL SELECT 'already_loaded', false, count(DISTINCT order_id) FROM batch
+    WHERE order_id IN {loads.LOADED_ORDERS})
+SELECT *, (SELECT count(*) FROM batch) AS batch_rows, NOT bool_or(blocking AND violations > 0) OVER () AS may_write
+FROM rules"""
 
 RECONCILE_STAGING_TO_FACT = f"""
 WITH staged AS (
@@ -114,7 +124,8 @@ WITH listed AS (
     SELECT item ->> '_id' AS feed_id, item ->> 'name' AS feed_name FROM {loads.objects("courier_pages")}
     WHERE length(feed_id) <= 30 QUALIFY row_number() OVER (PARTITION BY feed_id ORDER BY page_id DESC, pos DESC) = 1)
 SELECT coalesce(feed_id, courier_id_source) AS courier_id,
-       CASE WHEN courier_id_source IS NULL THEN 'feed_only' WHEN feed_id IS NULL THEN 'dimension_only' ELSE 'renamed' END AS status,
+       CASE WHEN courier_id_source IS NULL THEN 'feed_only' WHEN feed_id IS NULL THEN 'dimension_only'
+           ELSE 'renamed' END AS status,
        feed_name, name AS stored_name
 FROM listed FULL JOIN (FROM dm_couriers WHERE courier_id_source IS NOT NULL) ON feed_id = courier_id_source
 WHERE feed_id IS DISTINCT FROM courier_id_source OR feed_name IS DISTINCT FROM name"""

@@ -67,14 +67,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_fact_batch(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Whether the pending fact batch would pass strict constraints, with the violations of each rule."""
     verdict = gate_pending_facts(Warehouse.scratch(spark, copy_of=data_dir), run_date)
-    return literal_rows(
-        spark,
-        [
-            (rule.name, rule.blocking, count, verdict.batch_rows, verdict.may_write)
-            for rule, count in verdict.violations.items()
-        ],
-        {"rule": "string", "blocking": "boolean", "violations": "bigint", "batch_rows": "bigint", "may_write": "boolean"},
-    )
+    rules = [(rule.name, rule.blocking, count) for rule, count in verdict.violations.items()]
+    report = literal_rows(spark, rules, {"rule": "string", "blocking": "boolean", "violations": "bigint"})
+    return report.selectExpr("*", f"{verdict.batch_rows}L AS batch_rows", f"{verdict.may_write} AS may_write")
 
 
 def reconcile_staging_to_fact(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

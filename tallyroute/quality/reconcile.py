@@ -35,8 +35,8 @@ def unreconciled_orders(warehouse: Warehouse, run_date: date) -> DataFrame:
     status = """CASE WHEN is_pending IS NULL THEN 'not_staged'
                      WHEN order_id_dwh IS NULL THEN if(is_pending, 'pending', 'lost')
                      WHEN NOT (staged_sum <=> fact_sum) THEN 'amount_differs' END"""
-    compared = staged.join(loaded, "order_id", "full")
-    return compared.selectExpr("order_id", f"{status} AS status", "staged_sum", "fact_sum").where("status IS NOT NULL")
+    compared = staged.join(loaded, "order_id", "full").withColumn("status", F.expr(status))
+    return compared.where("status IS NOT NULL").select("order_id", "status", "staged_sum", "fact_sum")
 
 
 def roster_differences(pages: DataFrame, couriers: DataFrame) -> DataFrame:
@@ -54,5 +54,5 @@ def roster_differences(pages: DataFrame, couriers: DataFrame) -> DataFrame:
     status = """CASE WHEN courier_id_dwh IS NULL THEN 'feed_only'
                      WHEN is_listed IS NULL THEN 'dimension_only'
                      WHEN NOT (feed_name <=> stored_name) THEN 'renamed' END"""
-    compared = listed.join(stored, "courier_id", "full")
-    return compared.selectExpr("courier_id", f"{status} AS status", "feed_name", "stored_name").where("status IS NOT NULL")
+    compared = listed.join(stored, "courier_id", "full").withColumn("status", F.expr(status))
+    return compared.where("status IS NOT NULL").select("courier_id", "status", "feed_name", "stored_name")

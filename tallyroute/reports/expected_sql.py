@@ -4,7 +4,9 @@ from tallyroute.plans import expected_sql as loads
 
 _MONTHS = loads.priced_months("fct_deliveries")
 _COURIER_MONTH = "courier_id_dwh, settlement_year, settlement_month"
-_NUMBERED_MONTHS = f"(SELECT *, make_date(settlement_year, settlement_month, 1) AS first_day FROM {_MONTHS} WHERE courier_id_dwh IS NOT NULL)"
+_NUMBERED_MONTHS = f"""(
+    SELECT *, make_date(settlement_year, settlement_month, 1) AS first_day
+    FROM {_MONTHS} WHERE courier_id_dwh IS NOT NULL)"""
 _FEED = "(SELECT row_number() OVER (ORDER BY order_ts NULLS LAST, id) - 1 AS feed_position, * FROM stg_deliveries)"
 
 
@@ -16,7 +18,8 @@ def _same_month(left: str, right: str, courier: str = "courier_id_dwh") -> str:
 
 DAILY_PAYOUT_ACCRUAL = f"""
 SELECT courier_id_dwh, order_date, orders_to_date, rate_to_date,
-       round({loads.payout("rate_to_date", "total", "orders_to_date")} + tips * 0.95, 2)::DECIMAL(14, 2) AS reward_to_date
+       round({loads.payout("rate_to_date", "total", "orders_to_date")} + tips * 0.95, 2)::DECIMAL(14, 2)
+           AS reward_to_date
 FROM (
     SELECT DISTINCT courier_id_dwh, order_ts::DATE AS order_date, count(*) OVER w AS orders_to_date,
            avg(rate) OVER w AS rate_to_date, sum(total_sum) OVER w AS total, sum(tip_sum) OVER w AS tips
@@ -25,16 +28,19 @@ FROM (
 
 COURIER_YEAR_TO_DATE = f"""
 SELECT m.courier_id_dwh, m.settlement_year, m.settlement_month, m.reward,
-       (sum(coalesce(m.reward, 0)) OVER (PARTITION BY m.courier_id_dwh, m.settlement_year ORDER BY m.first_day))::DECIMAL(24, 2)
+       (sum(coalesce(m.reward, 0)) OVER (PARTITION BY m.courier_id_dwh,
+           m.settlement_year ORDER BY m.first_day))::DECIMAL(24, 2)
            AS year_to_date,
        p.reward AS previous_reward
 FROM {_NUMBERED_MONTHS} m
-LEFT JOIN {_NUMBERED_MONTHS} p ON p.courier_id_dwh = m.courier_id_dwh AND p.first_day + INTERVAL 1 MONTH = m.first_day"""
+LEFT JOIN {_NUMBERED_MONTHS} p ON p.courier_id_dwh = m.courier_id_dwh
+    AND p.first_day + INTERVAL 1 MONTH = m.first_day"""
 
 SETTLEMENT_ROLLUP = f"""
 SELECT CASE WHEN band IS NOT NULL THEN 'band' WHEN settlement_month IS NOT NULL THEN 'month'
             WHEN settlement_year IS NOT NULL THEN 'year' ELSE 'all' END AS grain,
-       settlement_year, settlement_month, band, count(*) AS courier_months, coalesce(sum(orders_count), 0)::BIGINT AS orders_count,
+       settlement_year, settlement_month, band, count(*) AS courier_months,
+       coalesce(sum(orders_count), 0)::BIGINT AS orders_count,
        coalesce(sum(total) * 0.25, 0)::DECIMAL(28, 4) AS fee_sum, coalesce(sum(payout), 0)::DECIMAL(24, 2) AS payout_sum
 FROM (SELECT * REPLACE (coalesce(band, 0) AS band) FROM {_MONTHS})
 GROUP BY ROLLUP (settlement_year, settlement_month, band)"""
@@ -45,7 +51,8 @@ FROM (
     SELECT m.first_day AS from_month, coalesce(m.band, 0) AS from_band,
            CASE WHEN n.first_day IS NULL THEN -1 ELSE coalesce(n.band, 0) END AS to_band, count(*) AS couriers
     FROM {_NUMBERED_MONTHS} m
-    LEFT JOIN {_NUMBERED_MONTHS} n ON n.courier_id_dwh = m.courier_id_dwh AND n.first_day = m.first_day + INTERVAL 1 MONTH
+    LEFT JOIN {_NUMBERED_MONTHS} n ON n.courier_id_dwh = m.courier_id_dwh
+        AND n.first_day = m.first_day + INTERVAL 1 MONTH
     GROUP BY ALL)"""
 
 TOP_COURIERS_BY_MONTH = f"""
@@ -55,7 +62,8 @@ SELECT settlement_year, settlement_month,
 FROM {_NUMBERED_MONTHS} LEFT JOIN dm_couriers USING (courier_id_dwh) WHERE reward IS NOT NULL QUALIFY place <= 10"""
 
 RESTATE_PUBLISHED_LEDGER = f"""
-SELECT coalesce(f.courier_id, m.courier_id) AS courier_id, coalesce(f.settlement_year, m.settlement_year) AS settlement_year,
+SELECT coalesce(f.courier_id, m.courier_id) AS courier_id,
+       coalesce(f.settlement_year, m.settlement_year) AS settlement_year,
        coalesce(f.settlement_month, m.settlement_month) AS settlement_month,
        CASE WHEN m.id IS NULL THEN 'fact_only' WHEN f.orders_count IS NULL THEN 'mart_only' ELSE 'both' END AS status,
        courier_reward_sum AS published_reward, reward AS recomputed_reward,
@@ -84,12 +92,14 @@ WITH amounts AS (
     SELECT f.*, (payout * 100)::HUGEINT AS cents, (greatest(total_sum, 0) * 100)::HUGEINT AS amount
     FROM (SELECT *, {loads.MONTH} FROM fct_deliveries) f JOIN {_MONTHS} m ON {_same_month("f", "m")}),
 weights AS (
-    SELECT *, CASE WHEN max(amount) OVER (PARTITION BY {_COURIER_MONTH}) = 0 THEN 1 ELSE amount END AS weight FROM amounts),
+    SELECT *, CASE WHEN max(amount) OVER (PARTITION BY {_COURIER_MONTH}) = 0 THEN 1 ELSE amount END AS weight
+    FROM amounts),
 shares AS (
     SELECT *, cents * weight // sum(weight) OVER w AS whole, cents * weight % sum(weight) OVER w AS remainder
     FROM weights WINDOW w AS (PARTITION BY {_COURIER_MONTH}))
 SELECT order_id_dwh, {_COURIER_MONTH},
-       ((whole + (row_number() OVER (w ORDER BY remainder DESC, order_id_dwh) <= cents - sum(whole) OVER w)::INT)::BIGINT
+       ((whole + (row_number() OVER (w ORDER BY remainder DESC,
+           order_id_dwh) <= cents - sum(whole) OVER w)::INT)::BIGINT
         * 0.01)::DECIMAL(14, 2) AS allocated_payout
 FROM shares WINDOW w AS (PARTITION BY {_COURIER_MONTH})"""
 
@@ -110,7 +120,8 @@ FROM (
 
 COURIER_WORKLOAD = """
 WITH orders AS (
-    SELECT order_id_dwh, courier_id_dwh, order_ts::DATE AS order_date, epoch_us(order_ts) AS opens, epoch_us(delivery_ts) AS closes
+    SELECT order_id_dwh, courier_id_dwh, order_ts::DATE AS order_date, epoch_us(order_ts) AS opens,
+           epoch_us(delivery_ts) AS closes
     FROM fct_deliveries WHERE courier_id_dwh IS NOT NULL AND delivery_ts > order_ts),
 measured AS (
     SELECT *,
@@ -120,8 +131,10 @@ measured AS (
               AND p.opens <= o.opens AND p.closes > o.opens) AS open
     FROM orders o
     WINDOW earlier AS (
-        PARTITION BY courier_id_dwh, order_date ORDER BY opens, order_id_dwh ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
-SELECT courier_id_dwh, order_date, count(*) AS orders_count, (sum(added) // 1000000)::BIGINT AS busy_seconds, max(open) AS peak_open
+        PARTITION BY courier_id_dwh, order_date ORDER BY opens, order_id_dwh ROWS BETWEEN UNBOUNDED PRECEDING
+            AND 1 PRECEDING))
+SELECT courier_id_dwh, order_date, count(*) AS orders_count, (sum(added) // 1000000)::BIGINT AS busy_seconds,
+       max(open) AS peak_open
 FROM measured GROUP BY ALL"""
 
 COURIER_RETENTION_COHORTS = """
@@ -129,8 +142,10 @@ WITH orders AS (
     SELECT *, date_trunc('month', min(order_ts) OVER (PARTITION BY courier_id_dwh))::DATE AS cohort_month
     FROM fct_deliveries WHERE courier_id_dwh IS NOT NULL AND order_ts IS NOT NULL)
 SELECT cohort_month, date_diff('month', cohort_month, order_ts::DATE)::INT AS months_since, cohort_size,
-       count(DISTINCT courier_id_dwh) AS active_couriers, count(*) AS orders_count, active_couriers / cohort_size AS retention
-FROM orders JOIN (SELECT cohort_month, count(DISTINCT courier_id_dwh) AS cohort_size FROM orders GROUP BY ALL) USING (cohort_month)
+       count(DISTINCT courier_id_dwh) AS active_couriers, count(*) AS orders_count,
+       active_couriers / cohort_size AS retention
+FROM orders JOIN (SELECT cohort_month, count(DISTINCT courier_id_dwh) AS cohort_size FROM orders GROUP BY ALL)
+    USING (cohort_month)
 GROUP BY 1, 2, 3"""
 
 UNUSUAL_ORDER_AMOUNTS = """
@@ -158,7 +173,8 @@ WITH RECURSIVE pairs AS (
     SELECT DISTINCT order_id AS member, delivery_id AS link FROM stg_deliveries
     WHERE order_id IS NOT NULL AND delivery_id IS NOT NULL),
 {_REACHABLE}
-SELECT member AS order_id, lowest AS group_id, members AS group_orders, links AS group_deliveries FROM grouped WHERE members > 1"""
+SELECT member AS order_id, lowest AS group_id, members AS group_orders, links AS group_deliveries FROM grouped
+WHERE members > 1"""
 
 COURIER_TERRITORIES = f"""
 WITH RECURSIVE visits AS (
@@ -170,7 +186,8 @@ SELECT member AS courier_id_dwh, coalesce(lowest, member) AS territory_id, coale
        coalesce(links, 0) AS territory_addresses
 FROM (SELECT DISTINCT member FROM visits) LEFT JOIN grouped USING (member)"""
 
-SORTED_PAGE = f"SELECT feed_position, id, order_id, order_ts, courier_id FROM {_FEED} WHERE feed_position BETWEEN 500 AND 549"
+SORTED_PAGE = f"""
+SELECT feed_position, id, order_id, order_ts, courier_id FROM {_FEED} WHERE feed_position BETWEEN 500 AND 549"""
 
 EXPORT_FEED_PAGES = f"""
 SELECT feed_position // 50 * 50 AS page_offset, count(*)::INT AS records,
@@ -185,9 +202,11 @@ WITH lines AS (
     JOIN dm_couriers USING (courier_id_dwh) LEFT JOIN dm_orders USING (order_id_dwh)),
 sheets AS (
     SELECT {_COURIER_MONTH}, ((line_no + 49) // 50)::INT AS sheet_no, name AS courier_name, count(*)::INT AS line_count,
-           first(order_id_source ORDER BY line_no) AS first_order_id, sum(coalesce(total_sum, 0))::DECIMAL(24, 2) AS sheet_sum
+           first(order_id_source ORDER BY line_no) AS first_order_id,
+           sum(coalesce(total_sum, 0))::DECIMAL(24, 2) AS sheet_sum
     FROM lines GROUP BY ALL)
-SELECT *, (sum(sheet_sum) OVER (PARTITION BY {_COURIER_MONTH} ORDER BY sheet_no))::DECIMAL(24, 2) AS carried_sum FROM sheets"""
+SELECT *, (sum(sheet_sum) OVER (PARTITION BY {_COURIER_MONTH} ORDER BY sheet_no))::DECIMAL(24, 2) AS carried_sum
+FROM sheets"""
 
 EXPORT_DELIVERY_DETAILS = f"""
 SELECT order_id_dwh, order_id_source AS order_id, delivery_id_source AS delivery_id, courier_id_source AS courier_id,
@@ -197,7 +216,8 @@ LEFT JOIN dm_couriers USING (courier_id_dwh)"""
 
 APPROX_BUSIEST_COURIERS = f"""
 SELECT settlement_year, settlement_month, courier_id,
-       (sum(count(*)) OVER (PARTITION BY settlement_year, settlement_month))::BIGINT AS month_rows, count(*) AS estimated_rows
+       (sum(count(*)) OVER (PARTITION BY settlement_year, settlement_month))::BIGINT AS month_rows,
+       count(*) AS estimated_rows
 FROM (SELECT courier_id, {loads.MONTH} FROM stg_deliveries WHERE order_ts IS NOT NULL AND courier_id IS NOT NULL)
 GROUP BY 1, 2, 3 QUALIFY estimated_rows * 100 >= month_rows"""
 
@@ -205,7 +225,8 @@ GROUP BY 1, 2, 3 QUALIFY estimated_rows * 100 >= month_rows"""
 EXACT_MONTHLY_REACH = """
 SELECT coalesce(label, 'all') AS period_label, count(*) AS staged_rows, count(DISTINCT order_id) AS distinct_orders,
        count(DISTINCT courier_id) AS distinct_couriers, count(DISTINCT address) AS distinct_addresses
-FROM (SELECT *, strftime(order_ts, '%Y-%m') AS label FROM stg_deliveries WHERE order_ts IS NOT NULL) GROUP BY ROLLUP (label)"""
+FROM (SELECT *, strftime(order_ts, '%Y-%m') AS label FROM stg_deliveries WHERE order_ts IS NOT NULL)
+GROUP BY ROLLUP (label)"""
 
 EXACT_ROLLING_ADDRESSES = """
 WITH served AS (SELECT order_ts::DATE AS day, address FROM fct_deliveries WHERE address IS NOT NULL)

@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One daily run generates several hundred classes, and a stream needs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression multiplies the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -74,9 +74,11 @@ HELD_DELIVERIES = TableSpec(
 def merge_shifts(spells: DataFrame, gap_hours: int) -> DataFrame:
     """Join a courier's spells of work wherever no more than ``gap_hours`` lie between them."""
     timeline = Window.partitionBy("courier_id_dwh").orderBy("first_order_ts")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    after_pause = F.expr(f"first_order_ts > worked_until + INTERVAL {gap_hours} HOURS")
     return (
-        spells.withColumn("worked_until", F.max("last_order_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("shift", F.count_if(F.expr(f"first_order_ts > worked_until + INTERVAL {gap_hours} HOURS")).over(timeline))
+        spells.withColumn("worked_until", F.max("last_order_ts").over(earlier))
+        .withColumn("shift", F.count_if(after_pause).over(timeline))
         .groupBy("courier_id_dwh", "shift")
         .agg(
             F.expr("min(first_order_ts) AS first_order_ts"),
@@ -100,7 +102,8 @@ def track_shifts(warehouse: Warehouse, facts: DataFrame, gap_hours: int = 2) ->
         reach = orders.selectExpr(f"min(order_ts) - INTERVAL {gap_hours} HOURS").first()[0]
         if reach is None:
             return
-        spells = orders.groupBy("courier_id_dwh", F.expr("date(order_ts)"), F.expr(f"hour(order_ts) DIV {gap_hours}")).agg(
+        slot = F.expr("date(order_ts)"), F.expr(f"hour(order_ts) DIV {gap_hours}")
+        spells = orders.groupBy("courier_id_dwh", *slot).agg(
             F.expr("min(order_ts) AS first_order_ts"),
             F.expr("max(order_ts) AS last_order_ts"),
             F.expr("count(*) AS orders_count"),

@@ -35,7 +35,8 @@ STREAM_AWAIT_COURIERS = """
 SELECT d.id, order_id, courier_id, CASE WHEN r.id IS NULL THEN 'waiting' ELSE 'released' END AS status,
        name AS courier_name, (r.load_date - d.load_date)::INT AS waited_days
 FROM stg_deliveries d
-LEFT JOIN (FROM stg_couriers QUALIFY row_number() OVER (PARTITION BY courier_id ORDER BY load_date, id) = 1) r USING (courier_id)
+LEFT JOIN (FROM stg_couriers QUALIFY row_number() OVER (PARTITION BY courier_id ORDER BY load_date, id) = 1) r
+    USING (courier_id)
 WHERE courier_id IS NOT NULL AND (r.load_date <= d.load_date) IS NOT TRUE"""
 
 STREAM_BAND_CHANGES = f"""
@@ -44,7 +45,8 @@ WITH running AS (
     FROM fct_deliveries WHERE courier_id_dwh IS NOT NULL AND order_ts IS NOT NULL AND rate IS NOT NULL
     WINDOW w AS (PARTITION BY courier_id_dwh, date_trunc('month', order_ts) ORDER BY order_id_dwh))
 SELECT order_id_dwh, courier_id_dwh, settlement_year, settlement_month,
-       lag({loads.band("rate_avg")}) OVER (PARTITION BY courier_id_dwh, settlement_year, settlement_month ORDER BY ratings)
+       lag({loads.band("rate_avg")}) OVER (PARTITION BY courier_id_dwh, settlement_year,
+           settlement_month ORDER BY ratings)
            AS old_band,
        {loads.band("rate_avg")} AS new_band, ratings, rate_avg
 FROM running QUALIFY old_band <> new_band"""

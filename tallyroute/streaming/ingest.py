@@ -17,13 +17,17 @@ from tallyroute.warehouse.tables import Batch
 DISTINCT_DELIVERIES = TableSpec("stg", "distinct_deliveries", DELIVERY_RECORD, period=month_of("order_ts"))
 
 
-def ingest_pages(warehouse: Warehouse, pages: DataFrame, run_date: date) -> None:
-    """Stage every sound record of the new pages and quarantine the rest. The checkpoint is the only cursor."""
+def ingest_pages(warehouse: Warehouse, pages: DataFrame, run_date: date | None = None) -> None:
+    """Stage every sound record of the new pages and quarantine the rest.
+
+    The checkpoint is the only cursor. Rows are stamped with ``run_date``, by default today.
+    """
 
     def stage(new_pages: DataFrame, batch: Batch) -> None:
         responses = new_pages.select("page_id", "fetch_id", "page_offset", "http_status", "body")
         decoded = decode_pages(responses.orderBy("page_id"), DELIVERY_FEED)
-        store_records(warehouse, DELIVERY_FEED, assign_staging_ids(warehouse, DELIVERY_FEED, decoded), run_date, batch)
+        numbered = assign_staging_ids(warehouse, DELIVERY_FEED, decoded)
+        store_records(warehouse, DELIVERY_FEED, numbered, run_date or date.today(), batch)
 
     drain(warehouse, "ingest_pages", pages, stage)
 

@@ -10,7 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroute.plans.dimensions import DELIVERIES, ORDERS, with_source_ids
-from tallyroute.schemas import DELIVERY_PAGES, DELIVERY_RECORD, FACT_VALUES, FCT_DELIVERIES, STG_COURIERS, STG_DELIVERIES
+from tallyroute.schemas import (
+    DELIVERY_PAGES,
+    DELIVERY_RECORD,
+    FACT_VALUES,
+    FCT_DELIVERIES,
+    STG_COURIERS,
+    STG_DELIVERIES,
+)
 from tallyroute.streaming import couriers, ingest, star, totals
 from tallyroute.streaming.runs import replay
 from tallyroute.warehouse.layers import DEFAULT_RUN_DATE, Warehouse

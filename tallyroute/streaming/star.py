@@ -35,7 +35,7 @@ def feed_star(warehouse: Warehouse, staged: DataFrame) -> None:
         # The fact is written last, so a batch that is offered again is judged as it was the first time.
         firsts = judged.where("reason IS NULL").drop("order_id").withColumnRenamed("order_sum", "total_sum")
         hot_keys = HotKeys(firsts)
-        facts = lookup(with_keys(warehouse, firsts, [COURIERS], hot_keys), delivery_keys, ["delivery_id"], hot_keys=hot_keys)
-        warehouse.table(FCT_DELIVERIES).append(facts)
+        keyed = with_keys(warehouse, firsts, [COURIERS], hot_keys)
+        warehouse.table(FCT_DELIVERIES).append(lookup(keyed, delivery_keys, ["delivery_id"], hot_keys=hot_keys))
 
     drain(warehouse, "feed_star", staged.select("id", *DELIVERY_RECORD), load)

@@ -51,7 +51,20 @@ LOAD_DELIVERIES = Workflow("dds_dm_deliveries", DDS_SETTINGS, "last_load_date",
 LOAD_COURIERS = Workflow("dds_dm_couriers", DDS_SETTINGS, "last_load_id")
 LOAD_FACTS = Workflow("dds_fct_deliveries", DDS_SETTINGS, "last_load_date", 100)
 
-WORKFLOWS = (STAGE_COURIERS, STAGE_DELIVERIES, LOAD_ORDERS, LOAD_DELIVERIES, LOAD_COURIERS, LOAD_FACTS)
+# The landed pages that the daily run is done with, so that it does not parse them again.
+READ_COURIER_PAGES = Workflow("stg_courier_pages", STG_SETTINGS, "last_page_id")
+READ_DELIVERY_PAGES = Workflow("stg_delivery_pages", STG_SETTINGS, "last_page_id")
+
+WORKFLOWS = (
+    STAGE_COURIERS,
+    STAGE_DELIVERIES,
+    LOAD_ORDERS,
+    LOAD_DELIVERIES,
+    LOAD_COURIERS,
+    LOAD_FACTS,
+    READ_COURIER_PAGES,
+    READ_DELIVERY_PAGES,
+)
 
 
 def cursor_text(cursor: Cursor) -> str:

@@ -43,12 +43,19 @@ class Written(NamedTuple):
 
 @dataclass(frozen=True)
 class Part:
-    """Parquet data of one month or, with no ``period``, of any. Only rows that pass ``keep`` count."""
+    """Parquet data of one month or, with no ``period``, of any. Only rows that pass ``keep`` count.
+
+    In a stored manifest the table's own folders start with "./", so that a warehouse can be moved.
+    """
 
     path: str
     period: int | None = None
     keep: str = "true"
 
+    def where(self, condition: str) -> "Part":
+        clause = f" AND ({condition})"
+        return self if clause in self.keep else replace(self, keep=self.keep + clause)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -59,6 +66,12 @@ class Manifest:
     marks: dict[str, str] = field(default_factory=dict)
 
 
+def _rebase(parts: Collection[Part], old: str, new: str) -> tuple[Part, ...]:
+    return tuple(
+        replace(part, path=new + part.path.removeprefix(old)) if part.path.startswith(old) else part for part in parts
+    )
+
+
 class Table:
     """A handle on one table. It sees the table as it was on first use, plus its own writes.
 
@@ -138,10 +151,8 @@ class Table:
             test = f"{self.spec.period} BETWEEN {periods[0]} AND {periods[-1]}"
         else:
             test = f"{self.spec.period} IN ({', '.join(map(str, sorted(periods)))})"
-        condition = f" AND ({test})" if inside else f" AND NOT ({test})"
         monthly = [part for part in parts if part.period is not None and (part.period in periods) == inside]
-        mixed = [part for part in parts if part.period is None]
-        return monthly + [part if condition in part.keep else replace(part, keep=part.keep + condition) for part in mixed]
+        return monthly + [part.where(test if inside else f"NOT {test}") for part in parts if part.period is None]
 
     def _scan(self, parts: Collection[Part]) -> DataFrame:
         paths: dict[str, list[str]] = {}
@@ -156,13 +167,15 @@ class Table:
     def _load_manifest(self) -> Manifest:
         if latest := Location(self.spark, f"{self._folder}/_manifests/*.json").last_match():
             stored = json.loads(Location(self.spark, f"{self._folder}/_manifests/{latest}").read_text())
-            return Manifest(stored["version"], tuple(Part(**part) for part in stored["parts"]), stored["marks"])
+            parts = _rebase([Part(**part) for part in stored["parts"]], "./", f"{self._folder}/")
+            return Manifest(stored["version"], parts, stored["marks"])
         export = f"{self._root}/{self.spec.export_name}.parquet"
         if self.spec.export_name and Location(self.spark, export).exists():
             return Manifest(parts=(Part(export, keep=self.spec.export_filter or "true"),))
         return self._base.manifest if self._base else Manifest()
 
     def _publish(self, manifest: Manifest) -> None:
-        document = json.dumps({"schema": self.spec.ddl, **asdict(manifest)})
+        stored = replace(manifest, parts=_rebase(manifest.parts, f"{self._folder}/", "./"))
+        document = json.dumps({"schema": self.spec.ddl, **asdict(stored)})
         Location(self.spark, f"{self._folder}/_manifests/{manifest.version:012d}.json").create_text(document)
         self._manifest = manifest

@@ -9,7 +9,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from tests.building import cursor, page, write_export
+from tests.building import cursor, page, staged_courier, write_export
 
 FACT_CURSOR = "2024-03-01 23:58:41.250317"
 TIMES = [
@@ -66,7 +66,7 @@ BAD_FIELDS = [
     ("Sum", 7),
     ("promo", {"sum": 150, "tags": ["a"]}),
 ]
-BAD_BODIES = [None, "", "<html>", '[{"order_id": "cut', '{"error": "busy"}', "[{}] junk", "[{'_id': 'a'}]", "null", "[1,]"]
+BAD_BODIES = [None, "", "<html>", '[{"order_id": "cut', '{"error": "busy"}', "[{}] junk", "[{'a': 1}]", "null", "[1,]"]
 NON_OBJECTS = [None, 7, "text", '{"order_id": "in a string"}', [], {}]
 
 
@@ -159,15 +159,13 @@ def write_awkward_export(folder: Path, seed: int = 0, with_cursors: bool = True)
         {"workflow_key": "dds_fct_deliveries", "workflow_settings": '{"last_load_date": "2024-'},
         cursor("STG_other", "1"),
     ]
+    sightings = [(pick(COURIERS[:-4] + [None]), pick(TEXTS[:2] + [None]), draws.load_date()) for _ in range(60)]
     return write_export(
         folder,
         delivery_pages=draws.pages([draws.damaged(fields, BAD_FIELDS) for fields in records]),
         courier_pages=draws.pages([draws.damaged(fields, [("_id", "x" * 31), ("ID", "a")]) for fields in roster]),
         stg_deliveries=[{**row, "load_date": draws.load_date()} for row in draws.deliveries(900)],
-        stg_couriers=[
-            {"courier_id": pick(COURIERS[:-4] + [None]), "name": pick(TEXTS[:2] + [None]), "load_date": draws.load_date()}
-            for _ in range(60)
-        ],
+        stg_couriers=[staged_courier(*sighting) for sighting in sightings],
         srv_wf_settings=cursors if with_cursors else unreadable_cursors,
         dm_orders=[{"order_id_dwh": key, "order_id_source": f"o{key}"} for key in range(1, 480) if key % 17],
         dm_deliveries=[{"delivery_id_source": f"d{key}" if key % 40 else None} for key in range(1, 200)],

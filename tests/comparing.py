@@ -34,4 +34,4 @@ def assert_matches_sql(result: DataFrame, data_dir, statement: str) -> None:
     assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in columns]
     actual, expected = bag(result.collect()), bag(cursor.fetchall())
     surplus, missing = list(actual - expected), list(expected - actual)
-    assert not surplus and not missing, f"{len(surplus)} surplus, as {surplus[:2]}; {len(missing)} missing, as {missing[:2]}"
+    assert actual == expected, f"{len(surplus)} surplus, as {surplus[:2]}; {len(missing)} missing, as {missing[:2]}"

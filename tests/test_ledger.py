@@ -54,7 +54,8 @@ def test_worked_cases(spark, export):
 
 
 def test_a_floor_per_order_pays_more(spark, export):
-    (row,) = ledger_per_order_floor(spark, export(fct_deliveries=[fact(total_sum=100), fact(total_sum=10000)])).collect()
+    folder = export(fct_deliveries=[fact(total_sum=100), fact(total_sum=10000)])
+    (row,) = ledger_per_order_floor(spark, folder).collect()
     assert (row.monthly_payout, row.per_order_payout, row.difference) == (1010, 1200, 190)
 
 

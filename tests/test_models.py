@@ -169,7 +169,7 @@ def test_estimates_do_not_depend_on_later_outcomes(spark, sample, model, start,
 
 
 @pytest.mark.parametrize("query, column, lowest, highest", ESTIMATES, ids=[column for _, column, *_ in ESTIMATES])
-def test_estimates_stay_in_range_on_odd_input_and_without_history(spark, awkward, export, query, column, lowest, highest):
+def test_estimates_stay_in_range_on_odd_or_scant_input(spark, awkward, export, query, column, lowest, highest):
     times = ["2024-01-31 23:59:00", "2024-02-01 00:05:00"]
     no_history = export(fct_deliveries=[fact(time=time, delivery_ts="2024-02-01 00:30:00") for time in times])
     for folder in (awkward, no_history):

@@ -101,7 +101,9 @@ def test_shallow_and_deep_pages(skewed, as_if_large, offset):
     assert sorted((row.place, row.id) for row in page) == everything[offset : offset + 50]
 
 
-@pytest.mark.parametrize("units, weights", [(100, [1, 1, 1]), (7, [0, 0]), (10**14 - 1, [10**14 - 1, 10**13 + 7, 0, 3])])
+@pytest.mark.parametrize(
+    "units, weights", [(100, [1, 1, 1]), (7, [0, 0]), (10**14 - 1, [10**14 - 1, 10**13 + 7, 0, 3])]
+)
 def test_apportioning_is_exact(spark, units, weights):
     counted = weights if any(weights) else [1] * len(weights)
     exact = [Fraction(units * weight, sum(counted)) for weight in counted]

@@ -8,10 +8,9 @@ import pytest
 from tallyroute import Warehouse
 from tallyroute.cli import main
 from tallyroute.operators.constraints import ConstraintError
-from tallyroute.plans.refresh import refresh
+from tallyroute.plans.refresh import refresh, stage_new_pages
 from tallyroute.schemas import (
     COURIER_LEDGER,
-    COURIER_PAGES,
     DDS_SETTINGS,
     DELIVERY_PAGES,
     DM_ORDERS,
@@ -70,10 +69,11 @@ def test_a_pass_that_stops_at_every_table_in_turn_loses_and_repeats_nothing(ware
 
 def test_days_follow_each_other_across_a_month_end(spark, export):
     def run(day: date, roster: list, records: list, **options):
-        landed = Warehouse(spark, export(courier_pages=[page(roster)], delivery_pages=[page(records)]))
-        return refresh(warehouse.reopen(), day, landed.read(COURIER_PAGES), landed.read(DELIVERY_PAGES), **options)
+        pages["courier_pages"].append(page(roster, fetch=day.day))
+        pages["delivery_pages"].append(page(records, fetch=day.day))
+        return refresh(warehouse.reopen(), day, landed=Warehouse(spark, export(**pages)), **options)
 
-    warehouse = Warehouse.scratch(spark)
+    warehouse, pages = Warehouse.scratch(spark), {"courier_pages": [], "delivery_pages": []}
     boundary = record("a", "2024-02-29 23:00:00.5", delivery_ts="2024-03-01 00:10:00")
     run(date(2024, 3, 1), ROSTER[:1], [boundary])
     late = record("late", "2024-02-29 23:00:00.25")
@@ -81,10 +81,20 @@ def test_days_follow_each_other_across_a_month_end(spark, export):
     assert second.late_rows == 1
     assert ledger(warehouse) == [("Ann", 2, 1, 1000), ("Bob", 3, 1, 1000)]
 
-    assert run(date(2024, 3, 3), ROSTER, [], load_late=True).late_rows == 0
+    third = run(date(2024, 3, 3), ROSTER, [])
+    assert (third.late_rows, third.loads["stg_deliveries"].left_out) == (0, {"outside_window": 0, "rejected": 0})
+
+    run(date(2024, 3, 4), ROSTER, [], load_late=True)
     assert ledger(warehouse) == [("Ann", 2, 2, 2000), ("Bob", 3, 1, 1000)]
 
 
+def test_a_record_from_the_run_date_is_staged_the_next_day(warehouse_of):
+    warehouse = warehouse_of(delivery_pages=[page([record("a")]), page([record("b", "2024-03-31 00:00:00")], offset=1)])
+    days = (RUN_DATE, date(2024, 4, 1))
+    staged = [stage_new_pages(warehouse, warehouse, day)[1].rows.collect() for day in days]
+    assert [[row.order_id for row in rows] for rows in staged] == [["a"], ["b"]]
+
+
 def test_a_strict_pass_stops_before_the_star(warehouse_of):
     warehouse = warehouse_of(**PAGES)
     with pytest.raises(ConstraintError, match="conflicting_order: 1"):
@@ -107,3 +117,11 @@ def test_the_command_line_loads_maintains_and_queries_a_warehouse(spark, export,
     main(["list"])
     shown = capsys.readouterr().out
     assert "628.50" in shown and "courier_ledger: What each courier is owed" in shown
+
+
+def test_the_command_line_streams_landed_files(spark, export, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    Warehouse(spark, export(**PAGES)).read(DELIVERY_PAGES).write.parquet(landing)
+    for _ in range(2):
+        main(["stream", root, "ingest", landing])
+    assert Warehouse(spark, root).read(STG_DELIVERIES).count() == 6

@@ -123,10 +123,12 @@ def test_a_range_keeps_edges_bursts_and_repeats(spark):
 
 
 def test_polling_lands_pages_that_a_refresh_turns_into_a_ledger(spark):
-    feeds = service(couriers=[{"_id": "ann", "name": "Ann"}], deliveries=[record(f"o{number}") for number in range(130)])
+    deliveries = [record(f"o{number}") for number in range(130)]
+    feeds = service(couriers=[{"_id": "ann", "name": "Ann"}], deliveries=deliveries)
     warehouse = Warehouse.scratch(spark)
     for _ in range(2):
-        refresh(warehouse, RUN_DATE, *poll_feeds(warehouse, feeds, RUN_DATE))
+        poll_feeds(warehouse, feeds, RUN_DATE)
+        refresh(warehouse, RUN_DATE)
     assert [(row.courier_name, row.orders_count) for row in warehouse.read(COURIER_LEDGER).collect()] == [("Ann", 130)]
     page_ids = [row.page_id for row in warehouse.read(DELIVERY_PAGES).collect()]
     assert len(set(page_ids)) == len(page_ids)

@@ -94,7 +94,10 @@ def test_couriers_resume_inside_a_page_and_land_past_the_dimensions_cursor(wareh
     roster = [{"_id": f"c{number}"} for number in range(5)]
     warehouse = warehouse_of(
         courier_pages=[page(roster[:3]), page(roster[3:], offset=3), page([], offset=5)],
-        srv_wf_settings=[cursor("stg_couriers", "2", "last_courier_id"), cursor("dds_dm_couriers", "90", "last_load_id")],
+        srv_wf_settings=[
+            cursor("stg_couriers", "2", "last_courier_id"),
+            cursor("dds_dm_couriers", "90", "last_load_id"),
+        ],
     )
     load = stage_courier_pages(warehouse, warehouse.read(COURIER_PAGES), RUN_DATE)
     commit(warehouse, load)

@@ -26,13 +26,14 @@ from tallyroute.schemas import (
 )
 from tallyroute.warehouse.cursors import LOAD_FACTS, LOAD_ORDERS
 from tests.building import RUN_DATE, cursor, fact, staged, staged_courier
-from tests.comparing import assert_matches_sql, bag, sql_rows
+from tests.comparing import assert_matches_sql, bag
 
 NOON = "2024-03-10 12:00:00"
 
 
 def facts_by_order(warehouse) -> dict:
-    return {row.order_id: row for row in with_source_ids(warehouse, warehouse.read(FCT_DELIVERIES), DIMENSIONS).collect()}
+    facts = with_source_ids(warehouse, warehouse.read(FCT_DELIVERIES), DIMENSIONS)
+    return {row.order_id: row for row in facts.collect()}
 
 
 def reasons(warehouse) -> Counter:
@@ -69,7 +70,8 @@ def test_copies_count_once_extra_charges_add_up_and_conflicts_are_quarantined(wa
     ]
     warehouse = warehouse_of(stg_deliveries=rows, stg_couriers=[staged_courier("ann")])
     commit(warehouse, *load_star(warehouse, RUN_DATE))
-    assert {order: (row.courier_id, row.total_sum, row.tip_sum) for order, row in facts_by_order(warehouse).items()} == {
+    facts = facts_by_order(warehouse)
+    assert {order: (row.courier_id, row.total_sum, row.tip_sum) for order, row in facts.items()} == {
         "copied": ("ann", 1000, 10),
         "charged": ("ann", 1050, 10),
         "strangers": (None, 2000, 20),
@@ -129,7 +131,7 @@ def test_the_gate_stores_a_row_under_every_rule_that_it_breaks(warehouse_of):
 
 
 def test_a_replay_gives_later_runs_higher_keys(spark, warehouse_of, as_if_large):
-    rows = [staged(f"o{99 - day}", f"2024-03-{day:02} 12:00:00", load_date=f"2024-03-{day + 1:02}") for day in range(1, 25)]
+    rows = [staged(f"o{99 - day}", f"2024-03-{day:02} 12:00:00", load_date=f"2024-03-{day:02}") for day in range(1, 25)]
     warehouse = Warehouse.scratch(spark)
     replay_dimension_loads(warehouse, warehouse_of(stg_deliveries=rows).read(STG_DELIVERIES))
     assert sorted(map(tuple, warehouse.read(DM_ORDERS).collect())) == [(day, f"o{99 - day}") for day in range(1, 25)]
@@ -149,7 +151,13 @@ def test_a_rebuild_leaves_a_sound_star_that_daily_loads_can_continue(spark, awkw
 
 @pytest.mark.parametrize(
     "job",
-    [upkeep.compact_deliveries, upkeep.dedupe_mart, upkeep.merge_corrections, upkeep.repair_keys, upkeep.upsert_couriers],
+    [
+        upkeep.compact_deliveries,
+        upkeep.dedupe_mart,
+        upkeep.merge_corrections,
+        upkeep.repair_keys,
+        upkeep.upsert_couriers,
+    ],
 )
 def test_a_second_upkeep_run_changes_nothing(spark, awkward, job):
     warehouse = Warehouse.scratch(spark, copy_of=awkward)

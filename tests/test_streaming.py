@@ -116,7 +116,8 @@ def test_the_star_takes_each_orders_first_record_and_accounts_for_the_rest(wareh
     replay([warehouse.read(STG_DELIVERIES)], "id", stopping(star.feed_star, warehouse, FCT_DELIVERIES), runs=3)
     stored = warehouse.reopen()
     facts = with_source_ids(stored, stored.read(FCT_DELIVERIES), (ORDERS, DELIVERIES)).collect()
-    assert sorted((row.order_id, row.delivery_id, row.rate) for row in facts) == [("a", "trip-a", 3), ("b", "trip-b", 5)]
+    loaded = sorted((row.order_id, row.delivery_id, row.rate) for row in facts)
+    assert loaded == [("a", "trip-a", 3), ("b", "trip-b", 5)]
     assert sorted(row.reason for row in stored.read(QUARANTINE).collect()) == [
         "already_loaded",
         "already_loaded",

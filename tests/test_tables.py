@@ -1,5 +1,6 @@
 """Tables publish all at once, never change a file, and recognise a repeated write."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -77,6 +78,14 @@ def test_a_copy_never_touches_its_original(spark, export):
     assert {path: path.read_bytes() for path in folder.iterdir()} == before
 
 
+def test_a_warehouse_can_be_copied_elsewhere(spark, export, tmp_path):
+    create_tables(Warehouse(spark, tmp_path / "here"), Warehouse(spark, export(fct_deliveries=FACTS)), [FCT_DELIVERIES])
+    shutil.copytree(tmp_path / "here", tmp_path / "there")
+    copied = Warehouse(spark, tmp_path / "there").read(FCT_DELIVERIES)
+    assert keys(copied) == [1, 2, 3, 4]
+    assert all("/there/" in path for path in copied.inputFiles())
+
+
 def test_creating_again_leaves_existing_tables_alone(spark, export):
     warehouse = Warehouse.scratch(spark)
     create_tables(warehouse)
