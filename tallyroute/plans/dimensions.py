@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroute.operators.bloom import narrow_to
 from tallyroute.operators.joins import HotKeys, lookup
 from tallyroute.operators.numbering import number_unkeyed_rows
-from tallyroute.plans.loads import TRACKED_COLUMNS, Load, pending_rows
+from tallyroute.plans.loads import Load, Pending
 from tallyroute.runtime import run_together
 from tallyroute.schemas import DM_COURIERS, DM_DELIVERIES, DM_ORDERS, FCT_DELIVERIES, TableSpec
 from tallyroute.warehouse.cursors import LOAD_COURIERS, LOAD_DELIVERIES, LOAD_ORDERS, Workflow
@@ -107,14 +107,14 @@ def extend_dimension(
 
     Attributes come from an id's first staged row. The returned map has all these ids, old or new, with
     the SQL aggregates in ``details``, and the known ids of ``also_resolve``. Later steps join to this
-    map, so the dimension, which is as long as the fact, is shuffled only once. Keys rise with the
+    map, so the dimension, which is as long as the fact, is searched only once. Keys rise with the
     details named in ``order``.
     """
     source, key = dimension.staged_id, dimension.key
-    offered = staged.selectExpr("*", "true AS is_offered")
-    rows = offered.unionByName(id_pairs(warehouse, dimension), allowMissingColumns=True)
+    rows = staged.selectExpr("*", "true AS is_offered")
     if also_resolve is not None:
         rows = rows.unionByName(also_resolve.selectExpr(source, "false AS is_offered"), allowMissingColumns=True)
+    rows = rows.unionByName(narrow_to(id_pairs(warehouse, dimension), rows, source), allowMissingColumns=True)
     firsts = (f"min_by({name}, id) AS {name}" for name in dimension.attributes)
     matched = (
         rows.where(f"{source} IS NOT NULL")
@@ -136,22 +136,13 @@ def extend_dimension(
 def load_dimension(
     warehouse: Warehouse,
     dimension: Dimension,
-    run_date: date,
+    batch: Pending,
     *,
     also_resolve: DataFrame | None = None,
     consult_fact: bool = True,
 ) -> tuple[Load, DataFrame]:
-    """Add the ids staged past the dimension's cursor. Also returns the map of ``extend_dimension``.
-
-    The next cursor comes from the whole batch, not from the rows added, so that a retry which finds
-    them all in place still advances it.
-    """
-    batch = pending_rows(warehouse, dimension.workflow, run_date)
-    tracked = TRACKED_COLUMNS[dimension.workflow]
-    summary = batch.selectExpr(f"max({tracked})", f"count_if({dimension.staged_id} IS NULL)")
-    (added, keys), (cursor, without_id) = run_together(
-        warehouse.spark,
-        lambda: extend_dimension(warehouse, dimension, batch, also_resolve=also_resolve, consult_fact=consult_fact),
-        summary.first,
+    """Add the ids of the dimension's pending batch. Also returns the map of ``extend_dimension``."""
+    added, keys = extend_dimension(
+        warehouse, dimension, batch.rows, also_resolve=also_resolve, consult_fact=consult_fact
     )
-    return Load(dimension.workflow, *added, cursor, {"without_id": without_id}), keys
+    return Load(dimension.workflow, *added, batch.next_cursor, {"without_id": batch.without_id}), keys

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroute.operators.bloom import narrow_to
 from tallyroute.operators.constraints import colliding_keys, missing_values, orphans, require_none
 from tallyroute.operators.joins import HotKeys, lookup
 from tallyroute.plans.dimensions import (
@@ -19,7 +20,7 @@ from tallyroute.plans.dimensions import (
     id_pairs,
     load_dimension,
 )
-from tallyroute.plans.loads import Load, pending_rows
+from tallyroute.plans.loads import Load, Pending, take_pending
 from tallyroute.runtime import materialize_with, run_together
 from tallyroute.schemas import DELIVERY_RECORD, FACT_VALUES, FCT_DELIVERIES
 from tallyroute.warehouse.cursors import LOAD_FACTS
@@ -58,14 +59,14 @@ def merge_orders(records: DataFrame) -> DataFrame:
 def flag_loaded(warehouse: Warehouse, order_keys: DataFrame) -> DataFrame:
     """Add to a map of order keys whether the fact has each order ``loaded``."""
     in_fact = warehouse.read(FCT_DELIVERIES).selectExpr("order_id_dwh", "true AS loaded")
-    return order_keys.join(in_fact, "order_id_dwh", "left")
+    return order_keys.join(narrow_to(in_fact, order_keys, "order_id_dwh"), "order_id_dwh", "left")
 
 
 def loaded_orders(warehouse: Warehouse, among: DataFrame | None = None) -> DataFrame:
     """The distinct source ids of the orders in the fact: all of them, or those ``among`` some staged rows."""
     known = id_pairs(warehouse, ORDERS)
     if among is not None:
-        known = known.join(among.select("order_id").distinct(), "order_id")
+        known = narrow_to(known, among, "order_id").join(among.select("order_id").distinct(), "order_id")
     return known.join(warehouse.read(FCT_DELIVERIES), "order_id_dwh").select("order_id").distinct()
 
 
@@ -83,25 +84,28 @@ def judge_orders(warehouse: Warehouse, batch: DataFrame, keys: KeyMaps) -> DataF
 
 
 def load_star(warehouse: Warehouse, run_date: date) -> list[Load]:
-    """Load the three dimensions side by side, and then the fact."""
-    batch = pending_rows(warehouse, LOAD_FACTS, run_date)
-    jobs = (partial(load_dimension, warehouse, dimension, run_date, also_resolve=batch) for dimension in DIMENSIONS)
+    """Load the three dimensions side by side, and then the fact, each from its own cursor."""
+    workflows = (*(dimension.workflow for dimension in DIMENSIONS), LOAD_FACTS)
+    *batches, fact_batch = run_together(
+        warehouse.spark, *(partial(take_pending, warehouse, workflow, run_date) for workflow in workflows)
+    )
+    jobs = (
+        partial(load_dimension, warehouse, dimension, batch, also_resolve=fact_batch.rows)
+        for dimension, batch in zip(DIMENSIONS, batches)
+    )
     loads, keys = zip(*run_together(warehouse.spark, *jobs))
-    return [*loads, load_facts(warehouse, run_date, dict(zip(DIMENSIONS, keys)))]
+    return [*loads, load_facts(warehouse, fact_batch, dict(zip(DIMENSIONS, keys)))]
 
 
-def load_facts(warehouse: Warehouse, run_date: date, keys: KeyMaps) -> Load:
-    """Append the orders staged past the fact's cursor, given each dimension's keys for their ids.
+def load_facts(warehouse: Warehouse, batch: Pending, keys: KeyMaps) -> Load:
+    """Append the orders of the fact's pending batch, given each dimension's keys for their ids.
 
     Orders that the fact already has are counted and skipped. The staged rows of orders that have no
     key, or whose records contradict each other, are quarantined.
     """
-    batch = pending_rows(warehouse, LOAD_FACTS, run_date)
     reasons = ("null_order", "unknown_order", "already_loaded", "conflicting_order")
     orders, seen = materialize_with(
-        judge_orders(warehouse, batch, keys),
-        next_cursor="max(latest_order_ts)",
-        records="sum(records)",
+        judge_orders(warehouse, batch.rows, keys),
         **{reason: f"count_if(reason = '{reason}')" for reason in reasons},
         **{dimension.key: f"nvl(min(if(reason IS NULL, {dimension.key}, NULL)), 0)" for dimension in DIMENSIONS},
     )
@@ -112,12 +116,12 @@ def load_facts(warehouse: Warehouse, run_date: date, keys: KeyMaps) -> Load:
         return warehouse.table(FCT_DELIVERIES).append(accepted)
 
     def quarantine() -> None:
-        mark = f"{warehouse.cursor(LOAD_FACTS, run_date)} to {seen['next_cursor']}, {seen['records']} records"
-        refused = rows_of_orders(batch, orders.where("reason <> 'already_loaded'"))
+        refused = rows_of_orders(batch.rows, orders.where("reason <> 'already_loaded'"))
+        mark = f"{batch.size} rows up to {batch.next_cursor}"
         warehouse.quarantine(LOAD_FACTS.key, refused, Batch(LOAD_FACTS.key, mark))
 
     added, _ = run_together(warehouse.spark, append, quarantine)
-    return Load(LOAD_FACTS, *added, seen["next_cursor"], {reason: seen[reason] for reason in reasons})
+    return Load(LOAD_FACTS, *added, batch.next_cursor, {reason: seen[reason] for reason in reasons})
 
 
 def rows_of_orders(staged: DataFrame, orders: DataFrame) -> DataFrame:

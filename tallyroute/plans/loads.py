@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyroute.functions.times import period_of, time_literal
-from tallyroute.schemas import STG_COURIERS, STG_DELIVERIES
+from tallyroute.runtime import materialize_with
+from tallyroute.schemas import DELIVERY_RECORD, STG_COURIERS, STG_DELIVERIES
 from tallyroute.warehouse.cursors import (
     LOAD_COURIERS,
     LOAD_DELIVERIES,
@@ -33,6 +34,13 @@ TRACKED_COLUMNS = {
     LOAD_COURIERS: "id",
     LOAD_FACTS: "order_ts",
 }
+# The staging columns that each needs, starting with the id that it loads.
+BATCH_COLUMNS = {
+    LOAD_ORDERS: ("order_id", "order_ts"),
+    LOAD_DELIVERIES: ("delivery_id", "delivery_ts"),
+    LOAD_COURIERS: ("courier_id", "name", "id"),
+    LOAD_FACTS: (*DELIVERY_RECORD, "id"),
+}
 
 
 @dataclass(frozen=True)
@@ -46,6 +54,20 @@ class Load:
     left_out: Mapping[str, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Pending:
+    """A stored batch of staged rows.
+
+    The next cursor comes from all of them, not from those that a load adds, so that a retry which finds
+    everything in place still advances it.
+    """
+
+    rows: DataFrame
+    next_cursor: Cursor | None
+    size: int
+    without_id: int
+
+
 def pending_rows(warehouse: Warehouse, workflow: Workflow, run_date: date) -> DataFrame:
     """The staged rows strictly past a star workflow's cursor. A null time is never past it."""
     column, cursor = TRACKED_COLUMNS[workflow], warehouse.cursor(workflow, run_date)
@@ -55,6 +77,18 @@ def pending_rows(warehouse: Warehouse, workflow: Workflow, run_date: date) -> Da
     return warehouse.read(STG_DELIVERIES, months).where(f"{column} > {time_literal(cursor)}")
 
 
+def take_pending(warehouse: Warehouse, workflow: Workflow, run_date: date) -> Pending:
+    """Search staging once and store the workflow's batch, which a load reads several times."""
+    columns = BATCH_COLUMNS[workflow]
+    rows, seen = materialize_with(
+        pending_rows(warehouse, workflow, run_date).selectExpr(*columns),
+        next_cursor=f"max({TRACKED_COLUMNS[workflow]})",
+        size="count(*)",
+        without_id=f"count_if({columns[0]} IS NULL)",
+    )
+    return Pending(rows, **seen)
+
+
 def commit(warehouse: Warehouse, *loads: Load, also: Mapping[Workflow, Cursor | None] | None = None) -> None:
     """Save the cursors of loads whose data is stored, together with those in ``also``, and log the loads."""
     warehouse.save_cursors({load.workflow: load.cursor for load in loads} | dict(also or {}))

@@ -26,7 +26,7 @@ from tallyroute.plans.facts import load_star
 from tallyroute.plans.history import NAME_HISTORY, name_versions
 from tallyroute.plans.late import classify_arrivals, load_late_facts
 from tallyroute.plans.ledger import build_ledger, open_facts, open_periods, publish_ledger
-from tallyroute.plans.loads import TRACKED_COLUMNS, commit, pending_rows
+from tallyroute.plans.loads import TRACKED_COLUMNS, commit, pending_rows, take_pending
 from tallyroute.plans.rebuild import rebuild, replay_dimension_loads
 from tallyroute.plans.refresh import refresh
 from tallyroute.plans.setup import create_tables, describe_tables
@@ -74,7 +74,8 @@ def stage_deliveries(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
 
 def _load_one_dimension(spark: SparkSession, data_dir: str, dimension: Dimension, run_date: date) -> DataFrame:
     warehouse = Warehouse.scratch(spark, copy_of=data_dir)
-    load, _ = load_dimension(warehouse, dimension, run_date, consult_fact=False)
+    batch = take_pending(warehouse, dimension.workflow, run_date)
+    load, _ = load_dimension(warehouse, dimension, batch, consult_fact=False)
     commit(warehouse, load)
     saved = cursor_literal(warehouse.reopen().cursor(dimension.workflow, run_date))
     return load.rows.selectExpr(dimension.source_id, dimension.key, *dimension.attributes, f"{saved} AS saved_cursor")

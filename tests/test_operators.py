@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyroute.operators.apportion import apportion
-from tallyroute.operators.bloom import build_filter, probe_filter
+from tallyroute.operators.bloom import build_filter, narrow_to, probe_filter
 from tallyroute.operators.components import linked_groups
 from tallyroute.operators.constraints import ConstraintError, require_none
 from tallyroute.operators.joins import fits_broadcast, join_matching_nulls, lookup
@@ -135,6 +135,14 @@ def test_a_bloom_filter_misses_nothing_and_is_rarely_wrong(spark):
     assert hits[False] < 200
 
 
+def test_narrowing_keeps_every_match_and_little_else(spark, as_if_large, monkeypatch):
+    table, batch = spark.range(50_000), spark.range(-1, 500).selectExpr("int(nullif(id, -1) * 7) AS id")
+    kept = {row.id for row in narrow_to(table, batch, "id").collect()}
+    assert kept >= set(range(0, 3500, 7)) and len(kept) < 1000
+    monkeypatch.setattr("tallyroute.operators.bloom.BROADCAST_KEYS", 100)
+    assert narrow_to(table, batch, "id") is table
+
+
 def test_upsert_replaces_by_null_and_keeps_other_columns(spark):
     current = longs(spark, [(1, None, 5), (2, 20, 5), (3, 30, None), (4, 40, 5)], "id", "key", "value")
     updates = longs(spark, [(None, 6), (20, None), (30, None), (50, None)], "key", "value")
