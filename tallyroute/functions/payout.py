@@ -16,6 +16,10 @@ class Band:
     share: Decimal
     floor: Decimal
 
+    def pay(self, total: str, orders: str) -> str:
+        """The SQL expression of the payout within this band."""
+        return f"greatest(({total}) * {self.share}BD, ({orders}) * {self.floor}BD)"
+
 
 @dataclass(frozen=True)
 class Tariff:
@@ -29,8 +33,8 @@ class Tariff:
     tip_share: Decimal
 
     def _by_band(self, rating: str, value: Callable[[Band], object]) -> Column:
-        conditions = [f"< {band.below}D" for band in self.bands[:-1]] + ["IS NOT NULL"]
-        branches = (f"WHEN ({rating}) {test} THEN {value(band)}" for test, band in zip(conditions, self.bands))
+        limits = [f"< {band.below}D" for band in self.bands[:-1]] + ["IS NOT NULL"]
+        branches = (f"WHEN ({rating}) {limit} THEN {value(band)}" for limit, band in zip(limits, self.bands))
         return F.expr(f"CASE {' '.join(branches)} END")
 
     def band(self, rating: str) -> Column:
@@ -42,7 +46,14 @@ class Tariff:
 
         Without a rating there is no payout; without a total the floor applies.
         """
-        return self._by_band(rating, lambda band: band_payout(band, total, orders))
+        return self._by_band(rating, lambda band: band.pay(total, orders))
+
+    def payout_per_order(self, rate: str, amount: str) -> Column:
+        """An aggregate over a month's orders: the payout if the floor applied to each of them singly.
+
+        It sums the orders under every band and then picks one sum, which saves a second pass.
+        """
+        return self._by_band(f"avg({rate})", lambda band: f"sum({band.pay(amount, '1')})")
 
     def processing_fee(self, total: str) -> Column:
         """The company's cut of the order total. It is not taken from the courier's pay."""
@@ -53,11 +64,6 @@ class Tariff:
         return F.expr(f"({payout}) + ({tips}) * {self.tip_share}BD")
 
 
-def band_payout(band: Band, total: str, orders: str) -> str:
-    """The SQL expression of the payout within one band."""
-    return f"greatest(({total}) * {band.share}BD, ({orders}) * {band.floor}BD)"
-
-
 # The company's tariff: rating limit, share of the order total and minimum per order for each band,
 # then the processing fee and the part of the tips that is passed on.
 STANDARD_TARIFF = Tariff(

@@ -1,6 +1,8 @@
 """Models of couriers: who will leave, and what kinds there are."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyroute.functions.times import month_start
 from tallyroute.models.fitting import feature_vector, fit_probability
-from tallyroute.runtime import materialize, materialize_with
+from tallyroute.runtime import materialize, materialize_with, run_together
 
 _CHURN_FEATURES = (
     "ln(orders)",
@@ -51,8 +53,11 @@ def churn_risk(facts: DataFrame, month: date) -> DataFrame:
     )
 
 
-def segments(facts: DataFrame, count: int = 4, seed: int = 0) -> DataFrame:
-    """Couriers clustered by k-means on standardised log volume, mean rating and mean order amount."""
+def segments(facts: DataFrame, count: int = 4, seeds: Sequence[int] = (0, 1, 2)) -> DataFrame:
+    """Couriers clustered by k-means on standardised log volume, mean rating and mean order amount.
+
+    A start can waste its centres on a few couriers with huge orders, so the best of several is kept.
+    """
     profiles = (
         facts.where("courier_id_dwh IS NOT NULL")
         .groupBy("courier_id_dwh")
@@ -77,5 +82,6 @@ def segments(facts: DataFrame, count: int = 4, seed: int = 0) -> DataFrame:
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.select("*", feature_vector(scaled))
-    model = KMeans(k=count, seed=seed, tol=0.02, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    fits = (partial(KMeans(k=count, seed=seed, tol=0.05, predictionCol="segment").fit, points) for seed in seeds)
+    best = min(run_together(facts.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")

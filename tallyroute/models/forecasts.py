@@ -17,8 +17,9 @@ from tallyroute.schemas import MONEY
 DAMPING_DAYS = 4
 # A forecast never assumes more than this multiple of a courier's pace so far.
 LARGEST_SPEED_UP = 3
-# The weeks over which the trend of order counts is fitted, and the days that make the flat baseline.
+# The most and the fewest weeks to which a trend of order counts is fitted, and the days of the flat baseline.
 TREND_WEEKS = 16
+LEAST_TREND_WEEKS = 4
 BASELINE_DAYS = 28
 
 
@@ -107,8 +108,9 @@ def month_end_payouts(facts: DataFrame, as_of: date, tariff: Tariff = STANDARD_T
 def daily_orders(facts: DataFrame, first_day: date, horizon: int = 14) -> DataFrame:
     """Order counts for ``horizon`` days from ``first_day`` on, learned from the days before it.
 
-    Each weekday gets a straight trend line of its own, which lets the weekly peak grow with the business.
-    Days without orders count as 0 from the first order on.
+    Each weekday gets a trend line of its own, which lets the weekly peak grow with the business. It is
+    fitted to the square roots of the counts, whose noise does not depend on the volume. Days without
+    orders count as 0 from the first order on.
     """
     start, end = midnight(first_day, TREND_WEEKS * 7), midnight(first_day + timedelta(days=horizon))
     counts = (
@@ -128,7 +130,7 @@ def daily_orders(facts: DataFrame, first_day: date, horizon: int = 14) -> DataFr
         .selectExpr("*", "if(day < 0, orders, NULL) AS known")
         .selectExpr(
             "*",
-            f"regr_intercept(known, day) {weekday} + regr_slope(known, day) {weekday} * day AS trend",
+            f"regr_intercept(sqrt(known), day) {weekday} + regr_slope(sqrt(known), day) {weekday} * day AS trend",
             f"count(known) {weekday} AS weeks",
             f"avg(known) {weekday} AS level",
         )
@@ -137,6 +139,6 @@ def daily_orders(facts: DataFrame, first_day: date, horizon: int = 14) -> DataFr
             f"date_add(DATE'{first_day}', day) AS order_date",
             "orders AS actual_orders",
             "baseline AS baseline_orders",
-            "greatest(coalesce(if(weeks >= 4, trend, level), baseline), 0) AS predicted_orders",
+            f"nvl(if(weeks >= {LEAST_TREND_WEEKS}, pow(greatest(trend, 0), 2), level), baseline) AS predicted_orders",
         )
     )

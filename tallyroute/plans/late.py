@@ -36,18 +36,18 @@ def classify_arrivals(warehouse: Warehouse, staged: DataFrame, run_date: date) -
 
 
 def report_late_rows(warehouse: Warehouse, run_date: date) -> int:
-    """Quarantine and count the late rows that were staged since the cursor's day and not reported yet."""
+    """Quarantine and count the late rows staged since the last report, or at first since the cursor's day."""
     cursor = warehouse.cursor(LOAD_FACTS, run_date)
-    last_reported = warehouse.table(QUARANTINE).manifest.marks.get("late_rows", "NULL")
-    passed = warehouse.read(STG_DELIVERIES).where(
-        f"""order_ts <= {time_literal(cursor)} AND load_date >= DATE'{cursor.date()}'
-            AND (id <= {last_reported}) IS NOT TRUE"""
+    last_seen = warehouse.table(QUARANTINE).manifest.marks.get("late_rows")
+    unreported = f"id > {last_seen}" if last_seen else f"load_date >= DATE'{cursor.date()}'"
+    passed = warehouse.read(STG_DELIVERIES).where(f"{unreported} AND order_ts <= {time_literal(cursor)}")
+    suspects, last_id = run_together(
+        warehouse.spark,
+        lambda: materialize(passed.selectExpr("id", *DELIVERY_RECORD, "'late' AS reason")),
+        lambda: warehouse.largest_key(STG_DELIVERIES),
     )
-    suspects, seen = materialize_with(passed.selectExpr("id", *DELIVERY_RECORD, "'late' AS reason"), last_id="max(id)")
-    if seen["last_id"] is None:
-        return 0
     late = lookup(suspects, loaded_orders(warehouse, among=suspects), ["order_id"], "left_anti")
-    return warehouse.quarantine("late_rows", late, Batch("late_rows", str(seen["last_id"])))
+    return warehouse.quarantine("late_rows", late, Batch("late_rows", str(last_id)))
 
 
 def late_rows(warehouse: Warehouse, run_date: date) -> DataFrame:

@@ -1,9 +1,8 @@
 """The courier ledger: what each courier is owed for each month of order time."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroute.functions.casts import conform
@@ -36,8 +35,8 @@ def dated(facts: DataFrame) -> DataFrame:
     return facts.where("order_ts IS NOT NULL").withColumns(settlement_month("order_ts"))
 
 
-def month_totals(facts: DataFrame, *extras: str, keys: Sequence[str] = COURIER_MONTH) -> DataFrame:
-    """The four figures that set the pay, per courier and month, plus any extra SQL aggregates.
+def month_totals(facts: DataFrame, *extras: Column) -> DataFrame:
+    """The four figures that set the pay, per courier and month, plus any extra aggregates.
 
     Orders without a courier are pooled under a null key.
     """
@@ -47,12 +46,16 @@ def month_totals(facts: DataFrame, *extras: str, keys: Sequence[str] = COURIER_M
         "avg(rate) AS rate_avg",
         "sum(tip_sum) AS tips_sum",
     )
-    return dated(facts).groupBy(*keys).agg(*map(F.expr, (*figures, *extras)))
+    return dated(facts).groupBy(*COURIER_MONTH).agg(*map(F.expr, figures), *extras)
 
 
 def price(totals: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Add ``payout`` and ``reward`` to those figures. Each is rounded once, from exact values, to cents."""
     exact = totals.withColumn("payout", tariff.payout("rate_avg", "orders_total_sum", "orders_count"))
+    return _add_reward_and_round(exact, tariff)
+
+
+def _add_reward_and_round(exact: DataFrame, tariff: Tariff) -> DataFrame:
     reward = tariff.reward("payout", "tips_sum")
     return exact.withColumns({"reward": F.round(reward, 2), "payout": F.round("payout", 2)})
 
@@ -62,10 +65,20 @@ def with_courier_names(totals: DataFrame, couriers: DataFrame, how: str = "left"
     return totals.join(couriers.selectExpr("courier_id_dwh", "name AS courier_name"), "courier_id_dwh", how)
 
 
-def build_ledger(facts: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """The ledger rows for the given facts. Evaluation fails if a figure does not fit its column."""
-    priced = price(with_courier_names(month_totals(facts), couriers), tariff)
-    named = priced.withColumn("order_processing_fee", tariff.processing_fee("orders_total_sum")).selectExpr(
+def build_ledger(
+    facts: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF, floor_per_order: bool = False
+) -> DataFrame:
+    """The ledger rows for the given facts. Evaluation fails if a figure does not fit its column.
+
+    The minimum pay applies to the month's total, or with ``floor_per_order`` to every single order.
+    """
+    if floor_per_order:
+        exact = month_totals(facts, tariff.payout_per_order("rate", "total_sum").alias("payout"))
+        priced = _add_reward_and_round(exact, tariff)
+    else:
+        priced = price(month_totals(facts), tariff)
+    charged = priced.withColumn("order_processing_fee", tariff.processing_fee("orders_total_sum"))
+    named = with_courier_names(charged, couriers).selectExpr(
         "*",
         "courier_id_dwh AS courier_id",
         "payout AS courier_order_sum",

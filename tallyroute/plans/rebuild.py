@@ -11,6 +11,7 @@ from tallyroute.plans.dimensions import COURIERS, DELIVERIES, DIMENSIONS, ORDERS
 from tallyroute.plans.facts import append_orders, distinct_records, merge_orders, rows_of_orders
 from tallyroute.plans.ledger import build_ledger, store_ledger
 from tallyroute.plans.loads import TRACKED_COLUMNS
+from tallyroute.plans.setup import create_tables
 from tallyroute.runtime import literal_rows, materialize, run_together
 from tallyroute.schemas import DELIVERY_RECORD, DM_COURIERS, FCT_DELIVERIES, TIME
 from tallyroute.warehouse.cursors import LOAD_COURIERS, LOAD_DELIVERIES, LOAD_FACTS, LOAD_ORDERS
@@ -20,10 +21,11 @@ from tallyroute.warehouse.tables import Batch
 _COMPLETE = "order_id IS NOT NULL AND order_ts IS NOT NULL"
 
 
-def _require_empty_star(warehouse: Warehouse) -> None:
+def _create_empty_star(warehouse: Warehouse) -> None:
     specs = (FCT_DELIVERIES, *(dimension.spec for dimension in DIMENSIONS))
     if filled := [spec.full_name for spec in specs if warehouse.table(spec).manifest.parts]:
         raise ValueError(f"a rebuild issues new keys and needs an empty star, but found {', '.join(filled)}")
+    create_tables(warehouse)
 
 
 def rebuild(warehouse: Warehouse, staged: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> None:
@@ -32,7 +34,7 @@ def rebuild(warehouse: Warehouse, staged: DataFrame, couriers: DataFrame, tariff
     Incomplete rows and conflicting orders are quarantined. The star's cursors are left at the end of
     staging, so that daily runs can carry on from there.
     """
-    _require_empty_star(warehouse)
+    _create_empty_star(warehouse)
     extend_dimension(warehouse, COURIERS, couriers)
     complete = staged.where(_COMPLETE)
     keyed = with_keys(warehouse, distinct_records(complete), [COURIERS], HotKeys(complete))
@@ -68,7 +70,7 @@ def replay_dimension_loads(warehouse: Warehouse, staged: DataFrame) -> DataFrame
     A run's cursors depend only on the latest times of the dates before it. They are worked out first,
     from one row per date, and then all runs are done in one pass instead of one job per day.
     """
-    _require_empty_star(warehouse)
+    _create_empty_star(warehouse)
     schedule, final_cursors = _schedule_runs(staged)
     # The schedule has one row per calendar day.
     rows = staged.join(F.broadcast(schedule), "load_date")

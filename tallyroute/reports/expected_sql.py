@@ -234,3 +234,15 @@ SELECT order_date, count(*) FILTER (day = order_date) AS orders_count,
        count(DISTINCT address) FILTER (order_date - day < 7) AS addresses_7d, count(DISTINCT address) AS addresses_28d
 FROM (SELECT DISTINCT day AS order_date FROM served) JOIN served ON day BETWEEN order_date - 27 AND order_date
 GROUP BY order_date"""
+
+SORTED_MONTHLY_AMOUNTS = """
+SELECT year(order_ts), month(order_ts), list(total_sum ORDER BY total_sum) FROM fct_deliveries
+WHERE order_ts IS NOT NULL AND total_sum IS NOT NULL GROUP BY ALL"""
+
+EXACTLY_KNOWN_ORDERS = """
+SELECT order_id, count(*), order_id IN (SELECT order_id_source FROM dm_orders)
+FROM stg_deliveries WHERE order_id IS NOT NULL GROUP BY order_id"""
+
+ORDERS_PER_COURIER_MONTH = """
+SELECT courier_id_dwh, year(order_ts), month(order_ts), list(order_id_dwh ORDER BY order_id_dwh)
+FROM fct_deliveries WHERE order_ts IS NOT NULL GROUP BY ALL"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroute.functions.casts import cast_columns
-from tallyroute.functions.payout import STANDARD_TARIFF, Tariff, band_payout
+from tallyroute.functions.payout import STANDARD_TARIFF, Tariff
 from tallyroute.functions.times import month_start
 from tallyroute.operators.apportion import apportion
 from tallyroute.operators.joins import join_matching_nulls
@@ -144,10 +144,10 @@ def back_pay(warehouse: Warehouse, run_date: date, tariff: Tariff = STANDARD_TAR
     orders = warehouse.read(FCT_DELIVERIES).selectExpr(*priced_columns, "false AS is_late")
     totals = month_totals(
         orders.union(late.selectExpr(*priced_columns, "true AS is_late")),
-        "count_if(is_late) AS late_orders",
-        "sum(total_sum) FILTER (WHERE NOT is_late) AS total_before",
-        "avg(rate) FILTER (WHERE NOT is_late) AS rate_before",
-        "sum(tip_sum) FILTER (WHERE NOT is_late) AS tips_before",
+        F.expr("count_if(is_late) AS late_orders"),
+        F.expr("sum(total_sum) FILTER (WHERE NOT is_late) AS total_before"),
+        F.expr("avg(rate) FILTER (WHERE NOT is_late) AS rate_before"),
+        F.expr("sum(tip_sum) FILTER (WHERE NOT is_late) AS tips_before"),
     )
     before = price(totals.where("late_orders > 0"), tariff).selectExpr(
         *COURIER_MONTH,
@@ -169,14 +169,9 @@ def back_pay(warehouse: Warehouse, run_date: date, tariff: Tariff = STANDARD_TAR
 
 
 def floor_comparison(facts: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """Payouts with the minimum applied to the month's total, and with it applied to every single order.
-
-    The band is only known once the month is aggregated. Summing the orders under every band and picking
-    one sum afterwards saves joining it back to the orders.
-    """
-    sums = ", ".join(f"sum({band_payout(band, 'total_sum', '1')})" for band in tariff.bands)
-    totals = price(month_totals(facts, f"array({sums}) AS payout_by_band"), tariff)
-    report = totals.withColumn("per_order_payout", F.round(F.element_at("payout_by_band", tariff.band("rate_avg")), 2))
+    """Payouts with the minimum applied to the month's total, and with it applied to every single order."""
+    per_order = F.round(tariff.payout_per_order("rate", "total_sum"), 2).alias("per_order_payout")
+    report = price(month_totals(facts, per_order), tariff)
     compared = report.selectExpr(
         *COURIER_MONTH,
         "orders_count",
@@ -190,7 +185,8 @@ def floor_comparison(facts: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> Data
 def cost_per_order(facts: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Each monthly payout spread over its orders by their amounts, exact to the cent."""
     cents = "bigint(greatest(total_sum, 0) * 100)"
-    budgets = price(month_totals(facts, "sum(greatest(total_sum, 0)) * 100 AS total_weight"), tariff).selectExpr(
+    totals = month_totals(facts, F.expr("sum(greatest(total_sum, 0)) * 100 AS total_weight"))
+    budgets = price(totals, tariff).selectExpr(
         *COURIER_MONTH, "payout * 100 AS units", "total_weight", "orders_count AS row_count"
     )
     budgets = cast_columns(budgets, units="bigint", total_weight="bigint")

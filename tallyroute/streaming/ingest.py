@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroute.plans.setup import create_tables
 from tallyroute.plans.staging import assign_staging_ids, store_records
 from tallyroute.schemas import DELIVERY_RECORD, TableSpec, month_of
 from tallyroute.sources.feeds import DELIVERY_FEED
@@ -29,6 +30,7 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame, run_date: date | None =
         numbered = assign_staging_ids(warehouse, DELIVERY_FEED, decoded)
         store_records(warehouse, DELIVERY_FEED, numbered, run_date or date.today(), batch)
 
+    create_tables(warehouse, specs=[DELIVERY_FEED.staging])
     drain(warehouse, "ingest_pages", pages, stage)
 
 

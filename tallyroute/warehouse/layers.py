@@ -45,7 +45,11 @@ class Warehouse:
         return self._tables.setdefault(spec, Table(self.spark, self.root, spec, base))
 
     def read(self, spec: TableSpec, periods: Collection[int] | None = None) -> DataFrame:
-        return self.table(spec).read(periods)
+        """A table's rows. A missing landing, staging, star or ledger table is an error; others start empty."""
+        table = self.table(spec)
+        if spec.export_name and not table.exists():
+            raise FileNotFoundError(f"there is no table {spec.full_name} in {(self.base or self).root}")
+        return table.read(periods)
 
     def largest_key(self, spec: TableSpec) -> int:
         """The largest value in the table's first column, or 0 if the table is empty."""

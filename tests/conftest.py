@@ -21,6 +21,8 @@ def spark():
     """A session in a zone with clock changes, which must never show in a result."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -40,9 +40,8 @@ def test_empty_text_is_a_value_and_null_is_not(spark, export):
 
 
 def test_quantiles_are_amounts_near_their_rank(spark, folder):
-    statement = """SELECT year(order_ts), month(order_ts), list(total_sum ORDER BY total_sum) FROM fct_deliveries
-                   WHERE order_ts IS NOT NULL AND total_sum IS NOT NULL GROUP BY ALL"""
-    months = {(year, month): amounts for year, month, amounts in sql_rows(folder, statement)}
+    exact = sql_rows(folder, expected_sql.SORTED_MONTHLY_AMOUNTS)
+    months = {(year, month): amounts for year, month, amounts in exact}
     rows = queries.approx_order_quantiles(spark, folder).collect()
     assert len(rows) == 6 * len(months)
     for year, month, percent, count, amount in rows:
@@ -54,9 +53,8 @@ def test_quantiles_are_amounts_near_their_rank(spark, folder):
 
 
 def test_screening_never_misses_a_known_order(spark, folder):
-    statement = """SELECT order_id, count(*), order_id IN (SELECT order_id_source FROM dm_orders)
-                   FROM stg_deliveries WHERE order_id IS NOT NULL GROUP BY order_id"""
-    screened, exact = sorted(queries.screen_known_orders(spark, folder).collect()), sorted(sql_rows(folder, statement))
+    screened = sorted(queries.screen_known_orders(spark, folder).collect())
+    exact = sorted(sql_rows(folder, expected_sql.EXACTLY_KNOWN_ORDERS))
     assert [row[:2] for row in screened] == [row[:2] for row in exact]
     outcomes = bag((known, row.maybe_known) for row, (*_, known) in zip(screened, exact))
     assert set(outcomes) <= {(True, True), (False, True), (False, False)}
@@ -65,9 +63,7 @@ def test_screening_never_misses_a_known_order(spark, folder):
 
 def test_the_audit_sample_is_complete_even_and_repeatable(spark, data_root):
     folder = str(data_root / "sf0.1")
-    statement = """SELECT courier_id_dwh, year(order_ts), month(order_ts), list(order_id_dwh ORDER BY order_id_dwh)
-                   FROM fct_deliveries WHERE order_ts IS NOT NULL GROUP BY ALL"""
-    groups = {tuple(key): orders for *key, orders in sql_rows(folder, statement)}
+    groups = {tuple(key): orders for *key, orders in sql_rows(folder, expected_sql.ORDERS_PER_COURIER_MONTH)}
     sample = queries.sample_orders_for_audit(spark, folder).collect()
     draws = defaultdict(list)
     for row in sample:

@@ -7,12 +7,13 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from tallyroute import Warehouse
 from tallyroute.functions.payout import STANDARD_TARIFF, Band
-from tallyroute.plans.ledger import publish_ledger
+from tallyroute.plans.ledger import build_ledger, publish_ledger
 from tallyroute.plans.queries import courier_ledger
 from tallyroute.reports.queries import ledger_per_order_floor
 from tallyroute.runtime import temporary_settings
-from tallyroute.schemas import COURIER_LEDGER
+from tallyroute.schemas import COURIER_LEDGER, DM_COURIERS, FCT_DELIVERIES
 from tests.building import RUN_DATE, fact
 
 # One courier-month each: ratings, amounts and tips, then the expected fee, payout and reward.
@@ -57,6 +58,9 @@ def test_a_floor_per_order_pays_more(spark, export):
     folder = export(fct_deliveries=[fact(total_sum=100), fact(total_sum=10000)])
     (row,) = ledger_per_order_floor(spark, folder).collect()
     assert (row.monthly_payout, row.per_order_payout, row.difference) == (1010, 1200, 190)
+    warehouse = Warehouse(spark, folder)
+    ledger = build_ledger(warehouse.read(FCT_DELIVERIES), warehouse.read(DM_COURIERS), floor_per_order=True)
+    assert ledger.first().courier_reward_sum == 1200
 
 
 def test_the_window_starts_two_months_back_and_has_no_end(spark, export):

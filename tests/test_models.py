@@ -10,8 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyroute import Warehouse
-from tallyroute.models import couriers, deliveries, forecasts, queries
-from tallyroute.plans.expected_sql import priced_months
+from tallyroute.models import couriers, deliveries, expected_sql, forecasts, queries
 from tallyroute.schemas import FCT_DELIVERIES
 from tests.building import fact
 from tests.comparing import assert_matches_sql, sql_rows
@@ -54,45 +53,30 @@ def mean_error(estimates, actual: pandas.Series) -> float:
 
 
 def test_delivery_times_beat_the_median(spark, folder):
-    usable = """(SELECT *, (epoch_us(delivery_ts) - epoch_us(order_ts)) / 6e7 AS actual_minutes FROM fct_deliveries
-                 WHERE actual_minutes > 0 AND actual_minutes <= 240)"""
     result = queries.predict_delivery_time(spark, folder)
-    scored = f"SELECT order_id_dwh, actual_minutes FROM {usable} WHERE order_ts >= '{CUTOFF}'"
-    assert_matches_sql(result.drop("predicted_minutes"), folder, scored)
-    [(median,)] = sql_rows(folder, f"SELECT median(actual_minutes) FROM {usable} WHERE order_ts < '{CUTOFF}'")
+    assert_matches_sql(result.drop("predicted_minutes"), folder, expected_sql.SCORED_DURATIONS)
+    [(median,)] = sql_rows(folder, expected_sql.MEDIAN_TRAINING_DURATION)
     rows = table(result)
     assert mean_error(rows.predicted_minutes, rows.actual_minutes) <= 0.8 * mean_error(median, rows.actual_minutes)
 
 
 def test_low_ratings_are_ranked_first(spark, folder):
     result = queries.predict_low_rating(spark, folder)
-    labels = f"""SELECT order_id_dwh, CASE WHEN rate IN (1, 2, 3) THEN true WHEN rate IN (4, 5) THEN false END AS is_low
-                 FROM fct_deliveries WHERE order_ts >= '{CUTOFF}'"""
-    assert_matches_sql(result.drop("low_probability"), folder, labels)
+    assert_matches_sql(result.drop("low_probability"), folder, expected_sql.SCORED_RATINGS)
     rated = table(result).dropna()
     assert area_under_curve(rated.is_low, rated.low_probability) >= 0.72
 
 
 def test_leavers_are_ranked_first(spark, large):
     result = queries.predict_courier_churn(spark, large)
-    outcomes = """SELECT courier_id_dwh, count(*) FILTER (month = '2024-01') AS january_orders,
-                         count(*) FILTER (month = '2024-02') = 0 AS churned
-                  FROM (SELECT *, strftime(order_ts, '%Y-%m') AS month FROM fct_deliveries)
-                  WHERE courier_id_dwh IS NOT NULL GROUP BY 1 HAVING january_orders > 0"""
-    assert_matches_sql(result.drop("churn_probability"), large, outcomes)
+    assert_matches_sql(result.drop("churn_probability"), large, expected_sql.JANUARY_COURIERS)
     rows = table(result)
     assert area_under_curve(rows.churned, rows.churn_probability) >= 0.7
 
 
 def test_the_payout_forecast_beats_the_accrual(spark, large):
-    def february(end: str) -> str:
-        return priced_months(f"(FROM fct_deliveries WHERE order_ts >= '2024-02-01' AND order_ts < '{end}')")
-
     result = queries.forecast_month_end_payout(spark, large)
-    payouts = f"""SELECT courier_id_dwh, half.payout AS accrued_payout, whole.payout AS actual_payout
-                  FROM {february("2024-02-15")} half JOIN {february("2024-03-01")} whole USING (courier_id_dwh)
-                  WHERE half.rate_avg IS NOT NULL"""
-    assert_matches_sql(result.drop("predicted_payout"), large, payouts)
+    assert_matches_sql(result.drop("predicted_payout"), large, expected_sql.FEBRUARY_PAYOUTS)
     rows = table(result).astype(float)
     actual = rows.actual_payout
     assert mean_error(rows.predicted_payout, actual) <= 0.6 * mean_error(rows.accrued_payout, actual)
@@ -100,12 +84,7 @@ def test_the_payout_forecast_beats_the_accrual(spark, large):
 
 def test_the_order_forecast_beats_a_flat_line(spark, large):
     result = queries.forecast_daily_orders(spark, large)
-    days = """SELECT DATE '2024-02-15' + range::INT AS order_date,
-                     (SELECT count(*) FROM fct_deliveries WHERE order_ts::DATE = order_date) AS actual_orders,
-                     (SELECT count(*) / 28 FROM fct_deliveries
-                      WHERE order_ts::DATE BETWEEN '2024-01-18' AND '2024-02-14') AS baseline_orders
-              FROM range(14)"""
-    assert_matches_sql(result.drop("predicted_orders"), large, days)
+    assert_matches_sql(result.drop("predicted_orders"), large, expected_sql.FORECAST_DAYS)
     rows = table(result)
     actual = rows.actual_orders
     assert mean_error(rows.predicted_orders, actual) <= 0.4 * mean_error(rows.baseline_orders, actual)
@@ -113,10 +92,7 @@ def test_the_order_forecast_beats_a_flat_line(spark, large):
 
 def test_segments_explain_much_of_the_spread(spark, folder):
     result = queries.segment_couriers(spark, folder)
-    profiles = """SELECT courier_id_dwh, count(*) AS orders_count, avg(rate) AS rate_avg, avg(total_sum) AS amount_avg
-                  FROM fct_deliveries WHERE courier_id_dwh IS NOT NULL GROUP BY 1
-                  HAVING count(rate) > 0 AND count(total_sum) > 0"""
-    assert_matches_sql(result.drop("segment"), folder, profiles)
+    assert_matches_sql(result.drop("segment"), folder, expected_sql.COURIER_PROFILES)
     rows = table(result)
     features = rows.assign(volume=numpy.log(rows.orders_count))[["volume", "rate_avg", "amount_avg"]]
     scaled = (features - features.mean()) / features.std(ddof=0)
@@ -129,11 +105,7 @@ def test_segments_explain_much_of_the_spread(spark, folder):
 def test_adjusted_ratings_equal_a_plain_loop(spark, request, awkward, plans):
     if plans == "large":
         request.getfixturevalue("as_if_large")
-    rated = sql_rows(
-        awkward,
-        """SELECT courier_id_dwh, address, rate FROM fct_deliveries
-           WHERE courier_id_dwh IS NOT NULL AND address IS NOT NULL AND rate BETWEEN 1 AND 5""",
-    )
+    rated = sql_rows(awkward, expected_sql.USABLE_RATINGS)
     overall = sum(rate for *_, rate in rated) / len(rated)
     effects = [defaultdict(float), defaultdict(float)]
     for side in (1, 0) * 10:

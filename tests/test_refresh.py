@@ -40,7 +40,8 @@ def ledger(warehouse) -> list[tuple]:
 
 def test_a_second_pass_changes_no_figure(warehouse_of):
     warehouse = warehouse_of(**PAGES)
-    assert [refresh(warehouse.reopen(), RUN_DATE).loads[LOAD_FACTS.key].added for _ in range(2)] == [3, 0]
+    passes = [refresh(warehouse.reopen(), RUN_DATE) for _ in range(2)]
+    assert [(done.loads[LOAD_FACTS.key].added, done.late_rows) for done in passes] == [(3, 0), (0, 0)]
     assert ledger(warehouse) == LEDGER
 
 
@@ -89,7 +90,8 @@ def test_days_follow_each_other_across_a_month_end(spark, export):
 
 
 def test_a_record_from_the_run_date_is_staged_the_next_day(warehouse_of):
-    warehouse = warehouse_of(delivery_pages=[page([record("a")]), page([record("b", "2024-03-31 00:00:00")], offset=1)])
+    pages = [page([record("a")]), page([record("b", "2024-03-31 00:00:00")], offset=1)]
+    warehouse = warehouse_of(delivery_pages=pages)
     days = (RUN_DATE, date(2024, 4, 1))
     staged = [stage_new_pages(warehouse, warehouse, day)[1].rows.collect() for day in days]
     assert [[row.order_id for row in rows] for rows in staged] == [["a"], ["b"]]

@@ -78,6 +78,11 @@ def test_a_copy_never_touches_its_original(spark, export):
     assert {path: path.read_bytes() for path in folder.iterdir()} == before
 
 
+def test_a_mistyped_location_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table dds.fct_deliveries in .*typo"):
+        Warehouse.scratch(spark, copy_of=str(tmp_path / "typo")).read(FCT_DELIVERIES)
+
+
 def test_a_warehouse_can_be_copied_elsewhere(spark, export, tmp_path):
     create_tables(Warehouse(spark, tmp_path / "here"), Warehouse(spark, export(fct_deliveries=FACTS)), [FCT_DELIVERIES])
     shutil.copytree(tmp_path / "here", tmp_path / "there")
