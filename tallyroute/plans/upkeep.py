@@ -42,10 +42,10 @@ class FactUpdate(NamedTuple):
 
 def compact_deliveries(warehouse: Warehouse) -> None:
     """Keep the first of each set of copies in staging, with the size of the set in ``copies``."""
-    staging = warehouse.table(STG_DELIVERIES)
     firsts = [f"min_by({name}, id) AS {name}" for name in ("load_date", "page_id", "pos")]
     aggregates = map(F.expr, ("min(id) AS id", *firsts, "sum(nvl(copies, 1)) AS copies"))
-    staging.replace(staging.read().groupBy(*DELIVERY_RECORD).agg(*aggregates))
+    compacted = warehouse.read(STG_DELIVERIES).groupBy(*DELIVERY_RECORD).agg(*aggregates)
+    warehouse.table(STG_DELIVERIES).replace(compacted)
 
 
 def latest_published(mart: DataFrame) -> DataFrame:
@@ -64,9 +64,8 @@ def latest_published(mart: DataFrame) -> DataFrame:
 
 def dedupe_mart(warehouse: Warehouse) -> DataFrame:
     """Reduce the mart to its last published rows. Returns, by kept ``id``, what was removed."""
-    mart = warehouse.table(COURIER_LEDGER)
-    latest = latest_published(mart.read())
-    mart.replace(latest)
+    latest = materialize(latest_published(warehouse.read(COURIER_LEDGER)))
+    warehouse.table(COURIER_LEDGER).replace(latest)
     return latest.select("id", "removed_rows", "removed_reward_sum")
 
 

@@ -33,9 +33,15 @@ def monthly_reach(staged: DataFrame) -> DataFrame:
         .groupBy(period_label("order_ts").alias("period_label"))
         .agg(F.expr("count(*) AS staged_rows"), *(_sketch(column, name) for name, column in counted.items()))
     )
-    overall = months.selectExpr("'all'", "nvl(sum(staged_rows), 0)", *(f"hll_union_agg({name})" for name in counted))
-    estimates = (f"hll_sketch_estimate({name}) AS {name}" for name in counted)
-    return months.union(overall).selectExpr("period_label", "staged_rows", *estimates)
+    # Each month's sketches count for itself and for 'all', which is listed even if there are no rows.
+    nothing = staged.sparkSession.sql("SELECT 'all' AS period_label, 0L AS staged_rows")
+    estimates = (F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in counted)
+    return (
+        months.withColumn("period_label", F.expr("explode(array(period_label, 'all'))"))
+        .unionByName(nothing, allowMissingColumns=True)
+        .groupBy("period_label")
+        .agg(F.expr("sum(staged_rows) AS staged_rows"), *estimates)
+    )
 
 
 def daily_address_sketches(facts: DataFrame) -> DataFrame:
@@ -82,9 +88,10 @@ def busiest_couriers(staged: DataFrame, least_percent: int = 1) -> DataFrame:
     The estimate is exact: partial aggregation already leaves one counter per task, month and courier,
     which is cheaper than a sketch with a second pass to name its candidates.
     """
-    counts = dated(staged.where("courier_id IS NOT NULL")).groupBy(*MONTH, "courier_id").count()
+    rows = dated(staged.where("courier_id IS NOT NULL"))
+    counts = rows.groupBy(*MONTH, "courier_id").count()
     # One row per calendar month.
-    totals = F.broadcast(counts.groupBy(*MONTH).agg(F.expr("sum(count) AS month_rows")))
+    totals = F.broadcast(rows.groupBy(*MONTH).agg(F.expr("count(*) AS month_rows")))
     return (
         counts.join(totals, list(MONTH))
         .where(f"count * 100 >= month_rows * {least_percent}")

@@ -39,6 +39,10 @@ def test_empty_text_is_a_value_and_null_is_not(spark, export):
     assert {tuple(row)[1:] for row in queries.approx_monthly_reach(spark, folder).collect()} == {(1, 1, 0, 1)}
 
 
+def test_no_rows_reach_nobody(spark, empty):
+    assert queries.approx_monthly_reach(spark, empty).collect() == [("all", 0, 0, 0, 0)]
+
+
 def test_quantiles_are_amounts_near_their_rank(spark, folder):
     exact = sql_rows(folder, expected_sql.SORTED_MONTHLY_AMOUNTS)
     months = {(year, month): amounts for year, month, amounts in exact}
