@@ -15,6 +15,7 @@ LONGEST_MINUTES = 240
 FIRST_GUESS_MINUTES = 30
 
 _PLAUSIBLE = f"minutes > 0 AND minutes <= {LONGEST_MINUTES}"
+_PLACE = "xxhash64(trim(address)) AS place"
 _AMOUNT_FEATURES = ("if(total_sum > 0, ln(total_sum), 0)", "(total_sum > 0) IS TRUE")
 
 
@@ -22,11 +23,6 @@ def _with_minutes(facts: DataFrame) -> DataFrame:
     return facts.withColumn("minutes", micros_between("order_ts", "delivery_ts") / 60_000_000)
 
 
-def _place(text: str) -> str:
-    """A narrow key for a place name, ignoring case and white space."""
-    return rf"xxhash64(regexp_replace(lower({text}), r'\s+', ''))"
-
-
 def delivery_minutes(facts: DataFrame, cutoff: datetime) -> DataFrame:
     """The actual and the predicted duration of each plausible delivery ordered from ``cutoff`` on.
 
@@ -41,8 +37,8 @@ def delivery_minutes(facts: DataFrame, cutoff: datetime) -> DataFrame:
         "total_sum",
         "minutes",
         "hour(order_ts) AS hour",
-        _place("substring_index(address, ',', 1)") + " AS district",
-        _place("address") + " AS place",
+        "xxhash64(trim(substring_index(address, ',', 1))) AS district",
+        _PLACE,
         f"if(order_ts < {time_literal(cutoff)}, ln(minutes), NULL) AS log_minutes",
     )
     encoded = materialize(encode_categories(rows, categories, "log_minutes", prior_weight=4))
@@ -70,7 +66,7 @@ def low_rating_risk(facts: DataFrame, cutoff: datetime) -> DataFrame:
         "courier_id_dwh",
         "total_sum",
         "minutes",
-        _place("address") + " AS place",
+        _PLACE,
         f"order_ts >= {time_literal(cutoff)} AS is_scored",
         "if(rate BETWEEN 1 AND 5, rate <= 3, NULL) AS is_low",
         f"if(rate BETWEEN 1 AND 5 AND order_ts < {time_literal(cutoff)}, rate, NULL) AS known_rate",

@@ -45,7 +45,7 @@ class Verdict:
 
 
 def gate_pending_facts(warehouse: Warehouse, run_date: date) -> Verdict:
-    """Judge the pending fact batch all or nothing, as a database with enforced keys would.
+    """Accept or refuse the pending fact batch as a whole, as a database with enforced keys would.
 
     The violating rows go to quarantine, once for each rule that they break. Fact and cursor are not
     touched: loading is up to the caller.

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tallyroute.files import Location
 from tallyroute.runtime import is_local, scratch_path, shuffle_partitions, temporary_settings
 from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch
@@ -59,6 +60,7 @@ def replay(tables: Sequence[DataFrame], arrival: str, job: Callable[..., None],
 
     The rows land in ``runs`` parts of similar size, in the order of the numeric SQL expression
     ``arrival``. After each part ``job`` is called with one stream per table, and resumes where it stopped.
+    The landing folders are made here and dropped when the application ends.
     """
     spark = tables[0].sparkSession
     arrivals = reduce(DataFrame.union, (table.selectExpr(f"{arrival} AS arrival") for table in tables))
@@ -71,3 +73,5 @@ def replay(tables: Sequence[DataFrame], arrival: str, job: Callable[..., None],
         for table, folder in zip(tables, folders):
             table.where(start).where(end).write.mode("append").parquet(folder)
         job(*(spark.readStream.schema(table.schema).parquet(folder) for table, folder in zip(tables, folders)))
+    for folder in folders:
+        Location(spark, folder).discard_at_exit()
