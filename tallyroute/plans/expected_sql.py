@@ -50,6 +50,7 @@ def payout(rating: str, total: str, orders: str) -> str:
 
 
 def priced_months(facts: str, courier: str = "courier_id_dwh") -> str:
+    """One row per courier and month of ``facts``, with its totals, band, payout and reward."""
     return f"""(
         SELECT * EXCLUDE (exact), {band("rate_avg")} AS band, round(exact, 2)::DECIMAL(14, 2) AS payout,
                round(exact + tips * 0.95, 2)::DECIMAL(14, 2) AS reward
@@ -61,6 +62,7 @@ def priced_months(facts: str, courier: str = "courier_id_dwh") -> str:
 
 
 def sized_pages(table: str) -> str:
+    """The pages with their number of elements as ``size``, which is null for an unusable one."""
     # DuckDB accepts trailing commas, NaN and Infinity, which JSON does not.
     unquoted = r"""regexp_replace(body, '"([^"\\]|\\.)*"', '0', 'g')"""
     nonstandard = rf"regexp_matches({unquoted}, ',\s*[\]}}]|nan|inf', 'i')"
@@ -70,6 +72,7 @@ def sized_pages(table: str) -> str:
 
 
 def elements(table: str) -> str:
+    """One row per array element of a usable page, with its ``pos`` and its JSON as ``item``."""
     return f"""(
         SELECT page_id, fetch_id, page_offset, size, unnest(range(size))::INT AS pos, unnest(items) AS item
         FROM (SELECT *, json_extract(CASE WHEN size > 0 THEN body END, '$[*]') AS items FROM {sized_pages(table)}))"""
@@ -192,6 +195,7 @@ SELECT id AS kept_id, * EXCLUDE (id) FROM dm_courier_ledger
 WHERE (settlement_year * 100 + settlement_month >= 202401) IS NOT TRUE
 UNION ALL SELECT NULL, * FROM ({COURIER_LEDGER})"""
 
+# The daily run is the same loads, reading staging with the new pages added.
 _AFTER_STAGING = LOAD_FACT_DELIVERIES.replace("FROM stg_", "FROM all_")
 
 REFRESH_WAREHOUSE = f"""
@@ -223,6 +227,7 @@ _STORED_TABLES = (
     "fct_deliveries",
 )
 
+# A first load is a daily run in which every stored table is empty.
 FIRST_WAREHOUSE_LOAD = f"""
 WITH {", ".join(f"{table} AS (FROM {table} WHERE false)" for table in _STORED_TABLES)}
 SELECT * EXCLUDE (kept_key) FROM ({REFRESH_WAREHOUSE})"""

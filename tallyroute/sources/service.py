@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from tallyroute.sources.pages import page_records
 from tallyroute.warehouse.cursors import STAGE_COURIERS, STAGE_DELIVERIES
 from tallyroute.warehouse.layers import Warehouse
 
+# A read is bound to the transport that is registered when it is loaded.
+_REGISTRATION = Lock()
+
 
 @dataclass(frozen=True)
 class Service:
@@ -31,7 +35,6 @@ class Service:
 
 
 def _responses(spark: SparkSession, service: Service, feed: Feed, position: Mapping[str, object]) -> DataFrame:
-    paged_feed.register(spark, service.transport)
     options = {
         "url": f"{service.url.rstrip('/')}/{feed.name}",
         "api_key": service.api_key,
@@ -43,7 +46,9 @@ def _responses(spark: SparkSession, service: Service, feed: Feed, position: Mapp
         **position,
     }
     given = {name: value for name, value in options.items() if value is not None}
-    return spark.read.format(paged_feed.FORMAT).options(**given).load()
+    with _REGISTRATION:
+        paged_feed.register(spark, service.transport)
+        return spark.read.format(paged_feed.FORMAT).options(**given).load()
 
 
 def courier_responses(spark: SparkSession, service: Service, start_offset: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so they are changed only for that moment.
+_STARTING = Lock()
 
 
 def drain(
@@ -49,8 +52,7 @@ def drain(
         .option("checkpointLocation", f"{warehouse.root}/ops/checkpoints/{job}")
         .trigger(availableNow=True)
     )
-    # A stream copies the session's settings as it starts.
-    with temporary_settings(spark, settings):
+    with _STARTING, temporary_settings(spark, settings):
         query = writer.start()
     query.awaitTermination()
 
