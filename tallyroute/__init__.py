@@ -1,6 +1,13 @@
 """A courier-settlement warehouse on Spark: feeds to staging, star schema and monthly ledger."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from tallyroute.runtime import build_session
 from tallyroute.warehouse.layers import Warehouse
 
 __all__ = ["Warehouse", "build_session"]
+
+# Task code travels with each job, so executors need the third-party libraries but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

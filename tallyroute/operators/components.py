@@ -1,46 +1,74 @@
 """Connected components of an undirected graph with chains of any length.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020): each node merges into the neighbour with the lowest hash. A pass is
-expected to remove at least a quarter of the nodes whatever the graph's shape, so the number of
-passes is logarithmic. A hub only ever meets partial aggregation and salted joins.
+component analysis", 2020) until no edge is left: each node merges into the neighbour with the lowest
+hash. A pass is expected to remove at least a quarter of the nodes whatever the graph's shape, so the
+number of passes is logarithmic. Before each pass, every partition rewires the chains that it holds
+into stars, as a combiner would. A hub only ever meets partial aggregation and salted joins.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroute.operators.joins import HotKeys, lookup
 from tallyroute.runtime import materialize, materialize_with
 
-# Contraction stops at this many edges, which one task finishes faster than a further pass starts.
-TASK_EDGES = 100_000
-
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the edges (``a``, ``b``) as (``node``, ``component``).
 
     The label is one of the component's nodes. A node that is only linked to itself gets no row.
     """
-    edges, count = _simplify(edges)
+    edges, count = _simplify(edges, seed=0)
     merges = []
-    while count > task_edges:
-        parents = materialize(_choose_parents(edges, seed=len(merges)))
-        merges.append(parents)
-        edges, count = _simplify(_move_to_parents(edges, parents))
+    while count:
+        merges.append(materialize(_choose_parents(edges, seed=len(merges))))
+        edges, count = _simplify(_move_to_parents(edges, merges[-1]), seed=len(merges))
+    if not merges:
+        return edges.toDF("node", "component")
 
-    labels = materialize(_label_small_graph(edges))
+    labels = merges.pop().toDF("node", "component")
     for parents in reversed(merges):
         inherited = lookup(parents, labels.withColumnRenamed("node", "parent"), ["parent"])
         labels = materialize(inherited.selectExpr("node", "coalesce(component, parent) AS component"))
     return labels
 
 
-def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
+def lowest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``nodes - 1`` of an in-memory graph, the lowest one that it is connected to."""
+    roots = np.arange(nodes)
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _simplify(edges: DataFrame, seed: int) -> tuple[DataFrame, int]:
     distinct = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, measured = materialize_with(distinct, edges="count(*)")
+    hashed = distinct.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash")
+    stored, measured = materialize_with(hashed.mapInArrow(_rewire_as_stars, distinct.schema), edges="count(*)")
     return stored, measured["edges"]
 
 
+def _rewire_as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie each node of a batch straight to the node with the lowest hash that it reaches within the batch."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]])
+        order = np.argsort(np.concatenate([batch["a_hash"], batch["b_hash"]]))
+        ranked = ends.take(order).dictionary_encode()
+        ranks = np.empty_like(order)
+        ranks[order] = ranked.indices.to_numpy()
+        roots = lowest_reachable(len(ranked.dictionary), *np.split(ranks, 2))
+        leaves = np.flatnonzero(roots != np.arange(len(roots)))
+        yield pa.record_batch({"a": ranked.dictionary.take(roots[leaves]), "b": ranked.dictionary.take(leaves)})
+
+
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
@@ -48,38 +76,13 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _move_to_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    hubs = HotKeys(edges)
+    hubs = HotKeys(edges, ["a"], ["b"])
     for end in ("a", "b"):
         edges = lookup(edges, parents.toDF(end, f"{end}_parent"), [end], "inner", hot_keys=hubs)
     return edges.selectExpr("a_parent AS a", "b_parent AS b")
 
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        import pyarrow
-
-        leader = {}
-
-        def find(node):
-            while leader.setdefault(node, node) != node:
-                leader[node] = node = leader[leader[node]]
-            return node
-
-        kind = None
-        for batch in batches:
-            kind = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((find(a), find(b)))
-                leader[high] = low
-        if leader:
-            columns = [pyarrow.array(values, kind) for values in (list(leader), map(find, leader))]
-            yield pyarrow.record_batch(columns, names=["node", "component"])
-
-    node_type = dict(edges.dtypes)["a"]
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
-
-
-def linked_groups(pairs: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def linked_groups(pairs: DataFrame) -> DataFrame:
     """Group members that are connected through shared links, given (``member``, ``link``) pairs.
 
     Returns each ``member`` of a group of two or more with ``group_id`` (the lowest member),
@@ -89,7 +92,7 @@ def linked_groups(pairs: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
         pairs.groupBy("link").agg(F.expr("min(member) AS anchor"), F.expr("min(member) <> max(member) AS shared"))
     )
     ties = lookup(pairs.distinct(), links.where("shared"), ["link"], "inner", hot_keys=HotKeys(pairs))
-    members = connected_components(ties.selectExpr("member AS a", "anchor AS b"), task_edges)
+    members = connected_components(ties.selectExpr("member AS a", "anchor AS b"))
     anchored = links.groupBy(F.col("anchor").alias("node")).count()
     groups = (
         members.join(anchored, "node", "left")

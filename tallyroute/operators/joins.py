@@ -37,20 +37,25 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
 
 
 class HotKeys:
-    """The frequent keys of some rows, found on first use in one pass with bounded memory."""
+    """The frequent keys of some rows, found on first use with bounded memory.
 
-    def __init__(self, rows: DataFrame):
+    All the keys that are named as ``expected`` are found in that one pass.
+    """
+
+    def __init__(self, rows: DataFrame, *expected: Sequence[str]):
         self._rows = rows
+        self._expected = [tuple(keys) for keys in expected]
         self._found: dict[tuple[str, ...], str] = {}
 
     def condition(self, keys: Sequence[str]) -> str:
         """A SQL condition that holds for every hot key, and harmlessly for a few others."""
         keys = tuple(keys)
         if keys not in self._found:
-            key_hash = _key_hash(self._rows, keys)
-            hashes = self._rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-            listed = ", ".join(f"{value}L" for value in hashes)
-            self._found[keys] = f"{key_hash} IN ({listed})" if hashes else "false"
+            wanted = {key: _key_hash(self._rows, key) for key in (keys, *self._expected) if key not in self._found}
+            hashed = self._rows.selectExpr(*(f"{value} AS key_{place}" for place, value in enumerate(wanted.values())))
+            for key, hashes in zip(wanted, hashed.freqItems(hashed.columns, HOT_SHARE).first()):
+                listed = ", ".join(f"{value}L" for value in hashes)
+                self._found[key] = f"{wanted[key]} IN ({listed})" if hashes else "false"
         return self._found[keys]
 
 
@@ -62,12 +67,14 @@ def lookup(
     *,
     match_nulls: bool = False,
     hot_keys: HotKeys | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key: left, inner, left_semi or left_anti.
 
     A table within the broadcast threshold is left to Spark to broadcast. Beyond it both sides are
     shuffled: the rows of hot keys are spread over all partitions by a hash of their values, and only
-    the table rows of those keys are repeated. ``rows`` should therefore carry an id or be distinct.
+    the table rows of those keys are repeated. ``rows`` should therefore carry an id or be distinct;
+    ``spread_by`` names the columns to hash if not all are needed.
     Pass ``hot_keys`` to find the hot keys in a cheaper relation than ``rows``, or only once.
     """
     keys = list(keys)
@@ -75,7 +82,7 @@ def lookup(
         is_hot = (hot_keys or HotKeys(rows)).condition(keys)
         salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         # A retried task must draw the same salts, and computed floats can differ in their last digits.
-        stable = ", ".join(name for name, kind in rows.dtypes if kind not in ("float", "double"))
+        stable = ", ".join(spread_by or (name for name, kind in rows.dtypes if kind not in ("float", "double")))
         rows = rows.selectExpr("*", f"if({is_hot}, int(pmod(xxhash64({stable}), {salts})), 0) AS {_SALT}")
         table = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS {_SALT}")
         keys.append(_SALT)

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +105,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def broadcast_object[T](spark: SparkSession, value: T) -> Callable[[], T]:
+    """Send a bounded object of one of this package's classes to every executor. A task calls the result to get it."""
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(shared.value)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent Spark jobs at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:

@@ -115,12 +115,11 @@ def test_apportioning_is_exact(spark, units, weights):
     assert [row.part for row in apportion(rows, budget, ["key"], "id").orderBy("id").collect()] == expected
 
 
-@pytest.mark.parametrize("task_edges", [60, 100_000])
-def test_groups_follow_long_chains_and_hubs(spark, as_if_large, task_edges):
+def test_groups_follow_long_chains_and_hubs(spark, as_if_large):
     chain = random.Random(1).sample(range(1000, 2000), 200)
     pairs = [(member, link + step) for link, member in enumerate(chain) for step in (0, 1)]
     pairs += [(member, -1) for member in range(300)] * 2 + [(5, -2), (5000, -3), (5000, -4)]
-    groups = linked_groups(longs(spark, pairs, "member", "link"), task_edges).collect()
+    groups = linked_groups(longs(spark, pairs, "member", "link")).collect()
     assert {row.member: tuple(row)[1:] for row in groups} == {
         **dict.fromkeys(chain, (min(chain), 200, 201)),
         **dict.fromkeys(range(300), (0, 300, 2)),
