@@ -99,31 +99,30 @@ def _clustered_texts(docs: DataFrame, sets: DataFrame, candidates: DataFrame, bl
 
 
 def _exact_components(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The ``component`` of each clustered ``node``."""
     clusters = materialize(
         members.groupBy("cluster").agg(
             F.expr("bigint(ceil(sum(load))) AS blocks"), F.expr("max_by(node, struct(centrality, node)) AS hub")
         )
     )
-    dealt = lookup(members, clusters, ["cluster"], spread_by=["node"]).selectExpr(
-        "*", "pmod(xxhash64(node), blocks) AS cell"
-    )
-    hubs = members.join(clusters.where("blocks > 1").selectExpr("hub AS node"), "node").select("cluster", "node", "text")
+    dealt = lookup(members, clusters, ["cluster"], spread_by=["node"])
+    dealt = materialize(dealt.selectExpr("*", "pmod(xxhash64(node), blocks) AS cell"))
+    hubs = dealt.where("blocks > 1 AND node = hub").select("cluster", "hub", "node", "text")
     hub_copies = lookup(dealt.where("blocks > 1").select("cluster", "cell").distinct(), hubs, ["cluster"], "inner")
-    links = _compare_cells(hub_copies.unionByName(dealt.select(hub_copies.columns)), resemblance)
-    components = connected_components(links)
-
-    cores = clusters.where("blocks > 1").selectExpr("cluster", "hub AS node").join(components, "node", "left")
-    cores = materialize(cores.selectExpr("cluster", "coalesce(component, node) AS core"))
-    divided = lookup(members, cores, ["cluster"], "inner", spread_by=["node"]).join(components, "node", "left")
-    divided, measured = materialize_with(
-        divided.selectExpr("cluster", "node", "load", "text", "coalesce(component, node) <> core AS stray"),
-        strays="count_if(stray)",
-    )
+    # Blocks have only the hub in common, and name its component after it, so their labels agree.
+    stars = materialize(_compare_cells(hub_copies.unionByName(dealt.select(hub_copies.columns)), resemblance))
+    labelled = dealt.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    divided = labelled.where("blocks > 1").selectExpr("*", "component <> hub AS stray")
+    divided, measured = materialize_with(divided, strays="count_if(stray)")
+    components = labelled.select("node", "component")
     if not measured["strays"]:
         return components
     linkable = materialize(divided.join(_unlinkable(divided, resemblance), "node", "left_anti"))
-    more_links = _compare_cells(_cells_for_strays(linkable), resemblance)
-    return connected_components(more_links.union(components))
+    merged = connected_components(_compare_cells(_cells_for_strays(linkable), resemblance).toDF("a", "b"))
+    return lookup(components, merged.toDF("component", "merged"), ["component"]).selectExpr(
+        "node", "coalesce(merged, component) AS component"
+    )
 
 
 def _unlinkable(members: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -150,7 +149,10 @@ def _unlinkable(members: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _cells_for_strays(members: DataFrame) -> DataFrame:
-    """Deal strays and the others into separate blocks, and make a cell of each block of strays with each block."""
+    """Deal strays and the others into separate blocks, and make a cell of each block of strays with each block.
+
+    Each text goes under the name of its component, so that only new links come out.
+    """
     counts = members.groupBy("cluster").agg(
         F.expr("bigint(ceil(sum(if(stray, load, 0)))) AS stray_blocks"),
         F.expr("bigint(ceil(sum(if(stray, 0, load)))) AS core_blocks"),
@@ -160,17 +162,19 @@ def _cells_for_strays(members: DataFrame) -> DataFrame:
     return (
         lookup(members, counts.where("stray_blocks > 0"), ["cluster"], "inner", spread_by=["node"])
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .selectExpr("cluster", "greatest(block, partner) * stray_blocks + least(block, partner) AS cell", "node", "text")
+        .withColumn("cell", F.expr("greatest(block, partner) * stray_blocks + least(block, partner)"))
+        .selectExpr("cluster", "cell", "hub", "component AS node", "text")
     )
 
 
 def _compare_cells(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Links (``a``, ``b``) that connect whatever is connected within each ``cell`` of each ``cluster``."""
+    """Within each ``cell`` of a ``cluster``, tie each ``node`` to one node of its ``component``: the hub if it can."""
 
     def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.take(np.lexsort((cell["node"], np.not_equal(cell["node"], cell["hub"]))))
         nodes = cell["node"].to_numpy()
         linked = resemblance.links(resemblance.sets(cell["text"].combine_chunks()))
         roots = nodes[lowest_reachable(len(nodes), *np.nonzero(np.triu(linked, 1)))]
-        return pa.table({"a": roots[roots != nodes], "b": nodes[roots != nodes]})
+        return pa.table({"node": nodes[roots != nodes], "component": roots[roots != nodes]})
 
-    return texts.groupBy("cluster", "cell").applyInArrow(compare, "a long, b long")
+    return texts.groupBy("cluster", "cell").applyInArrow(compare, "node long, component long")
