@@ -17,17 +17,22 @@ from pyspark.sql import functions as F
 from tallyroute.operators.joins import HotKeys, lookup
 from tallyroute.runtime import materialize, materialize_with
 
+# A pass takes fewer tasks as the graph shrinks, down to one per core.
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the edges (``a``, ``b``) as (``node``, ``component``).
 
     The label is one of the component's nodes. A node that is only linked to itself gets no row.
     """
-    edges, count = _simplify(edges, seed=0)
+    edges, count = _store_as_stars(_distinct_edges(edges), seed=0)
     merges = []
     while count:
-        merges.append(materialize(_choose_parents(edges, seed=len(merges))))
-        edges, count = _simplify(_move_to_parents(edges, merges[-1]), seed=len(merges))
+        tasks = max(edges.sparkSession.sparkContext.defaultParallelism, count // EDGES_PER_TASK)
+        merges.append(materialize(_choose_parents(edges, seed=len(merges)).coalesce(tasks)))
+        moved = _distinct_edges(_move_to_parents(edges, merges[-1]))
+        edges, count = _store_as_stars(moved.coalesce(tasks), seed=len(merges))
     if not merges:
         return edges.toDF("node", "component")
 
@@ -49,10 +54,13 @@ def lowest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _simplify(edges: DataFrame, seed: int) -> tuple[DataFrame, int]:
-    distinct = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    hashed = distinct.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash")
-    stored, measured = materialize_with(hashed.mapInArrow(_rewire_as_stars, distinct.schema), edges="count(*)")
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _store_as_stars(edges: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash")
+    stored, measured = materialize_with(hashed.mapInArrow(_rewire_as_stars, edges.schema), edges="count(*)")
     return stored, measured["edges"]
 
 
