@@ -94,7 +94,8 @@ def _clustered_texts(docs: DataFrame, sets: DataFrame, candidates: DataFrame, bl
         .join(ends.groupBy("node").agg(F.sum("closeness").alias("centrality")), "node")
         .join(sets.selectExpr("node", "row_key", f"decimal(ceil(n_shingles / 4096)) / {block_texts} AS load"), "node")
     )
-    texts = docs.select(row_key(), "text").join(materialize(nodes), "row_key")
+    # The clustered nodes grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    texts = docs.select(row_key(), "text").join(materialize(nodes).hint("shuffle_hash"), "row_key")
     return materialize(texts.drop("row_key").dropDuplicates(["node"]))
 
 
