@@ -71,7 +71,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/tallyroute/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, writer_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
     The result outlives any executor, can be read column by column, and has a measured size for
@@ -79,7 +79,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_path(spark, "step")
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.options(**writer_options or {}).mode("errorifexists").parquet(folder)
     Location(spark, folder).discard_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
