@@ -1,4 +1,4 @@
-"""Naming input rows, and carrying decisions about them back to the rows themselves."""
+"""Naming and sampling input rows, and carrying decisions about them back to the rows themselves."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,15 @@ def row_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(whole_text()))).alias("row_key")
 
 
+def hash_sample(rows: DataFrame, draw: Column, size: int, total: int) -> DataFrame:
+    """The ``size`` of the ``total`` rows with the lowest 64-bit hash ``draw``.
+
+    A filter at the scan leaves about twice as many, so the final choice is small however many partitions there are.
+    """
+    share = min(1.0, (2 * size + 100) / max(total, 1))
+    return rows.where(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw).limit(size)
+
+
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, unchanged, for each ``row_key`` of ``keys``.
 

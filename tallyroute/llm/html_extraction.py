@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroute.llm.boosting import BoostedTrees, fit_boosted_trees
+from tallyroute.llm.documents import hash_sample
 from tallyroute.llm.dom import TAG_BITS, Nodes
 from tallyroute.llm.node_features import BOILERPLATE_BITS, node_features
 from tallyroute.llm.page_layouts import MAIN_MARK, LayoutSampler
@@ -32,7 +33,7 @@ class Sampling:
 
 
 def fit_extractor(pages: DataFrame, sampling: Sampling = Sampling()) -> BoostedTrees:
-    """Fit the node classifier on pages drawn by a hash of their ``html``. Without pages it learns from layouts alone."""
+    """Fit the node classifier on pages drawn by a hash. Without pages it learns from layouts alone."""
 
     def examples(group: pa.Table) -> pa.Table:
         task = group["task"][0].as_py()
@@ -45,7 +46,8 @@ def fit_extractor(pages: DataFrame, sampling: Sampling = Sampling()) -> BoostedT
         known = np.random.RandomState(task).permutation(table[labels >= 0])[: sampling.nodes // _TRAINING_TASKS]
         return pa.table({"task": [task], "nodes": [len(known)], "table": [known.astype(np.float32).tobytes()]})
 
-    drawn = pages.selectExpr("xxhash64(html) AS draw", "html").orderBy("draw").limit(sampling.pages)
+    drawn = pages.selectExpr("xxhash64(page_id, url) AS draw", "html")
+    drawn = hash_sample(drawn, F.col("draw"), sampling.pages, pages.count())
     blanks = pages.sparkSession.range(_TRAINING_TASKS, numPartitions=1).selectExpr("id AS draw", "'' AS html")
     groups = drawn.union(blanks).selectExpr(f"int(pmod(draw, {_TRAINING_TASKS})) AS task", "html")
     groups = groups.repartitionById(_TRAINING_TASKS, "task").groupBy("task")

@@ -15,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyroute.llm.documents import hash_sample
 from tallyroute.llm.words import binary_rows, offsets_of
 from tallyroute.runtime import materialize, materialize_with, shuffle_partitions
 
 _SHARD_COLUMNS = "shard long, ids binary, vectors binary, slots array<binary>, positions array<binary>"
+# A shard takes megabytes, so the writer must look at its buffers after every row.
+_WIDE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
 
 @dataclass(frozen=True)
@@ -47,10 +50,10 @@ class PermutationIndex:
         """
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        length, rows = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
+        length, rows = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (1, 0)
         usable = usable.where(F.size("vector") == length)
-        sample = usable.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(layout.pivots).collect()
-        pivots = np.array([row.vector for row in sample]).reshape(len(sample), length)
+        sample = hash_sample(usable, F.xxhash64("vec_id", "vector"), layout.pivots, rows).collect() or usable.take(1)
+        pivots = np.unique(np.array([row.vector for row in sample]).reshape(len(sample), length), axis=0)
         prefix = min(layout.prefix, len(pivots))
 
         def post(shard: pa.Table) -> pa.Table:
@@ -72,7 +75,7 @@ class PermutationIndex:
 
         shard = F.pmod(F.xxhash64("vec_id"), max(1, math.ceil(rows / layout.shard_rows)))
         shards = usable.distinct().withColumn("shard", shard).groupBy("shard").applyInArrow(post, _SHARD_COLUMNS)
-        return cls(pivots, prefix, materialize(shards))
+        return cls(pivots, prefix, materialize(shards, _WIDE_ROWS))
 
     def search(
         self, queries: DataFrame, k: int = 10, rerank_share: float = 0.08, block_queries: int = 1024

@@ -16,6 +16,7 @@ from tallyroute.llm.documents import whole_text
 from tallyroute.llm.guess_cost import LONGEST_WORD, cheapest_segmentation, word_ranks
 from tallyroute.llm.vocabulary import word_counts
 from tallyroute.llm.words import slices
+from tallyroute.runtime import materialize_with
 
 _ANY_CASE = re.IGNORECASE | re.ASCII
 
@@ -46,10 +47,12 @@ _REFERENCE = re.compile(r"\$[A-Z_]+$|[$%#]?[{(<]|[A-Za-z_][\w.]*[(\[]$|[a-z_]+\.
 _FINDINGS = "array<struct<start: long, end: long, kind: string, log10_guesses: double, patterns: array<string>>>"
 
 
-def frequent_words(docs: DataFrame, size: int = 50_000) -> list[str]:
-    """An attacker's dictionary for a corpus: its ``size`` most frequent words, the most frequent first."""
+def frequent_words(docs: DataFrame, min_share: float = 2e-6) -> list[str]:
+    """An attacker's dictionary for a corpus, the most frequent word first. It has at most ``1 / min_share`` words."""
     spelled = word_counts(docs).where(F.col("word").rlike(rf"^\p{{L}}{{3,{LONGEST_WORD}}}$"))
-    return [row.word for row in spelled.where("count > 1").orderBy(F.desc("count"), "word").limit(size).collect()]
+    repeated, measured = materialize_with(spelled.where("count > 1"), total="zeroifnull(sum(count))")
+    frequent = repeated.where(F.col("count") >= min_share * measured["total"]).toArrow()
+    return frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
 def scan_secrets(docs: DataFrame, dictionary: Sequence[str] = (), min_log10_guesses: float = 7.0) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroute.llm.documents import whole_text
+from tallyroute.llm.documents import hash_sample, whole_text
 from tallyroute.llm.words import Words, binary_rows, extend_hash, hash_strings, offsets_of, slices
 from tallyroute.runtime import materialize, materialize_with, shuffle_partitions
 
@@ -152,8 +152,8 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, training: Training) -> tupl
     class_sizes = {"clean": "count_if(toxic = 0)", "toxic": "count_if(toxic = 1)"}
     marked, populations = materialize_with(marked.join(docs.select("doc_id"), "doc_id", "left_semi"), **class_sizes)
     clean, toxic = (
-        marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(training.class_sample)
-        for label in (0, 1)
+        hash_sample(marked.where(F.col("toxic") == label), F.xxhash64("doc_id"), training.class_sample, populations[name])
+        for label, name in enumerate(class_sizes)
     )
     drawn = docs.select("doc_id", whole_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
     sample, sizes = materialize_with(drawn.groupBy("text").agg(F.max("toxic").alias("toxic")), **class_sizes)
