@@ -129,19 +129,22 @@ def _exact_components(members: DataFrame, resemblance: Resemblance) -> DataFrame
 def _unlinkable(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Nodes that miss the threshold even against all other texts of their cluster together."""
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = resemblance.sets(batch["text"])
             sizes = np.array([len(shingles) for shingles in sets])
             owners = batch.select(["cluster", "node"]).append_column("size", pa.array(sizes))
             owners = owners.take(np.repeat(np.arange(len(sets)), sizes))
-            yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+            listed = pa.table(owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64))))
+            tallies = [("node", "count"), ("node", "min"), ("size", "min")]
+            counted = listed.group_by(["cluster", "shingle"], use_threads=False).aggregate(tallies)
+            yield from counted.rename_columns(["cluster", "shingle", "owners", "node", "size"]).to_batches()
 
     texts = members.select("cluster", "node", "text")
     return (
-        texts.mapInArrow(list_shingles, "cluster long, node long, size long, shingle long")
+        texts.mapInArrow(count_shingles, "cluster long, shingle long, owners long, node long, size long")
         .groupBy("cluster", "shingle")
-        .agg(F.count("*").alias("owners"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .agg(F.sum("owners").alias("owners"), F.min("node").alias("node"), F.min("size").alias("size"))
         .where("owners = 1")
         .groupBy("node", "size")
         .count()
