@@ -77,6 +77,8 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 def _judge(docs: DataFrame, index: DigestIndex) -> DataFrame:
     digests = materialize(docs.select("doc_id", row_key(), F.unhex(F.sha2(whole_text(), 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Unless they are stored, Spark joins a small index before grouping, and shuffles all copies of a text to one task.
+    groups = materialize(groups)
     index.add(groups)
     owners = groups.drop("keep_id").join(index.read(), "digest")
     return lookup(digests, owners, ["digest"]).selectExpr(
