@@ -18,7 +18,8 @@ class TableSpec:
     """A table's place, column types and layout.
 
     ``required`` columns are never null. ``period`` is the SQL expression of the month (yyyymm) that
-    the table is partitioned by. A flat export of a warehouse holds the table in
+    the table is partitioned by, and ``bucket_by`` the column that it is bucketed by instead. Each write
+    records the maxima of the ``rising`` columns. A flat export of a warehouse holds the table in
     ``<export_name>.parquet``, as the rows that pass ``export_filter``.
     """
 
@@ -29,6 +30,8 @@ class TableSpec:
     period: str | None = None
     export_name: str | None = None
     export_filter: str | None = None
+    rising: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @property
     def full_name(self) -> str:
@@ -57,14 +60,16 @@ _PAGE = {
     "body": "string",
 }
 _PAGE_REQUIRED = ("page_id", "fetch_id", "fetched_at", "page_offset")
+_PAGE_IDS = ("page_id", "fetch_id")
 
-COURIER_PAGES = TableSpec("raw", "courier_pages", _PAGE, _PAGE_REQUIRED, export_name="courier_pages")
+COURIER_PAGES = TableSpec("raw", "courier_pages", _PAGE, _PAGE_REQUIRED, export_name="courier_pages", rising=_PAGE_IDS)
 DELIVERY_PAGES = TableSpec(
     "raw",
     "delivery_pages",
     {**_PAGE, "window_from": TIME, "window_to": TIME},
     _PAGE_REQUIRED,
     export_name="delivery_pages",
+    rising=_PAGE_IDS,
 )
 
 # The nine values of a delivery record. Staged rows that agree in all of them are copies.
@@ -88,6 +93,7 @@ STG_COURIERS = TableSpec(
     {"id": "bigint", "courier_id": "string", "name": "string", **_LINEAGE},
     ("id", "load_date"),
     export_name="stg_couriers",
+    rising=("id",),
 )
 # ``copies`` is set by compaction: the number of fetched records that a row stands for.
 STG_DELIVERIES = TableSpec(
@@ -97,6 +103,11 @@ STG_DELIVERIES = TableSpec(
     ("id", "load_date"),
     period=month_of("order_ts"),
     export_name="stg_deliveries",
+    rising=("id", "order_ts", "delivery_ts"),
+)
+# Records that were fetched before their day was over. They wait here for the run whose window reaches them.
+EARLY_DELIVERIES = TableSpec(
+    "stg", "early_deliveries", {"page_id": "bigint", "pos": "int", **DELIVERY_RECORD}, rising=("order_ts",)
 )
 
 _SETTINGS = {"id": "bigint", "workflow_key": "string", "workflow_settings": "string"}
@@ -124,6 +135,8 @@ DM_ORDERS = TableSpec(
     {"order_id_dwh": "bigint", "order_id_source": "string"},
     ("order_id_dwh", "order_id_source"),
     export_name="dm_orders",
+    rising=("order_id_dwh",),
+    bucket_by="order_id_source",
 )
 DM_DELIVERIES = TableSpec(
     "dds",
@@ -131,6 +144,8 @@ DM_DELIVERIES = TableSpec(
     {"delivery_id_dwh": "bigint", "delivery_id_source": "string"},
     ("delivery_id_dwh",),
     export_name="dm_deliveries",
+    rising=("delivery_id_dwh",),
+    bucket_by="delivery_id_source",
 )
 DM_COURIERS = TableSpec(
     "dds",
@@ -138,6 +153,7 @@ DM_COURIERS = TableSpec(
     {"courier_id_dwh": "bigint", "courier_id_source": "string", "name": "string"},
     ("courier_id_dwh",),
     export_name="dm_couriers",
+    rising=("courier_id_dwh",),
 )
 
 # What the fact records about an order, besides its three keys.
@@ -156,6 +172,7 @@ FCT_DELIVERIES = TableSpec(
     ("order_id_dwh",),
     period=month_of("order_ts"),
     export_name="fct_deliveries",
+    rising=("order_id_dwh", "delivery_id_dwh", "courier_id_dwh"),
 )
 
 COURIER_MONTH_KEY = {"courier_id_dwh": "bigint", "settlement_year": "int", "settlement_month": "int"}
@@ -180,6 +197,7 @@ COURIER_LEDGER = TableSpec(
     ("id",),
     period="coalesce(settlement_year * 100L + settlement_month, 0)",
     export_name="dm_courier_ledger",
+    rising=("id",),
 )
 
 # Everything that a job refused to load, as JSON, with the reason.

@@ -1,20 +1,20 @@
 """A Spark data source for offset-paged JSON services that do not tell their length.
 
-A read is one fetch, or one per slice of a time range. A few probes at doubling offsets measure each
-fetch, and a long one is divided among several readers by offset, so that even a burst within a single
-second is shared. Every response becomes a row; decoding is left to the JVM.
+A read is one fetch, or one per slice of a time range. Each fetch is cut into stripes of offsets, which a fixed
+number of readers take in turn until they meet the end, so that even a burst within a single second is shared
+and planning sends no request. Every response becomes a row; decoding is left to the JVM.
 
-Options: ``url`` and ``sort_field`` (required); ``api_key`` and ``headers`` (a JSON object);
-``start_offset``; ``from``, ``to`` and ``slice_seconds``; ``end_status``; ``readers`` and
-``pages_per_reader``; ``attempts``, ``backoff_seconds`` and ``timeout_seconds``.
+Each page is asked for from the last record of the page before. Its ``sightings`` say what stood at its edges, or
+that nothing did. If two pages disagree about a place, records have moved, and some may have been skipped.
 
-This module imports nothing else from the package, so that it can be sent to workers by value.
+Options: ``url`` and ``sort_field`` (required); ``api_key`` and ``headers`` (a JSON object);
+``start_offset``; ``from``, ``to`` and ``slice_seconds``; ``end_status``; ``readers`` (the most
+requests at a time) and ``pages_per_reader`` (a stripe); ``attempts``, ``backoff_seconds`` and ``timeout_seconds``.
 """
 
 import json
-import sys
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Generator, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from http.client import HTTPException
@@ -22,12 +22,13 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FORMAT = "paged_feed"
 PAGE_SIZE = 50
+# What is sighted beyond the end of a feed.
+NOTHING = ""
 
 # Sends a request (URL, headers, timeout) and returns status and body, both None if nothing came back.
 Transport = Callable[[str, Mapping[str, str], float], tuple[int | None, str | None]]
@@ -62,44 +63,52 @@ class Response:
     records: list | None
 
 
-@dataclass
-class Span(InputPartition):
-    """One reader's offsets within a fetch. The last span of a fetch has no ``stop``.
-
-    ``fence`` is the record that stood at ``stop`` when the read was planned. Records inserted since
-    then push others across that offset, so the reader carries on until it has seen the fence.
-    """
-
-    fetch: int
-    window: TimeRange | None
-    start: int
-    stop: int | None = None
-    fence: object = None
-
-
 class PagedFeedReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str], transport: Transport):
         self._options = options
         self._transport = transport
+        self._readers = int(options.get("readers", 8))
+        self._first = int(options.get("start_offset", 0))
         self._headers = json.loads(options.get("headers", "{}"))
         if "api_key" in options:
             self._headers["X-API-KEY"] = options["api_key"]
 
-    def partitions(self) -> list[Span]:
-        return [span for fetch, window in enumerate(self._windows()) for span in self._spans(fetch, window)]
-
-    def read(self, span: Span) -> Iterator[tuple]:
-        offset, fence_seen = span.start, False
-        window = span.window or (None, None)
-        while span.stop is None or offset < span.stop or not fence_seen:
-            responses = self._request(span.window, offset)
-            for response in responses:
-                yield (span.fetch, response.fetched_at, offset, response.status, response.body, *window, span.stop)
-            records = responses[-1].records
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(reader) for reader in range(self._readers)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        stripe = int(self._options.get("pages_per_reader", 20)) * (PAGE_SIZE - 1)
+        for fetch, window in enumerate(self._windows()):
+            start = self._first + (partition.value + fetch) % self._readers * stripe
+            while (yield from self._read_stripe(fetch, window, start, start + stripe)):
+                start += self._readers * stripe
+
+    def _read_stripe(self, fetch: int, window: TimeRange | None, offset: int, stop: int) -> Generator[tuple, None, bool]:
+        """The responses from ``offset`` through ``stop``. Returns whether the feed goes on."""
+        while offset < stop:
+            *failures, answer = self._request(window, offset)
+            records, last = answer.records, min(offset + len(answer.records) - 1, stop)
+            sightings = {place: json.dumps(records[place - offset], sort_keys=True) for place in (offset, last) if records}
+            if len(records) < 2:
+                sightings[offset + len(records)] = NOTHING
+            own = (offset + (offset > self._first), last)
+            ends_range = answer.status != 200 and offset == self._first and self._nothing_follows(window)
+            for response in (*failures, answer):
+                findings = (sightings, ends_range) if response is answer else ({}, False)
+                received = (response.fetched_at, offset, response.status, response.body)
+                yield (fetch, *received, *(window or (None, None)), *own, *findings)
             if not records:
-                return
-            offset += len(records)
-            fence_seen = fence_seen or span.fence in records
+                return False
+            offset = max(last, offset + 1)
+        return True
+
+    def _nothing_follows(self, window: TimeRange | None) -> bool:
+        """A refused slice may be empty or withheld. Asking from its start to the end of the range tells which."""
+        end = window and self._windows()[-1][1]
+        rest = self._request((window[0], end), self._first)[-1].records if window and window[1] < end else []
+        if rest and str(rest[0].get(self._options["sort_field"])) < window[1].isoformat(" ", "seconds"):
+            raise FeedError(f"the service refuses the slice from {window[0]}, although it has records")
+        return not rest
 
     def _windows(self) -> list[TimeRange | None]:
         """Slices share their edges, because the service takes both bounds as inclusive."""
@@ -110,23 +119,6 @@ class PagedFeedReader(DataSourceReader):
         starts = [start + step * number for number in range(max(1, -((start - end) // step)))]
         return list(zip(starts, [*starts[1:], max(start, end)]))
 
-    def _spans(self, fetch: int, window: TimeRange | None) -> list[Span]:
-        first = int(self._options.get("start_offset", 0))
-        readers = int(self._options.get("readers", 8))
-        pages = least_pages = int(self._options.get("pages_per_reader", 20))
-        while readers > 1 and self._request(window, first + pages * PAGE_SIZE)[-1].records:
-            pages *= 2
-        step = max(least_pages, -(-pages // readers)) * PAGE_SIZE
-
-        spans = [Span(fetch, window, first)]
-        for start in range(first + step, first + pages * PAGE_SIZE, step):
-            records = self._request(window, start)[-1].records
-            if not records:
-                break
-            spans[-1].stop, spans[-1].fence = start, records[0]
-            spans.append(Span(fetch, window, start))
-        return spans
-
     def _request(self, window: TimeRange | None, offset: int) -> list[Response]:
         """All attempts at one page, of which the last is usable."""
         query = {"limit": PAGE_SIZE, "sort_field": self._options["sort_field"], "sort_direction": "asc"}
@@ -166,11 +158,11 @@ def register(spark: SparkSession, transport: Transport = http_get) -> None:
         def schema(self) -> str:
             return (
                 "fetch_id bigint, fetched_at timestamp_ntz, page_offset bigint, http_status int, body string, "
-                "window_from timestamp_ntz, window_to timestamp_ntz, span_stop bigint"
+                "window_from timestamp_ntz, window_to timestamp_ntz, own_from bigint, own_to bigint, "
+                "sightings map<bigint, string>, ends_range boolean"
             )
 
         def reader(self, schema) -> PagedFeedReader:
             return PagedFeedReader(dict(self.options), transport)
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(PagedFeedSource)

@@ -1,6 +1,7 @@
 """Reading the courier and delivery endpoints, either as typed records or into the landing tables."""
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
@@ -12,26 +13,32 @@ from pyspark.sql import functions as F
 from tallyroute.functions.times import midnight, time_literal
 from tallyroute.functions.values import SOURCE_ID, TEXT
 from tallyroute.operators.numbering import number_rows
-from tallyroute.runtime import run_together
+from tallyroute.runtime import materialize, run_together
 from tallyroute.sources import paged_feed
 from tallyroute.sources.feeds import COURIER_FEED, DELIVERY_FEED, Feed, Field
 from tallyroute.sources.pages import page_records
 from tallyroute.warehouse.cursors import STAGE_COURIERS, STAGE_DELIVERIES
 from tallyroute.warehouse.layers import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # A read is bound to the transport that is registered when it is loaded.
 _REGISTRATION = Lock()
 
 
 @dataclass(frozen=True)
 class Service:
-    """Where the feeds are and how to sign in. ``options`` go to the ``paged_feed`` data source."""
+    """Where the feeds are and how to sign in. ``options`` go to the ``paged_feed`` data source.
+
+    A feed that changes under a read is read again, up to ``reads`` times in all, and then the read fails.
+    """
 
     url: str
     api_key: str | None = field(default=None, repr=False)
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     options: Mapping[str, object] = field(default_factory=dict)
     transport: paged_feed.Transport = paged_feed.http_get
+    reads: int = 4
 
 
 def _responses(spark: SparkSession, service: Service, feed: Feed, position: Mapping[str, object]) -> DataFrame:
@@ -41,14 +48,38 @@ def _responses(spark: SparkSession, service: Service, feed: Feed, position: Mapp
         "headers": json.dumps(dict(service.headers)),
         "sort_field": feed.sort_field,
         "end_status": feed.end_status,
-        "readers": spark.sparkContext.defaultParallelism,
         **service.options,
         **position,
     }
     given = {name: value for name, value in options.items() if value is not None}
     with _REGISTRATION:
         paged_feed.register(spark, service.transport)
-        return spark.read.format(paged_feed.FORMAT).options(**given).load()
+        source = spark.read.format(paged_feed.FORMAT).options(**given).load()
+    for _ in range(service.reads):
+        responses = materialize(source)
+        if not (gap := _possible_gap(responses)):
+            return responses
+        logger.warning("discarding a read of %s: %s", feed.name, gap)
+    raise paged_feed.FeedError(f"none of {service.reads} reads of {feed.name} was complete: {gap}")
+
+
+def _possible_gap(responses: DataFrame) -> str | None:
+    """Why a read may have missed records, or None if its pages join up from the start to the end."""
+    places = (
+        responses.selectExpr("fetch_id", "ends_range", "explode(sightings) AS (place, sighted)")
+        .selectExpr("*", f"sighted <> '{paged_feed.NOTHING}' AS filled", "xxhash64(sighted) AS digest")
+        .groupBy("fetch_id", "place", "filled")
+        .agg(F.expr("min(digest) <> max(digest) AS disputed"), F.expr("bool_or(ends_range) AS ends_range"))
+    )
+    fetches = places.groupBy("fetch_id").agg(
+        F.expr("bool_or(disputed) OR max(if(filled, place, NULL)) >= min(if(filled, NULL, place)) AS moved"),
+        F.expr("bool_or(filled) AS filled"),
+        F.expr("bool_or(ends_range) AS ends_range"),
+    )
+    verdict = """CASE WHEN min(if(ends_range, fetch_id, NULL)) < max(if(filled, fetch_id, NULL))
+                      THEN 'a slice was refused although later ones have records'
+                      WHEN bool_or(moved) THEN 'records moved between two pages' END"""
+    return fetches.selectExpr(verdict).first()[0]
 
 
 def courier_responses(spark: SparkSession, service: Service, start_offset: int) -> DataFrame:
@@ -72,11 +103,11 @@ def _read_or_fail(field: Field) -> str:
 
 
 def _records(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Typed records, less those that a reader saw beyond its own offsets."""
+    """Typed records, less those that a page shares with its neighbours."""
     return (
         page_records(responses, feed)
         .selectExpr("*", "page_offset + pos AS feed_position", *map(_read_or_fail, feed.fields))
-        .where("span_stop IS NULL OR feed_position < span_stop")
+        .where("feed_position BETWEEN own_from AND own_to")
     )
 
 
@@ -102,9 +133,9 @@ def read_deliveries(spark: SparkSession, service: Service, start: datetime, end:
 def poll_feeds(warehouse: Warehouse, service: Service, run_date: date) -> list[DataFrame]:
     """Land every response from the staging cursors on, and return the new courier and delivery pages.
 
-    Failed attempts and the overlap between readers are landed too: a record that moves while the feed
-    is read is better fetched twice than missed, and copies never reach the fact. If a page stays
-    unreadable, nothing of its feed is landed. Cursors move only when the pages are staged.
+    Failed attempts and the overlap between pages are landed too; copies never reach the fact. If a page stays
+    unreadable, a slice is withheld or the feed keeps moving, nothing of that feed is landed, so its cursor
+    cannot pass a gap. Cursors move only when the pages are staged.
     """
     spark = warehouse.spark
     couriers = courier_responses(spark, service, warehouse.cursor(STAGE_COURIERS, run_date))
@@ -118,6 +149,6 @@ def poll_feeds(warehouse: Warehouse, service: Service, run_date: date) -> list[D
 
 def _land(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> DataFrame:
     landed = warehouse.table(feed.pages)
-    last_page, last_fetch = landed.read().selectExpr("nvl(max(page_id), 0)", "nvl(max(fetch_id), 0)").first()
+    last_page, last_fetch = (landed.largest(column) or 0 for column in ("page_id", "fetch_id"))
     pages = number_rows(responses, "page_id", last_page + 1)
     return landed.append(pages.withColumn("fetch_id", F.expr(f"fetch_id + {last_fetch + 1}"))).rows

@@ -46,14 +46,24 @@ class Warehouse:
 
     def read(self, spec: TableSpec, periods: Collection[int] | None = None) -> DataFrame:
         """A table's rows. A missing landing, staging, star or ledger table is an error; others start empty."""
+        return self.existing(spec).read(periods)
+
+    def existing(self, spec: TableSpec) -> Table:
         table = self.table(spec)
         if spec.export_name and not table.exists():
             raise FileNotFoundError(f"there is no table {spec.full_name} in {(self.base or self).root}")
-        return table.read(periods)
+        return table
+
+    def snapshot(self, *specs: TableSpec) -> "Warehouse":
+        """A view for reading in which these tables stay as they are now."""
+        view = self.reopen()
+        for spec in specs:
+            view.existing(spec)
+        return view
 
     def largest_key(self, spec: TableSpec) -> int:
         """The largest value in the table's first column, or 0 if the table is empty."""
-        return self.read(spec).agg(F.max(spec.key)).first()[0] or 0
+        return self.existing(spec).largest(spec.key) or 0
 
     def saved_cursor(self, workflow: Workflow) -> Cursor | None:
         return self._cursors[workflow.settings].saved(workflow)
@@ -74,12 +84,17 @@ class Warehouse:
             if moved:
                 table.save(moved)
 
-    def quarantine(self, job: str, rows: DataFrame, batch: Batch) -> int:
-        """Keep rows that a job refuses, each with its ``reason``, and return their number."""
+    def quarantine(self, job: str, rows: DataFrame, batch: Batch, may_overlap: bool = False) -> int:
+        """Keep rows that a job refuses, each with its ``reason``, and return their number.
+
+        If the batch ``may_overlap`` the job's earlier ones, rows that are already kept are left out.
+        """
         record = F.to_json(F.expr("struct(* EXCEPT (reason))"), JSON_OPTIONS)
         entries = rows.select(
             F.lit(job).alias("job"), F.lit(batch.mark).alias("batch"), "reason", record.alias("record")
         )
+        if may_overlap:
+            entries = entries.join(self.read(QUARANTINE).where(F.col("job") == job), ["reason", "record"], "left_anti")
         return self.table(QUARANTINE).append(entries, batch).count
 
     def create_views(self) -> None:

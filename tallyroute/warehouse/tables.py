@@ -7,19 +7,23 @@ manifest that lists the table's current folders. No file is ever changed or remo
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 from functools import reduce
 from threading import RLock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyroute.files import Location
 from tallyroute.functions.casts import conform
+from tallyroute.functions.times import time_literal
 from tallyroute.operators.constraints import ConstraintError
-from tallyroute.runtime import observe
+from tallyroute.runtime import observe, shuffle_partitions
 from tallyroute.schemas import TableSpec
+from tallyroute.warehouse.buckets import read_buckets, write_buckets
 
 
 def periods_from(first: int) -> range:
@@ -46,11 +50,19 @@ class Part:
     """Parquet data of one month or, with no ``period``, of any. Only rows that pass ``keep`` count.
 
     In a stored manifest the table's own folders start with "./", so that a warehouse can be moved.
+    ``maxima`` bounds the rising columns, with times as text. A flat export has neither maxima nor ``buckets``.
     """
 
     path: str
     period: int | None = None
     keep: str = "true"
+    maxima: dict[str, int | str | None] = field(default_factory=dict)
+    buckets: int | None = None
+
+    def may_exceed(self, column: str, bound: int | datetime) -> bool:
+        if column not in self.maxima:
+            return True
+        return self.maxima[column] is not None and self.maxima[column] > _comparable(bound)
 
     def where(self, condition: str) -> "Part":
         clause = f" AND ({condition})"
@@ -66,6 +78,14 @@ class Manifest:
     marks: dict[str, str] = field(default_factory=dict)
 
 
+def _comparable(value: int | datetime | None) -> int | str | None:
+    return value.isoformat(" ", "microseconds") if isinstance(value, datetime) else value
+
+
+def exceeds(column: str, bound: int | datetime) -> str:
+    return f"{column} > {time_literal(bound) if isinstance(bound, datetime) else bound}"
+
+
 def _rebase(parts: Collection[Part], old: str, new: str) -> tuple[Part, ...]:
     return tuple(
         replace(part, path=new + part.path.removeprefix(old)) if part.path.startswith(old) else part for part in parts
@@ -102,6 +122,24 @@ class Table:
         parts = self.manifest.parts
         return self._scan(parts if periods is None else self._narrow(parts, periods, inside=True))
 
+    def read_above(self, bounds: Mapping[str, int | datetime]) -> DataFrame:
+        """The rows in which any of some rising columns exceeds its bound. Older writes are not even listed."""
+        parts = [part for part in self.manifest.parts if any(part.may_exceed(*bound) for bound in bounds.items())]
+        return self._scan(parts).where(" OR ".join(exceeds(*bound) for bound in bounds.items()))
+
+    def largest(self, column: str) -> int | None:
+        """The largest number that a rising column was written with. Only a flat export is scanned for it."""
+        parts = self.manifest.parts
+        values = [part.maxima.get(column) for part in parts]
+        if unrecorded := [part for part in parts if column not in part.maxima]:
+            values.append(self._scan(unrecorded).agg(F.max(column)).first()[0])
+        return max((value for value in values if value is not None), default=None)
+
+    def align(self, rows: DataFrame, column: str) -> DataFrame:
+        """Deal rows out like the table's buckets, if it has any, so that joining the two moves only those rows."""
+        buckets = self.manifest.parts and self.manifest.parts[0].buckets
+        return rows.repartition(buckets, column) if buckets else rows
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Written:
         """Add rows, without deduplication."""
         return self.replace(rows, periods=(), batch=batch)
@@ -120,6 +158,16 @@ class Table:
             self._publish(Manifest(current.version + 1, (*kept, *added), marks))
         return Written(self._scan(added), count)
 
+    def clear(self, batch: Batch | None = None) -> None:
+        """Leave the table without rows."""
+        with self._lock:
+            marks = self.manifest.marks | (dict([batch]) if batch else {})
+            self._publish(Manifest(self.manifest.version + 1, (), marks))
+
+    def rebalance(self, rows: DataFrame) -> DataFrame:
+        """Gather rows by month for a write, so that a small month makes one file and a large one is still split."""
+        return rows.selectExpr("*", f"{self.spec.period} AS period").hint("rebalance", "period")
+
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         with self._lock:
@@ -130,8 +178,16 @@ class Table:
         spec = self.spec
         path = f"{self._folder}/{uuid.uuid4().hex}"
         nulls = {f"null_{column}": f"count_if({column} IS NULL)" for column in spec.required}
-        typed, observation = observe(conform(rows, spec.columns), {"rows": "count(*)", **nulls})
-        if spec.period:
+        maxima = {f"max_{column}": f"max({column})" for column in spec.rising}
+        # A table keeps the buckets of its first write. One that began as a flat export has none.
+        stored, typed = self.manifest.parts, conform(rows, spec.columns)
+        buckets = spec.bucket_by and (stored[0].buckets if stored else shuffle_partitions(self.spark))
+        typed = typed.repartition(buckets, spec.bucket_by) if buckets else typed
+        typed, observation = observe(typed, {"rows": "count(*)", **nulls, **maxima})
+        if buckets:
+            write_buckets(typed, path, spec.bucket_by, buckets)
+            parts = [Part(path, buckets=buckets)]
+        elif spec.period:
             typed.selectExpr("*", f"{spec.period} AS period").write.partitionBy("period").parquet(path)
             folders = Location(self.spark, f"{path}/period=*").matches()
             parts = [Part(f"{path}/{name}", int(name.removeprefix("period="))) for name in folders]
@@ -141,7 +197,8 @@ class Table:
         counts = observation.get
         if broken := {rule: counts[rule] for rule in nulls if counts[rule]}:
             raise ConstraintError(spec.full_name, broken)
-        return (parts if counts["rows"] else []), counts["rows"]
+        recorded = {column: _comparable(counts[f"max_{column}"]) for column in spec.rising}
+        return [replace(part, maxima=recorded) for part in parts if counts["rows"]], counts["rows"]
 
     def _narrow(self, parts: Collection[Part], periods: Collection[int], inside: bool) -> list[Part]:
         """The data inside or outside some months: whole monthly folders, and other parts filtered."""
@@ -161,6 +218,8 @@ class Table:
         if not paths:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        if buckets := next(iter(parts)).buckets:
+            return read_buckets(self.spark, self.spec, [part.path for part in parts], buckets)
         reader = self.spark.read.schema(self.spec.ddl)
         return reduce(DataFrame.union, (reader.parquet(*group).where(keep) for keep, group in paths.items()))
 

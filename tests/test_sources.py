@@ -3,6 +3,7 @@
 import io
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 
@@ -55,28 +56,68 @@ def reader(transport, **options) -> PagedFeedReader:
 @pytest.mark.parametrize("size", [0, 1, 50, 51, 120, 800])
 @pytest.mark.parametrize("readers", ["1", "3", "16"])
 @pytest.mark.parametrize("page_size", [50, 33])
-def test_spans_cover_every_offset_once(size, readers, page_size):
+def test_stripes_cover_every_offset_once(size, readers, page_size):
     source = reader(transport_for(roster(size), page_size=page_size), readers=readers)
-    spans = source.partitions()
     kept = [
-        item
-        for span in spans
-        for _, _, offset, _, body, *_ in source.read(span)
+        (place, item["_id"])
+        for partition in source.partitions()
+        for _, _, offset, _, body, _, _, own_from, own_to, *_ in source.read(partition)
         for place, item in enumerate(json.loads(body), offset)
-        if span.stop is None or place < span.stop
+        if own_from <= place <= own_to
     ]
-    assert kept == roster(size)
-    assert len(spans) <= int(readers)
-
-
-def test_no_record_is_lost_when_the_feed_grows_between_readers():
-    couriers = roster(400)
-    source = reader(transport_for(couriers), readers="4")
-    seen = set()
-    for span in reversed(source.partitions()):
-        seen |= {item["_id"] for _, _, _, _, body, *_ in source.read(span) for item in json.loads(body)}
-        couriers[:0] = [{"_id": "a newcomer"}] * 70
-    assert seen >= {item["_id"] for item in roster(400)}
+    assert sorted(kept) == [(place, item["_id"]) for place, item in enumerate(roster(size))]
+
+
+def test_planning_sends_no_request():
+    assert len(reader(transport=None, readers="5").partitions()) == 5
+
+
+def changing_service(before: dict, after: dict, switch: Path | None) -> Service:
+    """Serves ``after`` from offset 100 on. With a ``switch`` file, it serves nothing else once that was asked for."""
+    old, new = transport_for(**before), transport_for(**after)
+
+    def answer(url, headers, timeout):
+        is_deep = int(dict(parse_qsl(urlsplit(url).query))["offset"]) >= 100
+        if switch and is_deep:
+            switch.touch()
+        return (new if is_deep or switch and switch.exists() else old)(url, headers, timeout)
+
+    return Service("test://feeds", "test-key", options={**OPTIONS, "readers": 1 if switch else 3}, transport=answer, reads=2)
+
+
+@pytest.mark.parametrize(
+    "after",
+    [
+        [{"_id": "a newcomer", "name": None}] * 70 + roster(300),
+        roster(300)[1:],
+        roster(300)[200:],
+        [{**item, "name": "Renamed"} if item["_id"] == "c0147" else item for item in roster(300)],
+    ],
+    ids=["insert", "removal", "mass removal", "renamed edge"],
+)
+def test_a_roster_that_changes_under_a_read_is_read_again(spark, tmp_path, after):
+    feeds = changing_service({"couriers": roster(300)}, {"couriers": after}, tmp_path / "changed")
+    assert sorted(read_couriers(spark, feeds).collect()) == [(place, *item.values()) for place, item in enumerate(after)]
+
+
+def test_a_feed_that_keeps_moving_fails_the_read(spark):
+    deliveries = [record(f"o{number}") for number in range(300)]
+    feeds = changing_service({"deliveries": deliveries}, {"deliveries": deliveries[1:]}, None)
+    with pytest.raises(FeedError, match="records moved"):
+        read_deliveries(spark, feeds, datetime(2024, 3, 25), datetime(2024, 3, 26))
+
+
+@pytest.mark.parametrize("refused", ["from=2024-03-25", "to=2024-03-26"])
+def test_a_poll_lands_nothing_past_a_withheld_slice(spark, refused):
+    serve = transport_for(deliveries=[record("a"), record("b", "2024-03-27 12:00:00")])
+
+    def answer(url, headers, timeout):
+        return (400, "not now") if refused in url else serve(url, headers, timeout)
+
+    warehouse = Warehouse.scratch(spark)
+    with pytest.raises(Exception, match="slice.* although"):
+        poll_feeds(warehouse, Service("test://feeds", "test-key", transport=answer, reads=1), RUN_DATE)
+    assert not warehouse.table(DELIVERY_PAGES).exists()
 
 
 def test_failures_are_retried_and_kept():
