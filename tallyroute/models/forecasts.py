@@ -17,10 +17,10 @@ from tallyroute.schemas import MONEY
 DAMPING_DAYS = 4
 # A forecast never assumes more than this multiple of a courier's pace so far.
 LARGEST_SPEED_UP = 3
-# The most and the fewest weeks to which a trend of order counts is fitted, and the days of the flat baseline.
-TREND_WEEKS = 16
-LEAST_TREND_WEEKS = 4
+# The days that the flat baseline of order counts is the mean of.
 BASELINE_DAYS = 28
+# A slope is pulled towards zero as by one more day, a week from the centre, that lies on the mean.
+SLOPE_DAMPING = 7**2
 
 
 def _month_progress(facts: DataFrame, days: int, tariff: Tariff) -> DataFrame:
@@ -105,40 +105,40 @@ def month_end_payouts(facts: DataFrame, as_of: date, tariff: Tariff = STANDARD_T
     return cast_columns(forecast, accrued_payout=MONEY, actual_payout=MONEY)
 
 
-def daily_orders(facts: DataFrame, first_day: date, horizon: int = 14) -> DataFrame:
-    """Order counts for ``horizon`` days from ``first_day`` on, learned from the days before it.
+def daily_orders(facts: DataFrame, first_day: date, horizon: int = 14, half_life_days: float = 28) -> DataFrame:
+    """Order counts for ``horizon`` days from ``first_day`` on, learned from all days before it.
 
     Each weekday gets a trend line of its own, which lets the weekly peak grow with the business. It is
-    fitted to the square roots of the counts, whose noise does not depend on the volume. Days without
+    fitted to the square roots of the counts, whose noise does not depend on the volume. A day's weight halves
+    every ``half_life_days``, and slopes are damped so that a short history gives a flat line. Days without
     orders count as 0 from the first order on.
     """
-    start, end = midnight(first_day, TREND_WEEKS * 7), midnight(first_day + timedelta(days=horizon))
     counts = (
-        facts.where(f"order_ts >= {time_literal(start)} AND order_ts < {time_literal(end)}")
+        facts.where(f"order_ts < {time_literal(midnight(first_day + timedelta(days=horizon)))}")
         .groupBy(F.expr(f"datediff(date(order_ts), DATE'{first_day}') AS day"))
         .count()
     )
-    # From here on there is one row per day of the window.
+    # From here on there is one row per calendar day.
     calendar = counts.selectExpr(
         "map_from_entries(collect_list(struct(day, count))) AS counts",
         "least(min(day), 0) AS first",
         f"nvl(sum(count) FILTER (WHERE day BETWEEN -{BASELINE_DAYS} AND -1), 0) / {BASELINE_DAYS} AS baseline",
     ).selectExpr("counts", "baseline", f"explode(sequence(first, {horizon - 1})) AS day")
-    weekday = "OVER (PARTITION BY pmod(day, 7))"
+
+    def weighted(value: str) -> str:
+        return f"sum(weight * {value}) OVER (PARTITION BY pmod(day, 7))"
+
+    slope = f"{weighted('(day - centre) * (root - level)')} / ({weighted('pow(day - centre, 2)')} + {SLOPE_DAMPING})"
     return (
         calendar.selectExpr("day", "baseline", "nvl(counts[day], 0) AS orders")
-        .selectExpr("*", "if(day < 0, orders, NULL) AS known")
-        .selectExpr(
-            "*",
-            f"regr_intercept(sqrt(known), day) {weekday} + regr_slope(sqrt(known), day) {weekday} * day AS trend",
-            f"count(known) {weekday} AS weeks",
-            f"avg(known) {weekday} AS level",
-        )
+        .selectExpr("*", "sqrt(orders) AS root", f"if(day < 0, pow(2, day / {half_life_days}), NULL) AS weight")
+        .selectExpr("*", f"{weighted('day')} / {weighted('1')} AS centre", f"{weighted('root')} / {weighted('1')} AS level")
+        .selectExpr("*", f"level + {slope} * (day - centre) AS trend")
         .where("day >= 0")
         .selectExpr(
             f"date_add(DATE'{first_day}', day) AS order_date",
             "orders AS actual_orders",
             "baseline AS baseline_orders",
-            f"nvl(if(weeks >= {LEAST_TREND_WEEKS}, pow(greatest(trend, 0), 2), level), baseline) AS predicted_orders",
+            "if(trend IS NULL, baseline, pow(greatest(trend, 0), 2)) AS predicted_orders",
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroute.operators.joins import HotKeys, fits_broadcast, lookup
+from tallyroute.operators.joins import HotKeys, lookup
 from tallyroute.runtime import materialize, materialize_with
 
 # Effects are stored after this many sweeps, which keeps the plan short.
@@ -17,15 +17,11 @@ def adjusted_ratings(facts: DataFrame, sweeps: int = 10, prior_weight: int = 5)
     ``prior_weight`` average ratings were added. It runs on one narrow row per courier and address.
     """
     pairs, mean = _rating_pairs(facts)
-    hot_keys = HotKeys(pairs)
-    # A table of effects never has more rows than there are pairs, whose size is measured.
-    is_small = fits_broadcast(pairs)
+    hot_keys = HotKeys(pairs, ["address_key"], ["courier_id_dwh"])
 
     def solve(key: str, other_key: str, other_effects: DataFrame | None) -> DataFrame:
         if other_effects is None:
             rows = pairs.withColumn("effect", F.lit(0.0))
-        elif is_small:
-            rows = pairs.join(F.broadcast(other_effects.select(other_key, "effect")), other_key)
         else:
             rows = lookup(pairs, other_effects.select(other_key, "effect"), [other_key], hot_keys=hot_keys)
         return rows.groupBy(key).agg(

@@ -1,17 +1,13 @@
-"""Consecutive row numbers and pages of an ordered table, without a single-partition sort."""
+"""Consecutive row numbers, without a single-partition sort."""
 
 import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyroute.runtime import materialize
 
-# Up to this depth a page is found by keeping the best rows of each partition and merging them.
-SHALLOW_PAGE_ROWS = 1_000
-
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_MASK = (1 << 33) - 1
 
@@ -41,14 +37,3 @@ def _number_leading_rows(rows: DataFrame, name: str, first: int, condition: str)
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=first)
     start = f"from_json('{json.dumps(list(starts))}', 'array<bigint>')[_part]"
     return stored.selectExpr("* EXCEPT (_part, _row)", f"if({condition}, {start} + _row, NULL) AS {name}")
-
-
-def page_of(rows: DataFrame, order: Sequence[Column], offset: int, limit: int, name: str) -> DataFrame:
-    """The rows at places ``offset`` to ``offset + limit - 1`` of a total order, with ``name`` as place."""
-    if offset < 0 or limit < 0:
-        raise ValueError("offset and limit must not be negative")
-    ordered = rows.orderBy(*order)
-    if offset + limit > SHALLOW_PAGE_ROWS:
-        return number_rows(ordered, name).where(f"{name} >= {offset} AND {name} < {offset + limit}")
-    # The page arrives as one sorted partition, in which the generated ids count from zero.
-    return ordered.offset(offset).limit(limit).withColumn(name, F.monotonically_increasing_id() + offset)

@@ -1,6 +1,6 @@
 """Data for use outside the warehouse: a replayable feed, courier statements and a wide reporting table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroute.functions.casts import cast_columns
@@ -8,6 +8,7 @@ from tallyroute.functions.times import period_label
 from tallyroute.functions.values import JSON_OPTIONS
 from tallyroute.operators.joins import HotKeys, lookup
 from tallyroute.operators.numbering import number_rows
+from tallyroute.operators.paging import SortKey
 from tallyroute.operators.windows import SlicedWindow, running_sum
 from tallyroute.plans.dimensions import DELIVERIES, ORDERS, id_pairs
 from tallyroute.plans.ledger import COURIER_MONTH, dated
@@ -61,17 +62,18 @@ def read_documents(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(folder, mode="FAILFAST")
 
 
-def feed_order(field: str = "order_ts", direction: str = "asc") -> list[Column]:
+def feed_order(field: str = "order_ts", direction: str = "asc") -> list[SortKey]:
     """A total order of staged rows: by ``field`` with nulls last, and then by arrival."""
     if direction not in ("asc", "desc"):
         raise ValueError(f"direction must be 'asc' or 'desc', not {direction!r}")
-    return [F.asc_nulls_last(field) if direction == "asc" else F.desc_nulls_last(field), F.asc("id")]
+    return [SortKey(field, descending=direction == "desc"), SortKey("id")]
 
 
 def feed_pages(staged: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """All staged deliveries in feed order, cut into pages of ``records`` with the feed's field names."""
     record = ", ".join(f"{field.column} AS {field.name}" for field in DELIVERY_FEED.fields)
-    numbered = number_rows(staged.select("id", *DELIVERY_RECORD).orderBy(*feed_order()), "position")
+    ordered = staged.select("id", *DELIVERY_RECORD).orderBy(*(key.order() for key in feed_order()))
+    numbered = number_rows(ordered, "position")
     return numbered.groupBy(F.expr(f"position - position % {page_size} AS page_offset")).agg(
         F.expr(f"sort_array(collect_list(struct(position, struct({record}) AS record))).record AS records")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroute.operators.bloom import build_filter, probe_filter
-from tallyroute.operators.numbering import page_of
+from tallyroute.operators.paging import page_of
 from tallyroute.plans.ledger import COURIER_MONTH, open_facts
 from tallyroute.reports import couriers, exports, networks, settlement, sketches
 from tallyroute.runtime import scratch_path

@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from tallyroute.files import Location
-from tallyroute.runtime import is_local, scratch_path, shuffle_partitions, temporary_settings
+from tallyroute.runtime import scratch_path, temporary_settings
 from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch
 
@@ -41,18 +41,13 @@ def drain(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, Batch(f"{job} {stream_id}", str(batch_id)))
 
-    settings = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # State partitions are never coalesced, and each costs a commit in every batch.
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
     writer = (
         stream.writeStream.foreachBatch(process)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/ops/checkpoints/{job}")
         .trigger(availableNow=True)
     )
-    with _STARTING, temporary_settings(spark, settings):
+    with _STARTING, temporary_settings(spark, STATE_SETTINGS):
         query = writer.start()
     query.awaitTermination()
 
