@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyroute.catalog import named_queries
 from tallyroute.plans import upkeep
 from tallyroute.plans.ledger import MONTHS_BACK
+from tallyroute.plans.quarantine import summarize_refusals
 from tallyroute.plans.rebuild import rebuild
 from tallyroute.plans.refresh import refresh
+from tallyroute.plans.restore import restore_dimensions
+from tallyroute.plans.settle import settle
 from tallyroute.plans.setup import create_tables, describe_tables
 from tallyroute.runtime import build_session
 from tallyroute.schemas import DELIVERY_PAGES, FCT_DELIVERIES, STG_COURIERS, STG_DELIVERIES, STG_SETTINGS
@@ -27,6 +30,7 @@ UPKEEP_JOBS = {
     "compact-staging": upkeep.compact_deliveries,
     "merge-corrections": upkeep.merge_corrections,
     "repair-keys": upkeep.repair_keys,
+    "restore-dimensions": restore_dimensions,
     "update-names": upkeep.upsert_couriers,
     "dedupe-ledger": upkeep.dedupe_mart,
 }
@@ -85,6 +89,17 @@ def _refresh(args: argparse.Namespace) -> None:
     )
 
 
+def _settle(args: argparse.Namespace) -> None:
+    """The daily run over the landed pages, followed by paying late orders, in closed months too."""
+    _, settled = settle(Warehouse(_session(), args.warehouse), args.run_date)
+    settled.show(truncate=40)
+
+
+def _refusals(args: argparse.Namespace) -> None:
+    """Summarize the quarantine by job and reason, with the money that is still unsettled."""
+    summarize_refusals(Warehouse(_session(), args.warehouse)).orderBy("job", "reason").show(100, truncate=False)
+
+
 def _rebuild(args: argparse.Namespace) -> None:
     """Build a new warehouse for all history from another one's staging tables."""
     warehouse = Warehouse(_session(), args.warehouse)
@@ -147,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     command("init", _init).add_argument("--from", dest="source")
     command("rebuild", _rebuild).add_argument("--from", dest="source", required=True)
+    command("settle", _settle).add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    command("refusals", _refusals)
     command("upkeep", _upkeep).add_argument("job", choices=UPKEEP_JOBS)
 
     stream = command("stream", _stream)

@@ -7,13 +7,9 @@ a join on the word's number.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroute.operators.joins import fits_broadcast
-
 # Sixteen bits per key with six bits set gives about 0.4% false positives.
 BITS_PER_KEY = 16
 BITS_SET = 6
-# A filter of up to this many keys is broadcast. It has two million words, or 32 MB with their numbers.
-BROADCAST_KEYS = 8_000_000
 
 
 def _word_and_mask(key: str, words: int) -> list[str]:
@@ -44,16 +40,3 @@ def probe_filter(rows: DataFrame, key: str, summary: DataFrame, name: str) -> Da
     """Add the flag ``name``, which is false only for keys that the summary has certainly not seen."""
     size = summary.select("words").first()
     return _test_bits(rows, key, summary, size.words if size else 1, name)
-
-
-def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Drop, before any shuffle, nearly all rows of a large table whose ``key`` a smaller batch lacks.
-
-    Every match is kept, so the join that follows gives the same result. A small table, or a batch
-    whose filter would be too large to broadcast, leaves the table as it is.
-    """
-    if fits_broadcast(table) or (keys := batch.count()) > BROADCAST_KEYS:
-        return table
-    words = _words_for(keys)
-    bits = _set_bits(batch.selectExpr(f"CAST({key} AS {dict(table.dtypes)[key]}) AS {key}"), key, words)
-    return _test_bits(table, key, F.broadcast(bits), words, "_may_match").where("_may_match").drop("_may_match")

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroute.operators.bloom import narrow_to
 from tallyroute.operators.joins import HotKeys, lookup
 from tallyroute.operators.numbering import number_unkeyed_rows
 from tallyroute.plans.loads import Load, Pending
@@ -68,7 +67,7 @@ def with_keys(
     warehouse: Warehouse, rows: DataFrame, dimensions: Sequence[Dimension], hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """Add surrogate keys for the rows' source ids. A null or unknown id gives a null key."""
-    hot_keys = hot_keys or HotKeys(rows)
+    hot_keys = hot_keys or HotKeys(rows, *([dimension.staged_id] for dimension in dimensions))
     for dimension in dimensions:
         rows = lookup(rows, key_map(warehouse, dimension), [dimension.staged_id], hot_keys=hot_keys)
     return rows
@@ -76,7 +75,7 @@ def with_keys(
 
 def with_source_ids(warehouse: Warehouse, rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Add source ids for the rows' surrogate keys. A null or unknown key gives a null id."""
-    hot_keys = HotKeys(rows)
+    hot_keys = HotKeys(rows, *([dimension.key] for dimension in dimensions))
     for dimension in dimensions:
         rows = lookup(rows, id_pairs(warehouse, dimension), [dimension.key], hot_keys=hot_keys)
     return rows
@@ -86,12 +85,17 @@ def last_issued_key(warehouse: Warehouse, dimension: Dimension, consult_fact: bo
     """The key after which new members are numbered.
 
     If the dimension has lost its newest rows, the fact still holds their keys, and issuing those again
-    would hand old facts to new members. ``consult_fact`` rules that out by reading the fact's column.
+    would hand old facts to new members. ``consult_fact`` rules that out by asking the fact too.
     """
-    keys = warehouse.read(dimension.spec).select(dimension.key)
-    if consult_fact:
-        keys = keys.union(warehouse.read(FCT_DELIVERIES).select(dimension.key))
-    return keys.agg(F.max(dimension.key)).first()[0] or 0
+    specs = [dimension.spec, FCT_DELIVERIES] if consult_fact else [dimension.spec]
+    keys = (warehouse.existing(spec).largest(dimension.key) for spec in specs)
+    return max((key for key in keys if key is not None), default=0)
+
+
+def find_keys(warehouse: Warehouse, dimension: Dimension, ids: DataFrame, how: str) -> DataFrame:
+    """Join distinct source ids to the dimension, which stays where it is if it is stored in buckets."""
+    aligned = warehouse.table(dimension.spec).align(ids, dimension.staged_id)
+    return aligned.join(id_pairs(warehouse, dimension), dimension.staged_id, how)
 
 
 def extend_dimension(
@@ -107,20 +111,24 @@ def extend_dimension(
 
     Attributes come from an id's first staged row. The returned map has all these ids, old or new, with
     the SQL aggregates in ``details``, and the known ids of ``also_resolve``. Later steps join to this
-    map, so the dimension, which is as long as the fact, is searched only once. Keys rise with the
-    details named in ``order``.
+    map, so the dimension, which is as long as the fact, is searched only once, in its buckets. Keys
+    rise with the details named in ``order``.
     """
     source, key = dimension.staged_id, dimension.key
     rows = staged.selectExpr("*", "true AS is_offered")
     if also_resolve is not None:
         rows = rows.unionByName(also_resolve.selectExpr(source, "false AS is_offered"), allowMissingColumns=True)
-    rows = rows.unionByName(narrow_to(id_pairs(warehouse, dimension), rows, source), allowMissingColumns=True)
     firsts = (f"min_by({name}, id) AS {name}" for name in dimension.attributes)
-    matched = (
+    ids = (
         rows.where(f"{source} IS NOT NULL")
         .groupBy(source)
-        .agg(*map(F.expr, (f"min({key}) AS {key}", "max(is_offered) AS is_offered", *firsts, *details)))
-        .where(f"is_offered OR (NOT is_offered AND {key} IS NOT NULL)")
+        .agg(*map(F.expr, ("max(is_offered) AS is_offered", *firsts, *details)))
+    )
+    matched = (
+        find_keys(warehouse, dimension, ids, "left")
+        .groupBy(*ids.columns)
+        .agg(F.min(key).alias(key))
+        .where(f"is_offered OR {key} IS NOT NULL")
         .drop("is_offered")
     )
     numbered, last_key = run_together(

@@ -152,9 +152,10 @@ WHERE NOT EXISTS (
 
 
 def _dimension_load(table: str, name: str, batch: str, tracked: str, attributes: str = "") -> str:
+    issued = "(FROM dm_orders UNION ALL BY NAME FROM fct_deliveries)" if table == "dm_orders" else table
     return f"""
         SELECT {name}_id AS {name}_id_source,
-               (SELECT coalesce(max({name}_id_dwh), 0) FROM {table}) + row_number() OVER (ORDER BY {name}_id)
+               (SELECT coalesce(max({name}_id_dwh), 0) FROM {issued}) + row_number() OVER (ORDER BY {name}_id)
                    AS {name}_id_dwh,
                {attributes} (SELECT max({tracked}) FROM {batch}) AS saved_cursor
         FROM (FROM {batch} QUALIFY row_number() OVER (PARTITION BY {name}_id ORDER BY id) = 1) b
@@ -383,3 +384,67 @@ WINDOW earlier AS (
     PARTITION BY courier_id, settlement_year, settlement_month ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING
         AND 1 PRECEDING)
 QUALIFY id = max(id) OVER (PARTITION BY courier_id, settlement_year, settlement_month)"""
+
+_WINDOW_START = f"coalesce(date_trunc('second', {saved_cursor('stg_deliveries')}), TIMESTAMP '2024-03-24')"
+
+
+def _after_end(table: str, page: str) -> str:
+    marker = "e.size = 0 OR e.http_status = 400" if table == "delivery_pages" else "e.size = 0"
+    return f"""EXISTS (FROM {sized_pages(table)} e
+        WHERE ({marker}) AND e.fetch_id = {page}.fetch_id AND e.page_offset < {page}.page_offset)"""
+
+
+_READ_RECORDS = f"(FROM {SOUND_RECORDS} r WHERE NOT {_after_end('delivery_pages', 'r')})"
+
+# The recovered records, but for their ids, whose values are open.
+RECOVERED_LATE_RECORDS = f"""
+SELECT page_id, pos, {RECORD} FROM {_READ_RECORDS} l
+WHERE order_ts < least({_WINDOW_START}, TIMESTAMP '2024-03-31') AND NOT EXISTS (
+    FROM stg_deliveries s WHERE {" AND ".join(f"s.{name} IS NOT DISTINCT FROM l.{name}" for name in RECORD.split(", "))})
+QUALIFY row_number() OVER (PARTITION BY {RECORD} ORDER BY page_id, pos) = 1"""
+
+
+def _restored(table: str, kind: str) -> str:
+    key, source = f"{kind}_id_dwh", f"{kind}_id"
+    first_name = "(SELECT name FROM stg_couriers WHERE courier_id = source_id ORDER BY id LIMIT 1)"
+    return f"""(
+        WITH lost AS (FROM fct_deliveries ANTI JOIN {table} USING ({key}) WHERE {key} IS NOT NULL),
+        pairs AS (
+            SELECT DISTINCT {key}, {source} FROM lost f JOIN stg_deliveries s ON f.order_ts = s.order_ts
+                AND f.delivery_ts IS NOT DISTINCT FROM s.delivery_ts AND f.address IS NOT DISTINCT FROM s.address
+            WHERE {source} IS NOT NULL AND NOT EXISTS (FROM {table} WHERE {source}_source = s.{source})),
+        sure AS (
+            SELECT {key}, {source} AS source_id FROM pairs
+            QUALIFY count(*) OVER (PARTITION BY {key}) = 1 AND count(*) OVER (PARTITION BY {source}) = 1)
+        SELECT '{table}' AS table_name, {key} AS lost_key, facts,
+               CASE WHEN source_id IS NOT NULL THEN 'restored' WHEN {key} IN (SELECT {key} FROM pairs) THEN 'ambiguous'
+                    ELSE 'unmatched' END AS status,
+               source_id, {first_name if kind == "courier" else "NULL::VARCHAR"} AS name
+        FROM (SELECT {key}, count(*) AS facts FROM lost GROUP BY ALL) LEFT JOIN sure USING ({key}))"""
+
+
+RESTORE_DIMENSION_ROWS = " UNION ALL ".join(
+    [_restored("dm_orders", "order"), _restored("dm_deliveries", "delivery"), _restored("dm_couriers", "courier")]
+)
+
+
+def _refused_by_staging(job: str, table: str, rejected: str) -> str:
+    is_marker = "http_status IS NOT DISTINCT FROM 400" if table == "delivery_pages" else "false"
+    return f"""
+        SELECT '{job}' AS job, 'unusable_page' AS reason FROM {sized_pages(table)} WHERE size IS NULL AND NOT {is_marker}
+        UNION ALL SELECT '{job}', 'after_end' FROM {sized_pages(table)} p WHERE size > 0 AND {_after_end(table, "p")}
+        UNION ALL SELECT '{job}', 'bad_value' FROM (FROM {objects(table)} {rejected}) o WHERE NOT {_after_end(table, "o")}"""
+
+
+_REJECTED_COURIERS = f"""WHERE length(item ->> '_id') > 30
+    AND page_offset + pos >= coalesce({saved_cursor("stg_couriers", "last_courier_id")}, 0)"""
+_REJECTED_DELIVERIES = f"SEMI JOIN {UNFIT_DELIVERY_FIELDS} USING (page_id, pos)"
+
+# The counts of the quarantine's summary for the two staging jobs.
+STAGING_REFUSALS = f"""
+SELECT job, reason, count(*) AS refused FROM (
+    {_refused_by_staging("stage_couriers", "courier_pages", _REJECTED_COURIERS)}
+    UNION ALL {_refused_by_staging("stage_deliveries", "delivery_pages", _REJECTED_DELIVERIES)}
+    UNION ALL SELECT 'stage_deliveries', 'outside_window' FROM {_READ_RECORDS}
+    WHERE (order_ts >= {_WINDOW_START} AND order_ts < TIMESTAMP '2024-03-31') IS NOT TRUE)
+GROUP BY ALL"""

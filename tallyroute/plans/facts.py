@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroute.operators.bloom import narrow_to
 from tallyroute.operators.constraints import colliding_keys, missing_values, orphans, require_none
 from tallyroute.operators.joins import HotKeys, lookup
 from tallyroute.plans.dimensions import (
@@ -17,12 +16,13 @@ from tallyroute.plans.dimensions import (
     ORDERS,
     Dimension,
     extend_dimension,
+    find_keys,
     id_pairs,
     load_dimension,
 )
 from tallyroute.plans.loads import Load, Pending, take_pending
-from tallyroute.runtime import materialize_with, run_together
-from tallyroute.schemas import DELIVERY_RECORD, FACT_VALUES, FCT_DELIVERIES
+from tallyroute.runtime import materialize, materialize_with, run_together
+from tallyroute.schemas import DELIVERY_RECORD, FACT_VALUES, FCT_DELIVERIES, QUARANTINE, TableSpec
 from tallyroute.warehouse.cursors import LOAD_FACTS
 from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch, Written
@@ -56,23 +56,31 @@ def merge_orders(records: DataFrame) -> DataFrame:
     return merged.selectExpr("* EXCEPT (least, greatest)", "least.*", "least <> greatest AS conflicting")
 
 
-def flag_loaded(warehouse: Warehouse, order_keys: DataFrame) -> DataFrame:
-    """Add to a map of order keys whether the fact has each order ``loaded``."""
-    in_fact = warehouse.read(FCT_DELIVERIES).selectExpr("order_id_dwh", "true AS loaded")
-    return order_keys.join(narrow_to(in_fact, order_keys, "order_id_dwh"), "order_id_dwh", "left")
+def facts_since(warehouse: Warehouse, order_keys: DataFrame) -> DataFrame:
+    """The facts from the lowest of some order keys on. Keys rise with time, so a day's orders need few of them."""
+    lowest = order_keys.agg(F.min(ORDERS.key)).first()[0]
+    return warehouse.existing(FCT_DELIVERIES).read_above({ORDERS.key: 2**63 - 1 if lowest is None else lowest - 1})
+
+
+def flag_loaded(warehouse: Warehouse, order_keys: DataFrame, *details: str) -> DataFrame:
+    """Add to a map of order keys whether the fact has each order ``loaded``, and SQL expressions over that fact."""
+    in_fact = facts_since(warehouse, order_keys).selectExpr(ORDERS.key, "true AS loaded", *details)
+    return order_keys.join(in_fact, ORDERS.key, "left")
 
 
 def loaded_orders(warehouse: Warehouse, among: DataFrame | None = None) -> DataFrame:
     """The distinct source ids of the orders in the fact: all of them, or those ``among`` some staged rows."""
-    known = id_pairs(warehouse, ORDERS)
-    if among is not None:
-        known = narrow_to(known, among, "order_id").join(among.select("order_id").distinct(), "order_id")
-    return known.join(warehouse.read(FCT_DELIVERIES), "order_id_dwh").select("order_id").distinct()
+    if among is None:
+        known, facts = id_pairs(warehouse, ORDERS), warehouse.read(FCT_DELIVERIES)
+    else:
+        known = materialize(find_keys(warehouse, ORDERS, among.select("order_id").distinct(), "inner"))
+        facts = facts_since(warehouse, known)
+    return known.join(facts, ORDERS.key).select("order_id").distinct()
 
 
 def judge_orders(warehouse: Warehouse, batch: DataFrame, keys: KeyMaps) -> DataFrame:
     """The batch at the fact's grain with surrogate keys, and the ``reason`` if an order is not to be loaded."""
-    records, hot_keys = distinct_records(batch), HotKeys(batch)
+    records, hot_keys = distinct_records(batch), HotKeys(batch, ["courier_id"], ["delivery_id"])
     for dimension in (COURIERS, DELIVERIES):
         records = lookup(records, keys[dimension], [dimension.staged_id], hot_keys=hot_keys).drop(dimension.staged_id)
     reason = """CASE WHEN order_id IS NULL THEN 'null_order'
@@ -85,10 +93,12 @@ def judge_orders(warehouse: Warehouse, batch: DataFrame, keys: KeyMaps) -> DataF
 
 def load_star(warehouse: Warehouse, run_date: date) -> list[Load]:
     """Load the three dimensions side by side, and then the fact, each from its own cursor."""
-    workflows = (*(dimension.workflow for dimension in DIMENSIONS), LOAD_FACTS)
-    *batches, fact_batch = run_together(
-        warehouse.spark, *(partial(take_pending, warehouse, workflow, run_date) for workflow in workflows)
+    (*batches, fact_batch), courier_batches = run_together(
+        warehouse.spark,
+        partial(take_pending, warehouse, [ORDERS.workflow, DELIVERIES.workflow, LOAD_FACTS], run_date),
+        partial(take_pending, warehouse, [COURIERS.workflow], run_date),
     )
+    batches += courier_batches
     jobs = (
         partial(load_dimension, warehouse, dimension, batch, also_resolve=fact_batch.rows)
         for dimension, batch in zip(DIMENSIONS, batches)
@@ -117,8 +127,10 @@ def load_facts(warehouse: Warehouse, batch: Pending, keys: KeyMaps) -> Load:
 
     def quarantine() -> None:
         refused = rows_of_orders(batch.rows, orders.where("reason <> 'already_loaded'"))
-        mark = f"{batch.size} rows up to {batch.next_cursor}"
-        warehouse.quarantine(LOAD_FACTS.key, refused, Batch(LOAD_FACTS.key, mark))
+        start = f"after {warehouse.saved_cursor(LOAD_FACTS)}: "
+        is_retry = warehouse.table(QUARANTINE).manifest.marks.get(LOAD_FACTS.key, "").startswith(start)
+        mark = f"{start}{batch.size} rows up to {batch.next_cursor}"
+        warehouse.quarantine(LOAD_FACTS.key, refused, Batch(LOAD_FACTS.key, mark), may_overlap=is_retry)
 
     added, _ = run_together(warehouse.spark, append, quarantine)
     return Load(LOAD_FACTS, *added, batch.next_cursor, {reason: seen[reason] for reason in reasons})
@@ -136,20 +148,28 @@ def check_facts(warehouse: Warehouse, facts: DataFrame, lowest_keys: dict[str, i
     Keys rise with time, so the lowest keys of the new facts let the scans skip older files.
     """
 
-    def recent(rows: DataFrame, key: str) -> DataFrame:
-        return rows.where(f"{key} >= {lowest_keys[key]}")
+    def recent(spec: TableSpec, key: str) -> DataFrame:
+        return warehouse.existing(spec).read_above({key: lowest_keys[key] - 1})
 
     keys = facts.select(*lowest_keys)
     violations = {
         "null order key": missing_values(keys, [ORDERS.key]),
-        "repeated order key": colliding_keys(keys, recent(warehouse.read(FCT_DELIVERIES), ORDERS.key), ORDERS.key),
+        "repeated order key": colliding_keys(keys, recent(FCT_DELIVERIES, ORDERS.key), ORDERS.key),
     }
     for dimension in DIMENSIONS:
-        parent = recent(warehouse.read(dimension.spec), dimension.key)
+        parent = recent(dimension.spec, dimension.key)
         violations[f"unknown {dimension.key}"] = orphans(keys, parent, dimension.key)
     require_none(FCT_DELIVERIES.full_name, violations)
 
 
+def append_facts(warehouse: Warehouse, facts: DataFrame) -> Written:
+    """Append facts that have their three keys, unless any of them breaks a key constraint."""
+    lowest = {dimension.key: f"nvl(min({dimension.key}), 0)" for dimension in DIMENSIONS}
+    facts, lowest_keys = materialize_with(facts.select(*FCT_DELIVERIES.columns), **lowest)
+    check_facts(warehouse, facts, lowest_keys)
+    return warehouse.table(FCT_DELIVERIES).append(facts)
+
+
 def append_orders(warehouse: Warehouse, orders: DataFrame) -> Written:
     """Append orders that have a courier key but still carry source ids for order and delivery.
 
@@ -160,4 +180,4 @@ def append_orders(warehouse: Warehouse, orders: DataFrame) -> Written:
     (_, order_keys), (_, delivery_keys) = run_together(warehouse.spark, *jobs)
     values = orders.selectExpr("order_id", "delivery_id", "courier_id_dwh", *FACT_VALUES)
     facts = lookup(values, delivery_keys, ["delivery_id"]).join(order_keys, "order_id")
-    return warehouse.table(FCT_DELIVERIES).append(facts)
+    return append_facts(warehouse, facts)

@@ -9,12 +9,17 @@ from tallyroute.functions.times import micros_between, time_literal
 from tallyroute.operators.joins import HotKeys, lookup
 from tallyroute.plans.dimensions import COURIERS, with_keys
 from tallyroute.plans.facts import append_orders, distinct_records, loaded_orders, merge_orders, rows_of_orders
+from tallyroute.plans.ledger import dated
 from tallyroute.runtime import materialize, materialize_with, run_together
-from tallyroute.schemas import DELIVERY_RECORD, QUARANTINE, STG_DELIVERIES
+from tallyroute.schemas import COURIER_MONTH_KEY, DELIVERY_RECORD, QUARANTINE, STG_DELIVERIES, TableSpec
 from tallyroute.warehouse.cursors import LOAD_FACTS
 from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch, Written
 
+LATE_ROWS = "late_rows"
+# Late orders whose courier-month has not been published since they were loaded.
+UNSETTLED_ORDERS = TableSpec("ops", "unsettled_orders", {"order_id": "string", **COURIER_MONTH_KEY})
+
 
 def classify_arrivals(warehouse: Warehouse, staged: DataFrame, run_date: date) -> DataFrame:
     """Give each staged row a ``status``, and the late ones their distance from the cursor.
@@ -35,19 +40,18 @@ def classify_arrivals(warehouse: Warehouse, staged: DataFrame, run_date: date) -
     )
 
 
-def report_late_rows(warehouse: Warehouse, run_date: date) -> int:
-    """Quarantine and count the late rows staged since the last report, or at first since the cursor's day."""
-    cursor = warehouse.cursor(LOAD_FACTS, run_date)
-    last_seen = warehouse.table(QUARANTINE).manifest.marks.get("late_rows")
-    unreported = f"id > {last_seen}" if last_seen else f"load_date >= DATE'{cursor.date()}'"
-    passed = warehouse.read(STG_DELIVERIES).where(f"{unreported} AND order_ts <= {time_literal(cursor)}")
-    suspects, last_id = run_together(
-        warehouse.spark,
-        lambda: materialize(passed.selectExpr("id", *DELIVERY_RECORD, "'late' AS reason")),
-        lambda: warehouse.largest_key(STG_DELIVERIES),
-    )
-    late = lookup(suspects, loaded_orders(warehouse, among=suspects), ["order_id"], "left_anti")
-    return warehouse.quarantine("late_rows", late, Batch("late_rows", str(last_id)))
+def report_late_rows(warehouse: Warehouse, run_date: date, star: Warehouse) -> int:
+    """Quarantine and count the late rows staged since the last report; a first report covers all of staging.
+
+    ``star`` is the warehouse as it was before the pending facts were loaded.
+    """
+    staging, last_seen = warehouse.existing(STG_DELIVERIES), warehouse.table(QUARANTINE).manifest.marks.get(LATE_ROWS)
+    unreported = staging.read_above({"id": int(last_seen)}) if last_seen else staging.read()
+    passed = unreported.where(f"order_ts <= {time_literal(warehouse.cursor(LOAD_FACTS, run_date))}")
+    suspects = passed.selectExpr("id", *DELIVERY_RECORD, "'late' AS reason")
+    loaded = materialize(loaded_orders(star, among=suspects))
+    late = lookup(suspects, loaded, ["order_id"], "left_anti", spread_by=["id"])
+    return warehouse.quarantine(LATE_ROWS, late, Batch(LATE_ROWS, str(warehouse.largest_key(STG_DELIVERIES))))
 
 
 def late_rows(warehouse: Warehouse, run_date: date) -> DataFrame:
@@ -64,17 +68,22 @@ def merge_late_orders(warehouse: Warehouse, late: DataFrame) -> DataFrame:
 
 
 def load_late_facts(warehouse: Warehouse, run_date: date) -> Written:
-    """Append the late orders to the star and quarantine the conflicting ones. No cursor moves."""
+    """Append the late orders to the star and quarantine the conflicting ones. No cursor moves.
+
+    The orders are first noted in UNSETTLED_ORDERS, so that their months get published whenever a run stops.
+    """
     late = materialize(late_rows(warehouse, run_date))
     orders, seen = materialize_with(
         merge_late_orders(warehouse, late), conflicts="bit_xor(if(conflicting, xxhash64(order_id, records), 0))"
     )
+    accepted = orders.where("NOT conflicting")
+    warehouse.table(UNSETTLED_ORDERS).append(dated(accepted))
     conflicting = orders.where("conflicting").selectExpr("order_id", "'conflicting_order' AS reason")
-    # Unsettled conflicts turn up on every run; their digest keeps an unchanged set from being stored twice.
+    # Unsettled conflicts turn up on every run.
     batch = Batch("late_orders", f"conflicts {seen['conflicts']}")
     added, _ = run_together(
         warehouse.spark,
-        lambda: append_orders(warehouse, orders.where("NOT conflicting")),
-        lambda: warehouse.quarantine(batch.writer, rows_of_orders(late, conflicting), batch),
+        lambda: append_orders(warehouse, accepted),
+        lambda: warehouse.quarantine(batch.writer, rows_of_orders(late, conflicting), batch, may_overlap=True),
     )
     return added

@@ -5,13 +5,12 @@ repeated without adding anything, so a stop between the two costs only a rerun.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyroute.functions.times import period_of, time_literal
 from tallyroute.runtime import materialize_with
 from tallyroute.schemas import DELIVERY_RECORD, STG_COURIERS, STG_DELIVERIES
 from tallyroute.warehouse.cursors import (
@@ -23,7 +22,7 @@ from tallyroute.warehouse.cursors import (
     Workflow,
 )
 from tallyroute.warehouse.layers import Warehouse
-from tallyroute.warehouse.tables import periods_from
+from tallyroute.warehouse.tables import exceeds
 
 logger = logging.getLogger(__name__)
 
@@ -70,23 +69,34 @@ class Pending:
 
 def pending_rows(warehouse: Warehouse, workflow: Workflow, run_date: date) -> DataFrame:
     """The staged rows strictly past a star workflow's cursor. A null time is never past it."""
-    column, cursor = TRACKED_COLUMNS[workflow], warehouse.cursor(workflow, run_date)
-    if not workflow.tracks_time:
-        return warehouse.read(STG_COURIERS).where(f"{column} > {cursor}")
-    months = periods_from(period_of(cursor)) if column == "order_ts" else None
-    return warehouse.read(STG_DELIVERIES, months).where(f"{column} > {time_literal(cursor)}")
-
-
-def take_pending(warehouse: Warehouse, workflow: Workflow, run_date: date) -> Pending:
-    """Search staging once and store the workflow's batch, which a load reads several times."""
-    columns = BATCH_COLUMNS[workflow]
-    rows, seen = materialize_with(
-        pending_rows(warehouse, workflow, run_date).selectExpr(*columns),
-        next_cursor=f"max({TRACKED_COLUMNS[workflow]})",
-        size="count(*)",
-        without_id=f"count_if({columns[0]} IS NULL)",
-    )
-    return Pending(rows, **seen)
+    return _past_any_cursor(warehouse, [workflow], run_date)
+
+
+def _past_any_cursor(warehouse: Warehouse, workflows: Sequence[Workflow], run_date: date) -> DataFrame:
+    bounds = {}
+    for workflow in workflows:
+        column, cursor = TRACKED_COLUMNS[workflow], warehouse.cursor(workflow, run_date)
+        bounds[column] = min(cursor, bounds.get(column, cursor))
+    return warehouse.existing(STG_DELIVERIES if workflows[0].tracks_time else STG_COURIERS).read_above(bounds)
+
+
+def take_pending(warehouse: Warehouse, workflows: Sequence[Workflow], run_date: date) -> list[Pending]:
+    """Search one staging table once for the batches of several workflows, and store what their loads will read."""
+    conditions = [exceeds(TRACKED_COLUMNS[workflow], warehouse.cursor(workflow, run_date)) for workflow in workflows]
+    metrics = {}
+    for workflow, condition in zip(workflows, conditions):
+        metrics[f"{workflow.key}_cursor"] = f"max(if({condition}, {TRACKED_COLUMNS[workflow]}, NULL))"
+        metrics[f"{workflow.key}_size"] = f"count_if({condition})"
+        metrics[f"{workflow.key}_without_id"] = f"count_if({condition} AND {BATCH_COLUMNS[workflow][0]} IS NULL)"
+    columns = dict.fromkeys(column for workflow in workflows for column in BATCH_COLUMNS[workflow])
+    rows, seen = materialize_with(_past_any_cursor(warehouse, workflows, run_date).select(*columns), **metrics)
+    return [
+        Pending(
+            rows.where(condition).select(*BATCH_COLUMNS[workflow]),
+            *(seen[f"{workflow.key}_{figure}"] for figure in ("cursor", "size", "without_id")),
+        )
+        for workflow, condition in zip(workflows, conditions)
+    ]
 
 
 def commit(warehouse: Warehouse, *loads: Load, also: Mapping[Workflow, Cursor | None] | None = None) -> None:

@@ -27,8 +27,11 @@ from tallyroute.plans.history import NAME_HISTORY, name_versions
 from tallyroute.plans.late import classify_arrivals, load_late_facts
 from tallyroute.plans.ledger import build_ledger, open_facts, open_periods, publish_ledger
 from tallyroute.plans.loads import TRACKED_COLUMNS, commit, pending_rows, take_pending
+from tallyroute.plans.quarantine import recover_late_records, summarize_refusals
 from tallyroute.plans.rebuild import rebuild, replay_dimension_loads
-from tallyroute.plans.refresh import refresh
+from tallyroute.plans.refresh import Refresh, refresh
+from tallyroute.plans.restore import restore_dimensions
+from tallyroute.plans.settle import settle
 from tallyroute.plans.setup import create_tables, describe_tables
 from tallyroute.plans.staging import stage_courier_pages, stage_delivery_pages
 from tallyroute.runtime import scratch_path
@@ -74,8 +77,8 @@ def stage_deliveries(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
 
 def _load_one_dimension(spark: SparkSession, data_dir: str, dimension: Dimension, run_date: date) -> DataFrame:
     warehouse = Warehouse.scratch(spark, copy_of=data_dir)
-    batch = take_pending(warehouse, dimension.workflow, run_date)
-    load, _ = load_dimension(warehouse, dimension, batch, consult_fact=False)
+    [batch] = take_pending(warehouse, [dimension.workflow], run_date)
+    load, _ = load_dimension(warehouse, dimension, batch, consult_fact=dimension is ORDERS)
     commit(warehouse, load)
     saved = cursor_literal(warehouse.reopen().cursor(dimension.workflow, run_date))
     return load.rows.selectExpr(dimension.source_id, dimension.key, *dimension.attributes, f"{saved} AS saved_cursor")
@@ -119,20 +122,57 @@ def replace_trailing_months(spark: SparkSession, data_dir: str, run_date: date =
     return warehouse.read(COURIER_LEDGER).selectExpr(kept_id, "* EXCEPT (id)")
 
 
-def _mart_with_source_ids(warehouse: Warehouse, periods: range | None = None) -> DataFrame:
+def _with_courier_source_ids(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
     couriers = warehouse.read(DM_COURIERS).selectExpr("courier_id_dwh AS courier_id", "courier_id_source")
-    return warehouse.read(COURIER_LEDGER, periods).join(couriers, "courier_id", "left")
+    return mart.join(couriers, "courier_id", "left")
+
+
+def _mart_with_source_ids(warehouse: Warehouse) -> DataFrame:
+    return _with_courier_source_ids(warehouse, warehouse.read(COURIER_LEDGER))
+
+
+def _by_kept_key(warehouse: Warehouse, daily: Refresh, mart: DataFrame, *columns: str) -> DataFrame:
+    """Mart rows by their courier's source id, and by its key unless the daily run has just issued that."""
+    new_couriers = daily.loads[LOAD_COURIERS.key].rows.selectExpr("courier_id_dwh AS courier_id", "true AS is_new")
+    return (
+        _with_courier_source_ids(warehouse, mart)
+        .join(new_couriers, "courier_id", "left")
+        .selectExpr("if(is_new, NULL, courier_id) AS kept_key", "courier_id_source", *columns)
+    )
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Run the daily pass from pages to ledger and show the open months; new couriers show no key."""
     warehouse = Warehouse.scratch(spark, copy_of=data_dir)
-    new_couriers = refresh(warehouse, run_date).loads[LOAD_COURIERS.key].rows
-    return (
-        _mart_with_source_ids(warehouse, open_periods(run_date))
-        .join(new_couriers.selectExpr("courier_id_dwh AS courier_id", "true AS is_new"), "courier_id", "left")
-        .selectExpr("if(is_new, NULL, courier_id) AS kept_key", "courier_id_source", *LEDGER_FIGURES)
-    )
+    daily = refresh(warehouse, run_date)
+    return _by_kept_key(warehouse, daily, warehouse.read(COURIER_LEDGER, open_periods(run_date)), *LEDGER_FIGURES)
+
+
+def summarize_quarantine(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Count what a daily run refuses, by job and reason, with the money that it leaves unsettled."""
+    warehouse = Warehouse.scratch(spark, copy_of=data_dir)
+    refresh(warehouse, run_date)
+    return summarize_refusals(warehouse)
+
+
+def stage_late_records(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Stage the delivery pages, then recover the records that were too old for the cursor, and show those."""
+    warehouse = Warehouse.scratch(spark, copy_of=data_dir)
+    commit(warehouse, stage_delivery_pages(warehouse, warehouse.read(DELIVERY_PAGES), run_date))
+    return recover_late_records(warehouse, run_date).rows.select("page_id", "pos", "id", *DELIVERY_RECORD)
+
+
+def restore_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore lost dimension rows from staging, and show what became of each key that only facts still hold."""
+    return restore_dimensions(Warehouse.scratch(spark, copy_of=data_dir))
+
+
+def settle_late_orders(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Pay the orders that the daily run leaves behind, and show each courier-month that they change."""
+    warehouse = Warehouse.scratch(spark, copy_of=data_dir)
+    name, year, month, *figures = LEDGER_FIGURES
+    daily, settled = settle(warehouse, run_date)
+    return _by_kept_key(warehouse, daily, settled, name, year, month, "late_orders", "reward_before", *figures)
 
 
 def first_warehouse_load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -19,20 +19,31 @@ from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch
 
 _COMPLETE = "order_id IS NOT NULL AND order_ts IS NOT NULL"
+_STARTED = Batch("rebuild", "started")
 
 
 def _create_empty_star(warehouse: Warehouse) -> None:
-    specs = (FCT_DELIVERIES, *(dimension.spec for dimension in DIMENSIONS))
-    if filled := [spec.full_name for spec in specs if warehouse.table(spec).manifest.parts]:
-        raise ValueError(f"a rebuild issues new keys and needs an empty star, but found {', '.join(filled)}")
+    """A star must be empty, or be what a rebuild left that stopped before it saved its cursors."""
+    fact = warehouse.table(FCT_DELIVERIES)
+    tables = (fact, *(warehouse.table(dimension.spec) for dimension in DIMENSIONS))
+    filled = [table for table in tables if table.manifest.parts]
+    if filled and not (_STARTED.writer in fact.manifest.marks and _has_no_star_cursor(warehouse)):
+        names = ", ".join(table.spec.full_name for table in filled)
+        raise ValueError(f"a rebuild issues new keys and needs an empty star, but found {names}")
+    for table in dict.fromkeys((fact, *filled)):
+        table.clear(_STARTED)
     create_tables(warehouse)
 
 
+def _has_no_star_cursor(warehouse: Warehouse) -> bool:
+    return all(warehouse.saved_cursor(workflow) is None for workflow in TRACKED_COLUMNS)
+
+
 def rebuild(warehouse: Warehouse, staged: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> None:
     """Fill an empty star and the mart from all staged deliveries and couriers, late rows included.
 
     Incomplete rows and conflicting orders are quarantined. The star's cursors are left at the end of
-    staging, so that daily runs can carry on from there.
+    staging, so that daily runs can carry on from there. A rebuild that stopped starts afresh when it is run again.
     """
     _create_empty_star(warehouse)
     extend_dimension(warehouse, COURIERS, couriers)

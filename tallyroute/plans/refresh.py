@@ -1,10 +1,11 @@
 """The daily run: feed pages to staging, dimensions, fact and published ledger."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyroute.functions.payout import STANDARD_TARIFF, Tariff
 from tallyroute.operators.constraints import ConstraintError
@@ -14,11 +15,12 @@ from tallyroute.plans.late import load_late_facts, report_late_rows
 from tallyroute.plans.ledger import MONTHS_BACK, publish_ledger
 from tallyroute.plans.loads import Load, commit
 from tallyroute.plans.setup import create_tables
-from tallyroute.plans.staging import stage_courier_pages, stage_delivery_pages
+from tallyroute.plans.staging import StagingLoad, stage_courier_pages, stage_delivery_pages
 from tallyroute.runtime import run_together
-from tallyroute.schemas import COURIER_PAGES, DELIVERY_PAGES, FCT_DELIVERIES, TableSpec
+from tallyroute.schemas import COURIER_PAGES, DELIVERY_PAGES, DM_ORDERS, FCT_DELIVERIES, TableSpec
 from tallyroute.warehouse.cursors import READ_COURIER_PAGES, READ_DELIVERY_PAGES, Workflow
 from tallyroute.warehouse.layers import Warehouse
+from tallyroute.warehouse.tables import Written
 
 logger = logging.getLogger(__name__)
 
@@ -33,16 +35,21 @@ class Refresh:
 
 
 def stage_new_pages(warehouse: Warehouse, landed: Warehouse, run_date: date) -> list[Load]:
-    """Stage both feeds side by side from the pages that earlier passes were not done with."""
+    """Stage both feeds side by side from the pages that earlier passes have not read."""
 
-    def new_pages(spec: TableSpec, reading: Workflow) -> DataFrame:
-        done = warehouse.saved_cursor(reading)
-        return landed.read(spec) if done is None else landed.read(spec).where(f"page_id > {done}")
+    def stage(load: Callable[..., StagingLoad], spec: TableSpec, reading: Workflow) -> StagingLoad:
+        table, done = landed.existing(spec), warehouse.saved_cursor(reading)
+        if done is None:
+            return load(warehouse, table.read(), run_date)
+        pages = table.read_above({"page_id": done})
+        first_fetch = pages.agg(F.min("fetch_id")).first()[0]
+        fetches = pages if first_fetch is None else table.read_above({"fetch_id": first_fetch - 1})
+        return load(warehouse, pages, run_date, fetches)
 
     couriers, deliveries = run_together(
         warehouse.spark,
-        lambda: stage_courier_pages(warehouse, new_pages(COURIER_PAGES, READ_COURIER_PAGES), run_date),
-        lambda: stage_delivery_pages(warehouse, new_pages(DELIVERY_PAGES, READ_DELIVERY_PAGES), run_date),
+        lambda: stage(stage_courier_pages, COURIER_PAGES, READ_COURIER_PAGES),
+        lambda: stage(stage_delivery_pages, DELIVERY_PAGES, READ_DELIVERY_PAGES),
     )
     read = {READ_COURIER_PAGES: couriers.done_with_page, READ_DELIVERY_PAGES: deliveries.done_with_page}
     commit(warehouse, couriers, deliveries, also=read)
@@ -73,14 +80,17 @@ def refresh(
     staged = stage_new_pages(warehouse, landed or warehouse, run_date)
     if strict and (blockers := gate_pending_facts(warehouse, run_date).blockers):
         raise ConstraintError(FCT_DELIVERIES.full_name, blockers)
-    star = load_star(warehouse, run_date)
-    if load_late:
-        logger.info("loaded %d late orders", load_late_facts(warehouse, run_date).count)
-    late_rows, published = run_together(
-        warehouse.spark,
-        lambda: report_late_rows(warehouse, run_date),
-        lambda: publish_ledger(warehouse, run_date, months_back, tariff),
+
+    def load_and_publish() -> tuple[list[Load], Written]:
+        loads = load_star(warehouse, run_date)
+        if load_late:
+            logger.info("loaded %d late orders", load_late_facts(warehouse, run_date).count)
+        return loads, publish_ledger(warehouse, run_date, months_back, tariff)
+
+    before = warehouse.snapshot(DM_ORDERS, FCT_DELIVERIES)
+    late_rows, (star, published) = run_together(
+        warehouse.spark, lambda: report_late_rows(warehouse, run_date, before), load_and_publish
     )
     commit(warehouse, *star)
-    logger.info("published %d ledger rows; %d late rows were not loaded", published.count, late_rows)
+    logger.info("published %d ledger rows; %d rows came late", published.count, late_rows)
     return Refresh({load.workflow.key: load for load in (*staged, *star)}, late_rows, published.count)

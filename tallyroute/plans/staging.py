@@ -1,7 +1,8 @@
 """Landed feed pages to the staging tables. Whatever is not staged is quarantined with a reason."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyroute.functions.times import midnight, time_literal
 from tallyroute.operators.numbering import number_rows
 from tallyroute.plans.loads import Load
 from tallyroute.runtime import observe, run_together
+from tallyroute.schemas import EARLY_DELIVERIES, QUARANTINE, STG_DELIVERIES, TableSpec
 from tallyroute.sources.feeds import COURIER_FEED, DELIVERY_FEED, Feed
 from tallyroute.sources.pages import decode_pages, flag_pages_after_end
 from tallyroute.warehouse.cursors import LOAD_COURIERS, STAGE_COURIERS, STAGE_DELIVERIES, Workflow
@@ -24,59 +26,120 @@ class StagingLoad(Load):
     done_with_page: int | None = None
 
 
-def stage_courier_pages(warehouse: Warehouse, pages: DataFrame, run_date: date) -> StagingLoad:
-    """Append the couriers from the saved feed offset on. The cursor becomes the next offset to ask for."""
+def stage_courier_pages(
+    warehouse: Warehouse, pages: DataFrame, run_date: date, fetches: DataFrame | None = None
+) -> StagingLoad:
+    """Append the couriers from the saved feed offset on. The cursor becomes the next offset to ask for.
+
+    If ``pages`` continues fetches that began earlier, ``fetches`` has all their pages, for the end markers.
+    """
     offset = warehouse.cursor(STAGE_COURIERS, run_date)
-    unread = _decode_fetches(pages, COURIER_FEED).where(f"pos IS NULL OR page_offset + pos >= {offset}")
-    progress = {"next_cursor": "max(if(after_end, NULL, page_offset + pos + 1))", "done_with_page": "max(page_id)"}
-    return _stage(warehouse, COURIER_FEED, STAGE_COURIERS, unread, progress, run_date)
+    decoded = _decode_fetches(pages, COURIER_FEED, fetches)
+    unread = decoded.where(f"pos IS NULL OR after_end OR page_offset + pos >= {offset}")
+    next_offset = "max(if(after_end, NULL, page_offset + pos + 1))"
+    return _stage(warehouse, COURIER_FEED, STAGE_COURIERS, unread, next_offset, run_date)
 
 
-def stage_delivery_pages(warehouse: Warehouse, pages: DataFrame, run_date: date) -> StagingLoad:
+def stage_delivery_pages(
+    warehouse: Warehouse, pages: DataFrame, run_date: date, fetches: DataFrame | None = None
+) -> StagingLoad:
     """Append the records ordered from the saved time to the end of the day before ``run_date``.
 
     The window starts on a whole second, like a request to the feed, so the last second's records are
-    staged again rather than missed. The cursor becomes the latest staged order time. A page with a
-    record from beyond the window is needed again.
+    staged again rather than missed. The cursor becomes the latest staged order time. Records before the
+    window are quarantined as ``late``. Those beyond it also wait in a table of their own for a later run.
     """
     start = time_literal(warehouse.cursor(STAGE_DELIVERIES, run_date).replace(microsecond=0))
     end = time_literal(midnight(run_date))
     reason = f"coalesce(reason, if(order_ts >= {start} AND order_ts < {end}, NULL, 'outside_window'))"
-    records = _decode_fetches(pages, DELIVERY_FEED).withColumn("reason", F.expr(reason))
-    too_early = f"reason = 'outside_window' AND order_ts >= {end}"
-    progress = {
-        "next_cursor": "max(if(reason IS NULL, order_ts, NULL))",
-        "done_with_page": f"nvl(min(if({too_early}, page_id - 1, NULL)), max(page_id))",
-    }
-    return _stage(warehouse, DELIVERY_FEED, STAGE_DELIVERIES, records, progress, run_date)
+    records = _decode_fetches(pages, DELIVERY_FEED, fetches).withColumns(
+        {"late": F.expr(f"reason IS NULL AND order_ts < least({start}, {end})"), "reason": F.expr(reason)}
+    )
+    due = None
+    if (staged := _progress(warehouse, STG_DELIVERIES, STAGE_DELIVERIES)).run_date:
+        last_moment = midnight(staged.run_date) - timedelta(microseconds=1)
+        waiting = warehouse.table(EARLY_DELIVERIES).read_above({"order_ts": last_moment})
+        due = waiting.where(f"order_ts < {end} AND page_id <= {staged.page}").orderBy("page_id", "pos")
+    next_time, is_early = "max(if(reason IS NULL, order_ts, NULL))", f"reason = 'outside_window' AND order_ts >= {end}"
+    return _stage(warehouse, DELIVERY_FEED, STAGE_DELIVERIES, records, next_time, run_date, is_early, due)
+
+
+class _Progress(NamedTuple):
+    """The last page and run date whose records a table has. It is published together with them."""
+
+    page: int = -(2**63) + 1
+    run_date: date | None = None
+
 
+def _progress(warehouse: Warehouse, spec: TableSpec, workflow: Workflow) -> _Progress:
+    if mark := warehouse.table(spec).manifest.marks.get(f"{workflow.key} pages"):
+        page, day = mark.split()
+        return _Progress(int(page), date.fromisoformat(day))
+    return _Progress()
 
-def _decode_fetches(pages: DataFrame, feed: Feed) -> DataFrame:
+
+def _decode_fetches(pages: DataFrame, feed: Feed, fetches: DataFrame | None) -> DataFrame:
     """Decoded rows in (page_id, pos) order. Sorting whole pages first also spreads the parsing."""
     responses = pages.select("page_id", "fetch_id", "page_offset", "http_status", "body")
-    decoded = decode_pages(flag_pages_after_end(responses, feed).orderBy("page_id"), feed)
-    return decoded.withColumn("reason", F.expr("if(after_end, 'after_end_marker', reason)"))
+    flagged = flag_pages_after_end(responses, feed, pages if fetches is None else fetches)
+    decoded = decode_pages(flagged.orderBy("page_id"), feed)
+    return decoded.withColumn("reason", F.expr("if(after_end AND pos IS NOT NULL, 'after_end_marker', reason)"))
 
 
 def _stage(
-    warehouse: Warehouse, feed: Feed, workflow: Workflow, decoded: DataFrame, progress: dict[str, str], run_date: date
+    warehouse: Warehouse,
+    feed: Feed,
+    workflow: Workflow,
+    decoded: DataFrame,
+    next_cursor: str,
+    run_date: date,
+    is_early: str = "false",
+    due: DataFrame | None = None,
 ) -> StagingLoad:
-    """Store decoded rows. ``progress`` holds the SQL aggregates that say how far the load has got."""
+    """Store decoded rows, after the waiting ones that are ``due``. ``next_cursor`` and ``is_early`` are SQL.
+
+    Each table takes only the pages beyond its own progress, so a rerun repeats nothing even if more have landed.
+    """
+    rows = decoded.withColumn("waited", F.lit(False))
+    if due is not None:
+        rows = due.withColumn("waited", F.lit(True)).unionByName(rows, allowMissingColumns=True)
     observed, observation = observe(
-        decoded,
+        rows,
         {
-            **progress,
-            "last_page": "max(page_id)",
+            "next_cursor": next_cursor,
+            "last_page": "max(if(waited, NULL, page_id))",
+            "early": f"count_if({is_early})",
             "outside_window": "count_if(reason = 'outside_window')",
             "rejected": "count_if(reason <> 'outside_window')",
         },
     )
     numbered = assign_staging_ids(warehouse, feed, observed)
     seen = observation.get
-    mark = f"{warehouse.cursor(workflow, run_date)} to {seen['next_cursor']}, page {seen['last_page']}"
-    staged = store_records(warehouse, feed, numbered, run_date, Batch(workflow.key, mark))
+
+    def share_of(spec: TableSpec, condition: str) -> tuple[DataFrame, Batch]:
+        done = _progress(warehouse, spec, workflow)
+        page = done.page if seen["last_page"] is None else max(done.page, seen["last_page"])
+        batch = Batch(f"{workflow.key} pages", f"{page} {max(run_date, done.run_date or run_date)}")
+        return numbered.where(f"({condition}) AND (waited OR page_id > {done.page})").drop("waited"), batch
+
+    def stage() -> Written:
+        if seen["early"]:
+            warehouse.table(EARLY_DELIVERIES).append(*share_of(EARLY_DELIVERIES, is_early))
+        sound, batch = share_of(feed.staging, "reason IS NULL")
+        return warehouse.table(feed.staging).append(stamped(sound, run_date), batch)
+
+    def quarantine() -> None:
+        refused, batch = share_of(QUARANTINE, "reason IS NOT NULL")
+        warehouse.quarantine(workflow.key, refused.drop("id"), batch)
+
+    staged, _ = run_together(warehouse.spark, stage, quarantine)
     left_out = {reason: seen[reason] for reason in ("outside_window", "rejected")}
-    return StagingLoad(workflow, *staged, seen["next_cursor"], left_out, seen["done_with_page"])
+    return StagingLoad(workflow, *staged, seen["next_cursor"], left_out, seen["last_page"])
+
+
+def stamped(records: DataFrame, run_date: date) -> DataFrame:
+    """Records as new rows of staging."""
+    return records.selectExpr("*", f"DATE'{run_date}' AS load_date", "1L AS copies")
 
 
 def assign_staging_ids(warehouse: Warehouse, feed: Feed, decoded: DataFrame) -> DataFrame:
@@ -93,7 +156,7 @@ def assign_staging_ids(warehouse: Warehouse, feed: Feed, decoded: DataFrame) ->
 
 def store_records(warehouse: Warehouse, feed: Feed, numbered: DataFrame, run_date: date, batch: Batch) -> Written:
     """Append the sound records to staging and the others to quarantine, each at most once per batch."""
-    sound = numbered.where("reason IS NULL").selectExpr("*", f"DATE'{run_date}' AS load_date", "1L AS copies")
+    sound = stamped(numbered.where("reason IS NULL"), run_date)
     refused = numbered.where("reason IS NOT NULL").drop("id")
     staged, _ = run_together(
         warehouse.spark,

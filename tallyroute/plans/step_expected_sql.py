@@ -130,17 +130,14 @@ SELECT strftime(order_ts, '%Y-%m') AS period_label, count(*) AS orders_count,
 FROM fct_deliveries GROUP BY ALL"""
 
 UPSERT_BY_KEY = f"""
-WITH published AS (
-    FROM dm_courier_ledger QUALIFY id = max(id) OVER (PARTITION BY courier_id, settlement_year, settlement_month)),
-recomputed AS (
+WITH recomputed AS (
     SELECT courier_id_dwh AS courier_id, {loads.FIGURES} FROM {_MONTHS} LEFT JOIN dm_couriers USING (courier_id_dwh)),
-judged AS (
-    SELECT *, false AS same FROM (FROM recomputed EXCEPT SELECT * EXCLUDE (id) FROM published)
-    UNION ALL SELECT *, true FROM (FROM recomputed INTERSECT SELECT * EXCLUDE (id) FROM published)),
 merged AS (
-    SELECT p.id, j.* EXCLUDE (same), CASE WHEN p.id IS NULL THEN 'inserted' WHEN same THEN 'unchanged'
-               ELSE 'updated' END AS change
-    FROM judged j LEFT JOIN published p
-      ON p.courier_id IS NOT DISTINCT FROM j.courier_id
-     AND p.settlement_year = j.settlement_year AND p.settlement_month = j.settlement_month)
-FROM merged UNION ALL SELECT *, 'unchanged' FROM published ANTI JOIN merged USING (id)"""
+    SELECT coalesce(p.id, (SELECT coalesce(max(id), 0) FROM dm_courier_ledger) + row_number() OVER (
+               PARTITION BY p.id ORDER BY r.courier_id NULLS FIRST, r.settlement_year, r.settlement_month)) AS id, r.*
+    FROM recomputed r LEFT JOIN dm_courier_ledger p
+      ON p.courier_id IS NOT DISTINCT FROM r.courier_id
+     AND p.settlement_year = r.settlement_year AND p.settlement_month = r.settlement_month),
+changed AS (FROM merged EXCEPT FROM dm_courier_ledger)
+SELECT *, CASE WHEN id IN (SELECT id FROM dm_courier_ledger) THEN 'updated' ELSE 'inserted' END AS change FROM changed
+UNION ALL SELECT *, 'unchanged' FROM dm_courier_ledger ANTI JOIN changed USING (id)"""

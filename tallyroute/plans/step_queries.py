@@ -15,7 +15,7 @@ from tallyroute.plans.dimensions import COURIERS, DIMENSIONS, ORDERS, extend_dim
 from tallyroute.plans.facts import distinct_records, merge_orders
 from tallyroute.plans.ledger import COURIER_MONTH, MONTH
 from tallyroute.plans.loads import pending_rows
-from tallyroute.plans.upkeep import LEDGER_GRAIN, latest_published
+from tallyroute.plans.upkeep import LEDGER_GRAIN, upsert_table
 from tallyroute.schemas import (
     COURIER_LEDGER,
     COURIER_PAGES,
@@ -130,7 +130,7 @@ def couriers_after_id(spark: SparkSession, data_dir: str, run_date: date = DEFAU
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key that every staged order has, or would get if all of staging were loaded in id order."""
+    """Every staged order's key; orders that the dimension lacks get the next keys in the text order of order_id."""
     warehouse = Warehouse.scratch(spark, copy_of=data_dir)
     return extend_dimension(warehouse, ORDERS, warehouse.read(STG_DELIVERIES), order=["order_id"]).keys
 
@@ -228,8 +228,8 @@ def period_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart as it would be with all recomputed months merged in; rows that exist keep their id."""
-    warehouse = Warehouse(spark, data_dir)
-    published = latest_published(warehouse.read(COURIER_LEDGER)).select(*COURIER_LEDGER.columns)
+    """Merge all recomputed months into the mart and read it back; existing rows, repeats too, keep their id."""
+    warehouse = Warehouse.scratch(spark, copy_of=data_dir)
     recomputed = ledger.build_ledger(warehouse.read(FCT_DELIVERIES), warehouse.read(DM_COURIERS))
-    return upsert(published, recomputed, LEDGER_GRAIN)
+    changes = upsert_table(warehouse, COURIER_LEDGER, recomputed, LEDGER_GRAIN)
+    return warehouse.read(COURIER_LEDGER).join(changes, "id")

@@ -1,6 +1,6 @@
 """Jobs that clean or correct stored tables. Each publishes in one step, and a second run changes nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ from tallyroute.schemas import (
     FCT_DELIVERIES,
     STG_COURIERS,
     STG_DELIVERIES,
+    TableSpec,
 )
 from tallyroute.warehouse.layers import Warehouse
 
@@ -45,7 +46,8 @@ def compact_deliveries(warehouse: Warehouse) -> None:
     firsts = [f"min_by({name}, id) AS {name}" for name in ("load_date", "page_id", "pos")]
     aggregates = map(F.expr, ("min(id) AS id", *firsts, "sum(nvl(copies, 1)) AS copies"))
     compacted = warehouse.read(STG_DELIVERIES).groupBy(*DELIVERY_RECORD).agg(*aggregates)
-    warehouse.table(STG_DELIVERIES).replace(compacted)
+    staging = warehouse.table(STG_DELIVERIES)
+    staging.replace(staging.rebalance(compacted))
 
 
 def latest_published(mart: DataFrame) -> DataFrame:
@@ -69,6 +71,19 @@ def dedupe_mart(warehouse: Warehouse) -> DataFrame:
     return latest.select("id", "removed_rows", "removed_reward_sum")
 
 
+def upsert_table(warehouse: Warehouse, spec: TableSpec, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge ``updates``, one row per key, into a stored table whose first column is its id, and publish it.
+
+    Rows that exist keep their id, and new ones are numbered after the largest. No row is removed: if the
+    table holds a key several times, each of those rows is updated. Returns each id with its ``change``.
+    """
+    merged = upsert(warehouse.read(spec), updates, keys)
+    numbered = number_unkeyed_rows(merged, spec.key, "place", order=keys)
+    keyed = numbered.withColumn(spec.key, F.expr(f"coalesce({spec.key}, {warehouse.largest_key(spec)} + place)"))
+    warehouse.table(spec).replace(keyed)
+    return keyed.select(spec.key, "change")
+
+
 def upsert_couriers(warehouse: Warehouse) -> DataFrame:
     """Give every courier its latest staged name and add the new ones. Existing keys never change.
 
@@ -108,7 +123,7 @@ def update_facts(warehouse: Warehouse, changes: DataFrame, assignments: Mapping[
         .join(marked, "order_id_dwh", "left")
         .withColumns({name: F.expr(f"if(changed, {value}, {name})") for name, value in assignments.items()})
     )
-    return FactUpdate(changes, table.replace(updated, periods).rows)
+    return FactUpdate(changes, table.replace(table.rebalance(updated), periods).rows)
 
 
 def merge_corrections(warehouse: Warehouse) -> FactUpdate:

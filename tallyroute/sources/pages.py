@@ -8,6 +8,8 @@ from tallyroute.sources.feeds import Feed
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)(-?\d[\d.eE+-]*+)'
 
 
 def parse_pages(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -16,17 +18,30 @@ def parse_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     Fields bind by exact name, and an element that is no object is null. ``records`` itself is null
     unless the status is 200 and the body a valid JSON array.
 
-    The variant parser keeps every digit of a number, where ``from_json`` goes through a double, but
-    it refuses repeated field names; only such pages are left to ``from_json``. Both ignore text after
-    the first value, so the body is wrapped in an object whose last field proves that it ended cleanly.
+    Spark's parsers ignore text after the first value. So the body is wrapped in an array that ends with the
+    body's own checksum, which stands second only if the body is exactly one value.
+
+    The variant parser keeps every digit of a number, but refuses repeated field names. Only such pages are
+    read element by element with ``from_json``, their numbers quoted so that they do not go through a double.
     """
-    fields = ", ".join(f"`{name}`: string" for name in feed.field_names)
-    schema = f"struct<records: array<struct<{fields}>>, complete: boolean>"
-    wrapped = """if(http_status = 200, concat('{"records":', body, ',"complete":true}'), NULL)"""
-    exact = f"try_cast(try_parse_json({wrapped}) AS {schema})"
-    lenient = f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"
-    return pages.selectExpr("*", f"coalesce({exact}, {lenient}) AS parsed").selectExpr(
-        "* EXCEPT (parsed)", "if(parsed.complete, parsed.records, NULL) AS records"
+    record = f"struct<{', '.join(f'`{name}`: string' for name in feed.field_names)}>"
+    first_field, checksum = feed.field_names[0], "string(xxhash64(body))"
+
+    def wrapped(body: str) -> str:
+        return f"""concat('[', {body}, ',[{{"{first_field}":"', {checksum}, '"}}]]')"""
+
+    def elements(body: str) -> str:
+        return f"from_json({wrapped(body)}, 'array<array<string>>', {_STRICT_JSON})"
+
+    whole = f"try_cast(try_parse_json({wrapped('body')}) AS array<array<{record}>>)"
+    # With its strings emptied, the body shows which elements are objects and not texts that look like one.
+    outlines = elements(f"""regexp_replace(body, r'{_STRING}', '""')""")
+    texts = elements(f"""regexp_replace(body, r'{_NUMBER}', '$1"$2"')""")
+    one_by_one = f"""zip_with({outlines}, {texts}, (outlines, texts) -> zip_with(outlines, texts,
+        (outline, text) -> if(startswith(outline, '{{'), from_json(text, '{record}'), NULL)))"""
+    parsed = rf"if(http_status = 200 AND body RLIKE r'\A\s*\[', coalesce({whole}, {one_by_one}), NULL) AS parsed"
+    return pages.selectExpr("*", parsed).selectExpr(
+        "* EXCEPT (parsed)", f"if(get(get(parsed, 1), 0).`{first_field}` = {checksum}, get(parsed, 0), NULL) AS records"
     )
 
 
@@ -81,9 +96,9 @@ def ends_fetch(feed: Feed) -> Column:
     return F.expr(f"((http_status = 200 AND body RLIKE r'{_EMPTY_ARRAY}'){by_status}) IS TRUE")
 
 
-def flag_pages_after_end(pages: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``after_end``: whether the page lies beyond the lowest end marker of its fetch."""
-    ends = pages.where(ends_fetch(feed)).groupBy("fetch_id").agg(F.expr("min(page_offset) AS end_offset"))
+def flag_pages_after_end(pages: DataFrame, feed: Feed, fetches: DataFrame) -> DataFrame:
+    """Add ``after_end``: whether the page lies beyond the lowest end marker that ``fetches`` has for its fetch."""
+    ends = fetches.where(ends_fetch(feed)).groupBy("fetch_id").agg(F.expr("min(page_offset) AS end_offset"))
     return lookup(pages, ends, ["fetch_id"]).selectExpr(
         "* EXCEPT (end_offset)", "(page_offset > end_offset) IS TRUE AS after_end"
     )

@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroute.operators.joins import join_matching_nulls
 from tallyroute.plans.setup import create_tables
 from tallyroute.plans.staging import assign_staging_ids, store_records
+from tallyroute.runtime import materialize_with
 from tallyroute.schemas import DELIVERY_RECORD, TableSpec, month_of
 from tallyroute.sources.feeds import DELIVERY_FEED
 from tallyroute.sources.pages import decode_pages
@@ -50,6 +52,15 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def dedupe_deliveries(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Append each delivery record when it is first seen, however much later its copies come."""
-    records = first_sightings(staged, list(DELIVERY_RECORD))
-    drain(warehouse, "dedupe_deliveries", records, warehouse.table(DISTINCT_DELIVERIES).append, "update")
+    """Append each delivery record when it is first seen, however much later its copies come.
+
+    The stream keeps no state. Each batch is compared with the months of the output table that it touches.
+    """
+    table, columns = warehouse.table(DISTINCT_DELIVERIES), list(DELIVERY_RECORD)
+
+    def append_new(rows: DataFrame, batch: Batch) -> None:
+        records, seen = materialize_with(rows.distinct(), periods=f"collect_set({DISTINCT_DELIVERIES.period})")
+        new = join_matching_nulls(records, table.read(list(seen["periods"])), columns, "left_anti")
+        table.append(table.rebalance(new), batch)
+
+    drain(warehouse, "dedupe_deliveries", staged.select(columns), append_new)

@@ -4,38 +4,41 @@ from pyspark.sql import DataFrame
 
 from tallyroute.operators.joins import HotKeys, lookup
 from tallyroute.plans.dimensions import COURIERS, DELIVERIES, ORDERS, extend_dimension, with_keys
-from tallyroute.plans.facts import flag_loaded
-from tallyroute.runtime import materialize, run_together
-from tallyroute.schemas import DELIVERY_RECORD, FCT_DELIVERIES
+from tallyroute.plans.facts import append_facts, flag_loaded
+from tallyroute.runtime import materialize
+from tallyroute.schemas import DELIVERY_RECORD, FACT_VALUES
 from tallyroute.streaming.runs import drain
 from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch
 
-_REASON = """CASE WHEN order_id IS NULL THEN 'null_order'
-                  WHEN order_ts IS NULL THEN 'null_order_time'
-                  WHEN loaded OR id > first_id THEN 'already_loaded' END AS reason"""
+_LOADED_VALUES = f"xxhash64(string(struct({', '.join(FACT_VALUES)})))"
+_STAGED_VALUES = _LOADED_VALUES.replace("total_sum", "order_sum")
+_REASON = f"""CASE WHEN order_id IS NULL THEN 'null_order'
+                   WHEN order_ts IS NULL THEN 'null_order_time'
+                   WHEN {_STAGED_VALUES} <> coalesce(loaded_values, first_values) THEN 'changed_values'
+                   WHEN loaded OR id > first_id THEN 'already_loaded' END AS reason"""
 
 
 def feed_star(warehouse: Warehouse, staged: DataFrame) -> None:
     """Make each new order's first complete record its fact, however late. No cursor applies.
 
-    The stream must come in staging id order. All other rows are kept in quarantine with their reason.
+    The stream must come in staging id order. All other rows are kept in quarantine with their reason,
+    which for an extra charge or a corrected time, address or rating is 'changed_values'.
     """
 
     def load(rows: DataFrame, batch: Batch) -> None:
         complete = rows.where("order_id IS NOT NULL AND order_ts IS NOT NULL")
-        (_, order_keys), (_, delivery_keys) = run_together(
-            warehouse.spark,
-            lambda: extend_dimension(warehouse, ORDERS, complete, "min(id) AS first_id"),
-            lambda: extend_dimension(warehouse, DELIVERIES, complete),
-        )
-        judged = materialize(lookup(rows, flag_loaded(warehouse, order_keys), ["order_id"]).selectExpr("*", _REASON))
+        first_record = ("min(id) AS first_id", f"min_by({_STAGED_VALUES}, id) AS first_values")
+        order_keys = extend_dimension(warehouse, ORDERS, complete, *first_record).keys
+        orders = flag_loaded(warehouse, order_keys, f"{_LOADED_VALUES} AS loaded_values")
+        judged = materialize(lookup(rows, orders, ["order_id"]).selectExpr("*", _REASON))
         warehouse.quarantine("feed_star", judged.where("reason IS NOT NULL").select(*rows.columns, "reason"), batch)
 
         # The fact is written last, so a batch that is offered again is judged as it was the first time.
         firsts = judged.where("reason IS NULL").drop("order_id").withColumnRenamed("order_sum", "total_sum")
-        hot_keys = HotKeys(firsts)
+        hot_keys = HotKeys(firsts, ["courier_id"], ["delivery_id"])
+        delivery_keys = extend_dimension(warehouse, DELIVERIES, firsts).keys
         keyed = with_keys(warehouse, firsts, [COURIERS], hot_keys)
-        warehouse.table(FCT_DELIVERIES).append(lookup(keyed, delivery_keys, ["delivery_id"], hot_keys=hot_keys))
+        append_facts(warehouse, lookup(keyed, delivery_keys, ["delivery_id"], hot_keys=hot_keys))
 
     drain(warehouse, "feed_star", staged.select("id", *DELIVERY_RECORD), load)

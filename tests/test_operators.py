@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyroute.operators.apportion import apportion
-from tallyroute.operators.bloom import build_filter, narrow_to, probe_filter
+from tallyroute.operators.bloom import build_filter, probe_filter
 from tallyroute.operators.components import linked_groups
 from tallyroute.operators.constraints import ConstraintError, require_none
 from tallyroute.operators.joins import fits_broadcast, join_matching_nulls, lookup
-from tallyroute.operators.numbering import SHALLOW_PAGE_ROWS, number_rows, number_unkeyed_rows, page_of
+from tallyroute.operators.numbering import number_rows, number_unkeyed_rows
+from tallyroute.operators.paging import SortKey, page_of
 from tallyroute.operators.upsert import upsert
 from tallyroute.operators.windows import SlicedWindow, group_sum, next_row, previous_row, running_sum
 from tallyroute.runtime import literal_rows, temporary_settings
@@ -93,11 +94,13 @@ def test_only_rows_without_a_key_are_numbered(skewed):
     assert {row.place for row in numbered if row.key is not None} == {None}
 
 
-@pytest.mark.parametrize("offset", [0, SHALLOW_PAGE_ROWS - 50, SHALLOW_PAGE_ROWS, 5980, 7000])
+@pytest.mark.parametrize("offset", [0, 950, 1001, 4990, 5980, 7000])
 def test_shallow_and_deep_pages(skewed, as_if_large, offset):
     order = [F.desc_nulls_last("key"), F.asc("id")]
     everything = list(enumerate(row.id for row in skewed.orderBy(*order).collect()))
-    page = page_of(skewed, order, offset, 50, "place").collect()
+    found = page_of(skewed, [SortKey("key", descending=True), SortKey("id")], offset, 50, "place")
+    page = found.collect()
+    assert not found.inputFiles()
     assert sorted((row.place, row.id) for row in page) == everything[offset : offset + 50]
 
 
@@ -134,14 +137,6 @@ def test_a_bloom_filter_misses_nothing_and_is_rarely_wrong(spark):
     assert hits[False] < 200
 
 
-def test_narrowing_keeps_every_match_and_little_else(spark, as_if_large, monkeypatch):
-    table, batch = spark.range(50_000), spark.range(-1, 500).selectExpr("int(nullif(id, -1) * 7) AS id")
-    kept = {row.id for row in narrow_to(table, batch, "id").collect()}
-    assert kept >= set(range(0, 3500, 7)) and len(kept) < 1000
-    monkeypatch.setattr("tallyroute.operators.bloom.BROADCAST_KEYS", 100)
-    assert narrow_to(table, batch, "id") is table
-
-
 def test_upsert_replaces_by_null_and_keeps_other_columns(spark):
     current = longs(spark, [(1, None, 5), (2, 20, 5), (3, 30, None), (4, 40, 5)], "id", "key", "value")
     updates = longs(spark, [(None, 6), (20, None), (30, None), (50, None)], "key", "value")

@@ -4,9 +4,12 @@ import pytest
 
 from tallyroute import Warehouse
 from tallyroute.catalog import named_queries
+from tallyroute.plans.dimensions import ORDERS, find_keys
 from tallyroute.plans.queries import courier_ledger
 from tallyroute.plans.setup import create_tables
-from tallyroute.schemas import DM_COURIERS, FCT_DELIVERIES
+from tallyroute.plans.upkeep import compact_deliveries
+from tallyroute.runtime import temporary_settings
+from tallyroute.schemas import DM_COURIERS, DM_ORDERS, FCT_DELIVERIES, STG_DELIVERIES
 
 QUERIES = named_queries()
 
@@ -59,3 +62,32 @@ def test_a_page_is_parsed_once(spark, sample, plan_of, name, feeds):
 def test_reports_stay_in_the_jvm_and_never_gather_in_one_partition(spark, awkward, as_if_large, plan_of, name):
     plan = plan_of(QUERIES[name](spark, awkward))
     assert not [word for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition") if word in plan]
+
+
+def test_a_stored_dimension_is_searched_without_being_shuffled(spark, sample, as_if_large, plan_of):
+    warehouse = Warehouse.scratch(spark)
+    create_tables(warehouse, Warehouse(spark, sample), [DM_ORDERS])
+    warehouse.table(DM_ORDERS).append(spark.sql("SELECT 900000 AS order_id_dwh, '7' AS order_id_source"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "9"}):
+        found = find_keys(warehouse.reopen(), ORDERS, spark.range(9).selectExpr("string(id) AS order_id").distinct(), "inner")
+        assert found.collect() == [("7", 900_000)]
+        tree = plan_of(found.select("*")).split("\n\n")[0]
+    assert "Exchange" not in tree[tree.rindex("+- Sort") :] and "dm_orders" in tree[tree.rindex("+- Sort") :]
+
+
+def test_a_stored_table_knows_its_maxima_and_skips_old_writes(spark, sample, monkeypatch):
+    warehouse, source = Warehouse.scratch(spark), Warehouse(spark, sample)
+    create_tables(warehouse, source, [STG_DELIVERIES])
+    last_id, last_time = source.read(STG_DELIVERIES).selectExpr("max(id)", "max(delivery_ts)").first()
+    staging = warehouse.reopen().table(STG_DELIVERIES)
+    assert not staging.read_above({"id": last_id, "delivery_ts": last_time}).inputFiles()
+    assert staging.read_above({"id": last_id - 1, "delivery_ts": last_time}).count() == 1
+    monkeypatch.delattr(type(staging), "_scan")
+    assert staging.largest("id") == last_id
+
+
+def test_compaction_leaves_one_file_for_each_small_month(spark, sample, as_if_large):
+    warehouse = Warehouse.scratch(spark, copy_of=sample)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        compact_deliveries(warehouse)
+    assert len(warehouse.read(STG_DELIVERIES).inputFiles()) == len(warehouse.table(STG_DELIVERIES).manifest.parts)

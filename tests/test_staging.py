@@ -106,3 +106,21 @@ def test_couriers_resume_inside_a_page_and_land_past_the_dimensions_cursor(wareh
     again = stage_courier_pages(warehouse, warehouse.read(COURIER_PAGES), RUN_DATE)
     commit(warehouse, again)
     assert (again.added, warehouse.reopen().saved_cursor(STAGE_COURIERS)) == (0, 5)
+
+
+def test_a_body_is_one_array_and_a_repeated_field_harms_no_other_element(warehouse_of):
+    repeats = '{"order_id": "a \\" 1e5", "x": 1, "x": 2}'
+    bodies = [
+        '[{"order_id":"a"}],"next":50',
+        '[{"order_id":"a"}],[]',
+        '[{"order_id":"a"}]]',
+        f"[{repeats}, 01]",
+        f'[{repeats}, 7, "{{}}", {{"order_id": "b", "sum": 999999999999.994999}}]',
+    ]
+    decoded = decode_pages(warehouse_of(delivery_pages=list(map(page, bodies))).read(DELIVERY_PAGES), DELIVERY_FEED)
+    assert [(row.reason, row.order_id, row.order_sum) for row in decoded.orderBy("page_id", "pos").collect()] == [
+        *[("unusable_page", None, None)] * 4,
+        (None, 'a " 1e5', None),
+        *[("not_an_object", None, None)] * 2,
+        (None, "b", Decimal("999999999999.99")),
+    ]

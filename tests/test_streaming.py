@@ -111,16 +111,18 @@ def test_ingest_stages_each_record_once_with_a_unique_id(spark, awkward, stoppin
 
 
 def test_the_star_takes_each_orders_first_record_and_accounts_for_the_rest(warehouse_of, stopping):
-    rows = [staged("a", None), staged("b"), staged("a", rate=3), staged("b", rate=1), staged(None), staged("a", rate=2)]
+    changed = staged("a", rate=2, delivery_id="second trip")
+    rows = [staged("a", None), staged("b"), staged("a", rate=3), staged("b"), staged(None), changed]
     warehouse = warehouse_of(stg_deliveries=rows)
     replay([warehouse.read(STG_DELIVERIES)], "id", stopping(star.feed_star, warehouse, FCT_DELIVERIES), runs=3)
     stored = warehouse.reopen()
     facts = with_source_ids(stored, stored.read(FCT_DELIVERIES), (ORDERS, DELIVERIES)).collect()
     loaded = sorted((row.order_id, row.delivery_id, row.rate) for row in facts)
     assert loaded == [("a", "trip-a", 3), ("b", "trip-b", 5)]
+    assert stored.read(DELIVERIES.spec).count() == 2
     assert sorted(row.reason for row in stored.read(QUARANTINE).collect()) == [
         "already_loaded",
-        "already_loaded",
+        "changed_values",
         "null_order",
         "null_order_time",
     ]
