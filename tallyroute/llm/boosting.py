@@ -48,7 +48,7 @@ def fit_boosted_trees(
         for width in 2 ** np.arange(depth):
             cells = nodes[active] * _BINS + active_bins
             left, left_curvature = (
-                np.array([np.bincount(cell, values, width * _BINS) for cell in cells]).reshape(-1, width, _BINS).cumsum(2)
+                np.cumsum([np.bincount(cell, values, width * _BINS).reshape(width, _BINS) for cell in cells], axis=2)
                 for values in (residuals[active], curvatures[active])
             )
             right, right_curvature = left[..., -1:] - left, left_curvature[..., -1:] - left_curvature

@@ -99,7 +99,8 @@ def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
             written = value[start:end]
             lowered = written.lower()
             if rank := ranks.get(lowered) or 4 * ranks.get(lowered.translate(LOOKALIKES), 0):
-                casings = 1 if written == lowered else 2 if written.isupper() or written.istitle() else 2 ** len(written)
+                is_usual = written.isupper() or written.istitle()
+                casings = 1 if written == lowered else 2 if is_usual else 2 ** len(written)
                 yield Segment("word", start, end, math.log10(rank * casings))
 
 

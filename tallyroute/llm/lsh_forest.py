@@ -40,7 +40,7 @@ class Forest:
 
     @classmethod
     def for_threshold(cls, threshold: float) -> "Forest":
-        """Deep enough that a pair at the threshold meets in about a third of the trees, and chance meetings are rare."""
+        """A pair at the threshold meets in about a third of the trees, and chance meetings are rare."""
         depth = max((depth for depth in range(5, 11) if threshold**depth >= 0.3), default=5)
         return cls(threshold, math.ceil(math.log(MISS_CHANCE) / math.log1p(-min(threshold**depth, 0.9))), depth)
 

@@ -32,7 +32,8 @@ def node_features(nodes: Nodes) -> np.ndarray:
 
     # A wrapper around most of a page and its headline is no boilerplate, whatever it is called.
     has_headline = nodes.gather(nodes.marks, np.bitwise_or) & TAG_BITS["headline"] > 0
-    marks = np.where(has_headline & (page_share > 0.5), nodes.marks & ~(BOILERPLATE_BITS | TAG_BITS["form"]), nodes.marks)
+    is_wrapper = has_headline & (page_share > 0.5)
+    marks = np.where(is_wrapper, nodes.marks & ~(BOILERPLATE_BITS | TAG_BITS["form"]), nodes.marks)
     inherited = nodes.inherit(marks, np.bitwise_or)
     plain_prose = (own_chars - nodes.link_chars) * (inherited & BOILERPLATE_BITS == 0)
     plain = nodes.gather(plain_prose)

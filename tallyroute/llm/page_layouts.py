@@ -11,7 +11,7 @@ from html import escape
 
 from tallyroute.llm.dom import HINT_GROUPS
 
-MAIN_MARK = ""
+MAIN_MARK = "\ue000"
 
 
 class LayoutSampler:
@@ -38,7 +38,8 @@ class LayoutSampler:
         elif self._chance(0.4):
             middle = self._box(middle, "div", "content")
         top = self._maybe(0.3, self._notice) + self._maybe(0.6, self._masthead) + self._maybe(0.7, self._menu)
-        body = top + self._maybe(0.3, self._notice) + middle + self._maybe(0.85, self._footer) + self._maybe(0.2, self._notice)
+        body = top + self._maybe(0.3, self._notice) + middle
+        body += self._maybe(0.85, self._footer) + self._maybe(0.2, self._notice)
         return self._random.choice(("{}", "{}", "{}", "<div>{}</div>", "<div><div>{}</div></div>")).format(body)
 
     def _chance(self, chance: float) -> bool:
@@ -101,7 +102,11 @@ class LayoutSampler:
             lambda: f"<aside><p>{self._prose(4, 40)}</p></aside>",
             lambda: self._box(self._link(3, 14), "aside", "furniture"),
         )
-        return paragraph() + self._several(0, most, lambda: self._random.choice(others)() if self._chance(0.25) else paragraph())
+
+        def block() -> str:
+            return self._random.choice(others)() if self._chance(0.25) else paragraph()
+
+        return paragraph() + self._several(0, most, block)
 
     def _links(self, longest: int) -> str:
         if self._chance(0.6):

@@ -19,10 +19,11 @@ from tallyroute.llm.words import slices
 from tallyroute.runtime import materialize_with
 
 _ANY_CASE = re.IGNORECASE | re.ASCII
+_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 # The fixed rules by kind: a pattern whose last group is the secret, and the least length of that.
 RULES = {
-    "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", _ANY_CASE), 6),
+    "assign": (re.compile(_ASSIGNMENT, _ANY_CASE), 6),
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 20),
     "hex": (re.compile("([0-9a-f][0-9a-f]{23,})"), 24),
 }

@@ -152,7 +152,7 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, training: Training) -> tupl
     class_sizes = {"clean": "count_if(toxic = 0)", "toxic": "count_if(toxic = 1)"}
     marked, populations = materialize_with(marked.join(docs.select("doc_id"), "doc_id", "left_semi"), **class_sizes)
     clean, toxic = (
-        hash_sample(marked.where(F.col("toxic") == label), F.xxhash64("doc_id"), training.class_sample, populations[name])
+        hash_sample(marked.where(f"toxic = {label}"), F.xxhash64("doc_id"), training.class_sample, populations[name])
         for label, name in enumerate(class_sizes)
     )
     drawn = docs.select("doc_id", whole_text()).join(F.broadcast(clean.union(toxic)), "doc_id")

@@ -14,7 +14,9 @@ SLICE_BYTES = 2 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each part holds at most ``size`` bytes of ``column`` plus one value."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)

@@ -31,7 +31,7 @@ ODD_ROWS = [
     (900, None),
     (901, ""),
     (902, " \t\n\x0b\x0c\r"),
-    (903, "Über ALLES 😀 \x1c\x00 İ"),
+    (903, "Über\u00a0ALLES 😀 \x1c\x00 İ"),
     (904, "said twice"),
     (904, "said twice"),
     (None, "without an id"),

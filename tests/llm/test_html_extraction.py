@@ -31,19 +31,25 @@ BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/">{name}</a>' for name in ("Home", "Local news", "Sport", "Contact")) + "</ul>"
 ASIDE = "We are a small paper that has covered the valley and its villages since our first issue."
 REMARK = "I took it this morning and it was lovely, although the coffee on board could be a good deal better."
+SCRAPS = ["<p>", "</p>", "<div", "<li>", "<td/>", "</a>", "<![", "<!--", "<svg>", "&#", "<?", *"<>x ]"]
 LAYOUTS = {
-    "semantic": f"""<header><h1><a href=/>Valley Post</a></h1><nav>{LINKS}</nav></header><main><article><header><h1>{TITLE}</h1>
-        </header>{BODY}<footer>Filed under travel</footer></article><section id=comments><h2>Comments</h2><article><p>{REMARK}
+    "semantic": f"""<header><h1><a href=/>Valley Post</a></h1><nav>{LINKS}</nav></header>
+        <main><article><header><h1>{TITLE}</h1>
+        </header>{BODY}<footer>Filed under travel</footer></article>
+        <section id=comments><h2>Comments</h2><article><p>{REMARK}
         </article></section></main><aside><p>{ASIDE}</aside><footer><p>&copy; Valley Post</footer>""",
     "named": f"""<div id=cookieBar>This site uses cookies to count its readers.</div><div class="page has-sidebar">
         <div class=topMenu>{LINKS}</div><div class=post><h1>{TITLE}</h1><div class=entry-content>{BODY}
         <div class=ad-slot>{ASIDE}</div></div></div><div class=sidebar><p>{ASIDE}</p></div></div>""",
     "nameless": f"""<div class=a1>{LINKS}</div><div class=b2><div class=c3><h1>{TITLE}</h1>{BODY}</div>
         <div class=d4><h3>About</h3><p>{ASIDE}</p>{LINKS}</div></div>
-        <div class=e5>{f"<div class=f6><span>Kim</span><p>{REMARK}</p></div>" * 3}</div><div>Valley Post, all rights reserved.</div>""",
-    "table": f"<table><tr><td>{LINKS}<td><h2>{TITLE}</h2>{'<br><br>'.join(PARAGRAPHS)}<tr><td>&copy; Valley Post</table>",
+        <div class=e5>{f"<div class=f6><span>Kim</span><p>{REMARK}</p></div>" * 3}</div>
+        <div>Valley Post, all rights reserved.</div>""",
+    "table": f"""<table><tr><td>{LINKS}<td><h2>{TITLE}</h2>{"<br><br>".join(PARAGRAPHS)}
+        <tr><td>&copy; Valley Post</table>""",
     "long_thread": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1>{BODY}<div class=comments>
-        {f"<div class=comment><p>{REMARK} {REMARK}</p></div>" * 30}<form><p>Leave a reply<textarea>Hi</textarea></form></div></article>""",
+        {f"<div class=comment><p>{REMARK} {REMARK}</p></div>" * 30}
+        <form><p>Leave a reply<textarea>Hi</textarea></form></div></article>""",
     "wrapped_in_form": f"<form><div>{LINKS}</div><div><h1>{TITLE}</h1>{BODY}</div><div>{LINKS}</div></form>",
     "bare": f"<title>Valley Post</title><h1>{TITLE}</h1>{BODY}<script>let a = '<p>no</p>'</script><p hidden>{ASIDE}",
 }
@@ -62,8 +68,9 @@ def test_layouts_that_the_corpus_does_not_have(model, layout):
 def test_held_out_pages_give_their_articles(spark, data_root, model):
     folder = str(data_root / "sf0.1")
     articles = {
-        page_id: " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+        page_id: " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         for page_id, page in sql_rows(folder, "SELECT page_id, html FROM pages")
+        for article in re.findall("(?s)<article>.*</article>", page)
     }
     rows = extract_main_text(read_table(spark, folder, "pages"), model).collect()
     assert len(rows) == len(articles)
@@ -86,7 +93,7 @@ def test_odd_pages(spark, model):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<div", "<li>", "<td/>", "</a>", "<![", "<!--", "<svg>", "&#", "<?", *"<>x ]"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(model, parts):
     assert len(main_texts(["".join(parts)], model)) == 1
 

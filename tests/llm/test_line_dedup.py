@@ -37,7 +37,8 @@ def test_a_passage_goes_wherever_it_stands_and_odd_rows_stay(spark, as_if_large)
     passage = [f"shared line {number}" for number in range(40)]
     own = [[f"own line {doc_id}.{line}" for line in range(doc_id % 7)] for doc_id in range(60)]
     rows = [(doc_id, "\n".join([*lines, *passage, f"end {doc_id}"])) for doc_id, lines in enumerate(own)]
-    rows += [*ODD_ROWS, rows[0], (None, rows[1][1]), (70, "\n" * 30), (71, "\n" * 30), (72, "\n".join(prose(1, 30_000, 50)))]
+    rows += [*ODD_ROWS, rows[0], (None, rows[1][1]), (70, "\n" * 30), (71, "\n" * 30)]
+    rows += [(72, "\n".join(prose(1, 30_000, 50)))]
     results = remove_repeated_chunks(frame(spark, rows)).collect()
     assert Counter(row[:4] for row in results) == brute_force(spark, rows)
     for row in results:

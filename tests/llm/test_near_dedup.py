@@ -49,7 +49,8 @@ def hard_texts() -> list[str]:
 
 def test_components_match_brute_force_across_many_blocks(spark, as_if_large):
     rows, rule = [*enumerate(hard_texts()), *ODD_ROWS, (906, LONG_TEXT + " more")], Resemblance(3, 85)
-    assert Counter(map(tuple, mark_near_copies(frame(spark, rows), rule, block_texts=8).collect())) == brute_force(rows, rule)
+    marked = mark_near_copies(frame(spark, rows), rule, block_texts=8)
+    assert Counter(map(tuple, marked.collect())) == brute_force(rows, rule)
 
 
 def test_the_query_matches_sql(spark, sample):

@@ -15,7 +15,7 @@ from tallyroute.llm.tokenizing import MemoTokenizer, tokenizer_file
 from tests.comparing import sql_rows
 from tests.llm.corpus import ODD_ROWS, frame, prose
 
-FRAGMENTS = [*" \n\t \u0085 　\x1c", " ", "  ", "'s", "'", "a", "Th", "é", "à", "9", ".", "語", "😀", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u0085\u2003\u3000\x1c", " ", "  ", "'s", "'", "a", "Th", "é", "à", "9", ".", "語", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -12,13 +12,11 @@ COLUMNS = "vec_id long, embedding array<double>"
 
 
 def brute_force(vectors: dict, query_ids, k: int = 10) -> list[tuple]:
-    return [
-        (query, rank, other, distance)
-        for query in query_ids
-        for rank, (distance, other) in enumerate(
-            sorted((math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query)[:k], 1
-        )
-    ]
+    found = []
+    for query in query_ids:
+        others = sorted((math.dist(vectors[query], vectors[other]), other) for other in vectors if other != query)
+        found += [(query, rank, other, distance) for rank, (distance, other) in enumerate(others[:k], 1)]
+    return found
 
 
 def test_the_query_finds_nine_in_ten_with_exact_distances(spark, data_root):

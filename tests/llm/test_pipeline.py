@@ -11,7 +11,7 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
-    """Every fifth of 200 labelled documents has an insult made up for the test. 300 copies 1, and 301 nearly copies 2."""
+    """Every fifth labelled document has an insult made up for the test. 300 copies 1, and 301 nearly copies 2."""
     texts = {doc_id: " ".join(prose(doc_id + 1, 80) + ["zorgbrain"] * (doc_id % 5 == 0)) for doc_id in range(200)}
     rows = [*texts.items(), (300, texts[1]), (301, texts[2] + " more"), *ODD_ROWS[:-1], (905, "long " * 150_000)]
     path = tmp_path_factory.mktemp("corpus")

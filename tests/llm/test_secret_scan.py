@@ -16,6 +16,7 @@ from tests.comparing import sql_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, frame
 
 RANKS = word_ranks(["horse"])
+SCRAPS = ["toKen", "API_KEY", "ſecret", "AKIA", "ABCD2345", "0123456789ab", *":= '\"\tx😀"]
 
 
 def by_rule(text: str) -> list[str]:
@@ -62,7 +63,7 @@ def test_no_segmentation_is_cheaper(parts):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(["toKen", "API_KEY", "ſecret", "AKIA", "ABCD2345", "0123456789ab", *":= '\"\tx😀"]), max_size=14))
+@given(st.lists(st.sampled_from(SCRAPS), max_size=14))
 def test_the_fixed_rules_always_hold(parts):
     text = "".join(parts)
     found = [f"{item['kind']}:{item['start']}:{item['end']}" for item in find_secrets(text, RANKS, 7)]
@@ -79,7 +80,8 @@ def test_hard_values_are_redacted_and_cheap_ones_stay(spark):
         LONG_TEXT + " AKIA" + "Q7" * 8: LONG_TEXT + " [access]",
         "ab12" * 5000: "[hex]",
     }
-    harmless = ["pwd=changeme", "pwd: xxxxxxxxxxxxxx", "pwd = qwerty2024", "pwd=${DB_PWD_9X}", "the password is obligatory."]
+    harmless = ["pwd=changeme", "pwd: xxxxxxxxxxxxxx", "pwd = qwerty2024", "pwd=${DB_PWD_9X}"]
+    harmless.append("the password is obligatory.")
     rows = [*enumerate([*redactions, *harmless, "obligatory " * 3]), *ODD_ROWS]
     docs = frame(spark, rows)
     results = scan_secrets(docs, frequent_words(docs)).collect()

@@ -97,7 +97,8 @@ def test_each_state_is_a_distribution(model, history):
 
 
 def test_a_long_context_decides_where_it_matters(spark, model):
-    usual, crossed = model.score(frame(spark, enumerate(["red in the morning", "red in the night"]))).orderBy("doc_id").collect()
+    docs = frame(spark, enumerate(["red in the morning", "red in the night"]))
+    usual, crossed = model.score(docs).orderBy("doc_id").collect()
     assert usual.score > crossed.score + 1.5 and usual.mean_context > 1
 
 

@@ -48,7 +48,7 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
 
 
 def test_features_ignore_case_and_punctuation_and_stay_within_a_text():
-    rows, hashes = hashed_features(pa.array(["«Ärger», SO​,much!", None, "ärger so much"]))
+    rows, hashes = hashed_features(pa.array(["«Ärger», SO\u200b,much!", None, "ärger so much"]))
     assert sorted(hashes[rows == 0]) == sorted(hashes[rows == 2]) and len(set(hashes)) == 6
 
 
@@ -60,7 +60,8 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_the_query_is_accurate_on_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
-    labels, rows = dict(sql_rows(folder, "SELECT doc_id, toxic FROM labels")), queries.toxicity_scores(spark, folder).collect()
+    labels = dict(sql_rows(folder, "SELECT doc_id, toxic FROM labels"))
+    rows = queries.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
     assert outcomes[1, 1] >= 0.8 * (outcomes[1, 1] + outcomes[1, 0])
