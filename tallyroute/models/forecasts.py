@@ -132,7 +132,8 @@ def daily_orders(facts: DataFrame, first_day: date, horizon: int = 14, half_life
     return (
         calendar.selectExpr("day", "baseline", "nvl(counts[day], 0) AS orders")
         .selectExpr("*", "sqrt(orders) AS root", f"if(day < 0, pow(2, day / {half_life_days}), NULL) AS weight")
-        .selectExpr("*", f"{weighted('day')} / {weighted('1')} AS centre", f"{weighted('root')} / {weighted('1')} AS level")
+        .selectExpr("*", f"{weighted('day')} / {weighted('1')} AS centre")
+        .selectExpr("*", f"{weighted('root')} / {weighted('1')} AS level")
         .selectExpr("*", f"level + {slope} * (day - centre) AS trend")
         .where("day >= 0")
         .selectExpr(

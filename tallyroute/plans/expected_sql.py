@@ -395,12 +395,13 @@ def _after_end(table: str, page: str) -> str:
 
 
 _READ_RECORDS = f"(FROM {SOUND_RECORDS} r WHERE NOT {_after_end('delivery_pages', 'r')})"
+_SAME_RECORD = " AND ".join(f"s.{name} IS NOT DISTINCT FROM l.{name}" for name in RECORD.split(", "))
 
 # The recovered records, but for their ids, whose values are open.
 RECOVERED_LATE_RECORDS = f"""
 SELECT page_id, pos, {RECORD} FROM {_READ_RECORDS} l
 WHERE order_ts < least({_WINDOW_START}, TIMESTAMP '2024-03-31') AND NOT EXISTS (
-    FROM stg_deliveries s WHERE {" AND ".join(f"s.{name} IS NOT DISTINCT FROM l.{name}" for name in RECORD.split(", "))})
+    FROM stg_deliveries s WHERE {_SAME_RECORD})
 QUALIFY row_number() OVER (PARTITION BY {RECORD} ORDER BY page_id, pos) = 1"""
 
 
@@ -431,9 +432,11 @@ RESTORE_DIMENSION_ROWS = " UNION ALL ".join(
 def _refused_by_staging(job: str, table: str, rejected: str) -> str:
     is_marker = "http_status IS NOT DISTINCT FROM 400" if table == "delivery_pages" else "false"
     return f"""
-        SELECT '{job}' AS job, 'unusable_page' AS reason FROM {sized_pages(table)} WHERE size IS NULL AND NOT {is_marker}
+        SELECT '{job}' AS job, 'unusable_page' AS reason FROM {sized_pages(table)}
+        WHERE size IS NULL AND NOT {is_marker}
         UNION ALL SELECT '{job}', 'after_end' FROM {sized_pages(table)} p WHERE size > 0 AND {_after_end(table, "p")}
-        UNION ALL SELECT '{job}', 'bad_value' FROM (FROM {objects(table)} {rejected}) o WHERE NOT {_after_end(table, "o")}"""
+        UNION ALL SELECT '{job}', 'bad_value' FROM (FROM {objects(table)} {rejected}) o
+        WHERE NOT {_after_end(table, "o")}"""
 
 
 _REJECTED_COURIERS = f"""WHERE length(item ->> '_id') > 30

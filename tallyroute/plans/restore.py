@@ -39,7 +39,7 @@ def _restore(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
         .agg(F.count("*").alias("facts"))
         .join(candidates, key, "left")
         .join(claims, [key, source], "left")
-        .selectExpr("*", "CASE WHEN agreed THEN 'restored' WHEN matched THEN 'ambiguous' ELSE 'unmatched' END AS status")
+        .selectExpr("*", "if(agreed, 'restored', if(matched, 'ambiguous', 'unmatched')) AS status")
     )
 
     restored = verdicts.where("agreed").select(key, source)

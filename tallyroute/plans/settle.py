@@ -40,7 +40,8 @@ def publish_unsettled(warehouse: Warehouse, tariff: Tariff = STANDARD_TARIFF) ->
     touched, seen = materialize_with(touched, periods=f"collect_set({COURIER_LEDGER.period})")
     periods, grain = list(seen["periods"]), touched.withColumnRenamed("courier_id_dwh", "courier_id")
 
-    facts = lookup(dated(warehouse.read(FCT_DELIVERIES, periods)), touched, COURIER_MONTH, "left_semi", match_nulls=True)
+    facts = dated(warehouse.read(FCT_DELIVERIES, periods))
+    facts = lookup(facts, touched, COURIER_MONTH, "left_semi", match_nulls=True)
     recomputed = build_ledger(facts, warehouse.read(DM_COURIERS), tariff).selectExpr(
         "*", f"{warehouse.largest_key(COURIER_LEDGER) + 1} + monotonically_increasing_id() AS id"
     )

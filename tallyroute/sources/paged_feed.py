@@ -83,12 +83,15 @@ class PagedFeedReader(DataSourceReader):
             while (yield from self._read_stripe(fetch, window, start, start + stripe)):
                 start += self._readers * stripe
 
-    def _read_stripe(self, fetch: int, window: TimeRange | None, offset: int, stop: int) -> Generator[tuple, None, bool]:
+    def _read_stripe(
+        self, fetch: int, window: TimeRange | None, offset: int, stop: int
+    ) -> Generator[tuple, None, bool]:
         """The responses from ``offset`` through ``stop``. Returns whether the feed goes on."""
         while offset < stop:
             *failures, answer = self._request(window, offset)
             records, last = answer.records, min(offset + len(answer.records) - 1, stop)
-            sightings = {place: json.dumps(records[place - offset], sort_keys=True) for place in (offset, last) if records}
+            edges = (offset, last) if records else ()
+            sightings = {place: json.dumps(records[place - offset], sort_keys=True) for place in edges}
             if len(records) < 2:
                 sightings[offset + len(records)] = NOTHING
             own = (offset + (offset > self._first), last)

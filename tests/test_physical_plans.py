@@ -69,7 +69,8 @@ def test_a_stored_dimension_is_searched_without_being_shuffled(spark, sample, as
     create_tables(warehouse, Warehouse(spark, sample), [DM_ORDERS])
     warehouse.table(DM_ORDERS).append(spark.sql("SELECT 900000 AS order_id_dwh, '7' AS order_id_source"))
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "9"}):
-        found = find_keys(warehouse.reopen(), ORDERS, spark.range(9).selectExpr("string(id) AS order_id").distinct(), "inner")
+        ids = spark.range(9).selectExpr("string(id) AS order_id").distinct()
+        found = find_keys(warehouse.reopen(), ORDERS, ids, "inner")
         assert found.collect() == [("7", 900_000)]
         tree = plan_of(found.select("*")).split("\n\n")[0]
     assert "Exchange" not in tree[tree.rindex("+- Sort") :] and "dm_orders" in tree[tree.rindex("+- Sort") :]

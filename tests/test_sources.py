@@ -82,7 +82,8 @@ def changing_service(before: dict, after: dict, switch: Path | None) -> Service:
             switch.touch()
         return (new if is_deep or switch and switch.exists() else old)(url, headers, timeout)
 
-    return Service("test://feeds", "test-key", options={**OPTIONS, "readers": 1 if switch else 3}, transport=answer, reads=2)
+    options = {**OPTIONS, "readers": 1 if switch else 3}
+    return Service("test://feeds", "test-key", options=options, transport=answer, reads=2)
 
 
 @pytest.mark.parametrize(
@@ -97,7 +98,8 @@ def changing_service(before: dict, after: dict, switch: Path | None) -> Service:
 )
 def test_a_roster_that_changes_under_a_read_is_read_again(spark, tmp_path, after):
     feeds = changing_service({"couriers": roster(300)}, {"couriers": after}, tmp_path / "changed")
-    assert sorted(read_couriers(spark, feeds).collect()) == [(place, *item.values()) for place, item in enumerate(after)]
+    rows = read_couriers(spark, feeds).collect()
+    assert sorted(rows) == [(place, *item.values()) for place, item in enumerate(after)]
 
 
 def test_a_feed_that_keeps_moving_fails_the_read(spark):
