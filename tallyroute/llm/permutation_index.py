@@ -19,6 +19,9 @@ from tallyroute.llm.documents import hash_sample
 from tallyroute.llm.words import binary_rows, offsets_of
 from tallyroute.runtime import materialize, materialize_with, shuffle_partitions
 
+# Rows within this share of the greatest footrule distance are too alike to be ranked by it, and are all measured.
+ALIKE_FOOTRULE = 0.3
+
 _SHARD_COLUMNS = "shard long, ids binary, vectors binary, slots array<binary>, positions array<binary>"
 # A shard takes megabytes, so the writer must look at its buffers after every row.
 _WIDE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
@@ -26,8 +29,9 @@ _WIDE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.che
 
 @dataclass(frozen=True)
 class Layout:
-    """``pivots`` vectors are sampled by a hash, and each vector is posted under its ``prefix`` nearest ones."""
+    """``pivots`` come from a ``sample`` of the vectors, and each vector is posted under its ``prefix`` nearest."""
 
+    sample: int = 4096
     pivots: int = 1024
     prefix: int = 128
     shard_rows: int = 4096
@@ -52,8 +56,9 @@ class PermutationIndex:
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         length, rows = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (1, 0)
         usable = usable.where(F.size("vector") == length)
-        sample = hash_sample(usable, F.xxhash64("vec_id", "vector"), layout.pivots, rows).collect() or usable.take(1)
-        pivots = np.unique(np.array([row.vector for row in sample]).reshape(len(sample), length), axis=0)
+        drawn = hash_sample(usable, F.xxhash64("vec_id", "vector"), layout.sample, rows)
+        sample = [row.vector for row in drawn.collect() or usable.take(1)]
+        pivots = _spread_pivots(np.array(sample).reshape(len(sample), length), layout.pivots)
         prefix = min(layout.prefix, len(pivots))
 
         def post(shard: pa.Table) -> pa.Table:
@@ -83,8 +88,9 @@ class PermutationIndex:
         """Each query's ``k`` nearest rows by Euclidean distance: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Queries take part by the rules of ``build``, and never find their own id. Ties go to the smaller id. An id
-        that has several vectors is as near as the nearest. Each shard measures ``rerank_share`` of its rows
-        exactly, and at least ``20 * k``; a share of 1 makes the search exact. Queries meet shards in blocks.
+        that has several vectors is as near as the nearest. Each shard measures the rows that are much like
+        the query, and ``rerank_share`` of its rows besides, at least ``20 * k``. A share of 1 makes the search
+        exact. Queries meet shards in blocks.
         """
         usable = _usable(queries).where(F.size("vector") == self.pivots.shape[1]).distinct()
         usable, measured = materialize_with(usable, queries="count(*)")
@@ -133,7 +139,8 @@ def _probe(
         footrule = prefix * (prefix + 1) - 2 * np.bincount(posted, saved, len(ids)).astype(np.int64)
 
         others = np.flatnonzero(ids != query_id)
-        best = np.sort(footrule[others] * len(ids) + others)[:reranked] % len(ids)
+        alike = np.count_nonzero(footrule <= ALIKE_FOOTRULE * prefix * (prefix + 1))
+        best = np.sort(footrule[others] * len(ids) + others)[: alike + reranked] % len(ids)
         scores = np.sqrt(np.square(points[best] - target).sum(axis=1))
         ranking = np.lexsort((ids[best], scores))
         ranking = ranking[np.sort(np.unique(ids[best][ranking], return_index=True)[1])[:k]]
@@ -155,6 +162,19 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def _spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """Draw each pivot in proportion to its squared distance from those before.
+
+    In a plain sample, a crowd of near copies would get so many pivots that they fill the prefixes of all around it.
+    """
+    chosen, gaps, random = [], np.ones(len(sample)), np.random.RandomState(0)
+    while len(chosen) < count and gaps.any():
+        chosen.append(random.choice(len(sample), p=gaps / gaps.sum()))
+        distances = np.square(sample - sample[chosen[-1]]).sum(axis=1)
+        gaps = np.minimum(gaps, distances) if len(chosen) > 1 else distances
+    return sample[chosen]
+
+
 def _nearest_pivots(points: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
     # Measuring from among the pivots keeps the digits that tell them apart.
     centre = np.median(pivots, axis=0)

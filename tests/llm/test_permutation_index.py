@@ -41,6 +41,15 @@ def test_many_shards_and_blocks_with_a_repeated_vector(spark, as_if_large):
         assert len(found) == len(exact) and len({row[:3] for row in found} & set(exact)) >= recall * len(exact)
 
 
+def test_a_crowd_of_near_copies_costs_no_recall(spark):
+    points = np.random.default_rng(1).normal(size=(4000, 48))
+    points[::3] = points[0] / 2 + points[::3] / 100
+    vectors = dict(enumerate(points.tolist()))
+    rows = frame(spark, vectors.items(), COLUMNS)
+    found = {(row[0], row[2]) for row in PermutationIndex.build(rows).search(rows.where("vec_id < 60")).collect()}
+    assert len(found & {(row[0], row[2]) for row in brute_force(vectors, range(60))}) >= 0.9 * 600
+
+
 def test_odd_vectors_take_no_part(spark):
     sound = [(1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [0.0, 4.0]), (3, [0.0, -4.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
