@@ -1,13 +1,15 @@
 """Removing runs of lines that repeat anywhere in the corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the line hashes says so. A boundary depends
-only on the lines just before it, so a passage is cut alike wherever it stands. Chunks are counted by their
-hashes alone; only those whose hash repeats are compared byte for byte. Everything runs in the JVM.
+Texts are cut into chunks of lines where a rolling hash over the line hashes says so. A boundary depends only on
+the lines next to it, so a passage is cut alike wherever it stands. A line that occurs only once can be in no
+repeated chunk, so it is a boundary too. That puts a cut at both edges of a quoted passage, however short it is.
+Chunks are counted by their hashes alone; only those whose hash repeats are compared byte for byte. Everything
+runs in the JVM.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyroute.llm.documents import row_key, whole_text
@@ -21,51 +23,67 @@ MODULUS = 2**31 - 1
 
 @dataclass(frozen=True)
 class Chunking:
-    """A chunk ends where the hash of the last ``window`` lines is divisible by ``mean_lines``, or with its text.
+    """A chunk ends where the hash of the last ``window`` lines is divisible by ``mean_lines``.
 
-    Only chunks with at least ``min_lines`` lines that are not blank can be removed.
+    Blank lines do not count. No cut leaves fewer than ``min_lines`` lines on either side, and shorter chunks are
+    not removed. But a line of more than ``passage_words`` words is a passage that was not wrapped, and a chunk too.
     """
 
     window: int = 2
     mean_lines: int = 3
     min_lines: int = 2
+    passage_words: int = 50
 
     def __post_init__(self):
-        if min(self.window, self.mean_lines, self.min_lines) < 1:
-            raise ValueError("window, mean_lines and min_lines must be positive")
+        if min(self.window, self.mean_lines, self.min_lines, self.passage_words) < 1:
+            raise ValueError("window, mean_lines, min_lines and passage_words must be positive")
+
+    def is_marked(self, run: WindowSpec) -> Column:
+        """Whether the rolling hash proposes a cut after a line. Its window never reaches out of the run."""
+        rolled = F.lit(0).cast("long")
+        for age in reversed(range(self.window)):
+            rolled = (rolled * BASE + F.pmod(F.lag("line_hash", age).over(run), MODULUS)) % MODULUS
+        return (rolled % self.mean_lines).eqNullSafe(0)
+
+    def is_cut(self, run: WindowSpec) -> Column:
+        """Whether a ``marked`` line is far enough from the mark before it and from both ends of its run."""
+        is_alone = F.count_if("marked").over(run.rowsBetween(1 - self.min_lines, 0)) == 1
+        before, after = F.lag("line", self.min_lines - 1).over(run), F.lead("line", self.min_lines).over(run)
+        return F.col("marked") & is_alone & before.isNotNull() & after.isNotNull()
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The removable chunks: ``doc_id``, ``row_key``, ``first_line`` (from 1), ``n_lines`` and ``chunk_hash``."""
-    rolling = f"""aggregate(
-        slice(hashes, greatest(line - {chunking.window - 1}, 1), least(line, {chunking.window})),
-        0L, (rolled, hash) -> (rolled * {BASE} + pmod(hash, {MODULUS})) % {MODULUS})"""
-    ends = f"filter(sequence(1, size(hashes)), line -> line = size(hashes) OR {rolling} % {chunking.mean_lines} = 0)"
-    spans = """transform(ends, (last, place) -> named_struct(
-        'first_line', zeroifnull(get(ends, place - 1)) + 1, 'n_lines', last - zeroifnull(get(ends, place - 1))))"""
-    rows = _with_lines(docs.select("doc_id", row_key(), whole_text()))
-    rows = _computed_once(rows, hashes="transform(lines, line -> xxhash64(line))")
-    rows = _computed_once(rows, ends=ends, filled=r"transform(lines, line -> line RLIKE '\\S')")
-    return (
-        rows.selectExpr("*", f"inline({spans})")
-        .where(f"size(array_remove(slice(filled, first_line, n_lines), false)) >= {chunking.min_lines}")
+    shared = materialize(_repeated(_filled_lines(docs, chunking), "line_hash"))
+    text, run = (Window.partitionBy("row_key", *more).orderBy("rank") for more in ([], ["run"]))
+    chunks = (
+        shared.withColumn("run", F.col("rank") - F.row_number().over(text))
+        .withColumn("marked", chunking.is_marked(run))
+        .withColumn("cut", chunking.is_cut(run))
+        .withColumn("chunk", F.count_if("cut").over(run.rowsBetween(Window.unboundedPreceding, -1)))
+        .groupBy("doc_id", "row_key", "run", "chunk")
+        .agg(F.sort_array(F.collect_list(F.struct("line", "line_hash"))).alias("lines"))
+        .where(F.size("lines") >= chunking.min_lines)
         .selectExpr(
-            "doc_id", "row_key", "first_line", "n_lines", "xxhash64(slice(hashes, first_line, n_lines)) AS chunk_hash"
+            "doc_id",
+            "row_key",
+            "lines[0].line AS first_line",
+            "array_max(lines.line) - lines[0].line + 1 AS n_lines",
+            "xxhash64(lines.line_hash) AS chunk_hash",
         )
     )
+    return chunks.union(shared.where("is_passage").selectExpr("doc_id", "row_key", "line", "1", "xxhash64(line_hash)"))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Keep each chunk only where it first occurs: at the smallest id, a null id last, and there at its first place.
 
     One row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` (before), ``removed_lines`` and
-    ``removed`` (``first_line`` and ``n_lines`` of each removed chunk). Lines end at line feeds, and all that
-    stay are unchanged. A null or empty text is one empty line. Rows with the same id and text are one
-    document and get the same result.
+    ``removed`` (``first_line`` and ``n_lines`` of each removed stretch). Lines end at line feeds, all that stay
+    are unchanged, and every line that is not blank stays somewhere. A null or empty text is one empty line. Rows
+    with the same id and text are one document and get the same result.
     """
-    chunks = materialize(line_chunks(docs, chunking))
-    repeated = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
-    suspects = _spans_by_row(lookup(chunks, materialize(repeated), ["chunk_hash"], "left_semi"), "suspects")
+    suspects = _spans_by_row(_repeated(line_chunks(docs, chunking), "chunk_hash"), "suspects")
 
     texts = docs.select("doc_id", row_key(), whole_text())
     spelled = (
@@ -77,25 +95,46 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         )
     )
     originals = _spans_by_row(spelled.groupBy("content").agg(F.min("place").alias("place")).select("place.*"), "firsts")
-    removals = suspects.join(originals, "row_key", "left").selectExpr(
-        "row_key", "sort_array(array_except(suspects, coalesce(firsts, array()))) AS removed"
-    )
+    repeats = "array_except(suspects, coalesce(firsts, array()))"
+    numbers = f"flatten(transform({repeats}, span -> sequence(span.first_line, span.first_line + span.n_lines - 1)))"
+    removals = suspects.join(originals, "row_key", "left").selectExpr("row_key", f"{numbers} AS numbers")
 
-    judged = texts.join(removals.hint("shuffle_hash"), "row_key", "left")
-    judged = _with_lines(judged.withColumn("removed", F.expr("coalesce(removed, array())")))
+    judged = _with_lines(texts.join(removals.hint("shuffle_hash"), "row_key", "left"))
+    staying = "transform(array_except(sequence(1, size(lines)), gone), line -> lines[line - 1])"
     stretches = """zip_with(
-        concat(array(1), transform(removed, span -> span.first_line + span.n_lines)),
-        concat(removed.first_line, array(size(lines) + 1)),
-        (start, stop) -> slice(lines, start, stop - start))"""
-    return judged.selectExpr(
+        array_except(gone, transform(gone, line -> line + 1)),
+        array_except(gone, transform(gone, line -> line - 1)),
+        (first, last) -> named_struct('first_line', first, 'n_lines', last - first + 1))"""
+    return _computed_once(judged, gone="sort_array(array_distinct(coalesce(numbers, array())))").selectExpr(
         "doc_id",
-        rf"array_join(flatten({stretches}), '\n') AS text",
+        rf"array_join({staying}, '\n') AS text",
         "size(lines) AS n_lines",
-        "aggregate(removed.n_lines, 0, (total, more) -> total + more) AS removed_lines",
-        "removed",
+        "size(gone) AS removed_lines",
+        f"{stretches} AS removed",
+    )
+
+
+def _filled_lines(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """Each document's lines that are not blank: their ``rank`` among those, ``line``, ``line_hash``, ``is_passage``."""
+    outline = rf"""array_compact(transform(lines, (line, place) -> if(line RLIKE '\\S', named_struct(
+        'line', place + 1,
+        'line_hash', xxhash64(line),
+        'is_passage', line RLIKE '^\\s*+(?:\\S++\\s++){{{chunking.passage_words}}}\\S'), NULL)))"""
+    rows = _with_lines(docs.select("doc_id", row_key(), whole_text()))
+    return (
+        rows.selectExpr("doc_id", "row_key", f"{outline} AS outline")
+        .dropDuplicates(["row_key"])
+        .selectExpr("doc_id", "row_key", "posexplode(outline) AS (rank, entry)")
+        .select("doc_id", "row_key", "rank", "entry.*")
     )
 
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` another row has too. Keys are counted before the shuffle, and hot ones are salted."""
+    rows = materialize(rows)
+    return lookup(rows, materialize(rows.groupBy(key).count().where("count > 1").select(key)), [key], "left_semi")
+
+
 def _computed_once(rows: DataFrame, **arrays: str) -> DataFrame:
     """Add columns through a generator. A projection could be inlined into a lambda, and run once per line."""
     fields = ", ".join(f"{value} AS {name}" for name, value in arrays.items())

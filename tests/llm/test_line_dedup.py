@@ -1,5 +1,8 @@
+import random
 from collections import Counter
+from itertools import groupby, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyroute.llm import line_dedup, queries
@@ -8,22 +11,35 @@ from tests.comparing import sql_rows
 from tests.llm.corpus import ODD_ROWS, frame, prose, words_of
 
 
+def cut_run(hashes: list[int], chunking: Chunking) -> list[tuple[int, int]]:
+    def is_marked(end: int) -> bool:
+        window = hashes[max(end - chunking.window, 0) : end]
+        rolled = sum(value * BASE**age for age, value in enumerate(reversed(window))) % MODULUS
+        return end >= chunking.window and rolled % chunking.mean_lines == 0
+
+    least = chunking.min_lines
+    marks = filter(is_marked, range(least, len(hashes) - least + 1))
+    cuts = [end for end in marks if not any(map(is_marked, range(end - least + 1, end)))]
+    return list(pairwise([0, *cuts, len(hashes)])) if len(hashes) >= least else []
+
+
 def brute_force(spark, rows: list[tuple], chunking: Chunking = Chunking()) -> Counter:
-    distinct = {line for _, text in rows for line in (text or "").split("\n")}
-    hashes = dict(spark.createDataFrame(list(distinct), "string").select("value", F.xxhash64("value")).collect())
+    counts = Counter(line for _, text in set(rows) for line in (text or "").split("\n"))
+    hashes = dict(spark.createDataFrame(list(counts), "string").select("value", F.xxhash64("value")).collect())
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        lines, kept, chunk = (text or "").split("\n"), [], ()
-        for end, line in enumerate(lines, 1):
-            chunk += (line,)
-            window = lines[max(end - chunking.window, 0) : end]
-            rolled = sum(hashes[line] * BASE**age for age, line in enumerate(reversed(window))) % MODULUS
-            if rolled % chunking.mean_lines == 0 or end == len(lines):
-                if chunk not in seen or sum(bool(words_of(line)) for line in chunk) < chunking.min_lines:
-                    kept += chunk
-                seen.add(chunk)
-                chunk = ()
-        results[doc_id, text] = (doc_id, "\n".join(kept), len(lines), len(lines) - len(kept))
+        lines, gone = (text or "").split("\n"), set()
+        filled = [place for place, line in enumerate(lines) if words_of(line)]
+        spans = {(place, place) for place in filled if len(words_of(lines[place])) > chunking.passage_words}
+        for is_shared, (*run,) in groupby(filled, lambda place: counts[lines[place]] > 1):
+            cuts = cut_run([hashes[lines[place]] for place in run], chunking) if is_shared else []
+            spans.update((run[start], run[end - 1]) for start, end in cuts)
+        for first, last in sorted(spans):
+            chunk = tuple(lines[first : last + 1])
+            gone.update(range(first, last + 1) if chunk in seen else ())
+            seen.add(chunk)
+        kept = [line for place, line in enumerate(lines) if place not in gone]
+        results[doc_id, text] = (doc_id, "\n".join(kept), len(lines), len(gone))
     return Counter(results[row] for row in rows)
 
 
@@ -44,14 +60,36 @@ def test_a_passage_goes_wherever_it_stands_and_odd_rows_stay(spark, as_if_large)
     for row in results:
         if row.doc_id in range(1, 60):
             assert row.removed_lines >= 25 and row.text.startswith("\n".join(own[row.doc_id]))
+        if row.doc_id in range(2, 60):
+            assert row.removed == [(len(own[row.doc_id]) + 1, 40)]
+
+
+def test_short_passages_go_whole_and_a_common_short_line_stays(spark):
+    fifty, fifty_one = " ".join(prose(1, 50)), " ".join(prose(2, 51))
+    quoted = ["one\ntwo", "three\n\nfour\nfive", fifty_one, fifty, "Read more"]
+    texts = [f"before {number}\n{passage}\nafter {number}" for number, passage in enumerate(quoted * 2)]
+    results = remove_repeated_chunks(frame(spark, enumerate(texts))).orderBy("doc_id").collect()
+    texts[5:8] = ["before 5\nafter 5", "before 6\nafter 6", "before 7\nafter 7"]
+    assert [row.text for row in results] == texts
+    assert [row.removed for row in results[5:8]] == [[(2, 2)], [(2, 4)], [(2, 1)]]
+
+
+@pytest.mark.parametrize("chunking", [Chunking(1, 2, 1, 2), Chunking(3, 2, 3, 2)])
+def test_other_chunkings_match_brute_force_and_keep_every_line_somewhere(spark, chunking):
+    draw, common = random.Random(0), ["a", "b", "", " ", "three long words"]
+    rows = [(number, "\n".join(draw.choices([*common, f"own {number}"], k=number % 14))) for number in range(200)]
+    results = remove_repeated_chunks(frame(spark, rows), chunking).collect()
+    assert Counter(row[:4] for row in results) == brute_force(spark, rows, chunking)
+    before, after = ({line for row in side for line in row[1].split("\n") if line.strip()} for side in (rows, results))
+    assert before == after
 
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     chunks = line_dedup.line_chunks
     monkeypatch.setattr(line_dedup, "line_chunks", lambda *given: chunks(*given).withColumn("chunk_hash", F.lit(0)))
-    docs = frame(spark, enumerate(["a\nb", "a\nB", "a\nb"]))
+    docs = frame(spark, enumerate(["a\nb", "a\nB", "a\nb", "B\na"]))
     results = remove_repeated_chunks(docs, Chunking(mean_lines=10**6)).orderBy("doc_id").collect()
-    assert [(row.text, row.removed) for row in results] == [("a\nb", []), ("a\nB", []), ("", [(1, 2)])]
+    assert [(row.text, row.removed) for row in results] == [("a\nb", []), ("a\nB", []), ("", [(1, 2)]), ("B\na", [])]
 
 
 def test_an_empty_table(spark):
