@@ -1,9 +1,9 @@
 """A toxicity classifier: logistic regression by FTRL-proximal (McMahan and others, 2013).
 
-Features are 64-bit hashes of words, word pairs and pairs that skip a word. Training takes a bounded sample
-of the labelled texts. Spark counts every feature of the sample by class, and admits those that bear on the
-label. Shards of the sample then run FTRL side by side, and their states are averaged between passes. The L1
-penalty leaves few weights, so the model is broadcast and scoring is one pass without a shuffle.
+Features are 64-bit hashes of words, their stems, word pairs and pairs that skip a word. Training takes a
+bounded sample of the labelled texts. Spark counts every feature of the sample by class, and admits those that
+bear on the label. Shards of the sample then run FTRL side by side, and their states are averaged between passes.
+The L1 penalty leaves few weights, so the model is broadcast and scoring is one pass without a shuffle.
 """
 
 import math
@@ -23,6 +23,8 @@ from tallyroute.runtime import materialize, materialize_with, shuffle_partitions
 
 # Word pairs are taken at these distances: 1 gives bigrams, and 2 gives skip-grams.
 PAIR_DISTANCES = (1, 2)
+# A word's first letters stand for its stem in any language, so that its rare forms learn from each other.
+STEM_LETTERS = 5
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _SIEVE_BITS = 20
@@ -60,8 +62,12 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(pa.array(spaced, pa.binary()).view(pa.string()))
     accented = pc.invert(pc.string_is_ascii(words.distinct))
     plain = pc.replace_substring_regex(pc.utf8_lower(words.distinct.filter(accented)), r"[\pP\p{Cf}]", "")
-    singles, rows = hash_strings(pc.replace_with_mask(words.distinct, accented, plain))[words.codes], words.rows()
-    owners, hashes = [rows], [singles]
+    spellings, rows = pc.replace_with_mask(words.distinct, accented, plain), words.rows()
+    singles = hash_strings(spellings)[words.codes]
+    has_stem = (pc.utf8_length(spellings).to_numpy() >= STEM_LETTERS)[words.codes]
+    # Inverting the hash keeps a stem apart from the word that is spelled like it.
+    stems = ~hash_strings(pc.utf8_slice_codeunits(spellings, 0, STEM_LETTERS))[words.codes[has_stem]]
+    owners, hashes = [rows, rows[has_stem]], [singles, stems]
     for distance in PAIR_DISTANCES:
         within = rows[:-distance] == rows[distance:]
         owners.append(rows[distance:][within])

@@ -49,7 +49,16 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
 
 def test_features_ignore_case_and_punctuation_and_stay_within_a_text():
     rows, hashes = hashed_features(pa.array(["«Ärger», SO\u200b,much!", None, "ärger so much"]))
-    assert sorted(hashes[rows == 0]) == sorted(hashes[rows == 2]) and len(set(hashes)) == 6
+    assert sorted(hashes[rows == 0]) == sorted(hashes[rows == 2]) and len(set(hashes)) == 7
+
+
+def test_an_unseen_form_of_a_learned_word_counts(spark):
+    """The insult is made up for the test, and no two texts have it in the same form."""
+    texts = [" ".join(prose(number, 30, 200) + [f"zörgb{number}"] * (number % 4 == 0)) for number in range(240)]
+    docs = frame(spark, enumerate(texts))
+    model = fit_toxicity(docs, frame(spark, [(number, int(number % 4 == 0)) for number in range(200)], LABELS))
+    scores = model.score(docs.where("doc_id >= 200")).collect()
+    assert sorted(row.doc_id for row in scores if row.score >= 0.5) == list(range(200, 240, 4))
 
 
 def test_without_labels_nothing_is_toxic(spark):
