@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -25,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that materialize has made within the innermost scratch_scope.
+_SCOPED_STEPS: ContextVar[list[Location]] = ContextVar("scoped_steps")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with suitable defaults. The jobs give the same results in any other session."""
@@ -75,15 +79,30 @@ def materialize(rows: DataFrame, writer_options: Mapping[str, str] | None = None
     """Compute ``rows`` once into shared storage and read them from there.
 
     The result outlives any executor, can be read column by column, and has a measured size for
-    later join decisions. Its folder is made here and dropped when the application ends.
+    later join decisions. Its folder is made here and dropped when the ``scratch_scope`` or the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_path(spark, "step")
     rows.write.options(**writer_options or {}).mode("errorifexists").parquet(folder)
-    Location(spark, folder).discard_at_exit()
+    step = Location(spark, folder)
+    step.discard_at_exit()
+    _SCOPED_STEPS.get([]).append(step)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Drop the steps that a ``with`` block materializes when it ends. Whatever must last is written to a table."""
+    steps: list[Location] = []
+    token = _SCOPED_STEPS.set(steps)
+    try:
+        yield
+    finally:
+        _SCOPED_STEPS.reset(token)
+        for step in steps:
+            step.discard()
+
+
 def observe(rows: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     """Attach named SQL aggregates that are computed while ``rows`` is written, at no extra pass."""
     observation = Observation()
@@ -114,5 +133,5 @@ def broadcast_object[T](spark: SparkSession, value: T) -> Callable[[], T]:
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent Spark jobs at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from tallyroute.files import Location
-from tallyroute.runtime import scratch_path, temporary_settings
+from tallyroute.runtime import scratch_path, scratch_scope, temporary_settings
 from tallyroute.warehouse.layers import Warehouse
 from tallyroute.warehouse.tables import Batch
 
@@ -34,12 +34,14 @@ def drain(
 
     The position is kept in the warehouse under the job's name. After a failure Spark offers the last
     batch again under the same ``Batch``, by which a table recognises a write that it already has.
+    The steps that ``handle`` materializes last only as long as their batch.
     """
     spark = stream.sparkSession
 
     def process(rows: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, Batch(f"{job} {stream_id}", str(batch_id)))
+        with scratch_scope():
+            handle(rows, Batch(f"{job} {stream_id}", str(batch_id)))
 
     writer = (
         stream.writeStream.foreachBatch(process)
