@@ -1,10 +1,8 @@
 """Staging delivery pages as they land, and dropping the copies among their records."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyroute.operators.joins import join_matching_nulls
 from tallyroute.plans.setup import create_tables
@@ -15,7 +13,7 @@ from tallyroute.sources.feeds import DELIVERY_FEED
 from tallyroute.sources.pages import decode_pages
 from tallyroute.streaming.runs import drain
 from tallyroute.warehouse.layers import Warehouse
-from tallyroute.warehouse.tables import Batch
+from tallyroute.warehouse.tables import Batch, Table
 
 DISTINCT_DELIVERIES = TableSpec("stg", "distinct_deliveries", DELIVERY_RECORD, period=month_of("order_ts"))
 
@@ -36,19 +34,13 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame, run_date: date | None =
     drain(warehouse, "ingest_pages", pages, stage)
 
 
-def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct combination of ``columns``, in the batch that first has it. Needs output mode 'update'.
+def first_sightings(rows: DataFrame, seen: Table) -> DataFrame:
+    """The distinct rows of a batch that a monthly table does not have yet, judged by that table's columns.
 
-    A streaming ``dropDuplicates`` shuffles every copy of a record to one task. An aggregation combines
-    copies before the shuffle, and a group is new exactly if all its rows bear one batch's time.
+    Copies are combined before the shuffle, and only the months that the batch touches are read.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    records, touched = materialize_with(rows.distinct(), periods=f"collect_set({seen.spec.period})")
+    return join_matching_nulls(records, seen.read(list(touched["periods"])), list(seen.spec.columns), "left_anti")
 
 
 def dedupe_deliveries(warehouse: Warehouse, staged: DataFrame) -> None:
@@ -56,11 +48,9 @@ def dedupe_deliveries(warehouse: Warehouse, staged: DataFrame) -> None:
 
     The stream keeps no state. Each batch is compared with the months of the output table that it touches.
     """
-    table, columns = warehouse.table(DISTINCT_DELIVERIES), list(DELIVERY_RECORD)
+    table = warehouse.table(DISTINCT_DELIVERIES)
 
     def append_new(rows: DataFrame, batch: Batch) -> None:
-        records, seen = materialize_with(rows.distinct(), periods=f"collect_set({DISTINCT_DELIVERIES.period})")
-        new = join_matching_nulls(records, table.read(list(seen["periods"])), columns, "left_anti")
-        table.append(table.rebalance(new), batch)
+        table.append(table.rebalance(first_sightings(rows, table)), batch)
 
-    drain(warehouse, "dedupe_deliveries", staged.select(columns), append_new)
+    drain(warehouse, "dedupe_deliveries", staged.select(*DELIVERY_RECORD), append_new)

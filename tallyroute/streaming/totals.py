@@ -8,7 +8,7 @@ from tallyroute.functions.times import hour_start
 from tallyroute.functions.values import JSON_OPTIONS
 from tallyroute.operators.upsert import upsert
 from tallyroute.plans.ledger import COURIER_MONTH, month_totals, price, with_courier_names
-from tallyroute.runtime import materialize_with
+from tallyroute.runtime import materialize, materialize_with
 from tallyroute.schemas import (
     COURIER_LEDGER,
     COURIER_MONTH_KEY,
@@ -18,6 +18,7 @@ from tallyroute.schemas import (
     MONEY_TOTAL,
     TIME,
     TableSpec,
+    month_of,
 )
 from tallyroute.streaming.ingest import first_sightings
 from tallyroute.streaming.runs import drain
@@ -40,6 +41,9 @@ LIVE_LEDGER = TableSpec(
 
 _HOURLY_FIGURES = {"records": "bigint", "unassigned": "bigint", "orders_sum": MONEY_TOTAL, "tips_sum": MONEY_TOTAL}
 HOURLY_ORDERS = TableSpec("cdm", "hourly_orders", {"hour_start": TIME, **_HOURLY_FIGURES}, ("hour_start",))
+COUNTED_RECORDS = TableSpec(
+    "ops", "hourly_order_digests", {"hour_start": TIME, "digest": "binary"}, period=month_of("hour_start")
+)
 
 
 def track_ledger(warehouse: Warehouse, facts: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> None:
@@ -56,8 +60,8 @@ def track_ledger(warehouse: Warehouse, facts: DataFrame, tariff: Tariff = STANDA
 
 
 def track_hourly_orders(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Add each record, once, to the hour of its order time. The state keeps a digest instead of its text."""
-    hours = warehouse.table(HOURLY_ORDERS)
+    """Add each record, once, to the hour of its order time. A monthly table keeps the digests of those counted."""
+    hours, counted = warehouse.table(HOURLY_ORDERS), warehouse.table(COUNTED_RECORDS)
     contributions = staged.where("order_ts IS NOT NULL").select(
         F.unhex(F.sha2(F.to_json(F.struct(*DELIVERY_RECORD), JSON_OPTIONS), 256)).alias("digest"),
         hour_start("order_ts").alias("hour_start"),
@@ -66,9 +70,12 @@ def track_hourly_orders(warehouse: Warehouse, staged: DataFrame) -> None:
         F.expr("tip_sum AS tips_sum"),
     )
 
-    def add(new_records: DataFrame, batch: Batch) -> None:
+    def add(records: DataFrame, batch: Batch) -> None:
+        new_records = materialize(first_sightings(records, counted))
         combined = hours.read().unionByName(new_records.selectExpr("* EXCEPT (digest)", "1 AS records"))
         sums = (F.expr(f"sum({name}) AS {name}") for name in _HOURLY_FIGURES)
+        # Totals go first: until the digests are published, a repeated batch finds the same records new.
         hours.replace(combined.groupBy("hour_start").agg(*sums), batch=batch)
+        counted.append(counted.rebalance(new_records), batch)
 
-    drain(warehouse, "track_hourly_orders", first_sightings(contributions, contributions.columns), add, "update")
+    drain(warehouse, "track_hourly_orders", contributions, add)

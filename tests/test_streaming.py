@@ -100,6 +100,13 @@ def test_band_changes_survive_a_stop_after_their_state_is_saved(spark, awkward,
     assert_table_matches(warehouse, couriers.BAND_CHANGES, awkward, expected_sql.STREAM_BAND_CHANGES)
 
 
+def test_hourly_totals_survive_a_stop_after_their_digests_are_saved(spark, awkward, stopping):
+    warehouse = Warehouse.scratch(spark, copy_of=awkward)
+    job = stopping(totals.track_hourly_orders, warehouse, totals.COUNTED_RECORDS)
+    replay([warehouse.read(STG_DELIVERIES)], "hash(id)", job, runs=3)
+    assert_table_matches(warehouse, totals.HOURLY_ORDERS, awkward, expected_sql.STREAM_HOURLY_ORDERS)
+
+
 def test_ingest_stages_each_record_once_with_a_unique_id(spark, awkward, stopping):
     warehouse = Warehouse.scratch(spark)
     job = stopping(partial(ingest.ingest_pages, run_date=RUN_DATE), warehouse, STG_DELIVERIES)
