@@ -8,13 +8,13 @@ are never sorted. Everything runs in the JVM.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroute.llm.documents import whole_text
 from tallyroute.operators.joins import join_matching_nulls, lookup
-from tallyroute.operators.windows import SlicedWindow, running_sum
-from tallyroute.runtime import materialize
+from tallyroute.operators.windows import SlicedWindow, group_sum, running_sum
+from tallyroute.runtime import materialize, materialize_with
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,15 @@ class Mixture:
         if not weights or min(*weights, self.total_share, self.max_epochs) < 0:
             raise ValueError("a mixture needs weights, and no figure of it may be negative")
 
-    def weight(self) -> Column:
-        """The weight of each row of a table of sources."""
+    def weigh(self, sources: DataFrame) -> DataFrame:
+        """Add the ``weight`` to one row per source."""
         if isinstance(self.weights, dict):
             listed = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in self.weights.items())
-            return F.coalesce(*listed, F.lit(0.0))
-        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return F.lit([float(weight) for weight in self.weights])[place % len(self.weights)]
+            return sources.withColumn("weight", F.coalesce(*listed, F.lit(0.0)))
+        by_name = SlicedWindow([], ["unnamed", "source"])
+        placed = by_name.compute(sources.withColumn("unnamed", F.isnull("source")), place=running_sum("1"))
+        weight = F.lit([float(weight) for weight in self.weights])[(F.col("place") - 1) % len(self.weights)]
+        return placed.select(*sources.columns, weight.alias("weight"))
 
     def draw(self) -> Column:
         return F.xxhash64(F.lit(self.seed), "doc_id", whole_text()).alias("draw")
@@ -85,18 +87,26 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``target`` to one row per source (``source``, ``source_size``).
 
     Sources fill up in the order of their ceiling per unit of weight. Supposing that all before some source are
-    full gives a level for the others; the true level is the highest of these.
+    full gives a level for the others; the true level is the highest of these. Sources may be as many as web
+    hosts, so these sums are distributed too. They are decimals, which add up alike however they are divided.
     """
-    weighed = sources.withColumn("weight", mixture.weight()).withColumn(
-        "ceiling", F.when(F.col("weight") > 0, F.col("source_size") * float(mixture.max_epochs)).otherwise(0.0)
+    weighed = mixture.weigh(sources).selectExpr(
+        "source",
+        "source_size",
+        "CAST(weight AS decimal(28, 15)) AS weight",
+        f"CAST(if(weight > 0, source_size * {float(mixture.max_epochs)}D, 0) AS decimal(28, 6)) AS ceiling",
     )
-    filling = Window.orderBy(F.try_divide("ceiling", "weight"), "source")
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = filling.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = F.sum("source_size").over(everyone) * mixture.total_share - F.zeroifnull(F.sum("ceiling").over(full))
-    weight_left = F.sum("weight").over(everyone) - F.zeroifnull(F.sum("weight").over(full))
-    levels = weighed.withColumn("level", F.try_divide(words_left, weight_left))
-    target = F.least("ceiling", F.max("level").over(everyone) * F.col("weight"))
+    filling = SlicedWindow([], ["room", "source"]).compute(
+        weighed.withColumn("room", F.expr("try_divide(double(ceiling), weight)")),
+        ceilings=running_sum("ceiling"),
+        weights=running_sum("weight"),
+        all_words=group_sum("source_size"),
+        all_weights=group_sum("weight"),
+    )
+    words_left = f"all_words * {float(mixture.total_share)}D - (ceilings - ceiling)"
+    level = F.expr(f"try_divide({words_left}, all_weights - weights + weight)")
+    levels, measured = materialize_with(filling.withColumn("level", level), highest="zeroifnull(max(level))")
+    target = F.least(F.col("ceiling").cast("double"), F.col("weight") * measured["highest"])
     return levels.select("source", "source_size", target.alias("target"))
 
 
@@ -108,12 +118,10 @@ def _measure(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def _cuts(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """One row per source: its whole ``epochs``, and the ``cut`` at which the last, partial epoch ends."""
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    budgets = materialize(
-        source_targets(sources, mixture).selectExpr(
-            "*",
-            "bigint(round(target)) DIV greatest(source_size, 1) AS epochs",
-            "bigint(round(target)) % greatest(source_size, 1) AS rest",
-        )
+    budgets = source_targets(sources, mixture).selectExpr(
+        "*",
+        "bigint(round(target)) DIV greatest(source_size, 1) AS epochs",
+        "bigint(round(target)) % greatest(source_size, 1) AS rest",
     )
     places = sizes.groupBy("source", "draw", "doc_id").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
     summed = SlicedWindow(["source"], ["draw", "doc_id"]).compute(places, through=running_sum("words"))

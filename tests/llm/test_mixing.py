@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyroute.llm import queries
-from tallyroute.llm.mixing import Mixture, mix_documents, plan_mix
+from tallyroute.llm.mixing import Mixture, mix_documents, plan_mix, source_targets
+from tallyroute.runtime import temporary_settings
 from tests.llm.corpus import ODD_ROWS, frame, prose, words_of
 
 COLUMNS = "doc_id long, text string, source string"
@@ -63,6 +64,18 @@ def test_the_mix_follows_its_plan_with_a_hot_source_and_odd_rows(spark, as_if_la
     assert mixed == planned
 
 
+def test_targets_of_many_sources_stay_distributed_and_do_not_depend_on_partitions(spark, as_if_large):
+    sizes = {None: 40} | {f"host{number}": number**2 % 997 for number in range(3000)}
+    sources = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    mixture, found = Mixture((0.3, 0.1, 0.7), 1.5, 2.2), []
+    for partitions in (3, 7):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            targets = source_targets(sources, mixture)
+            assert len(targets.inputFiles()) == partitions
+            found.append({row.source: row.target for row in targets.collect()})
+    assert found[0] == found[1] == pytest.approx(reshared_targets(sizes, mixture))
+
+
 def test_named_weights_and_repeated_rows_at_the_cut(spark):
     docs = frame(spark, [(1, "a b c d", "x")] * 2 + [(2, "e f", "unlisted")], COLUMNS)
     plan = plan_mix(docs, Mixture({"x": 1}, total_share=1.1, max_epochs=3)).collect()
