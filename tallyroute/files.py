@@ -49,7 +49,6 @@ class Location:
     def discard(self) -> None:
         """Drop the folder now. Only for folders that this run has created."""
         self._system.delete(self._path, True)
-        self._system.cancelDeleteOnExit(self._path)
 
     def discard_at_exit(self) -> None:
         """Drop the folder when the application ends. Only for folders that this run has created."""

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -26,8 +25,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The folders that materialize has made within the innermost scratch_scope.
-_SCOPED_STEPS: ContextVar[list[Location]] = ContextVar("scoped_steps")
+# The thread's local property that names the folder of the innermost scratch_scope.
+_SCOPE_FOLDER = "tallyroute.scratch.scope"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -82,25 +81,25 @@ def materialize(rows: DataFrame, writer_options: Mapping[str, str] | None = None
     later join decisions. Its folder is made here and dropped when the ``scratch_scope`` or the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_path(spark, "step")
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_FOLDER)
+    folder = f"{scope}/step-{uuid.uuid4().hex}" if scope else scratch_path(spark, "step")
     rows.write.options(**writer_options or {}).mode("errorifexists").parquet(folder)
-    step = Location(spark, folder)
-    step.discard_at_exit()
-    _SCOPED_STEPS.get([]).append(step)
+    if not scope:
+        Location(spark, folder).discard_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the steps that a ``with`` block materializes when it ends. Whatever must last is written to a table."""
-    steps: list[Location] = []
-    token = _SCOPED_STEPS.set(steps)
+    context, folder = spark.sparkContext, scratch_path(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE_FOLDER)
+    context.setLocalProperty(_SCOPE_FOLDER, folder)
     try:
         yield
     finally:
-        _SCOPED_STEPS.reset(token)
-        for step in steps:
-            step.discard()
+        context.setLocalProperty(_SCOPE_FOLDER, outer)
+        Location(spark, folder).discard()
 
 
 def observe(rows: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
@@ -133,5 +132,5 @@ def broadcast_object[T](spark: SparkSession, value: T) -> Callable[[], T]:
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent Spark jobs at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -40,7 +40,7 @@ def drain(
 
     def process(rows: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope():
+        with scratch_scope(spark):
             handle(rows, Batch(f"{job} {stream_id}", str(batch_id)))
 
     writer = (

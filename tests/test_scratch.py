@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark import cloudpickle
 
 from tallyroute import Warehouse
 from tallyroute.runtime import materialize, run_together, scratch_scope
@@ -16,9 +17,9 @@ def folder_of(step) -> Path:
 
 def test_a_scope_drops_only_its_own_steps_even_from_threads_and_after_a_failure(spark):
     earlier = materialize(spark.range(3))
-    with pytest.raises(InterruptedError), scratch_scope():
+    with pytest.raises(InterruptedError), scratch_scope(spark):
         outer = materialize(earlier)
-        with scratch_scope():
+        with scratch_scope(spark):
             (inner,) = run_together(spark, lambda: folder_of(materialize(outer)))
             assert inner.exists()
         assert not inner.exists() and outer.count() == 3
@@ -26,6 +27,12 @@ def test_a_scope_drops_only_its_own_steps_even_from_threads_and_after_a_failure(
     assert not folder_of(outer).exists() and earlier.count() == 3
 
 
+def test_classes_that_store_steps_can_be_sent_to_tasks(spark):
+    with scratch_scope(spark):
+        materialize(spark.range(1))
+        assert cloudpickle.loads(cloudpickle.dumps(materialize))(spark.range(2)).count() == 2
+
+
 def test_a_stream_keeps_no_steps_of_finished_batches(spark):
     warehouse, folders = Warehouse.scratch(spark), []
 
