@@ -2,7 +2,8 @@
 
 import json
 import os
-from itertools import chain
+from collections.abc import Iterable
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,13 @@ from tallyroute.llm.words import binary_rows, offsets_of, ranges
 
 # A task forgets what it has encoded once that takes this much memory.
 MEMO_BYTES = 64 << 20
+# Plain words are merged this many to a string, as starting a string takes longer than merging a word.
+JOINED_WORDS = 64
+
+# Latin or Cyrillic letters after at most one space, which a byte-level splitter leaves in one part.
+_PLAIN_WORD = r"^ ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{481}]+$"
+# This byte occurs in no UTF-8 text, so it can keep joined words apart.
+_SEPARATOR = 0xFF
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,8 +31,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class MemoTokenizer:
     """Gives exactly the ids of a ``tokenizers`` definition, without added special tokens.
 
-    A byte-level BPE never joins a visible character with a space that follows it. Texts are cut there, and the
-    ids of each piece are remembered. Any other kind of tokenizer gets its texts whole.
+    Texts are cut where a byte-level BPE always splits them, and the ids of each piece are remembered. Most pieces
+    are plain words, which need no more splitting and go straight to the tokenizer's model. Any other kind of
+    tokenizer gets its texts whole.
     """
 
     def __init__(self, definition: str):
@@ -33,60 +42,114 @@ class MemoTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_before_spaces(json.loads(definition))
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._may_cut = _is_plain_byte_bpe(json.loads(definition))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts start and the last one ends."""
         pieces, first_pieces = self._cut(texts)
         encoded = pieces.dictionary_encode()
-        entries = self._remember(encoded.dictionary)[encoded.indices.to_numpy()]
-        lengths = self._lengths[entries]
-        return self._ids[ranges(offsets_of(self._lengths)[entries], lengths)], offsets_of(lengths)[first_pieces]
+        lists = self._recall(encoded.dictionary).take(encoded.indices)
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[first_pieces]
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.binary())
         self._ids, self._lengths = np.empty(0, "<u4"), np.empty(0, np.int32)
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        texts = texts.fill_null("").cast(pa.binary())
-        data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
-        text_edges = offsets_of(pc.binary_length(texts).to_numpy())
-        is_edge = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            # Printable ASCII and the two-byte characters from U+00C0 on include no white space.
-            visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-            is_edge[2:-1] = visible & (data[2:] == 0x20)
+        data, text_edges = _end_to_end(texts.fill_null("").cast(pa.binary()))
+        is_edge = _certain_splits(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
         return binary_rows(data, edges), np.searchsorted(edges, text_edges)
 
-    def _remember(self, pieces: pa.Array) -> np.ndarray:
-        """The memo's entry for each of some distinct pieces."""
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids for each of some distinct pieces. Those that the memo lacks are added to it."""
         if self._pieces.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._forget()
         entries = np.full(len(pieces), -1)
         places = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = pieces.filter(entries < 0)
-        entries[entries < 0] = len(self._pieces) + np.arange(len(new))
-        ids, lengths = [self._ids], [self._lengths]
-        for first in range(0, len(new), 512):
-            strings = new.slice(first, 512).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            lists = [item.ids for item in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
-            lengths.append(np.fromiter(map(len, lists), np.int32))
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
-        return entries
-
-
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+
+        missing = np.flatnonzero(entries < 0)
+        is_plain = pc.match_substring_regex(pieces.take(missing).cast(pa.string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._may_cut
+        for chosen, encode in ((missing[is_plain], self._merge_words), (missing[~is_plain], self._encode_each)):
+            new = pieces.take(chosen)
+            ids, lengths = encode(new)
+            entries[chosen] = len(self._pieces) + np.arange(len(new))
+            self._pieces = pa.concat_arrays([self._pieces, new])
+            self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
+
+        lengths = self._lengths[entries]
+        ids = self._ids[ranges(offsets_of(self._lengths)[entries], lengths)]
+        return pa.LargeListArray.from_arrays(offsets_of(lengths), ids)
+
+    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of any pieces end to end, and how many each has."""
+        lists = list(_id_lists(self._tokenizer, pieces.cast(pa.string()).to_pylist()))
+        return np.fromiter(chain.from_iterable(lists), "<u4"), np.fromiter(map(len, lists), np.int32)
+
+    def _merge_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words end to end, and how many each has."""
+        data, edges = _end_to_end(words)
+        spelled = _byte_characters()[np.insert(data, edges[1:], _SEPARATOR)].tobytes().decode("utf-16-le")
+        starts = (edges + np.arange(len(edges)))[:-1:JOINED_WORDS]
+        strings = (spelled[start:end] for start, end in pairwise([*starts, len(spelled)]))
+        ids = np.fromiter(chain.from_iterable(_id_lists(self._merger, strings)), "<u4")
+        is_end = ids == self._merger.token_to_id(chr(_SEPARATOR))
+        return ids[~is_end], (np.diff(np.flatnonzero(is_end), prepend=-1) - 1).astype(np.int32)
+
+
+def _id_lists(tokenizer: Tokenizer, strings: Iterable[str]) -> Iterable[list[int]]:
+    """Only the batch call leaves out the offsets, which take long to track."""
+    return (tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids for string in strings)
+
+
+def _end_to_end(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of binary values without nulls, and the offsets at which they start and the last one ends."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), b"")[0]
+    return np.frombuffer(joined.as_py(), np.uint8), offsets_of(pc.binary_length(values).to_numpy())
+
+
+def _byte_characters() -> np.ndarray:
+    """How a byte-level vocabulary spells each byte: printable ones as in Latin-1, and the others from U+0100 on."""
+    is_hidden = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
+    return np.where(is_hidden, 255 + np.cumsum(is_hidden), np.arange(256)).astype("<u2")
+
+
+def _certain_splits(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, its end included, whether a byte-level splitter is sure to split there.
+
+    It does so between a visible character and a space or line feed, between such a line feed and a letter, and
+    between a letter and a full stop or comma.
+    """
+    is_letter, is_feed = (data | 0x20) - ord("a") < 26, data == ord("\n")
+    # Printable ASCII and the two-byte characters from U+00C0 on include no white space.
+    visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    splits = np.zeros(len(data) + 1, bool)
+    splits[2:-1] = visible & ((data[2:] == ord(" ")) | is_feed[2:])
+    splits[1:-1] |= splits[:-2] & is_feed[:-1] & is_letter[1:]
+    splits[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return splits
+
+
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether nothing in a definition reaches across a certain split, or treats a plain word apart from its merges."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", []))
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "dropout")))
+        and [token for token in model["vocab"] if chr(_SEPARATOR) in token] == [chr(_SEPARATOR)]
+        and not any(
+            token["content"].isalpha()
+            or set(token["content"]) & set(" \n.,")
+            or any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            for token in definition.get("added_tokens", [])
+        )
     )

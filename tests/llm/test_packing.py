@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tallyroute.llm import queries, tokenizing
 from tallyroute.llm.packing import assemble_sequences, pack_documents
@@ -15,7 +15,11 @@ from tallyroute.llm.tokenizing import MemoTokenizer, tokenizer_file
 from tests.comparing import sql_rows
 from tests.llm.corpus import ODD_ROWS, frame, prose
 
-FRAGMENTS = [*" \n\t\u00a0\u0085\u2003\u3000\x1c", " ", "  ", "'s", "'", "a", "Th", "é", "à", "9", ".", "語", "😀", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r\u00a0\u0085\u2003\u3000\x1c",
+    *(" ", "  ", "'s", "'", "a", "Th", "é", "à", "9", ".", "語", "😀", "<|endoftext|>"),
+    *(",", "\n", " the", "ÿ", "×", "Ж", "ß", "@", "[", "\u0301"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +44,24 @@ def test_the_memo_changes_no_id(monkeypatch, name):
     check()
 
 
+def assert_same_ids(plain: Tokenizer, texts: list[str]) -> None:
+    ids, offsets = MemoTokenizer(plain.to_str()).encode(pa.array(texts))
+    expected = [item.ids for item in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
+def test_every_short_character_keeps_its_ids_in_and_around_words():
+    texts = [f"the{sign}re {sign}, a{sign}.\n{sign}s{sign}\nIn {sign} " for sign in map(chr, range(0x900))]
+    assert_same_ids(Tokenizer.from_file(tokenizer_file(queries.TOKENIZER)), texts)
+
+
+@pytest.mark.parametrize("token", ["ther", "e.g", "a\nb", AddedToken("x1", lstrip=True), AddedToken("x1", rstrip=True)])
+def test_added_tokens_are_found_within_words_and_across_splits(token):
+    plain = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
+    plain.add_tokens([token])
+    assert_same_ids(plain, ["another one, e.g. a\nb or\nx1 x1\nmore", ""])
+
+
 def test_sequences_give_back_every_document(spark, as_if_large, encode):
     rows = [*((number, " ".join(prose(number, number * 7))) for number in range(40)), *ODD_ROWS]
     pieces = pack_documents(frame(spark, rows), tokenizer_file(queries.TOKENIZER), end_id=1, sequence_length=100)
