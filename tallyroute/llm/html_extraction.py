@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroute.llm.boosting import BoostedTrees, fit_boosted_trees
@@ -18,6 +18,7 @@ from tallyroute.llm.documents import hash_sample
 from tallyroute.llm.dom import TAG_BITS, Nodes
 from tallyroute.llm.node_features import BOILERPLATE_BITS, node_features
 from tallyroute.llm.page_layouts import MAIN_MARK, LayoutSampler
+from tallyroute.llm.saving import read_arrays, write_arrays
 from tallyroute.llm.words import slices
 
 _TRAINING_TASKS = 8
@@ -56,6 +57,18 @@ def fit_extractor(pages: DataFrame, sampling: Sampling = Sampling()) -> BoostedT
     return fit_boosted_trees(table[:, 1:], table[:, 0])
 
 
+def save_extractor(spark: SparkSession, model: BoostedTrees, path: str) -> None:
+    """Write a node classifier to a new folder."""
+    arrays = {name: values.ravel() for name, values in vars(model).items()}
+    write_arrays(spark, path, trees=[len(model.leaves)], **arrays)
+
+
+def load_extractor(spark: SparkSession, path: str) -> BoostedTrees:
+    stored = read_arrays(spark, path)
+    trees = stored.pop("trees")[0].as_py()
+    return BoostedTrees(**{name: values.to_numpy().reshape(trees, -1) for name, values in stored.items()})
+
+
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """For each row: ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyroute.llm.documents import hash_sample
+from tallyroute.llm.saving import read_arrays, write_arrays
 from tallyroute.llm.words import binary_rows, offsets_of
 from tallyroute.runtime import materialize, materialize_with, shuffle_partitions
 
@@ -82,6 +83,18 @@ class PermutationIndex:
         shards = usable.distinct().withColumn("shard", shard).groupBy("shard").applyInArrow(post, _SHARD_COLUMNS)
         return cls(pivots, prefix, materialize(shards, _WIDE_ROWS))
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. Its pivots go last, so a save that was stopped cannot be loaded."""
+        self.shards.write.options(**_WIDE_ROWS).parquet(f"{path}/shards")
+        sizes = [self.prefix, *self.pivots.shape]
+        write_arrays(self.shards.sparkSession, f"{path}/pivots", pivots=self.pivots.ravel(), sizes=sizes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PermutationIndex":
+        stored = read_arrays(spark, f"{path}/pivots")
+        prefix, *shape = stored["sizes"].to_pylist()
+        return cls(stored["pivots"].to_numpy().reshape(shape), prefix, spark.read.parquet(f"{path}/shards"))
+
     def search(
         self, queries: DataFrame, k: int = 10, rerank_share: float = 0.08, block_queries: int = 1024
     ) -> DataFrame:

@@ -18,9 +18,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroute.llm.saving import read_arrays, write_arrays
 from tallyroute.llm.vocabulary import combined_counts, word_counts
 from tallyroute.llm.words import Words, offsets_of, slices
 from tallyroute.runtime import broadcast_object, materialize, materialize_with
@@ -170,6 +171,27 @@ class LanguageModel:
             "depths / n_tokens AS mean_context",
         )
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. Its totals go last, so a save that was stopped cannot be loaded."""
+        spark, tree = self.vocabulary.sparkSession, self.tree
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        for depth, level in enumerate(tree.levels):
+            arrays = {name: values for name, values in vars(level).items() if values is not None}
+            write_arrays(spark, f"{path}/level-{depth}", **arrays)
+        totals = [self.tokens, self.types, len(tree.levels)]
+        write_arrays(spark, f"{path}/tree", words=tree.words, word_counts=tree.word_counts, totals=totals)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        stored = read_arrays(spark, f"{path}/tree")
+        tokens, types, depths = stored["totals"].to_pylist()
+        levels = tuple(
+            Level(**{name: np.asarray(values) for name, values in read_arrays(spark, f"{path}/level-{depth}").items()})
+            for depth in range(depths)
+        )
+        tree = SuffixTree(stored["words"], stored["word_counts"].to_numpy(), levels)
+        return cls(tree, spark.read.parquet(f"{path}/vocabulary"), tokens, types)
+
     def _score_in_tree(self, docs: DataFrame) -> DataFrame:
         shared = broadcast_object(docs.sparkSession, self.tree)
 

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroute.llm.documents import hash_sample, whole_text
+from tallyroute.llm.saving import read_arrays, write_arrays
 from tallyroute.llm.words import Words, binary_rows, extend_hash, hash_strings, offsets_of, slices
 from tallyroute.runtime import materialize, materialize_with, shuffle_partitions
 
@@ -111,6 +112,15 @@ class ToxicityModel:
         """The rows that score below ``threshold``, unchanged, and as often as they come."""
         return docs.where(self._scorer(docs)("text") < threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        write_arrays(spark, path, features=self.features, weights=self.weights, bias=[self.bias])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        stored = read_arrays(spark, path)
+        return cls(stored["features"].to_numpy(), stored["weights"].to_numpy(), stored["bias"][0].as_py())
+
     def _scorer(self, docs: DataFrame):
         shared = docs.sparkSession.sparkContext.broadcast((self.features, self.weights, self.bias))
 
