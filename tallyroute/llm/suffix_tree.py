@@ -1,19 +1,20 @@
 """A word-level language model as a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 Spark counts all training words exactly, and then the word strings of each length in one pass per length. A
-string is a candidate if it makes up ``min_share`` of the training tokens, which bounds each level of the tree
-to ``1 / min_share`` strings. Words below that share stand in strings as one symbol, and divide its probability
-by their own counts. A context is retained if what follows it diverges significantly from what its suffix
-predicts. Each token is scored in the longest retained context that its history ends with.
-
-The vocabulary grows with the corpus and stays a table. Only the tree and the counts of common words are
-broadcast; the counts of all other words are joined.
+string is listed if it occurs ``min_count`` times, however large the corpus is. Words below that count stand in
+strings as one symbol, and divide its probability by their own counts. A context is retained if what follows it
+diverges significantly from what its suffix predicts. Each token is scored in the longest retained context that
+its history ends with.
+
+The vocabulary and the tree grow with the corpus and stay tables. Common words and strings are broadcast, and
+all others are joined. Each string holds what it adds to the score that its suffix gives, so that a text's score
+is a sum over its strings, wherever they are kept.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroute.llm.saving import read_arrays, write_arrays
-from tallyroute.llm.vocabulary import combined_counts, word_counts
-from tallyroute.llm.words import Words, offsets_of, slices
-from tallyroute.runtime import broadcast_object, materialize, materialize_with
+from tallyroute.llm.symbol_strings import ABSENT, Sieve, count_strings, key_columns, strings_at, symbol_slices
+from tallyroute.llm.vocabulary import word_counts
+from tallyroute.llm.words import Words, binary_rows, offsets_of, slices
+from tallyroute.operators.joins import lookup
+from tallyroute.runtime import broadcast_object, materialize, materialize_alone, materialize_with
 
-# The symbols that stand for no single word. Those of the frequent words follow them.
+# The symbols that stand for no single word. Those of the common words follow them, and then all others.
 START, END, RARE, FIRST_WORD = range(4)
-ABSENT = -1
 
 # Words with this share of the training tokens are common; there are at most 1 / COMMON_SHARE of them.
 COMMON_SHARE = 5e-7
+FIRST_UNCOMMON = FIRST_WORD + math.ceil(1 / COMMON_SHARE)
 
 _SLICE_BYTES = 4 << 20
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
@@ -43,10 +47,11 @@ class Growth:
     Contexts have up to ``max_context`` words. One is retained if its count times its Kullback-Leibler divergence
     from its suffix, in nats, exceeds ``evidence`` for each next symbol that it lists, and once more.
     Its counts are smoothed with ``smoothing`` observations drawn from its suffix's distribution.
+    Strings with ``broadcast_share`` of the training tokens are broadcast and not joined, which changes no score.
     """
 
     max_context: int = 3
-    min_share: float = 5e-6
+    broadcast_share: float = 5e-6
     min_count: int = 3
     evidence: float = 3.0
     smoothing: float = 20.0
@@ -54,68 +59,53 @@ class Growth:
 
 @dataclass(frozen=True)
 class Level:
-    """The counted strings of one length. Each is a context of the level before, followed by one symbol.
+    """The common strings of one length. Each is a context of the level before, followed by one symbol.
 
     ``keys`` name them by their context and their suffix. ``chances`` is the model's probability of their last
-    symbol after the others. ``retained`` and ``backoffs`` run over the level before: whether a context is a
-    state, and what it multiplies its suffix's probability by for the symbols that it does not list.
+    symbol after the others. A string that is a state adds its ``backoffs`` to the log10 probability of any next
+    symbol, and is ``steps`` words longer than the next shorter state. ``lifts`` is what a string adds to its own
+    last symbol beyond its context's backoff.
     """
 
     keys: np.ndarray
-    counts: np.ndarray
     chances: np.ndarray
-    retained: np.ndarray | None = None
-    backoffs: np.ndarray | None = None
+    lifts: np.ndarray
+    backoffs: np.ndarray
+    steps: np.ndarray
 
     def longer_keys(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Given this level's string that ends at each place, the places and keys of possible longer ones."""
         places = np.flatnonzero((strings[:-1] != ABSENT) & (strings[1:] != ABSENT)) + 1
         return places, strings[places - 1] * len(self.keys) + strings[places]
 
-    def extend(self, keys: np.ndarray, counts: np.ndarray, growth: Growth) -> "Level":
-        """Make the next level from its strings' counts: test each context, then smooth those that pass."""
-        contexts, suffixes = np.divmod(keys, len(self.keys))
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts, values, len(self.keys))
-
-        expected, seen = self.chances[suffixes], self.counts[contexts]
-        other_count = self.counts - per_context(counts)
-        other_expected = np.maximum(1 - per_context(expected), np.finfo(float).eps)
-        divergence = per_context(counts * np.log(counts / (seen * expected)))
-        divergence += other_count * np.log(np.maximum(other_count, 1) / (np.maximum(self.counts, 1) * other_expected))
-        retained = divergence > growth.evidence * (per_context(np.ones(len(keys))) + 1)
-
-        smoothed = (counts + growth.smoothing * expected) / (seen + growth.smoothing)
-        backoffs = (other_count / other_expected + growth.smoothing) / (self.counts + growth.smoothing)
-        chances = np.where(retained[contexts], smoothed, expected)
-        return Level(keys, counts, chances, retained, np.where(retained, backoffs, 1.0))
-
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The common ``words`` by falling ``word_counts``, of which the first have symbols, and the tree's ``levels``."""
+    """A tree's broadcast part: common ``words`` by falling ``word_counts``, the count of text ``ends``, and levels."""
 
     words: pa.Array
     word_counts: np.ndarray
-    levels: tuple[Level, ...]
+    ends: int
+    levels: tuple[Level, ...] = ()
 
     def ranks(self, words: Words) -> np.ndarray:
         """Each word's place among the common ones, or ABSENT."""
         return pc.index_in(words.distinct, self.words).fill_null(ABSENT).to_numpy()[words.codes]
 
     def symbols(self, words: Words, ranks: np.ndarray) -> np.ndarray:
-        """All texts in a row, each as START, its words, END and an ABSENT that no string reaches across."""
+        """All texts in a row, each as START, its words, END and an ABSENT that no string reaches across.
+
+        Uncommon words are RARE until the vocabulary gives them a symbol.
+        """
         edges = offsets_of(words.counts + 3)
         symbols = np.full(edges[-1], ABSENT)
         symbols[edges[:-1]], symbols[edges[1:] - 2] = START, END
-        has_symbol = (ranks != ABSENT) & (ranks + FIRST_WORD < len(self.levels[0].keys))
-        symbols[np.arange(len(ranks)) + 3 * words.rows() + 1] = np.where(has_symbol, ranks + FIRST_WORD, RARE)
+        symbols[np.arange(len(ranks)) + 3 * words.rows() + 1] = np.where(ranks != ABSENT, ranks + FIRST_WORD, RARE)
         return symbols
 
     def walk(self, symbols: np.ndarray) -> list[np.ndarray]:
         """For each level, which of its strings ends at each place."""
-        found = [symbols]
+        found = [np.where(symbols < FIRST_UNCOMMON, symbols, ABSENT)]
         for shorter, level in zip(self.levels, self.levels[1:]):
             places, keys = shorter.longer_keys(found[-1])
             found.append(np.full(len(symbols), ABSENT))
@@ -123,24 +113,34 @@ class SuffixTree:
         return found
 
     def gains(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """At each place, the log10 of the symbol's probability over that at the root, and the state's length."""
-        found = self.walk(symbols)
-        at_root = self.levels[0].chances[symbols]
-        chances, depths = at_root.copy(), np.zeros(len(symbols))
-        for depth, (level, contexts, strings) in enumerate(zip(self.levels[1:], found, found[1:]), 1):
-            places = np.flatnonzero((contexts[:-1] != ABSENT) & (symbols[1:] != ABSENT)) + 1
-            context, string = contexts[places - 1], strings[places]
-            unlisted = chances[places] * level.backoffs[context]
-            chances[places] = np.where(string != ABSENT, level.chances[string], unlisted)
-            depths[places[level.retained[context]]] = depth
-        return np.log10(chances / at_root), depths
+        """At each place, what the common strings add to the symbol's log10 probability and to the state's length."""
+        gains, depths = np.zeros(len(symbols) + 1), np.zeros(len(symbols) + 1)
+        for level, strings in zip(self.levels, self.walk(symbols)):
+            places = np.flatnonzero(strings != ABSENT)
+            listed = strings[places]
+            gains[places] += level.lifts[listed]
+            gains[places + 1] += level.backoffs[listed]
+            depths[places + 1] += level.steps[listed]
+        return gains[:-1], depths[:-1]
+
+    def extend(self, strings: pa.Table) -> "SuffixTree":
+        """Add a level, from strings whose contexts and suffixes are all in the deepest one."""
+        length, keys = len(self.levels) + 1, np.arange(len(strings))
+        strings = strings.sort_by("s0")
+        if self.levels:
+            columns = [strings[name].to_numpy() for name in reversed(key_columns(length))]
+            symbols = np.column_stack([*columns, np.full(len(strings), ABSENT)]).ravel()
+            _, keys = self.levels[-1].longer_keys(self.walk(symbols)[-1])
+        level = Level(keys, *(strings[name].to_numpy() for name in ("chance", "lift", "backoff", "step")))
+        return replace(self, levels=(*self.levels, level))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree with the ``vocabulary`` table of all training words, and the totals of tokens and distinct tokens."""
+    """A tree's common part, the tables of its other ``strings`` and of all training words, and the token totals."""
 
     tree: SuffixTree
+    strings: DataFrame
     vocabulary: DataFrame
     tokens: int
     types: int
@@ -152,120 +152,235 @@ class LanguageModel:
         (log10 probability at the root, an add-one unigram model), ``score`` (log10 probability in the tree) and
         ``mean_context`` (words per state). Ids may be null or repeated.
         """
-        scored = materialize(self._score_in_tree(docs).withColumn("row", F.monotonically_increasing_id()))
-        # Common words are left out and each text names a word once, so no word is a hot key for the training corpus.
-        uncommon = (
-            scored.selectExpr("row", "inline(uncommon)")
-            .join(self.vocabulary.hint("shuffle_hash"), "word")
-            .groupBy("row")
-            .agg(F.expr("sum(times) AS more_known"), F.expr("sum(times * log10(count + 1)) AS more_logs"))
-        )
-        base = f"logs + zeroifnull(more_logs) - n_tokens * log10({self.tokens + self.types + 1})"
-        return scored.join(uncommon, "row", "left").selectExpr(
-            "doc_id",
-            "n_tokens",
-            "known + zeroifnull(more_known) AS n_known",
-            f"{self.tokens}L AS train_tokens",
-            f"{base} AS base_score",
-            f"{base} + gain AS score",
-            "depths / n_tokens AS mean_context",
-        )
+        return materialize_alone(docs.sparkSession, lambda: self._score(_encode(docs, self.tree, self.vocabulary)))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder. Its totals go last, so a save that was stopped cannot be loaded."""
         spark, tree = self.vocabulary.sparkSession, self.tree
         self.vocabulary.write.parquet(f"{path}/vocabulary")
+        self.strings.write.parquet(f"{path}/strings")
         for depth, level in enumerate(tree.levels):
-            arrays = {name: values for name, values in vars(level).items() if values is not None}
-            write_arrays(spark, f"{path}/level-{depth}", **arrays)
-        totals = [self.tokens, self.types, len(tree.levels)]
+            write_arrays(spark, f"{path}/level-{depth}", **vars(level))
+        totals = [self.tokens, self.types, tree.ends, len(tree.levels)]
         write_arrays(spark, f"{path}/tree", words=tree.words, word_counts=tree.word_counts, totals=totals)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         stored = read_arrays(spark, f"{path}/tree")
-        tokens, types, depths = stored["totals"].to_pylist()
+        strings, vocabulary = (spark.read.parquet(f"{path}/{name}") for name in ("strings", "vocabulary"))
+        tokens, types, ends, depths = stored["totals"].to_pylist()
         levels = tuple(
             Level(**{name: np.asarray(values) for name, values in read_arrays(spark, f"{path}/level-{depth}").items()})
             for depth in range(depths)
         )
-        tree = SuffixTree(stored["words"], stored["word_counts"].to_numpy(), levels)
-        return cls(tree, spark.read.parquet(f"{path}/vocabulary"), tokens, types)
+        tree = SuffixTree(stored["words"], stored["word_counts"].to_numpy(), ends, levels)
+        return cls(tree, strings, vocabulary, tokens, types)
 
-    def _score_in_tree(self, docs: DataFrame) -> DataFrame:
-        shared = broadcast_object(docs.sparkSession, self.tree)
+    def _score(self, texts: DataFrame) -> DataFrame:
+        shared = broadcast_object(texts.sparkSession, self.tree)
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree = shared()
-            ends, common_counts = tree.levels[0].counts[END], np.append(tree.word_counts, 0)
-            common_logs = np.log10(common_counts + 1)
-            for batch in slices(batches, size=_SLICE_BYTES):
-                words = Words.of(batch["text"])
-                ranks, rows, starts = tree.ranks(words), words.rows(), offsets_of(words.counts + 3)[:-1]
-                gains, depths = tree.gains(tree.symbols(words, ranks))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"],
-                        "n_tokens": words.counts + 1,
-                        "known": np.bincount(rows[ranks != ABSENT], minlength=len(batch)) + int(ends > 0),
-                        "logs": np.bincount(rows, common_logs[ranks], len(batch)) + np.log10(ends + 1),
-                        "gain": np.add.reduceat(gains, starts),
-                        "depths": np.add.reduceat(depths, starts),
-                        "uncommon": _word_lists(words, ranks == ABSENT),
-                    }
-                )
-
-        columns = """doc_id long, n_tokens long, known long, logs double, gain double, depths double,
-            uncommon array<struct<word: string, times: long>>"""
-        return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(score, columns)
+            for batch, symbols, edges in symbol_slices(batches):
+                gain, depths = (pa.array(np.add.reduceat(values, edges[:-1])) for values in tree.gains(symbols))
+                totals = batch.select(["row", "doc_id", "n_tokens", "n_known", "logs"])
+                yield totals.append_column("gain", gain).append_column("depths", depths)
+
+        scored = texts.mapInArrow(
+            score_common, "row long, doc_id long, n_tokens long, n_known long, logs double, gain double, depths double"
+        )
+        # One length at a time, so that only its shuffle is on disk.
+        lengths = range(1, len(self.tree.levels) + 1)
+        others = _sum_by_row(_union(materialize(self._score_others(texts, length)) for length in lengths))
+        base = f"logs - n_tokens * log10({self.tokens + self.types + 1})"
+        return scored.join(others, "row", "left").selectExpr(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            f"{self.tokens}L AS train_tokens",
+            f"{base} AS base_score",
+            f"{base} + gain + zeroifnull(more_gain) AS score",
+            "(depths + zeroifnull(more_depths)) / n_tokens AS mean_context",
+        )
+
+    def _score_others(self, texts: DataFrame, length: int) -> DataFrame:
+        """What the joined strings of one length add to each text. Common ones, the hot keys, are not looked up."""
+        keys, padding = key_columns(length), key_columns(len(self.tree.levels))[length:]
+        has_length = " AND ".join([f"{keys[-1]} <> {ABSENT}", *(f"{key} = {ABSENT}" for key in padding)])
+        strings = self.strings.where(has_length).selectExpr(*keys, "gain AS more_gain", "step AS more_depths")
+        shallow = replace(self.tree, levels=self.tree.levels[:length])
+        shared = broadcast_object(texts.sparkSession, (shallow, Sieve.of(strings.select(keys))))
+
+        def list_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tree, sieve = shared()
+            for batch, symbols, edges in symbol_slices(batches):
+                rows = np.repeat(batch["row"].to_numpy(), np.diff(edges))
+                places = np.flatnonzero(sieve.passes(symbols, length) & (tree.walk(symbols)[-1] == ABSENT))
+                yield pa.record_batch({"row": rows[places], **strings_at(symbols, places, length)})
+
+        columns = ", ".join(f"{name} long" for name in ("row", *keys))
+        wanted = texts.select("row", "symbols", "patches").mapInArrow(list_others, columns)
+        return _sum_by_row(wanted.join(strings.hint("shuffle_hash"), keys))
 
 
 def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from every whole text, repeated ones as often as they come. Without any, every token has probability 1."""
-    vocabulary, totals = materialize_with(word_counts(docs), words="zeroifnull(sum(count))", distinct_words="count(*)")
+    spark = docs.sparkSession
+    symbol = f"if(count >= {growth.min_count}, {FIRST_UNCOMMON} + monotonically_increasing_id(), {RARE}) AS symbol"
+    vocabulary = materialize_alone(spark, lambda: materialize(word_counts(docs)).selectExpr("*", symbol), _COMPACT)
+    is_rare = f"symbol = {RARE}"
+    words, distinct_words, rare_words, distinct_rare = vocabulary.selectExpr(
+        "zeroifnull(sum(count))", "count(*)", f"zeroifnull(sum(if({is_rare}, count, 0)))", f"count_if({is_rare})"
+    ).first()
     texts = docs.count()
-    tokens, types = totals["words"] + texts, totals["distinct_words"] + (texts > 0)
-    least = max(growth.min_count, math.ceil(growth.min_share * tokens))
-
-    common = vocabulary.where(F.col("count") >= min(least, max(2, math.ceil(COMMON_SHARE * tokens))))
-    common = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    common_counts = common["count"].to_numpy()
-    frequent = common_counts[common_counts >= least]
-    counts = np.concatenate([[texts, texts, totals["words"] - frequent.sum()], frequent])
+    tokens, types = words + texts, distinct_words + (texts > 0)
+
+    is_common = F.col("count") >= max(growth.min_count, math.ceil(COMMON_SHARE * tokens))
+    common = vocabulary.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    tree = SuffixTree(common["word"].combine_chunks(), common["count"].to_numpy(), texts)
+    counts = np.concatenate([[texts, texts, rare_words], tree.word_counts])
     # The rare symbol holds the add-one mass of all its words, and that of an unseen one.
-    masses = counts + 1.0
-    masses[RARE] += totals["distinct_words"] - len(frequent)
-    root = Level(np.arange(len(counts)), counts, masses / (tokens + types + 1))
-
-    tree = SuffixTree(common["word"].combine_chunks(), common_counts, (root,))
-    for _ in range(growth.max_context):
-        strings = _count_longer_strings(docs, tree).where(F.col("count") >= least).toArrow().sort_by("key")
-        if not len(strings):
-            break
-        level = tree.levels[-1].extend(strings["key"].to_numpy(), strings["count"].to_numpy(), growth)
-        tree = replace(tree, levels=(*tree.levels, level))
-    return LanguageModel(tree, vocabulary, tokens, types)
-
-
-def _count_longer_strings(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Count the strings whose context and suffix are both in the deepest level; no other can be frequent."""
-    shared = broadcast_object(docs.sparkSession, tree)
-
-    def count_slice(grown: SuffixTree, batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-        words = Words.of(batch["text"])
-        _, keys = grown.levels[-1].longer_keys(grown.walk(grown.symbols(words, grown.ranks(words)))[-1])
-        keys, counts = np.unique(keys, return_counts=True)
-        return pa.array(keys), counts
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return combined_counts("key", map(partial(count_slice, shared()), slices(batches, size=_SLICE_BYTES)))
-
-    counts = docs.select("text").mapInArrow(count, "key long, count long")
-    return counts.groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _word_lists(words: Words, chosen: np.ndarray) -> pa.Array:
-    """For each text, its distinct chosen words and how many times it has each."""
-    pairs, times = np.unique(words.rows()[chosen] << 32 | words.codes[chosen], return_counts=True)
-    entries = pa.StructArray.from_arrays([words.distinct.take(pairs & 0xFFFFFFFF), pa.array(times)], ["word", "times"])
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(pairs >> 32, minlength=len(words.counts))), entries)
+    masses = counts + 1
+    masses[RARE] += distinct_rare
+    root = (
+        spark.createDataFrame(pa.table({"s0": np.arange(len(counts)), "count": counts, "mass": masses}))
+        .union(vocabulary.where(~is_common & ~F.expr(is_rare)).selectExpr("symbol", "count", "count + 1"))
+        .selectExpr("s0", "count", f"mass / {tokens + types + 1} AS chance", "0D AS lift")
+    )
+    strings = materialize_alone(spark, lambda: _grow(_encode(docs, tree, vocabulary), root, growth), _COMPACT)
+
+    # A string that is broadcast consists of common words, and its context and suffix are broadcast too.
+    broadcast_count = math.ceil(max(growth.broadcast_share, COMMON_SHARE) * tokens)
+    is_broadcast = F.expr(f"if(length = 1, s0 < {FIRST_UNCOMMON}, count >= {broadcast_count})")
+    gathered = strings.where(is_broadcast).toArrow()
+    for length in range(1, growth.max_context + 2):
+        tree = tree.extend(gathered.filter(pc.field("length") == length))
+    others = strings.where(~is_broadcast & F.expr("lift <> 0 OR step > 0"))
+    others = others.selectExpr(*key_columns(len(tree.levels)), "lift + backoff AS gain", "step")
+    return LanguageModel(tree, others, vocabulary, tokens, types)
+
+
+def _grow(texts: DataFrame, root: DataFrame, growth: Growth) -> DataFrame:
+    """All listed strings, padded with ABSENT, with their ``length``, ``count`` and the values of a ``Level``."""
+    level, size = materialize_with(root, strings="count(*)")
+    finished, states, length = [], [], 1
+    while length <= growth.max_context and size["strings"]:
+        keys = key_columns(length)
+        as_context = dict(zip(keys, key_columns(length + 1)[1:]))
+        counted = count_strings(texts, length + 1, Sieve.of(level.select(keys)))
+        suffixes = level.selectExpr(*keys, "chance AS expected").hint("shuffle_hash")
+        longer = materialize(counted.where(F.col("count") >= growth.min_count).join(suffixes, keys), _COMPACT)
+
+        followers = longer.selectExpr(*(f"{moved} AS {key}" for key, moved in as_context.items()), "count", "expected")
+        states.append(materialize(_with_steps(_retained(level, followers, keys, growth), states), _COMPACT))
+        finished.append(level.join(states[-1].drop("seen"), keys, "left").withColumn("length", F.lit(length)))
+
+        contexts = states[-1].selectExpr(*(f"{key} AS {moved}" for key, moved in as_context.items()), "seen", "backoff")
+        chance = f"coalesce((count + {growth.smoothing}D * expected) / (seen + {growth.smoothing}D), expected)"
+        level = lookup(longer, contexts, list(as_context.values()), spread_by=["s0"]).selectExpr(
+            *counted.columns, f"{chance} AS chance", f"zeroifnull(log10({chance} / expected) - backoff) AS lift"
+        )
+        level, size = materialize_with(level, strings="count(*)")
+        length += 1
+
+    finished.append(level.selectExpr("*", "0D AS backoff", "0 AS step", f"{length} AS length"))
+    keys = key_columns(growth.max_context + 1)
+    padding = F.lit(ABSENT).cast("long")
+    padded = (rows.withColumns({key: padding for key in keys if key not in rows.columns}) for rows in finished)
+    return _union(padded).fillna(0, ["backoff", "step"])
+
+
+def _retained(level: DataFrame, followers: DataFrame, keys: list[str], growth: Growth) -> DataFrame:
+    """The strings of a level that pass the divergence test, with the times they were ``seen`` and their ``backoff``."""
+    listed = followers.groupBy(keys).agg(
+        F.expr("count(*) AS followers"),
+        F.expr("sum(count) AS listed"),
+        F.expr("sum(count * ln(count / expected)) AS logs"),
+        F.expr(f"greatest(1 - sum(expected), {np.finfo(float).eps}D) AS other_expected"),
+    )
+    other = "(seen - listed)"
+    divergence = f"logs - listed * ln(seen) + {other} * ln(greatest({other}, 1) / (seen * other_expected))"
+    backoff = f"log10(({other} / other_expected + {growth.smoothing}D) / (seen + {growth.smoothing}D))"
+    return (
+        level.selectExpr(*keys, "count AS seen")
+        .join(listed.hint("shuffle_hash"), keys)
+        .where(f"{divergence} > {growth.evidence}D * (followers + 1)")
+        .selectExpr(*keys, "seen", f"{backoff} AS backoff")
+    )
+
+
+def _with_steps(states: DataFrame, shorter_states: list[DataFrame]) -> DataFrame:
+    """Add each state's ``step``: by how many words it exceeds the longest of its suffixes that is a state."""
+    depth = F.lit(0)
+    for length, shorter in enumerate(shorter_states, 1):
+        keys, name = key_columns(length), f"depth_{length}"
+        states = states.join(shorter.select(*keys, F.lit(length).alias(name)), keys, "left")
+        depth = F.coalesce(name, depth)
+    keys = key_columns(len(shorter_states) + 1)
+    return states.select(*keys, "seen", "backoff", (len(keys) - depth).alias("step"))
+
+
+def _encode(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFrame:
+    """Each text as ``symbol_slices`` reads it, with its ``row`` number, its id and its totals at the root."""
+    shared = broadcast_object(docs.sparkSession, replace(tree, levels=()))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shared()
+        common_logs = np.log10(np.append(common.word_counts, 0) + 1)
+        for batch in slices(batches, size=_SLICE_BYTES):
+            words = Words.of(batch["text"])
+            ranks, rows = common.ranks(words), words.rows()
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": words.counts + 1,
+                    "known": np.bincount(rows[ranks != ABSENT], minlength=len(batch)) + int(common.ends > 0),
+                    "logs": np.bincount(rows, common_logs[ranks], len(batch)) + np.log10(common.ends + 1),
+                    "symbols": binary_rows(common.symbols(words, ranks).astype(np.int32), offsets_of(words.counts + 3)),
+                    "uncommon": _word_lists(words, rows, np.flatnonzero(ranks == ABSENT)),
+                }
+            )
+
+    def join_uncommon() -> DataFrame:
+        columns = """doc_id long, n_tokens long, known long, logs double, symbols binary,
+            uncommon array<struct<word: string, place: long>>"""
+        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(split, columns)
+        texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()), _COMPACT)
+        uncommon = (
+            texts.selectExpr("row", "inline(uncommon)")
+            .join(vocabulary.hint("shuffle_hash"), "word")
+            .repartition("row")
+            .groupBy("row")
+            .agg(
+                F.expr("count(*) AS more_known"),
+                F.expr("sum(log10(count + 1)) AS more_logs"),
+                F.expr(f"collect_list(struct(place, symbol)) FILTER (WHERE symbol <> {RARE}) AS patches"),
+            )
+        )
+        return texts.join(uncommon.hint("shuffle_hash"), "row", "left").selectExpr(
+            "row",
+            "doc_id",
+            "n_tokens",
+            "known + zeroifnull(more_known) AS n_known",
+            "logs + zeroifnull(more_logs) AS logs",
+            "symbols",
+            "patches",
+        )
+
+    return materialize_alone(docs.sparkSession, join_uncommon, _COMPACT)
+
+
+def _word_lists(words: Words, rows: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """For each text, its chosen words and their places among its symbols."""
+    places = chosen - offsets_of(words.counts)[rows[chosen]] + 1
+    spellings = words.distinct.take(words.codes[chosen])
+    entries = pa.StructArray.from_arrays([spellings, pa.array(places)], ["word", "place"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows[chosen], minlength=len(words.counts))), entries)
+
+
+def _sum_by_row(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("more_gain", "more_depths")))
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda first, second: first.unionByName(second), tables)

@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
 
 # The thread's local property that names the folder of the innermost scratch_scope.
 _SCOPE_FOLDER = "tallyroute.scratch.scope"
+# Spark otherwise keeps a query's shuffle files until a garbage collection finds them unused.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -102,6 +104,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Location(spark, folder).discard()
 
 
+def materialize_alone(
+    spark: SparkSession, build: Callable[[], DataFrame], writer_options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Materialize what ``build`` returns, and free the steps and shuffle files that were made on the way."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_FOLDER)
+    with temporary_settings(spark, _FREE_SHUFFLES), scratch_scope(spark):
+        rows = build()
+        context.setLocalProperty(_SCOPE_FOLDER, outer)
+        return materialize(rows, writer_options)
+
+
 def observe(rows: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     """Attach named SQL aggregates that are computed while ``rows`` is written, at no extra pass."""
     observation = Observation()

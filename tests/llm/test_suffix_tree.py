@@ -2,14 +2,15 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyroute.llm import queries
-from tallyroute.llm.suffix_tree import END, Growth, fit_language_model
+from tallyroute.llm import queries, suffix_tree, symbol_strings
+from tallyroute.llm.suffix_tree import END, Growth, LanguageModel, fit_language_model
 from tallyroute.llm.words import Words
 from tests.comparing import sql_rows
 from tests.llm.corpus import ODD_ROWS, frame, words_of
@@ -102,6 +103,28 @@ def test_a_long_context_decides_where_it_matters(spark, model):
     assert usual.score > crossed.score + 1.5 and usual.mean_context > 1
 
 
+def test_a_phrase_is_learned_however_much_other_text_there_is(spark):
+    training = [*["so " * 1000] * 1100, *["amber birch cedar dune"] * 4]
+    texts, expected = ["amber birch cedar dune", "dune cedar birch amber"], brute_force(training, Growth())
+    model = fit_language_model(frame(spark, enumerate(training)))
+    learned, turned = model.score(frame(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [learned.score, turned.score] == pytest.approx([expected(text)[-1] for text in texts], rel=1e-9)
+    assert learned.score > turned.score + 10
+
+
+@pytest.mark.parametrize("share, sieve_cells", [(0.06, 1 << 10), (1.0, 1)])
+def test_joined_strings_score_as_broadcast_ones(spark, model, training, monkeypatch, tmp_path, share, sieve_cells):
+    docs = frame(spark, enumerate([*sentences(1, 60), *training]))
+    expected = sorted(model.score(docs).collect())
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", share)
+    monkeypatch.setattr(symbol_strings, "SIEVE_CELLS", sieve_cells)
+    path = str(tmp_path / "model")
+    fit_language_model(frame(spark, enumerate(training)), replace(GROWTH, broadcast_share=share)).save(path)
+    joined = LanguageModel.load(spark, path)
+    assert joined.strings.count() > model.strings.count() == 0
+    assert np.allclose(sorted(joined.score(docs).collect()), expected, rtol=1e-9, atol=0)
+
+
 def test_without_training_texts_or_rows(spark):
     untrained = fit_language_model(frame(spark, []))
     assert untrained.score(frame(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0, 0.0, 0.0, 0.0)]
