@@ -4,7 +4,8 @@ Each tree reads the signature from another place on, and is stored as the range-
 Sets under one prefix form a region. A region is split by longer prefixes until it is small, so that dense
 parts of the corpus are searched deeper than sparse ones. A set's candidates are the others of its region,
 and the two next to it in the order, which share its longest prefix. Their number is linear in the sets
-however many of them are alike.
+however many of them are alike. That leaves out pairs of a crowded region, so all its sets are reported too,
+for an exact search among them.
 """
 
 import math
@@ -62,7 +63,8 @@ class Forest:
     def candidates(self, sets: DataFrame) -> DataFrame:
         """Pairs (``a``, ``b``) of the (``node``, ``signature``) that may reach the threshold.
 
-        ``closeness`` adds up the prefixes that the two share in the trees that paired them.
+        ``closeness`` adds up the prefixes that the two share in the trees that paired them. A set that is
+        paired with itself lies in a crowded region, and may have further partners among the other such sets.
         """
         labels = f"substring(concat(signature, signature), tree * {self.min_depth} + 1, {self.max_depth})"
         entries = sets.selectExpr("node", "signature", f"explode(sequence(0, {self.trees - 1})) AS tree").selectExpr(
@@ -95,6 +97,12 @@ class Forest:
             places = np.flatnonzero(depths >= (self.min_depth if distance == 1 else region_depth[: len(depths)]))
             yield places, places + distance, depths[places]
 
+    def crowded(self, keys: np.ndarray) -> np.ndarray:
+        """The places of the sorted keys whose region at ``min_depth`` holds more than ``leaf_size`` sets."""
+        prefixes = keys[:, : _TREE_BYTES + self.min_depth]
+        firsts = np.flatnonzero((prefixes[self.leaf_size :] == prefixes[: -self.leaf_size]).all(axis=1))
+        return np.unique(firsts[:, None] + np.arange(self.leaf_size + 1))
+
     def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs within a sorted partition, and the entries at both its ends, which alone have a key."""
         head = tail = None
@@ -103,8 +111,9 @@ class Forest:
             if head is None or len(head) < self.leaf_size:
                 head = batch[: self.leaf_size]
             tail = batch[-self.leaf_size :]
-            nodes = batch["node"].to_numpy()
-            for first, second, depths in self.neighbours(_byte_matrix(batch["key"])):
+            nodes, keys = batch["node"].to_numpy(), _byte_matrix(batch["key"])
+            crowded = self.crowded(keys)
+            for first, second, depths in (*self.neighbours(keys), (crowded, crowded, np.zeros_like(crowded))):
                 a, b = np.minimum(nodes[first], nodes[second]), np.maximum(nodes[first], nodes[second])
                 yield pa.record_batch({"a": a, "b": b, "depth": depths, "key": pa.nulls(len(a), pa.binary())})
         if head is not None:

@@ -1,14 +1,15 @@
 """Near-duplicate detection: an LSH forest proposes, and full shingle sets decide.
 
 1. Documents with the same shingle set become one node.
-2. The forest's candidates are closed into clusters. Only the texts of clustered nodes go on.
+2. The forest's candidates are closed into clusters, along with the ties that an exact prefix filter finds among
+   the sets of its crowded regions. Only the texts of clustered nodes go on.
 3. Each cluster is compared exactly, in blocks of bounded size. Every block gets the cluster's most central
    text too, which joins up a large group of near copies in one linear pass.
 4. What that leaves apart in a cluster of several blocks is settled exactly: texts with too many shingles of
    their own cannot link at all, and the others meet every block.
 
 A comparison returns a spanning set of links, never all pairs. The components are therefore exact within a
-cluster, and a link is lost only if the forest puts its two ends into different clusters.
+cluster. A link is lost only by the chance of its own two signatures, however many other texts resemble them.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from tallyroute.llm.shingles import Resemblance
 from tallyroute.llm.words import slices
 from tallyroute.operators.components import connected_components, lowest_reachable
 from tallyroute.operators.joins import lookup
-from tallyroute.runtime import materialize, materialize_with
+from tallyroute.runtime import materialize, materialize_alone, materialize_with
 
 
 def mark_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance(), block_texts: int = 256) -> DataFrame:
@@ -55,7 +56,8 @@ def _label_rows(docs: DataFrame, resemblance: Resemblance, block_texts: int) ->
     first = F.min(F.struct("node", "row_key", "n_shingles", "signature")).alias("first")
     sets = materialize(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
 
-    members = _clustered_texts(docs, sets, materialize(forest.candidates(sets)), block_texts)
+    candidates = materialize(forest.candidates(sets))
+    members = _clustered_texts(docs, sets, candidates, resemblance, block_texts)
     components = _exact_components(members, resemblance)
 
     labelled = sets.join(components, "node", "left").selectExpr("digest", "coalesce(component, node) AS component")
@@ -82,21 +84,62 @@ def _sketch(docs: DataFrame, resemblance: Resemblance, forest: Forest) -> DataFr
     return docs.select(F.col("doc_id").cast("long"), row_key(), "text").mapInArrow(sketch, columns)
 
 
-def _clustered_texts(docs: DataFrame, sets: DataFrame, candidates: DataFrame, block_texts: int) -> DataFrame:
-    """Each node that has candidates, with its ``cluster``, ``centrality``, ``text`` and ``load``.
+def _clustered_texts(
+    docs: DataFrame, sets: DataFrame, candidates: DataFrame, resemblance: Resemblance, block_texts: int
+) -> DataFrame:
+    """Each node that has candidates or ties, with its ``cluster``, ``centrality``, ``text`` and ``load``.
 
     The load is the part of a block that the text takes. A long text counts as several.
     """
-    ends = candidates.selectExpr("explode(array(a, b)) AS node", "closeness")
-    nodes = (
-        connected_components(candidates)
-        .withColumnRenamed("component", "cluster")
-        .join(ends.groupBy("node").agg(F.sum("closeness").alias("centrality")), "node")
-        .join(sets.selectExpr("node", "row_key", f"decimal(ceil(n_shingles / 4096)) / {block_texts} AS load"), "node")
+    spark = docs.sparkSession
+    nodes, measured = materialize_with(
+        candidates.selectExpr("explode(array(a, b)) AS node", "closeness", "a = b AS crowded")
+        .groupBy("node")
+        .agg(F.sum("closeness").alias("centrality"), F.max("crowded").alias("crowded"))
+        .join(sets.selectExpr("node", "row_key", f"decimal(ceil(n_shingles / 4096)) / {block_texts} AS load"), "node"),
+        crowded="count_if(crowded)",
     )
-    # The clustered nodes grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
-    texts = docs.select(row_key(), "text").join(materialize(nodes).hint("shuffle_hash"), "row_key")
-    return materialize(texts.drop("row_key").dropDuplicates(["node"]))
+    # These nodes grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    joined = docs.select(row_key(), "text").join(nodes.hint("shuffle_hash"), "row_key")
+    texts = materialize_alone(spark, lambda: joined.drop("row_key").dropDuplicates(["node"]))
+    edges = candidates.select("a", "b")
+    if measured["crowded"]:
+        edges = edges.union(materialize_alone(spark, lambda: _prefix_ties(texts.where("crowded"), resemblance)))
+    clusters = connected_components(edges).withColumnRenamed("component", "cluster")
+    return materialize_alone(spark, lambda: texts.drop("crowded").join(clusters.hint("shuffle_hash"), "node"))
+
+
+def _prefix_ties(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Edges (``a``, ``b``) through which any two of these nodes that reach the threshold are connected.
+
+    Two such sets share at least the threshold's part of each. With all shingles in one order, the most frequent
+    first, the last one that they share therefore stands at least that far into both. Each shingle ties the nodes
+    that have it so late to the lowest of them, never pairwise. Shingles of a single node come last and tie nothing.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = resemblance.sets(batch["text"])
+            sizes = np.array([len(shingles) for shingles in sets])
+            yield pa.record_batch(
+                {
+                    "node": np.repeat(batch["node"].to_numpy(), sizes),
+                    "size": np.repeat(sizes, sizes),
+                    "shingle": np.concatenate(sets).view(np.int64),
+                }
+            )
+
+    shingles = materialize(texts.select("node", "text").mapInArrow(list_shingles, "node long, size long, shingle long"))
+    shared = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+    rarest = materialize(
+        lookup(shingles, shared, ["shingle"], "inner", spread_by=["node"])
+        .selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY count DESC, shingle) AS place")
+        .where(f"100L * place >= {resemblance.percent} * size")
+        .select("node", "shingle")
+    )
+    anchors = materialize(rarest.groupBy("shingle").agg(F.min("node").alias("anchor")))
+    ties = lookup(rarest, anchors, ["shingle"], "inner", spread_by=["node"])
+    return ties.where("anchor <> node").selectExpr("anchor AS a", "node AS b").distinct()
 
 
 def _exact_components(members: DataFrame, resemblance: Resemblance) -> DataFrame:

@@ -53,6 +53,22 @@ def test_components_match_brute_force_across_many_blocks(spark, as_if_large):
     assert Counter(map(tuple, marked.collect())) == brute_force(rows, rule)
 
 
+def test_pairs_are_found_among_many_texts_that_share_their_passage(spark):
+    # The passage has 60 shingles. Two texts with 5 more are near copies, and a text with 28 more is nobody's.
+    passage, planted = prose(6, 62), [5_000, 25_000]
+    tails = [5 if doc_id in planted else 28 for doc_id in range(30_000)]
+    texts = [" ".join(passage + [f"x{doc_id}-{place}" for place in range(tail)]) for doc_id, tail in enumerate(tails)]
+    copies = mark_near_copies(frame(spark, enumerate(texts)), Resemblance(3, 85)).where("NOT kept")
+    assert copies.select("component_id", "doc_id").collect() == [tuple(planted)]
+
+
+def test_every_set_of_a_crowded_region_is_reported_across_partitions(spark, as_if_large):
+    signatures = [bytes([node // 5] * 7) for node in range(9)]
+    sets = spark.createDataFrame(list(enumerate(signatures)), "node long, signature binary")
+    found = Forest(threshold=0.5, trees=1, min_depth=7).candidates(sets)
+    assert sorted(row.a for row in found.where("a = b").collect()) == [0, 1, 2, 3, 4]
+
+
 def test_the_query_matches_sql(spark, sample):
     assert_matches_sql(queries.near_duplicates(spark, sample), sample, expected_sql.NEAR_DUPLICATES)
 
