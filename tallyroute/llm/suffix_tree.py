@@ -1,6 +1,6 @@
 """A word-level language model as a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-Spark counts all training words exactly, and then the word strings of each length in one pass per length. A
+Spark counts all training words exactly, and then the word strings of all lengths, branch by branch. A
 string is listed if it occurs ``min_count`` times, however large the corpus is. Words below that count stand in
 strings as one symbol, and divide its probability by their own counts. A context is retained if what follows it
 diverges significantly from what its suffix predicts. Each token is scored in the longest retained context that
@@ -12,25 +12,41 @@ is a sum over its strings, wherever they are kept.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroute.llm.parcels import PARCEL_COLUMNS, Parcels, by_group, groups_for, integer_type
 from tallyroute.llm.saving import read_arrays, write_arrays
-from tallyroute.llm.symbol_strings import ABSENT, Sieve, count_strings, key_columns, strings_at, symbol_slices
+from tallyroute.llm.string_counts import Trunk, count_strings
+from tallyroute.llm.symbol_strings import (
+    ABSENT,
+    END,
+    FIRST_WORD,
+    RARE,
+    START,
+    Sieve,
+    StringIndex,
+    at_length,
+    branches,
+    key_columns,
+    lengths_of,
+    symbol_slices,
+    windows,
+)
+from tallyroute.llm.tree_states import BROADCAST, JOINED, Growth, grow, tree_parcels
 from tallyroute.llm.vocabulary import word_counts
-from tallyroute.llm.words import Words, binary_rows, offsets_of, slices
-from tallyroute.operators.joins import lookup
-from tallyroute.runtime import broadcast_object, materialize, materialize_alone, materialize_with
-
-# The symbols that stand for no single word. Those of the common words follow them, and then all others.
-START, END, RARE, FIRST_WORD = range(4)
+from tallyroute.llm.words import Words, binary_rows, extend_hash, hash_strings, offsets_of, slices
+from tallyroute.operators.numbering import number_rows
+from tallyroute.runtime import broadcast_object, materialize, materialize_alone
 
 # Words with this share of the training tokens are common; there are at most 1 / COMMON_SHARE of them.
 COMMON_SHARE = 5e-7
@@ -38,23 +54,8 @@ FIRST_UNCOMMON = FIRST_WORD + math.ceil(1 / COMMON_SHARE)
 
 _SLICE_BYTES = 4 << 20
 _COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
-
-
-@dataclass(frozen=True)
-class Growth:
-    """How a tree is grown.
-
-    Contexts have up to ``max_context`` words. One is retained if its count times its Kullback-Leibler divergence
-    from its suffix, in nats, exceeds ``evidence`` for each next symbol that it lists, and once more.
-    Its counts are smoothed with ``smoothing`` observations drawn from its suffix's distribution.
-    Strings with ``broadcast_share`` of the training tokens are broadcast and not joined, which changes no score.
-    """
-
-    max_context: int = 3
-    broadcast_share: float = 5e-6
-    min_count: int = 3
-    evidence: float = 3.0
-    smoothing: float = 20.0
+# Parcels are compressed already.
+_PACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,11 @@ class SuffixTree:
             found[-1][places] = pc.index_in(pa.array(keys), pa.array(level.keys)).fill_null(ABSENT).to_numpy()
         return found
 
+    def depths(self, strings: np.ndarray) -> np.ndarray:
+        """The length of each string's longest common suffix."""
+        spaced = np.column_stack([np.full(strings.shape[1], ABSENT), *strings[::-1]])
+        return lengths_of(found[len(strings) :: len(strings) + 1] for found in self.walk(spaced.ravel()))
+
     def gains(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """At each place, what the common strings add to the symbol's log10 probability and to the state's length."""
         gains, depths = np.zeros(len(symbols) + 1), np.zeros(len(symbols) + 1)
@@ -137,7 +143,7 @@ class SuffixTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree's common part, the tables of its other ``strings`` and of all training words, and the token totals."""
+    """A tree's common part, the parcels of its other ``strings``, the table of all training words, and the totals."""
 
     tree: SuffixTree
     strings: DataFrame
@@ -189,9 +195,7 @@ class LanguageModel:
         scored = texts.mapInArrow(
             score_common, "row long, doc_id long, n_tokens long, n_known long, logs double, gain double, depths double"
         )
-        # One length at a time, so that only its shuffle is on disk.
-        lengths = range(1, len(self.tree.levels) + 1)
-        others = _sum_by_row(_union(materialize(self._score_others(texts, length)) for length in lengths))
+        others = self._score_others(texts)
         base = f"logs - n_tokens * log10({self.tokens + self.types + 1})"
         return scored.join(others, "row", "left").selectExpr(
             "doc_id",
@@ -203,31 +207,86 @@ class LanguageModel:
             "(depths + zeroifnull(more_depths)) / n_tokens AS mean_context",
         )
 
-    def _score_others(self, texts: DataFrame, length: int) -> DataFrame:
-        """What the joined strings of one length add to each text. Common ones, the hot keys, are not looked up."""
-        keys, padding = key_columns(length), key_columns(len(self.tree.levels))[length:]
-        has_length = " AND ".join([f"{keys[-1]} <> {ABSENT}", *(f"{key} = {ABSENT}" for key in padding)])
-        strings = self.strings.where(has_length).selectExpr(*keys, "gain AS more_gain", "step AS more_depths")
-        shallow = replace(self.tree, levels=self.tree.levels[:length])
-        shared = broadcast_object(texts.sparkSession, (shallow, Sieve.of(strings.select(keys))))
+    def _score_others(self, texts: DataFrame) -> DataFrame:
+        """What the joined strings add to each text.
 
-        def list_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree, sieve = shared()
+        All that end at one place are in the branch of its shortest uncommon string, so a place asks just one group.
+        Common strings, the hot keys, name no branch.
+        """
+        spark, width, symbol_type = texts.sparkSession, len(self.tree.levels), _symbol_type(self.vocabulary)
+        size, tokens = _total(self.strings, "rows"), _total(texts, "n_tokens")
+        stored, groups = tree_parcels(symbol_type, width), groups_for(spark, size + tokens)
+        entries = Parcels([float, np.int16, *[symbol_type] * width], groups)
+        questions = Parcels([np.int64, *[symbol_type] * width], groups, turn=1)
+        answers = Parcels([np.int64, float, np.int64], groups_for(spark, tokens / 4))
+        common = broadcast_object(spark, replace(self.tree, words=None, word_counts=None))
+
+        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            tree = common()
+            for _, lifts, backoffs, steps, *strings in stored.read(batches):
+                strings = np.stack(strings)
+                yield branches(strings, tree.depths(strings))[1], [lifts + backoffs, steps, *strings]
+
+        known = Sieve.of(self.strings, size, lambda batches: (hashes for hashes, _ in list_entries(batches)))
+        known_branches = broadcast_object(spark, known)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            tree, sieve = common(), known_branches()
             for batch, symbols, edges in symbol_slices(batches):
-                rows = np.repeat(batch["row"].to_numpy(), np.diff(edges))
-                places = np.flatnonzero(sieve.passes(symbols, length) & (tree.walk(symbols)[-1] == ABSENT))
-                yield pa.record_batch({"row": rows[places], **strings_at(symbols, places, length)})
+                rows, strings = np.repeat(batch["row"].to_numpy(), np.diff(edges)), windows(symbols, width)
+                in_branch, hashes = branches(strings, lengths_of(tree.walk(symbols)))
+                places = np.flatnonzero(in_branch & sieve.passes(hashes))
+                yield hashes[places], [column[places] for column in (rows, *strings)]
+
+        def add_up(own: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+            for rows, *values in answers.stream(own):
+                encoded = pa.array(rows).dictionary_encode()
+                gain, depths = (np.bincount(encoded.indices.to_numpy(), column) for column in values)
+                yield pa.record_batch({"row": encoded.dictionary, "more_gain": gain, "more_depths": depths})
+
+        listed = self.strings.mapInArrow(lambda batches: entries.pack(list_entries(batches)), PARCEL_COLUMNS)
+        encoded = texts.select("row", "symbols", "patches")
+        asked = encoded.mapInArrow(lambda batches: questions.pack(ask(batches)), PARCEL_COLUMNS)
+        answered = _look_up(listed.union(asked), entries, questions, answers, _Gains)
+        return _sum_by_row(by_group(answered, add_up, "row long, more_gain double, more_depths double"))
 
-        columns = ", ".join(f"{name} long" for name in ("row", *keys))
-        wanted = texts.select("row", "symbols", "patches").mapInArrow(list_others, columns)
-        return _sum_by_row(wanted.join(strings.hint("shuffle_hash"), keys))
+
+class _Gains:
+    """The joined strings of some branches. The values of a string that comes more than once add up."""
+
+    def __init__(self, gains: np.ndarray, steps: np.ndarray, *symbols: np.ndarray):
+        strings = np.stack(symbols)
+        self._index = StringIndex.of(strings)
+        numbers = at_length(self._index.suffixes(strings), lengths_of(strings))
+        # The last value, which ABSENT picks, is 0.
+        self._values = [np.bincount(numbers, values, len(numbers) + 1) for values in (gains, steps)]
+
+    def __call__(self, rows: np.ndarray, *symbols: np.ndarray) -> list[np.ndarray]:
+        """From places in the texts of these rows, the rows that gain something, their gains and their steps."""
+        found, firsts = self._index.suffixes(np.stack(symbols)), np.flatnonzero(np.diff(rows, prepend=-1))
+        gains, steps = (np.add.reduceat(sum(values[numbers] for numbers in found), firsts) for values in self._values)
+        changed = np.flatnonzero((gains != 0) | (steps > 0))
+        return [rows[firsts[changed]], gains[changed], steps[changed]]
+
+
+class _Symbols:
+    """A share of the vocabulary. Any other word is RARE, with a count of 0."""
+
+    def __init__(self, symbols: np.ndarray, counts: np.ndarray, words: pa.Array):
+        self._symbols, self._counts, self._words = np.append(symbols, RARE), np.append(counts, 0), words
+
+    def __call__(self, rows: np.ndarray, places: np.ndarray, words: pa.Array) -> list[np.ndarray]:
+        found = pc.index_in(words, self._words).fill_null(ABSENT).to_numpy()
+        return [rows, places, self._symbols[found], self._counts[found]]
 
 
 def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from every whole text, repeated ones as often as they come. Without any, every token has probability 1."""
     spark = docs.sparkSession
-    symbol = f"if(count >= {growth.min_count}, {FIRST_UNCOMMON} + monotonically_increasing_id(), {RARE}) AS symbol"
-    vocabulary = materialize_alone(spark, lambda: materialize(word_counts(docs)).selectExpr("*", symbol), _COMPACT)
+    symbol = F.expr(f"if(count >= {growth.min_count}, symbol, {RARE})")
+    vocabulary = materialize_alone(
+        spark, lambda: number_rows(word_counts(docs), "symbol", FIRST_UNCOMMON).withColumn("symbol", symbol), _COMPACT
+    )
     is_rare = f"symbol = {RARE}"
     words, distinct_words, rare_words, distinct_rare = vocabulary.selectExpr(
         "zeroifnull(sum(count))", "count(*)", f"zeroifnull(sum(if({is_rare}, count, 0)))", f"count_if({is_rare})"
@@ -238,86 +297,51 @@ def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageMo
     is_common = F.col("count") >= max(growth.min_count, math.ceil(COMMON_SHARE * tokens))
     common = vocabulary.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     tree = SuffixTree(common["word"].combine_chunks(), common["count"].to_numpy(), texts)
-    counts = np.concatenate([[texts, texts, rare_words], tree.word_counts])
-    # The rare symbol holds the add-one mass of all its words, and that of an unseen one.
-    masses = counts + 1
-    masses[RARE] += distinct_rare
-    root = (
-        spark.createDataFrame(pa.table({"s0": np.arange(len(counts)), "count": counts, "mass": masses}))
-        .union(vocabulary.where(~is_common & ~F.expr(is_rare)).selectExpr("symbol", "count", "count + 1"))
-        .selectExpr("s0", "count", f"mass / {tokens + types + 1} AS chance", "0D AS lift")
-    )
-    strings = materialize_alone(spark, lambda: _grow(_encode(docs, tree, vocabulary), root, growth), _COMPACT)
+    width, symbol_type = growth.max_context + 1, _symbol_type(vocabulary)
+
+    def root(symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        # The rare symbol holds the add-one mass of all its words, and that of an unseen one.
+        return (counts + 1 + distinct_rare * (symbols == RARE)) / (tokens + types + 1)
 
     # A string that is broadcast consists of common words, and its context and suffix are broadcast too.
     broadcast_count = math.ceil(max(growth.broadcast_share, COMMON_SHARE) * tokens)
-    is_broadcast = F.expr(f"if(length = 1, s0 < {FIRST_UNCOMMON}, count >= {broadcast_count})")
-    gathered = strings.where(is_broadcast).toArrow()
-    for length in range(1, growth.max_context + 2):
-        tree = tree.extend(gathered.filter(pc.field("length") == length))
-    others = strings.where(~is_broadcast & F.expr("lift <> 0 OR step > 0"))
-    others = others.selectExpr(*key_columns(len(tree.levels)), "lift + backoff AS gain", "step")
-    return LanguageModel(tree, others, vocabulary, tokens, types)
-
-
-def _grow(texts: DataFrame, root: DataFrame, growth: Growth) -> DataFrame:
-    """All listed strings, padded with ABSENT, with their ``length``, ``count`` and the values of a ``Level``."""
-    level, size = materialize_with(root, strings="count(*)")
-    finished, states, length = [], [], 1
-    while length <= growth.max_context and size["strings"]:
-        keys = key_columns(length)
-        as_context = dict(zip(keys, key_columns(length + 1)[1:]))
-        counted = count_strings(texts, length + 1, Sieve.of(level.select(keys)))
-        suffixes = level.selectExpr(*keys, "chance AS expected").hint("shuffle_hash")
-        longer = materialize(counted.where(F.col("count") >= growth.min_count).join(suffixes, keys), _COMPACT)
-
-        followers = longer.selectExpr(*(f"{moved} AS {key}" for key, moved in as_context.items()), "count", "expected")
-        states.append(materialize(_with_steps(_retained(level, followers, keys, growth), states), _COMPACT))
-        finished.append(level.join(states[-1].drop("seen"), keys, "left").withColumn("length", F.lit(length)))
-
-        contexts = states[-1].selectExpr(*(f"{key} AS {moved}" for key, moved in as_context.items()), "seen", "backoff")
-        chance = f"coalesce((count + {growth.smoothing}D * expected) / (seen + {growth.smoothing}D), expected)"
-        level = lookup(longer, contexts, list(as_context.values()), spread_by=["s0"]).selectExpr(
-            *counted.columns, f"{chance} AS chance", f"zeroifnull(log10({chance} / expected) - backoff) AS lift"
-        )
-        level, size = materialize_with(level, strings="count(*)")
-        length += 1
-
-    finished.append(level.selectExpr("*", "0D AS backoff", "0 AS step", f"{length} AS length"))
-    keys = key_columns(growth.max_context + 1)
-    padding = F.lit(ABSENT).cast("long")
-    padded = (rows.withColumns({key: padding for key in keys if key not in rows.columns}) for rows in finished)
-    return _union(padded).fillna(0, ["backoff", "step"])
-
-
-def _retained(level: DataFrame, followers: DataFrame, keys: list[str], growth: Growth) -> DataFrame:
-    """The strings of a level that pass the divergence test, with the times they were ``seen`` and their ``backoff``."""
-    listed = followers.groupBy(keys).agg(
-        F.expr("count(*) AS followers"),
-        F.expr("sum(count) AS listed"),
-        F.expr("sum(count * ln(count / expected)) AS logs"),
-        F.expr(f"greatest(1 - sum(expected), {np.finfo(float).eps}D) AS other_expected"),
-    )
-    other = "(seen - listed)"
-    divergence = f"logs - listed * ln(seen) + {other} * ln(greatest({other}, 1) / (seen * other_expected))"
-    backoff = f"log10(({other} / other_expected + {growth.smoothing}D) / (seen + {growth.smoothing}D))"
-    return (
-        level.selectExpr(*keys, "count AS seen")
-        .join(listed.hint("shuffle_hash"), keys)
-        .where(f"{divergence} > {growth.evidence}D * (followers + 1)")
-        .selectExpr(*keys, "seen", f"{backoff} AS backoff")
-    )
+
+    def is_broadcast(strings: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.where(lengths_of(strings) == 1, strings[0] < FIRST_UNCOMMON, counts >= broadcast_count)
+
+    def grow_strings() -> DataFrame:
+        encoded = _encode(docs, tree, vocabulary).select("symbols", "patches")
+        trunk = Trunk.of(encoded, tokens, width, symbol_type)
+        counted = materialize(count_strings(encoded, trunk, growth.min_count), _PACKED)
+        return grow(counted, trunk, root, growth, is_broadcast)
+
+    strings = materialize_alone(spark, grow_strings, _PACKED)
+    gathered = tree_parcels(symbol_type, width).unpack(strings.where(F.col("group") == BROADCAST).collect())
+    counts = np.concatenate([[texts, texts, rare_words], tree.word_counts])
+    tree = _with_levels(tree, root(np.arange(len(counts)), counts), gathered)
+    return LanguageModel(tree, strings.where(F.col("group") == JOINED), vocabulary, tokens, types)
+
+
+def _with_levels(tree: SuffixTree, root_chances: np.ndarray, gathered: list[np.ndarray]) -> SuffixTree:
+    """Give a tree its levels, from the chances of all common symbols and the columns of the broadcast strings."""
+    values, zeros = ["chance", "lift", "backoff", "step"], np.zeros(len(root_chances))
+    keys, lengths = key_columns(len(gathered) - len(values)), lengths_of(gathered[len(values) :])
+    common = pa.table(gathered, [*values, *keys])
+    root = pa.table([root_chances, zeros, zeros, zeros.astype(np.int16), np.arange(len(zeros))], [*values, "s0"])
+    for length in range(1, len(keys) + 1):
+        rows = common.filter(lengths == length)
+        rows = pa.concat_tables([root, rows], promote_options="permissive") if length == 1 else rows
+        merged = rows.group_by(keys[:length], use_threads=False).aggregate([(name, "sum") for name in values])
+        tree = tree.extend(merged.rename_columns({f"{name}_sum": name for name in values}))
+    return tree
+
+
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.selectExpr(f"zeroifnull(sum({column}))").first()[0]
 
 
-def _with_steps(states: DataFrame, shorter_states: list[DataFrame]) -> DataFrame:
-    """Add each state's ``step``: by how many words it exceeds the longest of its suffixes that is a state."""
-    depth = F.lit(0)
-    for length, shorter in enumerate(shorter_states, 1):
-        keys, name = key_columns(length), f"depth_{length}"
-        states = states.join(shorter.select(*keys, F.lit(length).alias(name)), keys, "left")
-        depth = F.coalesce(name, depth)
-    keys = key_columns(len(shorter_states) + 1)
-    return states.select(*keys, "seen", "backoff", (len(keys) - depth).alias("step"))
+def _symbol_type(vocabulary: DataFrame) -> DTypeLike:
+    return integer_type(vocabulary.selectExpr("zeroifnull(max(symbol))").first()[0])
 
 
 def _encode(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFrame:
@@ -330,34 +354,27 @@ def _encode(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFra
         for batch in slices(batches, size=_SLICE_BYTES):
             words = Words.of(batch["text"])
             ranks, rows = common.ranks(words), words.rows()
+            uncommon = np.flatnonzero(ranks == ABSENT)
+            n_uncommon = np.bincount(rows[uncommon], minlength=len(batch))
+            spellings = words.distinct.take(words.codes[uncommon])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": words.counts + 1,
-                    "known": np.bincount(rows[ranks != ABSENT], minlength=len(batch)) + int(common.ends > 0),
+                    "known": words.counts - n_uncommon + int(common.ends > 0),
                     "logs": np.bincount(rows, common_logs[ranks], len(batch)) + np.log10(common.ends + 1),
                     "symbols": binary_rows(common.symbols(words, ranks).astype(np.int32), offsets_of(words.counts + 3)),
-                    "uncommon": _word_lists(words, rows, np.flatnonzero(ranks == ABSENT)),
+                    "n_uncommon": n_uncommon,
+                    "uncommon": pc.binary_join(pa.ListArray.from_arrays(offsets_of(n_uncommon), spellings), " "),
                 }
             )
 
     def join_uncommon() -> DataFrame:
         columns = """doc_id long, n_tokens long, known long, logs double, symbols binary,
-            uncommon array<struct<word: string, place: long>>"""
+            n_uncommon long, uncommon string"""
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(split, columns)
         texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()), _COMPACT)
-        uncommon = (
-            texts.selectExpr("row", "inline(uncommon)")
-            .join(vocabulary.hint("shuffle_hash"), "word")
-            .repartition("row")
-            .groupBy("row")
-            .agg(
-                F.expr("count(*) AS more_known"),
-                F.expr("sum(log10(count + 1)) AS more_logs"),
-                F.expr(f"collect_list(struct(place, symbol)) FILTER (WHERE symbol <> {RARE}) AS patches"),
-            )
-        )
-        return texts.join(uncommon.hint("shuffle_hash"), "row", "left").selectExpr(
+        return texts.join(_patches(texts, vocabulary).hint("shuffle_hash"), "row", "left").selectExpr(
             "row",
             "doc_id",
             "n_tokens",
@@ -370,17 +387,61 @@ def _encode(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFra
     return materialize_alone(docs.sparkSession, join_uncommon, _COMPACT)
 
 
-def _word_lists(words: Words, rows: np.ndarray, chosen: np.ndarray) -> pa.Array:
-    """For each text, its chosen words and their places among its symbols."""
-    places = chosen - offsets_of(words.counts)[rows[chosen]] + 1
-    spellings = words.distinct.take(words.codes[chosen])
-    entries = pa.StructArray.from_arrays([spellings, pa.array(places)], ["word", "place"])
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows[chosen], minlength=len(words.counts))), entries)
+def _patches(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each ``row`` with uncommon words, their symbols in order and what they add to its totals at the root."""
+    groups = groups_for(texts.sparkSession, 2 * (vocabulary.count() + _total(texts, "n_uncommon")))
+    entries = Parcels([np.int64, np.int64], groups, with_text=True)
+    questions = Parcels([np.int64, np.int32], groups, turn=1, with_text=True)
+    answers = Parcels([*questions.types, *entries.types], groups)
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield hash_strings(batch["word"]), [batch["symbol"].to_numpy(), batch["count"].to_numpy(), batch["word"]]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in slices(batches, "uncommon"):
+            words, sizes = pc.split_pattern(batch["uncommon"], " ").flatten(), batch["n_uncommon"].to_numpy()
+            places = np.arange(len(words)) - np.repeat(offsets_of(sizes)[:-1], sizes)
+            yield hash_strings(words), [np.repeat(batch["row"].to_numpy(), sizes), places, words]
+
+    def line_up(own: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        rows, places, symbols, counts = answers.unpack(own)
+        encoded, patches = pa.array(rows).dictionary_encode(), np.empty_like(symbols)
+        owners = encoded.indices.to_numpy()
+        edges = offsets_of(np.bincount(owners))
+        patches[edges[owners] + places] = symbols
+        yield pa.record_batch(
+            {
+                "row": encoded.dictionary,
+                "more_known": np.bincount(owners, counts > 0).astype(np.int64),
+                "more_logs": np.bincount(owners, np.log10(counts + 1)),
+                "patches": binary_rows(patches, edges),
+            }
+        )
 
+    listed = vocabulary.mapInArrow(lambda batches: entries.pack(list_entries(batches)), PARCEL_COLUMNS)
+    wanting = texts.where("n_uncommon > 0").select("row", "n_uncommon", "uncommon")
+    asked = wanting.mapInArrow(lambda batches: questions.pack(ask(batches)), PARCEL_COLUMNS)
+    answered = _look_up(listed.union(asked), entries, questions, answers, _Symbols)
+    return by_group(answered, line_up, "row long, more_known long, more_logs double, patches binary")
 
-def _sum_by_row(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("more_gain", "more_depths")))
 
+def _look_up(sent: DataFrame, entries: Parcels, questions: Parcels, answers: Parcels, table_of: Callable) -> DataFrame:
+    """Answer each group's questions by the ``table_of`` its entries. The answers are grouped by their first column."""
 
-def _union(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second), tables)
+    def answer(own: Iterator[dict]) -> Iterator[tuple]:
+        table = table_of(*entries.unpack([]))
+        for turn, parcels in groupby(own, itemgetter("turn")):
+            if turn == entries.turn:
+                table = table_of(*entries.unpack(parcels))
+                continue
+            for columns in questions.stream(parcels):
+                rows, *values = table(*columns)
+                # Neighbouring rows stay together, which makes their parcels smaller.
+                yield extend_hash((rows >> 4).view(np.uint64), np.uint64(0)), [rows, *values]
+
+    return by_group(sent, lambda own: answers.pack(answer(own)), PARCEL_COLUMNS)
+
+
+def _sum_by_row(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("more_gain", "more_depths")))

@@ -1,101 +1,173 @@
-"""Exact counts of the strings of symbols in encoded texts.
+"""The strings of symbols in encoded texts.
 
-A table names a string by its symbols, the last one first: ``s0``, ``s1`` and so on. Hashes only save work, and
-never decide whether two strings are the same.
+A table names a string by its symbols, the last one first: ``s0``, ``s1`` and so on. In a task, these columns are
+the rows of a matrix, and a string reaches up to its first ABSENT. Hashes only spread and save work, and never
+decide whether two strings are the same.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyroute.llm.parcels import PARCEL_COLUMNS, Parcels, by_group
 from tallyroute.llm.words import extend_hash, offsets_of, slices
-from tallyroute.runtime import broadcast_object
 
 ABSENT = -1
+# The symbols that stand for no single word. Those of the common words follow them, and then all others.
+START, END, RARE, FIRST_WORD = range(4)
 
 # A sieve has at most this many 64-bit cells. With more strings it only lets more others pass.
 SIEVE_CELLS = 1 << 21
+_SIEVE_GROUPS = 64
 
 
 @dataclass(frozen=True)
 class Sieve:
-    """A Bloom filter: it passes every string that it was made of, and some others."""
+    """A Bloom filter: it passes every hash that it was made of, and some others."""
 
     cells: np.ndarray
 
     @classmethod
-    def of(cls, strings: DataFrame) -> "Sieve":
-        """From a table of key columns, in which shorter strings are padded with ABSENT."""
-        size = min(1 << (strings.count() // 4).bit_length(), SIEVE_CELLS)
-
-        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hashes = np.ones(len(batch), np.uint64)
-                for symbols in (column.to_numpy() for column in batch.columns):
-                    hashes = np.where(symbols == ABSENT, hashes, extend_hash(hashes, symbols.view(np.uint64)))
+    def of(cls, rows: DataFrame, count: int, hashes_of: Callable[[Iterator], Iterable[np.ndarray]]) -> "Sieve":
+        """From a table whose batches ``hashes_of`` turns into ``count`` hashes in all."""
+        size = min(1 << (count // 4).bit_length(), SIEVE_CELLS)
+        if count > 64 * size:
+            return cls(~np.zeros(1, np.uint64))
+        parcels = Parcels([np.uint64], min(size, _SIEVE_GROUPS))
+
+        def fill(own: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+            share = np.zeros(size // parcels.groups, np.uint64)
+            for (hashes,) in parcels.stream(own):
                 cells, bits = _marks(hashes, size)
-                yield pa.record_batch({"cell": cells, "bits": bits.view(np.int64)})
-
-        marks = strings.mapInArrow(mark, "cell long, bits long")
-        filled, cells = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow(), np.zeros(size, np.int64)
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(cells.view(np.uint64))
-
-    def passes(self, symbols: np.ndarray, length: int) -> np.ndarray:
-        """At each place, whether a string of this length ends there and passes."""
-        padded = np.concatenate([np.full(length - 1, ABSENT), symbols])
-        hashes, whole = np.ones(len(symbols), np.uint64), np.ones(len(symbols), bool)
-        for start in reversed(range(length)):
-            shifted = padded[start : start + len(symbols)]
-            hashes = extend_hash(hashes, shifted.view(np.uint64))
-            whole &= shifted != ABSENT
+                np.bitwise_or.at(share, cells // parcels.groups, bits)
+            yield pa.record_batch({"first": cells[:1] % parcels.groups, "cells": [share.tobytes()]})
+
+        marks = rows.mapInArrow(lambda own: parcels.pack((part, [part]) for part in hashes_of(own)), PARCEL_COLUMNS)
+        cells = np.zeros(size, np.uint64)
+        for first, share in by_group(marks, fill, "first long, cells binary").collect():
+            cells[first :: parcels.groups] = np.frombuffer(share, np.uint64)
+        return cls(cells)
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
         cells, bits = _marks(hashes, len(self.cells))
-        return whole & (self.cells[cells] & bits == bits)
+        return self.cells[cells] & bits == bits
+
+
+@dataclass(frozen=True)
+class StringIndex:
+    """Finds some strings as the suffixes of others, exactly.
+
+    For each length, ``keys`` name the suffixes of the indexed strings, and ``numbers`` say which string each one is.
+    """
+
+    keys: tuple[pa.Array, ...]
+    numbers: tuple[np.ndarray, ...]
+
+    @classmethod
+    def of(cls, strings: np.ndarray) -> "StringIndex":
+        """Strings are numbered by their position. Of equal ones, one stands for all."""
+        lengths, keys, numbers = lengths_of(strings), [], []
+        chosen, nodes, size = np.arange(len(lengths)), 0, 1
+        for length, symbols in enumerate(strings, 1):
+            encoded = longer_keys(symbols[chosen], nodes, size).dictionary_encode()
+            nodes, size, is_whole = encoded.indices.to_numpy(), len(encoded.dictionary), lengths[chosen] == length
+            keys.append(encoded.dictionary)
+            numbers.append(np.full(size, ABSENT, np.int32))
+            numbers[-1][nodes[is_whole]] = chosen[is_whole]
+            chosen, nodes = chosen[~is_whole], nodes[~is_whole]
+        return cls(tuple(keys), tuple(numbers))
+
+    def suffixes(self, strings: np.ndarray) -> np.ndarray:
+        """For each length and string, the number of its suffix of that length, or ABSENT."""
+        found = np.full(strings.shape, ABSENT, np.int32)
+        chosen, nodes, size = np.arange(strings.shape[1]), 0, 1
+        for symbols, keys, numbers, own in zip(strings, self.keys, self.numbers, found):
+            nodes = pc.index_in(longer_keys(symbols[chosen], nodes, size), keys).fill_null(ABSENT).to_numpy()
+            known = np.flatnonzero(nodes != ABSENT)
+            chosen, nodes, size = chosen[known], nodes[known], len(keys)
+            own[chosen] = numbers[nodes]
+        return found
+
+    def depths(self, strings: np.ndarray) -> np.ndarray:
+        """Up to which length all suffixes of each string are indexed."""
+        return lengths_of(self.suffixes(strings))
+
+
+def longer_keys(symbols: np.ndarray, suffixes: np.ndarray | int, size: int) -> pa.Array:
+    """Names for strings by their first symbols and their numbered ``suffixes``, of which there are ``size``.
+
+    A name is negative if the symbol is ABSENT.
+    """
+    return pa.array(np.multiply(symbols, size, dtype=np.int64) + suffixes)
 
 
 def key_columns(length: int) -> list[str]:
     return [f"s{back}" for back in range(length)]
 
 
-def strings_at(symbols: np.ndarray, places: np.ndarray, length: int) -> dict[str, np.ndarray]:
-    """The key columns of the strings that end at these places."""
-    return {name: symbols[places - back] for back, name in enumerate(key_columns(length))}
+def long_columns(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
+
+
+def matrix_of(rows: pa.RecordBatch | pa.Table, names: Iterable[str]) -> np.ndarray:
+    return np.stack([rows[name].to_numpy() for name in names])
+
+
+def as_columns(strings: np.ndarray) -> dict[str, np.ndarray]:
+    return dict(zip(key_columns(len(strings)), np.ascontiguousarray(strings, np.int64)))
+
+
+def windows(symbols: np.ndarray, width: int) -> np.ndarray:
+    """The longest string of up to ``width`` symbols that ends at each place."""
+    return sliding_window_view(np.concatenate([np.full(width - 1, ABSENT), symbols]), len(symbols))[::-1]
+
+
+def lengths_of(strings: Iterable[np.ndarray]) -> np.ndarray:
+    lengths, unbroken = np.int16(0), True
+    for symbols in strings:
+        unbroken = unbroken & (symbols != ABSENT)
+        lengths = lengths + unbroken
+    return lengths
+
+
+def shortened(strings: np.ndarray, length: int) -> np.ndarray:
+    """The strings' suffixes of this length, padded with ABSENT."""
+    return np.where(np.arange(len(strings))[:, None] < length, strings, ABSENT)
+
+
+def at_length(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """From a value for each length and string, that of the whole string."""
+    return values[lengths - 1, np.arange(len(lengths))]
+
+
+def branches(strings: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each string is longer than its depth, and if so the hash of its branch: the next longer suffix."""
+    hashes, is_longer = (strings[0] + 1).astype(np.uint64), strings[0] != ABSENT
+    for back, symbols in enumerate(strings[1:], 1):
+        deeper = np.flatnonzero(depths >= back)
+        hashes[deeper] = extend_hash(hashes[deeper], symbols[deeper].astype(np.uint64))
+        is_longer[deeper] = symbols[deeper] != ABSENT
+    return is_longer & (depths < len(strings)), extend_hash(hashes, np.uint64(0))
 
 
 def symbol_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Bounded runs of encoded texts, each with its symbols end to end and the edges between its texts.
 
-    A text has 32-bit ``symbols`` that end in ABSENT, and ``patches`` that put another ``symbol`` at a ``place``.
+    A text has 32-bit ``symbols`` that end in ABSENT, and a 64-bit symbol in ``patches`` for each RARE among them.
     """
     for batch in slices(batches, "symbols"):
         symbols = np.frombuffer(b"".join(batch["symbols"].to_numpy(zero_copy_only=False)), np.int32).astype(np.int64)
-        edges = offsets_of(pc.binary_length(batch["symbols"]).to_numpy() // 4)
-        starts = np.repeat(edges[:-1], pc.list_value_length(batch["patches"]).fill_null(0).to_numpy())
-        places, patches = (column.to_numpy() for column in batch["patches"].flatten().flatten())
-        symbols[starts + places] = patches
-        yield batch, symbols, edges
-
-
-def count_strings(texts: DataFrame, length: int, shorter: Sieve) -> DataFrame:
-    """Count the strings whose context and suffix both pass ``shorter``; no string is more frequent than those."""
-    shared, keys = broadcast_object(texts.sparkSession, shorter), key_columns(length)
-
-    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sieve = shared()
-        for _, symbols, _ in symbol_slices(batches):
-            passing = sieve.passes(symbols, length - 1)
-            yield pa.record_batch(strings_at(symbols, np.flatnonzero(passing[:-1] & passing[1:]) + 1, length))
-
-    strings = texts.select("symbols", "patches").mapInArrow(list_strings, ", ".join(f"{key} long" for key in keys))
-    return strings.groupBy(keys).count()
+        patches = b"".join(batch["patches"].drop_null().to_numpy(zero_copy_only=False))
+        symbols[np.flatnonzero(symbols == RARE)] = np.frombuffer(patches, np.int64)
+        yield batch, symbols, offsets_of(pc.binary_length(batch["symbols"]).to_numpy() // 4)
 
 
 def _marks(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's cell among ``size``, a power of two, and its two bits there."""
-    mixed, one = extend_hash(hashes, np.uint64(0)), np.uint64(1)
-    return (mixed & (size - 1)).view(np.int64), one << (mixed >> 58) | one << (mixed >> 52 & 63)
+    one = np.uint64(1)
+    return (hashes & (size - 1)).view(np.int64), one << (hashes >> 58) | one << (hashes >> 52 & 63)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyroute.llm import queries, suffix_tree, symbol_strings
+from tallyroute.llm import parcels, queries, string_counts, suffix_tree, symbol_strings
 from tallyroute.llm.suffix_tree import END, Growth, LanguageModel, fit_language_model
 from tallyroute.llm.words import Words
 from tests.comparing import sql_rows
@@ -125,6 +125,33 @@ def test_joined_strings_score_as_broadcast_ones(spark, model, training, monkeypa
     assert np.allclose(sorted(joined.score(docs).collect()), expected, rtol=1e-9, atol=0)
 
 
+@pytest.mark.parametrize("trunk_count, max_context", [(40, 3), (100, 1), (100, 0)])
+def test_scores_do_not_depend_on_how_the_work_is_split(spark, training, monkeypatch, trunk_count, max_context):
+    growth, texts = replace(GROWTH, max_context=max_context, broadcast_share=0.07), [*sentences(1, 60), *training]
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.07)
+    monkeypatch.setattr(string_counts, "TRUNK_COUNT", trunk_count)
+    monkeypatch.setattr(parcels, "GROUP_ROWS", 100)
+    scored = fit_language_model(frame(spark, enumerate(training)), growth).score(frame(spark, enumerate(texts)))
+    expected = list(map(brute_force(training, growth), texts))
+    assert np.allclose([row[1:6] for row in sorted(scored.collect())], expected, rtol=1e-9, atol=0)
+
+
+def test_longer_contexts_take_no_further_passes(spark, training):
+    docs, context = frame(spark, enumerate(training)), spark.sparkContext
+
+    def jobs(max_context: int) -> int:
+        group = f"contexts of {max_context}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            fit_language_model(docs, replace(GROWTH, max_context=max_context, broadcast_share=1.0)).score(docs)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive planning may save or add a job or two.
+    assert jobs(3) <= jobs(1) + 3
+
+
 def test_without_training_texts_or_rows(spark):
     untrained = fit_language_model(frame(spark, []))
     assert untrained.score(frame(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0, 0.0, 0.0, 0.0)]
