@@ -23,7 +23,7 @@ def by_rule(text: str) -> list[str]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span())
         for kind, pattern, group, least in rules
         for found in re.finditer(pattern, text)
         if len(found[group]) >= least
@@ -90,6 +90,18 @@ def test_hard_values_are_redacted_and_cheap_ones_stay(spark):
     )
 
 
+def test_an_assignment_spans_its_whole_match(spark, tmp_path):
+    spans = {
+        "😀 Token = 'aaaaaa' token=aaaaa": "assign:2:17",
+        "secret: " + "ab" * 12: "assign:0:32,hex:8:32",
+        "AKIA" + "Q7" * 8 + "TOKEN=aaaaaa": "access:0:25,assign:20:32",
+    }
+    frame(spark, enumerate(spans)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == list(spans.values())
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(own.encode()).hexdigest() for own in spans.values()]
+
+
 def test_an_empty_table(spark):
     docs = frame(spark, [])
     assert scan_secrets(docs, frequent_words(docs)).collect() == []
