@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Sixteen bits per key with six bits set gives about 0.4% false positives.
 BITS_PER_KEY = 16
 BITS_SET = 6
+# A broadcast filter has at most this many words. With more keys it only lets more other rows pass.
+BROADCAST_WORDS = 1 << 20
 
 
 def _word_and_mask(key: str, words: int) -> list[str]:
@@ -40,3 +42,14 @@ def probe_filter(rows: DataFrame, key: str, summary: DataFrame, name: str) -> Da
     """Add the flag ``name``, which is false only for keys that the summary has certainly not seen."""
     size = summary.select("words").first()
     return _test_bits(rows, key, summary, size.words if size else 1, name)
+
+
+def thin_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys are in ``wanted``, nulls being equal, and a few others. ``rows`` are not shuffled.
+
+    This spares an exact join most of a long table. ``wanted`` should be materialized, with keys of the same types.
+    """
+    key, words = ", ".join(keys), min(_words_for(wanted.count()), BROADCAST_WORDS)
+    bits = F.broadcast(_set_bits(wanted, key, words).withColumnRenamed("word", "set_word"))
+    probes = rows.selectExpr("*", *_word_and_mask(key, words))
+    return probes.join(bits, F.expr("word = set_word AND (bits & mask) = mask"), "left_semi").select(*rows.columns)

@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroute.functions.times import micros_between, time_literal
+from tallyroute.operators.bloom import thin_to
 from tallyroute.operators.joins import HotKeys, lookup
-from tallyroute.plans.dimensions import COURIERS, with_keys
-from tallyroute.plans.facts import append_orders, distinct_records, loaded_orders, merge_orders, rows_of_orders
+from tallyroute.plans.dimensions import COURIERS, ORDERS, find_keys, with_keys
+from tallyroute.plans.facts import (
+    append_orders,
+    distinct_records,
+    facts_since,
+    loaded_orders,
+    merge_orders,
+    rows_of_orders,
+)
 from tallyroute.plans.ledger import dated
 from tallyroute.runtime import materialize, materialize_with, run_together
 from tallyroute.schemas import COURIER_MONTH_KEY, DELIVERY_RECORD, QUARANTINE, STG_DELIVERIES, TableSpec
@@ -48,9 +56,7 @@ def report_late_rows(warehouse: Warehouse, run_date: date, star: Warehouse) -> i
     staging, last_seen = warehouse.existing(STG_DELIVERIES), warehouse.table(QUARANTINE).manifest.marks.get(LATE_ROWS)
     unreported = staging.read_above({"id": int(last_seen)}) if last_seen else staging.read()
     passed = unreported.where(f"order_ts <= {time_literal(warehouse.cursor(LOAD_FACTS, run_date))}")
-    suspects = passed.selectExpr("id", *DELIVERY_RECORD, "'late' AS reason")
-    loaded = materialize(loaded_orders(star, among=suspects))
-    late = lookup(suspects, loaded, ["order_id"], "left_anti", spread_by=["id"])
+    late = _without_fact(star, passed).withColumn("reason", F.lit("late"))
     return warehouse.quarantine(LATE_ROWS, late, Batch(LATE_ROWS, str(warehouse.largest_key(STG_DELIVERIES))))
 
 
@@ -58,7 +64,22 @@ def late_rows(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Staged rows at or before the fact's cursor whose order has an id but no fact."""
     cursor = time_literal(warehouse.cursor(LOAD_FACTS, run_date))
     passed = warehouse.read(STG_DELIVERIES).where(f"order_id IS NOT NULL AND order_ts <= {cursor}")
-    return lookup(passed.selectExpr("id", *DELIVERY_RECORD), loaded_orders(warehouse), ["order_id"], "left_anti")
+    return _without_fact(warehouse, passed)
+
+
+def _without_fact(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """The staged records whose order is null or in no fact.
+
+    Nearly all orders have a fact. Ids and keys alone rule those out, so that their records are never shuffled.
+    """
+    keyed = materialize(find_keys(warehouse, ORDERS, staged.select("order_id").distinct(), "left"))
+    # Orders that the dimension lacks share the null key, which is unused too.
+    keys = keyed.select(ORDERS.key).distinct()
+    unused = materialize(keys.join(facts_since(warehouse, keyed), ORDERS.key, "left_anti"))
+    doubtful = materialize(thin_to(keyed, unused, ORDERS.key).select("order_id"))
+    suspects = materialize(thin_to(staged.select("id", *DELIVERY_RECORD), doubtful, "order_id"))
+    loaded = thin_to(keyed.dropna(), suspects, "order_id").join(unused, ORDERS.key, "left_anti")
+    return lookup(suspects, loaded.select("order_id").distinct(), ["order_id"], "left_anti", spread_by=["id"])
 
 
 def merge_late_orders(warehouse: Warehouse, late: DataFrame) -> DataFrame:

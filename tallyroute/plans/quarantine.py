@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyroute.functions.casts import cast_columns
 from tallyroute.functions.values import JSON_OPTIONS
+from tallyroute.operators.bloom import thin_to
 from tallyroute.operators.joins import join_matching_nulls, lookup
 from tallyroute.plans.facts import loaded_orders
 from tallyroute.plans.late import LATE_ROWS
@@ -72,6 +73,7 @@ def recover_late_records(warehouse: Warehouse, run_date: date) -> Written:
     firsts, seen = materialize_with(
         firsts.select("place.*", *DELIVERY_RECORD), periods=f"collect_set({STG_DELIVERIES.period})"
     )
-    staged = warehouse.read(STG_DELIVERIES, list(seen["periods"])).select(*DELIVERY_RECORD).distinct()
+    staged = warehouse.read(STG_DELIVERIES, list(seen["periods"])).select(*DELIVERY_RECORD)
+    staged = thin_to(staged, firsts, *DELIVERY_RECORD).distinct()
     new = join_matching_nulls(firsts, staged, list(DELIVERY_RECORD), "left_anti").orderBy("page_id", "pos")
     return warehouse.table(STG_DELIVERIES).append(stamped(assign_staging_ids(warehouse, DELIVERY_FEED, new), run_date))

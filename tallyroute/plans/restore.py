@@ -5,9 +5,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroute.operators.bloom import thin_to
 from tallyroute.operators.constraints import colliding_keys, orphans, require_none
 from tallyroute.operators.joins import lookup
-from tallyroute.plans.dimensions import COURIERS, DIMENSIONS, Dimension, key_map
+from tallyroute.plans.dimensions import COURIERS, DIMENSIONS, Dimension, id_pairs
 from tallyroute.runtime import materialize, run_together
 from tallyroute.schemas import FCT_DELIVERIES, STG_COURIERS, STG_DELIVERIES
 from tallyroute.warehouse.layers import Warehouse
@@ -28,9 +29,13 @@ def restore_dimensions(warehouse: Warehouse) -> DataFrame:
 
 def _restore(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     key, source, stored = dimension.key, dimension.staged_id, warehouse.read(dimension.spec)
-    facts, staged = warehouse.read(FCT_DELIVERIES), warehouse.read(STG_DELIVERIES)
-    lost = materialize(orphans(facts.selectExpr("order_id_dwh AS fact", key, *HANDOVER), stored, key))
-    absent = materialize(orphans(staged.select("id", source, *HANDOVER), key_map(warehouse, dimension), source))
+    facts = warehouse.read(FCT_DELIVERIES).selectExpr("order_id_dwh AS fact", key, *HANDOVER)
+    lost_keys = materialize(facts.select(key).dropna().distinct().join(stored, key, "left_anti"))
+    lost = materialize(lookup(thin_to(facts, lost_keys, key), lost_keys, [key], "left_semi"))
+    # Only staged rows that share a handover with those facts can matter.
+    near = materialize(thin_to(warehouse.read(STG_DELIVERIES).select("id", source, *HANDOVER), lost, *HANDOVER))
+    present = thin_to(id_pairs(warehouse, dimension), near, source).select(source).distinct()
+    absent = materialize(orphans(near, present, source))
 
     candidates = _partners(lost, key, absent, source).selectExpr(key, f"sole AS {source}", "true AS matched")
     claims = _partners(absent, source, lost, key).selectExpr(source, f"sole AS {key}", "true AS agreed")
@@ -47,7 +52,10 @@ def _restore(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
         names = warehouse.read(STG_COURIERS).groupBy(source).agg(F.expr("min_by(name, id) AS name"))
         restored = restored.join(names, source, "left")
     restored = restored.withColumnRenamed(source, dimension.source_id)
-    repeats = {f"repeated {column}": colliding_keys(restored, stored, column) for column in (key, dimension.source_id)}
+    repeats = {
+        f"repeated {column}": colliding_keys(restored, thin_to(stored, restored, column), column)
+        for column in (key, dimension.source_id)
+    }
     require_none(dimension.spec.full_name, repeats)
     written = warehouse.table(dimension.spec).append(restored).rows
     return verdicts.join(written, key, "left").selectExpr(

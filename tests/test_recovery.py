@@ -79,6 +79,35 @@ def test_a_key_that_no_dimension_has_stops_every_fact_append(warehouse_of, monke
     assert warehouse.reopen().read(FCT_DELIVERIES).isEmpty()
 
 
+def test_settling_leaves_the_records_of_paid_orders_out_of_its_shuffles(spark, warehouse_of, as_if_large, monkeypatch):
+    """Of 400 paid orders one is lost from its dimension, and one is there twice, with a key that no fact has."""
+    paid = [staged(f"paid-{number}", NOVEMBER, address=f"Hill, {number}") for number in range(1, 401)]
+    orders = [{"order_id_dwh": number, "order_id_source": f"paid-{number}"} for number in range(2, 401)]
+    warehouse = warehouse_of(
+        delivery_pages=[page([record("refused", NOVEMBER), record("skipped", NOVEMBER)])],
+        stg_deliveries=[*paid, staged("skipped", NOVEMBER), staged(None, NOVEMBER)],
+        srv_wf_settings=[cursor("dds_fct_deliveries", "2024-03-01 00:00:00")],
+        dm_orders=[*orders, {"order_id_dwh": 0, "order_id_source": "paid-2"}],
+        dm_couriers=[{"courier_id_source": "ann", "name": "Ann"}],
+        fct_deliveries=[fact(1, NOVEMBER, delivery_ts=NOVEMBER, address=row["address"]) for row in paid],
+    )
+    frame_type, joined_records = type(spark.range(0)), []
+    join = frame_type.join
+
+    def counting(left, right, *arguments):
+        is_broadcast_filter = "bits" in right.columns
+        if not is_broadcast_filter:
+            staged_sides = (side for side in (left, right) if {"order_id", "address"} <= set(side.columns))
+            joined_records.extend([side.count() for side in staged_sides])
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(frame_type, "join", counting)
+    daily, settled = settle(warehouse, RUN_DATE)
+    assert daily.late_rows == 2
+    assert [(row.late_orders, row.orders_count) for row in settled.collect()] == [(2, 402)]
+    assert 0 < max(joined_records) < 40
+
+
 def test_late_orders_are_paid_once_in_a_closed_month_despite_a_stop(warehouse_of, stop_at):
     """Of three November orders one is in the fact but lost from its dimension, one in staging, one in quarantine."""
     paid, published = staged("paid", NOVEMBER), {"settlement_year": 2023, "settlement_month": 11}
