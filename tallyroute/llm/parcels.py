@@ -46,7 +46,7 @@ class Parcels:
             [*map(np.asarray, [keys % self.groups, *columns], types), *columns[len(self.types) :]]
             for keys, columns in parts
         )
-        for run in _runs(narrowed, lambda part: len(part[0])):
+        for run in bounded_runs(narrowed, lambda part: len(part[0])):
             groups, *columns = zip(*run)
             groups = np.concatenate(groups)
             order = np.argsort(groups, kind="stable")
@@ -76,7 +76,7 @@ class Parcels:
 
     def stream(self, parcels: Iterable[dict]) -> Iterator[Columns]:
         """The columns of any number of parcels, in bounded runs."""
-        return map(self.unpack, _runs(parcels, itemgetter("rows")))
+        return map(self.unpack, bounded_runs(parcels, itemgetter("rows")))
 
     def _wrap(self, sizes: np.ndarray, columns: list[np.ndarray], texts: pa.Array | None) -> pa.RecordBatch:
         """A parcel for each group that has rows, from columns in the order of the groups."""
@@ -126,13 +126,8 @@ def with_parcels(parcels: DataFrame, more: Iterable[pa.RecordBatch]) -> DataFram
     return parcels
 
 
-def _parcels_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for parcel, data in zip(batch.drop_columns("data").to_pylist(), batch["data"]):
-            yield {**parcel, "data": data.as_buffer()}
-
-
-def _runs[T](items: Iterable[T], rows_of: Callable[[T], int]) -> Iterator[list[T]]:
+def bounded_runs[T](items: Iterable[T], rows_of: Callable[[T], int]) -> Iterator[list[T]]:
+    """The items in order, in lists of about GROUP_ROWS rows."""
     run, rows = [], 0
     for item in items:
         run.append(item)
@@ -144,6 +139,12 @@ def _runs[T](items: Iterable[T], rows_of: Callable[[T], int]) -> Iterator[list[T
         yield run
 
 
+def _parcels_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for parcel, data in zip(batch.drop_columns("data").to_pylist(), batch["data"]):
+            yield {**parcel, "data": data.as_buffer()}
+
+
 def _byte_planes(column: np.ndarray) -> np.ndarray:
     """A view with one row for the first byte of every value, one for the second, and so on."""
     return column.view(np.uint8).reshape(-1, column.itemsize).T

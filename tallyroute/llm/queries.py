@@ -30,7 +30,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability in a suffix tree that has not seen a seventh of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(7) == 2
-    scores = fit_language_model(docs.where(~held_out)).score(docs)
+    scores = fit_language_model(docs, learn_from=~held_out).score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

@@ -24,12 +24,12 @@ from tallyroute.llm.symbol_strings import (
     key_columns,
     lengths_of,
     long_columns,
-    longer_keys,
     matrix_of,
     shortened,
     symbol_slices,
     windows,
 )
+from tallyroute.llm.words import ranges
 from tallyroute.runtime import broadcast_object
 
 # A string joins the trunk if it has about this count and this share of the tokens, which bounds the trunk's size.
@@ -58,7 +58,7 @@ class Trunk:
             frequent, counts = shared(), np.zeros(size, np.int64)
             for _, symbols, _ in symbol_slices(batches):
                 found = frequent.suffixes(windows(symbols, width))
-                counts += np.bincount(found[found != ABSENT], minlength=size)
+                np.add.at(counts, found.take(np.flatnonzero(found != ABSENT)), 1)
             yield pa.record_batch({"number": np.flatnonzero(counts), "count": counts[counts > 0]})
 
         (counts,) = sums_by_number(texts.mapInArrow(count, "number long, count long"), size)
@@ -83,7 +83,7 @@ def count_strings(texts: DataFrame, trunk: Trunk, min_count: int) -> DataFrame:
             depths = frequent.depths(strings)
             in_branch, hashes = branches(strings, depths)
             places = np.flatnonzero(in_branch)
-            yield hashes[places], [column[places] for column in (depths, *strings)]
+            yield hashes.take(places), [column.take(places) for column in (depths, *strings)]
 
     def count(own: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         depths, *strings = parcels.unpack(own)
@@ -131,21 +131,33 @@ def _listed(trunk: Trunk, by_length: Iterable[tuple[np.ndarray, np.ndarray]]) ->
 
 def _count_branches(strings: list[np.ndarray], depths: np.ndarray, min_count: int) -> Iterator[tuple]:
     """By length, the suffixes beyond their ``depths`` that ``min_count`` strings share, and their suffixes' counts."""
-    chosen, nodes, suffix_counts = np.arange(len(depths)), 0, np.zeros((len(strings), 1), np.int64)
-    for back, symbols in enumerate(strings):
-        size = suffix_counts.shape[1]
-        keys = longer_keys(symbols[chosen], nodes, size).to_numpy()
-        order = np.argsort(keys)
-        keys, chosen = keys[order], chosen[order]
-        firsts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1) != 0)
-        keys, counts, examples = keys[firsts], np.diff(firsts, append=len(keys)), chosen[firsts]
-        in_trunk = depths[examples] > back
-        # No string is more frequent than its suffix, so only the kept ones are followed further.
-        is_kept = (keys >= 0) & (in_trunk | (counts >= min_count))
-        kept = np.flatnonzero(is_kept)
-        suffix_counts = suffix_counts.take(keys[kept] % size, axis=1)
-        suffix_counts[back] = counts[kept]
-        listed = np.flatnonzero(~in_trunk[kept])
-        whole = np.stack([column[examples[kept[listed]]] for column in strings])
+    chosen = np.arange(len(depths), dtype=integer_type(len(depths)))
+    nodes, suffix_counts = np.zeros_like(chosen), np.zeros((len(strings), 1), np.int64)
+    for back, column in enumerate(strings):
+        # The strings lie in the order of their suffixes, so a stable sort by one more symbol joins the equal ones.
+        symbols, order = _stable_sort(column.take(chosen) if back else column)
+        chosen, nodes = (chosen.take(order), nodes.take(order)) if back else (order.astype(chosen.dtype), nodes)
+        is_edge = np.ones(len(chosen) + 1, bool)
+        is_edge[1:-1] = (symbols[1:] != symbols[:-1]) | (nodes[1:] != nodes[:-1])
+        edges = np.flatnonzero(is_edge)
+        firsts, counts = edges[:-1], np.diff(edges)
+        # No string is more frequent in a group than its suffix, so only the kept ones are followed further.
+        kept = np.flatnonzero((counts >= min_count) & (symbols.take(firsts) != ABSENT))
+        firsts, counts = firsts.take(kept), counts.take(kept)
+        examples, suffix_counts = chosen.take(firsts), suffix_counts.take(nodes.take(firsts), axis=1)
+        suffix_counts[back] = counts
+        listed = np.flatnonzero(depths.take(examples) <= back)
+        whole = np.stack([own.take(examples.take(listed)) for own in strings])
         yield shortened(whole, back + 1), suffix_counts.take(listed, axis=1)
-        chosen, nodes = chosen[np.repeat(is_kept, counts)], np.repeat(np.arange(len(kept)), counts[kept])
+        chosen, nodes = chosen.take(ranges(firsts, counts)), np.repeat(np.arange(len(kept), dtype=nodes.dtype), counts)
+
+
+def _stable_sort(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols in order, and their former places. Sorting both as one number is faster than ``argsort``."""
+    bits = len(symbols).bit_length()
+    packed = np.left_shift(symbols, bits, dtype=np.int64)
+    packed |= np.arange(len(symbols), dtype=integer_type(len(symbols)))
+    packed.sort()
+    ordered = np.right_shift(packed, bits, out=np.empty_like(symbols))
+    packed &= (1 << bits) - 1
+    return ordered, packed

@@ -14,17 +14,19 @@ is a sum over its strings, wherever they are kept.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from functools import cached_property
+from itertools import groupby, starmap
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroute.llm.parcels import PARCEL_COLUMNS, Parcels, by_group, groups_for, integer_type
+from tallyroute.llm.parcels import PARCEL_COLUMNS, Parcels, bounded_runs, by_group, groups_for, integer_type
 from tallyroute.llm.saving import read_arrays, write_arrays
 from tallyroute.llm.string_counts import Trunk, count_strings
 from tallyroute.llm.symbol_strings import (
@@ -56,6 +58,8 @@ _SLICE_BYTES = 4 << 20
 _COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 # Parcels are compressed already.
 _PACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
+# The turn of parcels that travel with the questions of a look-up, but hold answers already.
+_ANSWERED = 2
 
 
 @dataclass(frozen=True)
@@ -74,10 +78,10 @@ class Level:
     backoffs: np.ndarray
     steps: np.ndarray
 
-    def longer_keys(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Given this level's string that ends at each place, the places and keys of possible longer ones."""
-        places = np.flatnonzero((strings[:-1] != ABSENT) & (strings[1:] != ABSENT)) + 1
-        return places, strings[places - 1] * len(self.keys) + strings[places]
+    def longer_keys(self, places: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Given this level's strings that end at some places, the places and keys of possible longer ones."""
+        pairs = np.flatnonzero(np.diff(places) == 1)
+        return places[1:].take(pairs), strings.take(pairs) * len(self.keys) + strings[1:].take(pairs)
 
 
 @dataclass(frozen=True)
@@ -104,30 +108,36 @@ class SuffixTree:
         symbols[np.arange(len(ranks)) + 3 * words.rows() + 1] = np.where(ranks != ABSENT, ranks + FIRST_WORD, RARE)
         return symbols
 
-    def walk(self, symbols: np.ndarray) -> list[np.ndarray]:
-        """For each level, which of its strings ends at each place."""
-        found = [np.where(symbols < FIRST_UNCOMMON, symbols, ABSENT)]
-        for shorter, level in zip(self.levels, self.levels[1:]):
-            places, keys = shorter.longer_keys(found[-1])
-            found.append(np.full(len(symbols), ABSENT))
-            found[-1][places] = pc.index_in(pa.array(keys), pa.array(level.keys)).fill_null(ABSENT).to_numpy()
+    def walk(self, symbols: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each level, the places where its strings end, and which strings those are."""
+        places = np.flatnonzero((symbols != ABSENT) & (symbols < FIRST_UNCOMMON))
+        found = [(places, symbols.take(places).astype(np.int64))]
+        for shorter, index in zip(self.levels, self._indexes):
+            places, keys = shorter.longer_keys(*found[-1])
+            strings = index.get_indexer(keys)
+            listed = np.flatnonzero(strings != ABSENT)
+            found.append((places.take(listed), strings.take(listed)))
         return found
 
     def depths(self, strings: np.ndarray) -> np.ndarray:
         """The length of each string's longest common suffix."""
-        spaced = np.column_stack([np.full(strings.shape[1], ABSENT), *strings[::-1]])
-        return lengths_of(found[len(strings) :: len(strings) + 1] for found in self.walk(spaced.ravel()))
-
-    def gains(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """At each place, what the common strings add to the symbol's log10 probability and to the state's length."""
-        gains, depths = np.zeros(len(symbols) + 1), np.zeros(len(symbols) + 1)
-        for level, strings in zip(self.levels, self.walk(symbols)):
-            places = np.flatnonzero(strings != ABSENT)
-            listed = strings[places]
-            gains[places] += level.lifts[listed]
-            gains[places + 1] += level.backoffs[listed]
-            depths[places + 1] += level.steps[listed]
-        return gains[:-1], depths[:-1]
+        spaced = np.column_stack([np.full(strings.shape[1], ABSENT, strings.dtype), *strings[::-1]])
+        lengths = np.zeros(spaced.size, np.int16)
+        for length, (places, _) in enumerate(self.walk(spaced.ravel()), 1):
+            lengths[places] = length
+        return lengths[len(strings) :: len(strings) + 1]
+
+    def gains(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """At each place, what the common strings add to the symbol's log10 probability and to the state's length.
+
+        The third array has the length of the longest common string that ends there.
+        """
+        longest, firsts = np.full(len(symbols) + 1, ABSENT), offsets_of([len(level.keys) for level in self.levels])
+        before, here = longest[:-1], longest[1:]
+        for first, (places, strings) in zip(firsts, self.walk(symbols)):
+            here[places] = first + strings
+        lifts, backoffs, steps, lengths = self._suffix_sums
+        return lifts.take(here) + backoffs.take(before), steps.take(before), lengths.take(here)
 
     def extend(self, strings: pa.Table) -> "SuffixTree":
         """Add a level, from strings whose contexts and suffixes are all in the deepest one."""
@@ -136,20 +146,40 @@ class SuffixTree:
         if self.levels:
             columns = [strings[name].to_numpy() for name in reversed(key_columns(length))]
             symbols = np.column_stack([*columns, np.full(len(strings), ABSENT)]).ravel()
-            _, keys = self.levels[-1].longer_keys(self.walk(symbols)[-1])
+            _, keys = self.levels[-1].longer_keys(*self.walk(symbols)[-1])
         level = Level(keys, *(strings[name].to_numpy() for name in ("chance", "lift", "backoff", "step")))
         return replace(self, levels=(*self.levels, level))
 
+    @cached_property
+    def _indexes(self) -> list[pd.Index]:
+        return [pd.Index(level.keys) for level in self.levels[1:]]
+
+    @cached_property
+    def _suffix_sums(self) -> tuple[np.ndarray, ...]:
+        """For the strings of all levels in a row, the lifts, backoffs, steps and number of all their suffixes."""
+        sums = []
+        for level in self.levels:
+            own = np.array([level.lifts, level.backoffs, level.steps, np.ones(len(level.keys))])
+            sums.append(own + sums[-1].take(level.keys % sums[-1].shape[1], axis=1) if sums else own)
+        # The last values, which ABSENT picks, are 0.
+        lifts, backoffs, steps, lengths = np.hstack([*sums, np.zeros((4, 1))])
+        return lifts, backoffs, steps.astype(np.int16), lengths.astype(np.int16)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree's common part, the parcels of its other ``strings``, the table of all training words, and the totals."""
+    """A tree's common part, the parcels of its other ``strings``, the table of all training words, and the totals.
+
+    If it learned from some of the rows of a ``corpus``, it has all those rows ``encoded``. Neither is saved.
+    """
 
     tree: SuffixTree
     strings: DataFrame
     vocabulary: DataFrame
     tokens: int
     types: int
+    corpus: DataFrame | None = None
+    encoded: DataFrame | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row, whose tokens are its words and one end. A null or empty text is just the end.
@@ -158,6 +188,8 @@ class LanguageModel:
         (log10 probability at the root, an add-one unigram model), ``score`` (log10 probability in the tree) and
         ``mean_context`` (words per state). Ids may be null or repeated.
         """
+        if docs is self.corpus:
+            return materialize_alone(docs.sparkSession, lambda: self._score(self.encoded))
         return materialize_alone(docs.sparkSession, lambda: self._score(_encode(docs, self.tree, self.vocabulary)))
 
     def save(self, path: str) -> None:
@@ -183,35 +215,22 @@ class LanguageModel:
         return cls(tree, strings, vocabulary, tokens, types)
 
     def _score(self, texts: DataFrame) -> DataFrame:
-        shared = broadcast_object(texts.sparkSession, self.tree)
-
-        def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = shared()
-            for batch, symbols, edges in symbol_slices(batches):
-                gain, depths = (pa.array(np.add.reduceat(values, edges[:-1])) for values in tree.gains(symbols))
-                totals = batch.select(["row", "doc_id", "n_tokens", "n_known", "logs"])
-                yield totals.append_column("gain", gain).append_column("depths", depths)
-
-        scored = texts.mapInArrow(
-            score_common, "row long, doc_id long, n_tokens long, n_known long, logs double, gain double, depths double"
-        )
-        others = self._score_others(texts)
         base = f"logs - n_tokens * log10({self.tokens + self.types + 1})"
-        return scored.join(others, "row", "left").selectExpr(
+        return texts.join(self._gains(texts), "row").selectExpr(
             "doc_id",
             "n_tokens",
             "n_known",
             f"{self.tokens}L AS train_tokens",
             f"{base} AS base_score",
-            f"{base} + gain + zeroifnull(more_gain) AS score",
-            "(depths + zeroifnull(more_depths)) / n_tokens AS mean_context",
+            f"{base} + gain AS score",
+            "depths / n_tokens AS mean_context",
         )
 
-    def _score_others(self, texts: DataFrame) -> DataFrame:
-        """What the joined strings add to each text.
+    def _gains(self, texts: DataFrame) -> DataFrame:
+        """What the strings add to each text. One walk adds up the common ones and finds where to ask for others.
 
-        All that end at one place are in the branch of its shortest uncommon string, so a place asks just one group.
-        Common strings, the hot keys, name no branch.
+        All joined strings that end at one place are in the branch of its shortest uncommon string, so a place asks
+        just one group. Common strings, the hot keys, name no branch.
         """
         spark, width, symbol_type = texts.sparkSession, len(self.tree.levels), _symbol_type(self.vocabulary)
         size, tokens = _total(self.strings, "rows"), _total(texts, "n_tokens")
@@ -230,25 +249,34 @@ class LanguageModel:
         known = Sieve.of(self.strings, size, lambda batches: (hashes for hashes, _ in list_entries(batches)))
         known_branches = broadcast_object(spark, known)
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             tree, sieve = common(), known_branches()
             for batch, symbols, edges in symbol_slices(batches):
-                rows, strings = np.repeat(batch["row"].to_numpy(), np.diff(edges)), windows(symbols, width)
-                in_branch, hashes = branches(strings, lengths_of(tree.walk(symbols)))
+                # The rows are copied, as a view would keep the whole batch in memory.
+                rows, strings = batch["row"].to_numpy().copy(), windows(symbols, width)
+                *gains, lengths = tree.gains(symbols)
+                in_branch, hashes = branches(strings, lengths)
                 places = np.flatnonzero(in_branch & sieve.passes(hashes))
-                yield hashes[places], [column[places] for column in (rows, *strings)]
+                wanted = [column.take(places) for column in (np.repeat(rows, np.diff(edges)), *strings)]
+                sums = [rows, *(np.add.reduceat(values, edges[:-1]) for values in gains)]
+                yield len(places) + len(rows), (hashes.take(places), wanted), (_row_keys(rows), sums)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in bounded_runs(walk(batches), itemgetter(0)):
+                _, wanted, sums = zip(*run)
+                yield from questions.pack(wanted)
+                yield from Parcels(answers.types, groups, _ANSWERED).pack(sums)
 
         def add_up(own: Iterator[dict]) -> Iterator[pa.RecordBatch]:
             for rows, *values in answers.stream(own):
                 encoded = pa.array(rows).dictionary_encode()
                 gain, depths = (np.bincount(encoded.indices.to_numpy(), column) for column in values)
-                yield pa.record_batch({"row": encoded.dictionary, "more_gain": gain, "more_depths": depths})
+                yield pa.record_batch({"row": encoded.dictionary, "gain": gain, "depths": depths})
 
         listed = self.strings.mapInArrow(lambda batches: entries.pack(list_entries(batches)), PARCEL_COLUMNS)
-        encoded = texts.select("row", "symbols", "patches")
-        asked = encoded.mapInArrow(lambda batches: questions.pack(ask(batches)), PARCEL_COLUMNS)
+        asked = texts.select("row", "symbols", "patches").mapInArrow(ask, PARCEL_COLUMNS)
         answered = _look_up(listed.union(asked), entries, questions, answers, _Gains)
-        return _sum_by_row(by_group(answered, add_up, "row long, more_gain double, more_depths double"))
+        return _sum_by_row(by_group(answered, add_up, "row long, gain double, depths double"))
 
 
 class _Gains:
@@ -263,7 +291,7 @@ class _Gains:
 
     def __call__(self, rows: np.ndarray, *symbols: np.ndarray) -> list[np.ndarray]:
         """From places in the texts of these rows, the rows that gain something, their gains and their steps."""
-        found, firsts = self._index.suffixes(np.stack(symbols)), np.flatnonzero(np.diff(rows, prepend=-1))
+        found, firsts = self._index.suffixes(np.stack(symbols)), np.flatnonzero(np.diff(rows, prepend=-1) != 0)
         gains, steps = (np.add.reduceat(sum(values[numbers] for numbers in found), firsts) for values in self._values)
         changed = np.flatnonzero((gains != 0) | (steps > 0))
         return [rows[firsts[changed]], gains[changed], steps[changed]]
@@ -280,18 +308,24 @@ class _Symbols:
         return [rows, places, self._symbols[found], self._counts[found]]
 
 
-def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
-    """Learn from every whole text, repeated ones as often as they come. Without any, every token has probability 1."""
-    spark = docs.sparkSession
+def fit_language_model(docs: DataFrame, growth: Growth = Growth(), learn_from: Column | None = None) -> LanguageModel:
+    """Learn from every whole text, repeated ones as often as they come. Without any, every token has probability 1.
+
+    With the condition ``learn_from``, the model is that of ``docs.where(learn_from)``. All rows are then encoded and
+    stay in scratch space, so that ``score(docs)`` on this same DataFrame need not read and encode them again.
+    """
+    spark, training = docs.sparkSession, docs if learn_from is None else docs.where(learn_from)
     symbol = F.expr(f"if(count >= {growth.min_count}, symbol, {RARE})")
     vocabulary = materialize_alone(
-        spark, lambda: number_rows(word_counts(docs), "symbol", FIRST_UNCOMMON).withColumn("symbol", symbol), _COMPACT
+        spark,
+        lambda: number_rows(word_counts(training), "symbol", FIRST_UNCOMMON).withColumn("symbol", symbol),
+        _COMPACT,
     )
     is_rare = f"symbol = {RARE}"
     words, distinct_words, rare_words, distinct_rare = vocabulary.selectExpr(
         "zeroifnull(sum(count))", "count(*)", f"zeroifnull(sum(if({is_rare}, count, 0)))", f"count_if({is_rare})"
     ).first()
-    texts = docs.count()
+    texts = training.count()
     tokens, types = words + texts, distinct_words + (texts > 0)
 
     is_common = F.col("count") >= max(growth.min_count, math.ceil(COMMON_SHARE * tokens))
@@ -309,8 +343,11 @@ def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageMo
     def is_broadcast(strings: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.where(lengths_of(strings) == 1, strings[0] < FIRST_UNCOMMON, counts >= broadcast_count)
 
+    corpus, kept = (None, None) if learn_from is None else (docs, _encode(docs, tree, vocabulary, learn_from))
+
     def grow_strings() -> DataFrame:
-        encoded = _encode(docs, tree, vocabulary).select("symbols", "patches")
+        encoded = _encode(docs, tree, vocabulary) if kept is None else kept.where("marked")
+        encoded = encoded.select("symbols", "patches")
         trunk = Trunk.of(encoded, tokens, width, symbol_type)
         counted = materialize(count_strings(encoded, trunk, growth.min_count), _PACKED)
         return grow(counted, trunk, root, growth, is_broadcast)
@@ -319,7 +356,7 @@ def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageMo
     gathered = tree_parcels(symbol_type, width).unpack(strings.where(F.col("group") == BROADCAST).collect())
     counts = np.concatenate([[texts, texts, rare_words], tree.word_counts])
     tree = _with_levels(tree, root(np.arange(len(counts)), counts), gathered)
-    return LanguageModel(tree, strings.where(F.col("group") == JOINED), vocabulary, tokens, types)
+    return LanguageModel(tree, strings.where(F.col("group") == JOINED), vocabulary, tokens, types, corpus, kept)
 
 
 def _with_levels(tree: SuffixTree, root_chances: np.ndarray, gathered: list[np.ndarray]) -> SuffixTree:
@@ -344,8 +381,11 @@ def _symbol_type(vocabulary: DataFrame) -> DTypeLike:
     return integer_type(vocabulary.selectExpr("zeroifnull(max(symbol))").first()[0])
 
 
-def _encode(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFrame:
-    """Each text as ``symbol_slices`` reads it, with its ``row`` number, its id and its totals at the root."""
+def _encode(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame, mark: Column | bool = False) -> DataFrame:
+    """Each text as ``symbol_slices`` reads it, with its ``row`` number, its id and its totals at the root.
+
+    Those that meet the condition ``mark`` are ``marked``.
+    """
     shared = broadcast_object(docs.sparkSession, replace(tree, levels=()))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -360,6 +400,7 @@ def _encode(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFra
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
+                    "marked": batch["marked"],
                     "n_tokens": words.counts + 1,
                     "known": words.counts - n_uncommon + int(common.ends > 0),
                     "logs": np.bincount(rows, common_logs[ranks], len(batch)) + np.log10(common.ends + 1),
@@ -370,13 +411,15 @@ def _encode(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFra
             )
 
     def join_uncommon() -> DataFrame:
-        columns = """doc_id long, n_tokens long, known long, logs double, symbols binary,
+        columns = """doc_id long, marked boolean, n_tokens long, known long, logs double, symbols binary,
             n_uncommon long, uncommon string"""
-        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(split, columns)
+        texts = docs.select(F.expr("bigint(doc_id) AS doc_id"), F.lit(mark).alias("marked"), "text")
+        texts = texts.mapInArrow(split, columns)
         texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()), _COMPACT)
         return texts.join(_patches(texts, vocabulary).hint("shuffle_hash"), "row", "left").selectExpr(
             "row",
             "doc_id",
+            "marked",
             "n_tokens",
             "known + zeroifnull(more_known) AS n_known",
             "logs + zeroifnull(more_logs) AS logs",
@@ -435,13 +478,17 @@ def _look_up(sent: DataFrame, entries: Parcels, questions: Parcels, answers: Par
             if turn == entries.turn:
                 table = table_of(*entries.unpack(parcels))
                 continue
-            for columns in questions.stream(parcels):
-                rows, *values = table(*columns)
-                # Neighbouring rows stay together, which makes their parcels smaller.
-                yield extend_hash((rows >> 4).view(np.uint64), np.uint64(0)), [rows, *values]
+            found = answers.stream(parcels) if turn == _ANSWERED else starmap(table, questions.stream(parcels))
+            for rows, *values in found:
+                yield _row_keys(rows), [rows, *values]
 
     return by_group(sent, lambda own: answers.pack(answer(own)), PARCEL_COLUMNS)
 
 
+def _row_keys(rows: np.ndarray) -> np.ndarray:
+    """Neighbouring rows stay together, which makes their parcels smaller."""
+    return extend_hash((rows >> 4).view(np.uint64), np.uint64(0))
+
+
 def _sum_by_row(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("more_gain", "more_depths")))
+    return parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("gain", "depths")))

@@ -9,12 +9,13 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tallyroute.llm.parcels import PARCEL_COLUMNS, Parcels, by_group
+from tallyroute.llm.parcels import PARCEL_COLUMNS, Parcels, by_group, integer_type
 from tallyroute.llm.words import extend_hash, offsets_of, slices
 
 ABSENT = -1
@@ -24,6 +25,8 @@ START, END, RARE, FIRST_WORD = range(4)
 # A sieve has at most this many 64-bit cells. With more strings it only lets more others pass.
 SIEVE_CELLS = 1 << 21
 _SIEVE_GROUPS = 64
+# Encoded texts are taken in slices so small that the arrays made from one stay in a core's cache.
+_SLICE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -63,9 +66,10 @@ class StringIndex:
     """Finds some strings as the suffixes of others, exactly.
 
     For each length, ``keys`` name the suffixes of the indexed strings, and ``numbers`` say which string each one is.
+    The keys keep their hash tables from one search to the next.
     """
 
-    keys: tuple[pa.Array, ...]
+    keys: tuple[pd.Index, ...]
     numbers: tuple[np.ndarray, ...]
 
     @classmethod
@@ -74,9 +78,9 @@ class StringIndex:
         lengths, keys, numbers = lengths_of(strings), [], []
         chosen, nodes, size = np.arange(len(lengths)), 0, 1
         for length, symbols in enumerate(strings, 1):
-            encoded = longer_keys(symbols[chosen], nodes, size).dictionary_encode()
-            nodes, size, is_whole = encoded.indices.to_numpy(), len(encoded.dictionary), lengths[chosen] == length
-            keys.append(encoded.dictionary)
+            nodes, distinct = pd.factorize(longer_keys(symbols.take(chosen), nodes, size))
+            size, is_whole = len(distinct), lengths.take(chosen) == length
+            keys.append(pd.Index(distinct))
             numbers.append(np.full(size, ABSENT, np.int32))
             numbers[-1][nodes[is_whole]] = chosen[is_whole]
             chosen, nodes = chosen[~is_whole], nodes[~is_whole]
@@ -87,10 +91,10 @@ class StringIndex:
         found = np.full(strings.shape, ABSENT, np.int32)
         chosen, nodes, size = np.arange(strings.shape[1]), 0, 1
         for symbols, keys, numbers, own in zip(strings, self.keys, self.numbers, found):
-            nodes = pc.index_in(longer_keys(symbols[chosen], nodes, size), keys).fill_null(ABSENT).to_numpy()
+            nodes = keys.get_indexer(longer_keys(symbols.take(chosen), nodes, size))
             known = np.flatnonzero(nodes != ABSENT)
-            chosen, nodes, size = chosen[known], nodes[known], len(keys)
-            own[chosen] = numbers[nodes]
+            chosen, nodes, size = chosen.take(known), nodes.take(known), len(keys)
+            own[chosen] = numbers.take(nodes)
         return found
 
     def depths(self, strings: np.ndarray) -> np.ndarray:
@@ -98,12 +102,12 @@ class StringIndex:
         return lengths_of(self.suffixes(strings))
 
 
-def longer_keys(symbols: np.ndarray, suffixes: np.ndarray | int, size: int) -> pa.Array:
+def longer_keys(symbols: np.ndarray, suffixes: np.ndarray | int, size: int) -> np.ndarray:
     """Names for strings by their first symbols and their numbered ``suffixes``, of which there are ``size``.
 
     A name is negative if the symbol is ABSENT.
     """
-    return pa.array(np.multiply(symbols, size, dtype=np.int64) + suffixes)
+    return np.multiply(symbols, size, dtype=np.int64) + suffixes
 
 
 def key_columns(length: int) -> list[str]:
@@ -124,7 +128,7 @@ def as_columns(strings: np.ndarray) -> dict[str, np.ndarray]:
 
 def windows(symbols: np.ndarray, width: int) -> np.ndarray:
     """The longest string of up to ``width`` symbols that ends at each place."""
-    return sliding_window_view(np.concatenate([np.full(width - 1, ABSENT), symbols]), len(symbols))[::-1]
+    return sliding_window_view(np.concatenate([np.full(width - 1, ABSENT, symbols.dtype), symbols]), len(symbols))[::-1]
 
 
 def lengths_of(strings: Iterable[np.ndarray]) -> np.ndarray:
@@ -147,11 +151,12 @@ def at_length(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def branches(strings: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each string is longer than its depth, and if so the hash of its branch: the next longer suffix."""
-    hashes, is_longer = (strings[0] + 1).astype(np.uint64), strings[0] != ABSENT
+    hashes, is_longer = strings[0].astype(np.uint64) + 1, strings[0] != ABSENT
     for back, symbols in enumerate(strings[1:], 1):
         deeper = np.flatnonzero(depths >= back)
-        hashes[deeper] = extend_hash(hashes[deeper], symbols[deeper].astype(np.uint64))
-        is_longer[deeper] = symbols[deeper] != ABSENT
+        earlier = symbols.take(deeper)
+        hashes[deeper] = extend_hash(hashes.take(deeper), earlier.astype(np.uint64))
+        is_longer[deeper] = earlier != ABSENT
     return is_longer & (depths < len(strings)), extend_hash(hashes, np.uint64(0))
 
 
@@ -160,10 +165,11 @@ def symbol_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Record
 
     A text has 32-bit ``symbols`` that end in ABSENT, and a 64-bit symbol in ``patches`` for each RARE among them.
     """
-    for batch in slices(batches, "symbols"):
-        symbols = np.frombuffer(b"".join(batch["symbols"].to_numpy(zero_copy_only=False)), np.int32).astype(np.int64)
-        patches = b"".join(batch["patches"].drop_null().to_numpy(zero_copy_only=False))
-        symbols[np.flatnonzero(symbols == RARE)] = np.frombuffer(patches, np.int64)
+    for batch in slices(batches, "symbols", _SLICE_BYTES):
+        symbols = np.frombuffer(b"".join(batch["symbols"].to_numpy(zero_copy_only=False)), np.int32)
+        patches = np.frombuffer(b"".join(batch["patches"].drop_null().to_numpy(zero_copy_only=False)), np.int64)
+        symbols = symbols.astype(integer_type(patches.max(initial=0)))
+        symbols[np.flatnonzero(symbols == RARE)] = patches
         yield batch, symbols, offsets_of(pc.binary_length(batch["symbols"]).to_numpy() // 4)
 
 

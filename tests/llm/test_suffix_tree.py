@@ -8,6 +8,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyroute.llm import parcels, queries, string_counts, suffix_tree, symbol_strings
 from tallyroute.llm.suffix_tree import END, Growth, LanguageModel, fit_language_model
@@ -152,6 +153,49 @@ def test_longer_contexts_take_no_further_passes(spark, training):
     assert jobs(3) <= jobs(1) + 3
 
 
+def test_the_query_encodes_each_text_once(spark, training, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = frame(spark, enumerate(training)).withColumn("text", counted("text"))
+    monkeypatch.setattr(queries, "read_table", lambda *_: docs)
+    rows = queries.language_model_scores(spark, "").collect()
+    assert len(rows) == len(training)
+    # The training texts are also read for their vocabulary.
+    assert reads.value == len(rows) + sum(not row.held_out for row in rows)
+
+
+def test_only_the_chosen_rows_are_learned_from(spark, training, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.07)
+    rows, growth = [*enumerate(training), *ODD_ROWS, (907, "so " * 70_000)], replace(GROWTH, broadcast_share=0.07)
+    docs, is_even = frame(spark, rows), F.col("doc_id") % 2 == 0
+    expected = brute_force([text for doc_id, text in rows if doc_id is not None and doc_id % 2 == 0], growth)
+    model = fit_language_model(docs, growth, learn_from=is_even)
+    for own, scored in [(rows, docs), ([(0, "so red in")], frame(spark, [(0, "so red in")]))]:
+        found = model.score(scored).collect()
+        assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in own)
+        assert np.allclose([row[1:6] for row in found], [expected(dict(own)[row.doc_id]) for row in found], 1e-9, 0)
+        assert all(row.mean_context > 0.99 for row in found if row.doc_id == 907)
+
+
+@pytest.mark.parametrize("highest", [2**31 - 1, 2**40])
+def test_the_symbols_of_a_huge_vocabulary_are_counted_exactly(highest):
+    patches = highest - np.random.default_rng(0).integers(6, size=300)
+    text = np.array([symbol_strings.START, *[symbol_strings.RARE] * len(patches), END, symbol_strings.ABSENT], np.int32)
+    batch = pa.record_batch({"symbols": [text.tobytes()], "patches": [patches.tobytes()]})
+    ((_, symbols, _),) = symbol_strings.symbol_slices([batch])
+    line = (symbol_strings.START, *patches, END)
+    by_length = string_counts._count_branches(list(symbol_strings.windows(symbols, 3)), np.zeros(len(text), int), 3)
+    for length, (strings, counts) in zip([1, 2, 3], by_length, strict=True):
+        expected = Counter(line[start : start + length] for start in range(len(line) - length + 1))
+        found = zip(map(tuple, strings[:length][::-1].T), counts[length - 1])
+        assert sorted(found) == sorted(pair for pair in expected.items() if pair[1] >= 3)
+
+
 def test_without_training_texts_or_rows(spark):
     untrained = fit_language_model(frame(spark, []))
     assert untrained.score(frame(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0, 0.0, 0.0, 0.0)]
